@@ -1,0 +1,94 @@
+"""What one task of a search does: grow tree ensembles on a table of cells.
+
+A cell stands for all rows that share the same binned features. `bins` holds each cell's bin numbers
+(features by cells), `counts` its number of training rows and `means` their mean cost. Cells without
+training rows have no say in the trees but get predictions like the others.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import Any
+
+import numpy as np
+
+# Shrinks the leaves of boosted trees as if each held one more row without error.
+LEAF_PENALTY = 1.0
+
+_CELLS_PER_BATCH = 20_000
+_SMALLEST_GAIN = 1e-12
+
+
+def grow(
+    bins: np.ndarray, weights: np.ndarray, targets: np.ndarray, depth: int, min_leaf: int = 1, penalty: float = 0.0
+) -> Iterator[np.ndarray]:
+    """Grow one squared-error tree per row of `weights`, and yield their predictions after each level."""
+    n_trees, n_cells = weights.shape
+    sizes = bins.max(axis=1) + 1
+    width = sizes.sum()
+    feature_of_cut = np.repeat(np.arange(len(sizes)), sizes)
+    cuts = bins + (np.cumsum(sizes) - sizes)[:, None]
+
+    cell = np.tile(np.arange(n_cells), n_trees)
+    drawn = np.flatnonzero(weights)
+    drawn_cuts = cuts.take(cell[drawn], axis=1)
+    masses = [np.tile(mass.ravel()[drawn], len(sizes)) for mass in (weights.astype(float), weights * targets)]
+
+    # Node 0 gathers the cells that have reached their leaf.
+    node, n_nodes = np.repeat(np.arange(1, n_trees + 1), n_cells), n_trees + 1
+    value = np.repeat((weights * targets).sum(axis=1) / np.maximum(weights.sum(axis=1) + penalty, 1), n_cells)
+    for _ in range(depth):
+        slots = (node[drawn] * width + drawn_cuts).ravel()
+        left = np.stack([np.bincount(slots, mass, n_nodes * width) for mass in masses]).reshape(2, n_nodes, width)
+        left.cumsum(axis=2, out=left)
+        whole = left[:, :, sizes[0] - 1, None].copy()
+        left -= whole * feature_of_cut
+        right = whole - left
+        left_mean, right_mean, mean = (side[1] / np.maximum(side[0] + penalty, 1) for side in (left, right, whole))
+        fit = np.where(np.minimum(left[0], right[0]) >= min_leaf, left[1] * left_mean + right[1] * right_mean, 0)
+
+        nodes, cut = np.arange(n_nodes), fit.argmax(axis=1)
+        splits = (fit[nodes, cut] > (whole[1] * mean)[:, 0] * (1 + _SMALLEST_GAIN)) & (nodes > 0)
+        child_values = np.column_stack([left_mean[nodes, cut], right_mean[nodes, cut]])[splits]
+        cut, left_child = np.where(splits, cut, width - 1), splits * (2 * np.cumsum(splits) - 1)
+        node = left_child[node] + (cuts.take((feature_of_cut[cut] * n_cells)[node] + cell) > cut[node])
+        n_nodes = 1 + child_values.size
+        value = np.where(node > 0, np.append(0, child_values)[node], value)
+        yield value.reshape(n_trees, n_cells)
+
+
+def boost(
+    bins: np.ndarray, counts: np.ndarray, means: np.ndarray, settings: Sequence[dict[str, Any]], seed: int
+) -> np.ndarray:
+    """Predictions (settings by cells) of boosted trees whose settings differ only in learning rate.
+
+    Each tree draws its own columns and its own cells; the rows of a cell are drawn together.
+    """
+    random, shared = np.random.default_rng(seed), settings[0]
+    rates = np.array([[setting["learning_rate"]] for setting in settings])
+    n_columns = max(1, int(shared["column_fraction"] * len(bins)))
+    predictions = np.full((len(settings), len(counts)), counts @ means / max(counts.sum(), 1))
+    for _ in range(shared["rounds"]):
+        columns = np.sort(random.permutation(len(bins))[:n_columns])
+        weights = np.broadcast_to(counts * (random.random(len(counts)) < shared["row_fraction"]), predictions.shape)
+        *_, corrections = grow(bins[columns], weights, means - predictions, shared["max_depth"], penalty=LEAF_PENALTY)
+        predictions += rates * corrections
+    return predictions
+
+
+def forest(
+    bins: np.ndarray, counts: np.ndarray, means: np.ndarray, settings: Sequence[dict[str, Any]], seed: int
+) -> np.ndarray:
+    """Predictions (settings by cells) of forests whose settings differ only in depth and number of trees.
+
+    Only the largest forest is grown: a shallower tree is its top, and a smaller forest is its first trees.
+    """
+    random = np.random.default_rng(seed)
+    sizes, depths = (np.array([setting[name] for setting in settings]) for name in ("n_trees", "max_depth"))
+    batch = max(1, _CELLS_PER_BATCH // len(counts))
+    totals = np.zeros((len(settings), len(counts)))
+    for grown in range(0, sizes.max(), batch):
+        bootstrap = random.multinomial(counts.sum(), counts / max(counts.sum(), 1), min(batch, sizes.max() - grown))
+        levels = grow(bins, bootstrap, means, depths.max(), settings[0]["min_leaf"])
+        for depth, predictions in enumerate(levels, start=1):
+            for index in np.flatnonzero((depths == depth) & (sizes > grown)):
+                totals[index] += predictions[: sizes[index] - grown].sum(axis=0)
+    return totals / sizes[:, None]
