@@ -1,58 +1,110 @@
 """What one task of a search does: grow tree ensembles on a table of cells.
 
-A cell stands for all rows that share the same binned features. `bins` holds each cell's bin numbers
-(features by cells), `counts` its number of training rows and `means` their mean cost. Cells without
-training rows have no say in the trees but get predictions like the others.
+A cell stands for all rows that share the same binned features. `bins` holds those features (features by
+cells), `counts` each cell's number of training rows and `means` their mean cost. Cells without training
+rows have no say in the trees but get predictions like the others.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 
-# Shrinks the leaves of boosted trees as if each held one more row without error.
-LEAF_PENALTY = 1.0
-
-_CELLS_PER_BATCH = 20_000
+_PLACES_PER_BUNDLE = 32
+_CELLS_PER_BATCH = 10_000
 _SMALLEST_GAIN = 1e-12
 
 
+class Bundle(NamedTuple):
+    """Features that share a histogram: each cell's place in it, and the places to the left of each cut."""
+
+    cuts: np.ndarray
+    place: np.ndarray
+    goes_left: np.ndarray
+
+    def left_totals(self, slot: np.ndarray, n_slots: int, masses: np.ndarray) -> np.ndarray:
+        """Both masses to the left of each cut, for the cells in each of the slots 1 to `n_slots`."""
+        width = len(self.goes_left)
+        index = slot * width + self.place
+        histograms = np.array([np.bincount(index, mass, (n_slots + 1) * width)[width:] for mass in masses])
+        return histograms.reshape(2, n_slots, width) @ self.goes_left
+
+
+class Cuts:
+    """Every test `feature > threshold` on the cells, numbered; the last one sends no cell to the right.
+
+    Neighbouring features with few combinations between them, such as one-hot flags, are bundled so that
+    one histogram serves them all (Ke et al., 2017).
+    """
+
+    def __init__(self, bins: np.ndarray):
+        ranks = [np.unique(values, return_inverse=True)[1] for values in bins]
+        self.feature = np.repeat(np.arange(len(ranks)), [rank.max() + 1 for rank in ranks])
+        self.goes_right = np.vstack([rank > np.arange(rank.max() + 1)[:, None] for rank in ranks])
+        groups = [([0], ranks[0])]
+        for feature, rank in enumerate(ranks[1:], start=1):
+            members, place = groups[-1]
+            joint = np.unique(place * (rank.max() + 1) + rank, return_inverse=True)[1]
+            if joint.max() < _PLACES_PER_BUNDLE:
+                groups[-1] = ([*members, feature], joint)
+            else:
+                groups.append(([feature], rank))
+        self._bundles = [self._bundle(members, place) for members, place in groups]
+
+    def _bundle(self, features: list[int], place: np.ndarray) -> Bundle:
+        cuts, cell_of_place = np.flatnonzero(np.isin(self.feature, features)), np.unique(place, return_index=True)[1]
+        return Bundle(cuts, place, 1.0 - self.goes_right[np.ix_(cuts, cell_of_place)].T)
+
+    def bundles(self, usable: np.ndarray, cells: np.ndarray) -> list[Bundle]:
+        """The bundles narrowed to the `usable` features and to some cells."""
+        return [
+            Bundle(cuts[allowed], place[cells], goes_left[:, allowed])
+            for cuts, place, goes_left in self._bundles
+            if (allowed := usable[self.feature[cuts]]).any()
+        ]
+
+
+def _best_splits(left: np.ndarray, whole: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that a cut improves, and the cut that removes most of their squared error."""
+    (n_left, left_total), n_rows, mean = left, whole[0], whole[1] / whole[0]
+    n_right = n_rows[:, None] - n_left
+    gain = np.square(left_total - n_left * mean[:, None]) / np.maximum(n_left * n_right, 1)
+    gain *= np.minimum(n_left, n_right) >= min_leaf
+    improved = np.flatnonzero(gain.max(axis=1) * n_rows > _SMALLEST_GAIN * np.square(mean))
+    return improved, gain.argmax(axis=1)[improved]
+
+
 def grow(
-    bins: np.ndarray, weights: np.ndarray, targets: np.ndarray, depth: int, min_leaf: int = 1, penalty: float = 0.0
-) -> Iterator[np.ndarray]:
-    """Grow one squared-error tree per row of `weights`, and yield their predictions after each level."""
-    n_trees, n_cells = weights.shape
-    sizes = bins.max(axis=1) + 1
-    width = sizes.sum()
-    feature_of_cut = np.repeat(np.arange(len(sizes)), sizes)
-    cuts = bins + (np.cumsum(sizes) - sizes)[:, None]
-
-    cell = np.tile(np.arange(n_cells), n_trees)
-    drawn = np.flatnonzero(weights)
-    drawn_cuts = cuts.take(cell[drawn], axis=1)
-    masses = [np.tile(mass.ravel()[drawn], len(sizes)) for mass in (weights.astype(float), weights * targets)]
-
-    # Node 0 gathers the cells that have reached their leaf.
-    node, n_nodes = np.repeat(np.arange(1, n_trees + 1), n_cells), n_trees + 1
-    value = np.repeat((weights * targets).sum(axis=1) / np.maximum(weights.sum(axis=1) + penalty, 1), n_cells)
+    cuts: Cuts, usable: np.ndarray, weights: np.ndarray, targets: np.ndarray, depth: int, min_leaf: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Grow one squared-error tree per row of `weights`, level by level, on the `usable` features.
+
+    After each level, yields the mean target of every node and the node that each cell is in. A node's two
+    masses are its total weight and its total weighted target.
+    """
+    tree, cell = np.indices(weights.shape).reshape(2, -1)
+    masses, drawn = np.stack([weights, weights * targets]), np.flatnonzero(weights > 0)
+    drawn_masses = masses.reshape(2, -1).take(drawn, axis=1)
+    bundles = cuts.bundles(usable, cell[drawn])
+    candidates = np.concatenate([bundle.cuts for bundle in bundles])
+    node, totals, n_nodes = tree, masses.sum(axis=2), 0
     for _ in range(depth):
-        slots = (node[drawn] * width + drawn_cuts).ravel()
-        left = np.stack([np.bincount(slots, mass, n_nodes * width) for mass in masses]).reshape(2, n_nodes, width)
-        left.cumsum(axis=2, out=left)
-        whole = left[:, :, sizes[0] - 1, None].copy()
-        left -= whole * feature_of_cut
-        right = whole - left
-        left_mean, right_mean, mean = (side[1] / np.maximum(side[0] + penalty, 1) for side in (left, right, whole))
-        fit = np.where(np.minimum(left[0], right[0]) >= min_leaf, left[1] * left_mean + right[1] * right_mean, 0)
-
-        nodes, cut = np.arange(n_nodes), fit.argmax(axis=1)
-        splits = (fit[nodes, cut] > (whole[1] * mean)[:, 0] * (1 + _SMALLEST_GAIN)) & (nodes > 0)
-        child_values = np.column_stack([left_mean[nodes, cut], right_mean[nodes, cut]])[splits]
-        cut, left_child = np.where(splits, cut, width - 1), splits * (2 * np.cumsum(splits) - 1)
-        node = left_child[node] + (cuts.take((feature_of_cut[cut] * n_cells)[node] + cell) > cut[node])
-        n_nodes = 1 + child_values.size
-        value = np.where(node > 0, np.append(0, child_values)[node], value)
-        yield value.reshape(n_trees, n_cells)
+        open_nodes = n_nodes + np.flatnonzero(totals[0, n_nodes:] >= 2 * min_leaf)
+        n_nodes = totals.shape[1]
+        if len(open_nodes):
+            slot_of_node = np.zeros(n_nodes, int)
+            slot_of_node[open_nodes] = np.arange(1, len(open_nodes) + 1)
+            slot = slot_of_node[node[drawn]]
+            left = np.dstack([bundle.left_totals(slot, len(open_nodes), drawn_masses) for bundle in bundles])
+            improved, best = _best_splits(left, totals[:, open_nodes], min_leaf)
+            parents, left_totals = open_nodes[improved], left[:, improved, best]
+            totals = np.hstack([totals, np.dstack([left_totals, totals[:, parents] - left_totals]).reshape(2, -1)])
+
+            # A node that is not split is its own left child, under the cut that sends nothing to the right.
+            left_child, cut = np.arange(n_nodes), np.full(n_nodes, len(cuts.feature) - 1)
+            left_child[parents], cut[parents] = n_nodes + 2 * np.arange(len(parents)), candidates[best]
+            node = left_child[node] + cuts.goes_right.ravel()[(cut * weights.shape[1])[node] + cell]
+        yield totals[1] / np.maximum(totals[0], 1), node.reshape(weights.shape)
 
 
 def boost(
@@ -62,15 +114,14 @@ def boost(
 
     Each tree draws its own columns and its own cells; the rows of a cell are drawn together.
     """
-    random, shared = np.random.default_rng(seed), settings[0]
+    cuts, random, shared = Cuts(bins), np.random.default_rng(seed), settings[0]
     rates = np.array([[setting["learning_rate"]] for setting in settings])
-    n_columns = max(1, int(shared["column_fraction"] * len(bins)))
     predictions = np.full((len(settings), len(counts)), counts @ means / max(counts.sum(), 1))
     for _ in range(shared["rounds"]):
-        columns = np.sort(random.permutation(len(bins))[:n_columns])
+        usable = random.permutation(len(bins)) < max(1, int(shared["column_fraction"] * len(bins)))
         weights = np.broadcast_to(counts * (random.random(len(counts)) < shared["row_fraction"]), predictions.shape)
-        *_, corrections = grow(bins[columns], weights, means - predictions, shared["max_depth"], penalty=LEAF_PENALTY)
-        predictions += rates * corrections
+        *_, (values, leaf) = grow(cuts, usable, weights, means - predictions, shared["max_depth"], shared["min_leaf"])
+        predictions += rates * values[leaf]
     return predictions
 
 
@@ -81,14 +132,14 @@ def forest(
 
     Only the largest forest is grown: a shallower tree is its top, and a smaller forest is its first trees.
     """
-    random = np.random.default_rng(seed)
+    cuts, random, every_feature = Cuts(bins), np.random.default_rng(seed), np.ones(len(bins), bool)
     sizes, depths = (np.array([setting[name] for setting in settings]) for name in ("n_trees", "max_depth"))
     batch = max(1, _CELLS_PER_BATCH // len(counts))
     totals = np.zeros((len(settings), len(counts)))
     for grown in range(0, sizes.max(), batch):
         bootstrap = random.multinomial(counts.sum(), counts / max(counts.sum(), 1), min(batch, sizes.max() - grown))
-        levels = grow(bins, bootstrap, means, depths.max(), settings[0]["min_leaf"])
-        for depth, predictions in enumerate(levels, start=1):
+        levels = grow(cuts, every_feature, bootstrap, means, depths.max(), settings[0]["min_leaf"])
+        for depth, (values, node) in enumerate(levels, start=1):
             for index in np.flatnonzero((depths == depth) & (sizes > grown)):
-                totals[index] += predictions[: sizes[index] - grown].sum(axis=0)
+                totals[index] += values[node[: sizes[index] - grown]].sum(axis=0)
     return totals / sizes[:, None]

@@ -26,7 +26,7 @@ from sparkspread.models.metrics import mean_error, without_predictions
 from sparkspread.models.trees import MAX_BINS, Boosting, Forest, assembler, in_repeatable_layout, regressor
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.operators.sampling import FOLDS
-from sparkspread.runtime import MAX_CONCURRENT_ACTIONS, materialize_and_measure
+from sparkspread.runtime import MAX_CONCURRENT_ACTIONS, materialize
 from sparkspread.study import SEED
 
 # Tasks receive the tree code with their closure, so executors need not have this package installed.
@@ -69,8 +69,8 @@ def search_trees(
     bin_numbers = _bin_numbers(folded, continuous)
     binned = F.array(*(bin_numbers.get(name, F.col(name)).cast("double") for name in features))
     training, unknown = (side.withColumns({"bins": binned, "cell": F.xxhash64(binned)}) for side in (folded, rows))
-    cells, measured = materialize_and_measure(_cells(training, unknown), n_cells=F.count("*"))
-    if measured["n_cells"] > max_cells:
+    cells = materialize(_cells(training, unknown))
+    if cells.count() > max_cells:
         return _search_rows(folded, rows, features, settings, metric)
 
     held_out = broadcast_if_small(_predict_cells(cells, settings, range(1, FOLDS + 1)))
@@ -150,11 +150,10 @@ def _predict_cells(cells: DataFrame, settings: Sequence[Ensemble], folds: Sequen
     def run_trial(table: pa.Table) -> pa.Table:
         group, fold = trials[table["trial"][0].as_py()]
         table = table.sort_by("cell")
-        values, counts, totals = (
+        bins, counts, totals = (
             table[name].combine_chunks().flatten().to_numpy().reshape(len(table), -1).T
             for name in ("bins", "counts", "totals")
         )
-        bins = np.stack([np.unique(feature, return_inverse=True)[1] for feature in values])
         learned_from = np.arange(1, FOLDS + 1) != fold
         n_rows = counts[learned_from].sum(axis=0)
         means = totals[learned_from].sum(axis=0) / np.maximum(n_rows, 1)

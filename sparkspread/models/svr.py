@@ -30,6 +30,8 @@ RELATIVE_TOLERANCE = 1e-3
 
 _SMALLEST_EIGENVALUE = 1e-8
 _SMALLEST_GAP = 1e-3
+# Any step short of twice the way to a bounding parabola's lowest point still descends, and a long one saves passes.
+_OVERSHOOT = 1.8
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class _RadialBasis:
 
 def _kernel(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """exp(-gamma * squared distance), with gamma one over the number of features."""
-    return np.exp(-np.square(points[:, None, :] - others[None, :, :]).mean(axis=2))
+    squared = np.square(points).sum(axis=1)[:, None] - 2 * points @ others.T + np.square(others).sum(axis=1)
+    return np.exp(squared / -points.shape[1])
 
 
 def _reweighted_system(
@@ -89,7 +92,8 @@ def _fit_weights(scaled: DataFrame, basis: _RadialBasis, c: float, epsilon: floa
     for _ in range(MAX_PASSES):
         matrix, right_side, loss = _reweighted_system(scaled, basis, weights, epsilon)
         objective = 0.5 * is_penalised @ np.square(weights) + c * loss
-        weights = np.linalg.solve(np.diag(is_penalised) + c * matrix, c * right_side)
+        lowest_point = np.linalg.solve(np.diag(is_penalised) + c * matrix, c * right_side)
+        weights = weights + _OVERSHOOT * (lowest_point - weights)
         if last_objective - objective <= RELATIVE_TOLERANCE * objective:
             break
         last_objective = objective

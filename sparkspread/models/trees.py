@@ -54,13 +54,17 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Squared-error gradient boosting, each tree seeing a fraction of the rows and of the columns."""
+    """Squared-error gradient boosting, each tree seeing a fraction of the rows and of the columns.
+
+    Costs have rare shocks. A floor on the rows of a leaf keeps a tree from learning them one by one.
+    """
 
     rounds: int = 100
     learning_rate: float = 0.1
     max_depth: int = 6
     row_fraction: float = 0.7
     column_fraction: float = 1.0
+    min_leaf: int = 20
 
     algorithm: ClassVar = GBTRegressor
 
@@ -68,8 +72,10 @@ class Boosting:
         """The setting in Spark ML's terms."""
         return {
             "maxIter": self.rounds,
-            "stepSize": self.learning_rate,
+            # Spark ML fits each tree to twice the residual, so half the step gives the stated rate.
+            "stepSize": self.learning_rate / 2,
             "maxDepth": self.max_depth,
+            "minInstancesPerNode": self.min_leaf,
             "subsamplingRate": self.row_fraction,
             "featureSubsetStrategy": str(float(self.column_fraction)),
         }

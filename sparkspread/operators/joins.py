@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from sparkspread.runtime import materialize_and_measure
+from sparkspread.runtime import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.sparkspread.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -36,8 +36,8 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Because it is materialized, both sides of that join are plain shuffles, which is what adaptive
     execution needs in order to split the partition of a hot key over many tasks.
     """
-    lookup, measured = materialize_and_measure(lookup, size=F.sum(_row_bytes(lookup.schema)))
-    return hint_by_size(lookup, measured["size"] or 0)
+    lookup = materialize(lookup)
+    return hint_by_size(lookup, lookup.agg(F.sum(_row_bytes(lookup.schema))).first()[0] or 0)
 
 
 def without_values(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkspread.functions.numbers import as_double, is_point_number, point_amount, strict_sum
+from sparkspread.catalogue import job
+from sparkspread.functions.numbers import as_double, is_point_number, point_amount, strict_sum, sum_or_zero
 from sparkspread.functions.text import is_not_among
 from sparkspread.operators.ordering import largest_group, with_previous_value
 from sparkspread.plans.costs.workbooks import load_sheet
+from sparkspread.runtime import materialize
 from sparkspread.sources.concept_rules import ConceptRules, read_concept_rules
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.sources.schemas import COST_LAYOUT
@@ -89,6 +91,7 @@ def ledger_of_workbooks(workbooks: DataFrame, outputs: OutputFolder) -> DataFram
     return load_sheet(workbooks, LEDGER_SHEET, (*ACCOUNT_MONTH, "valor"), outputs, "ledger_unreadable_workbooks")
 
 
+@job
 def ledger_cost_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish monthly costs, differencing the balances per year, plant and concept."""
     entries = ledger_entries(read_table(spark, data_dir, "ledger_balances"), read_concept_rules(spark, data_dir))
@@ -96,6 +99,7 @@ def ledger_cost_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return costs.withColumns(as_double("valor"))
 
 
+@job
 def ledger_workbooks_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish monthly ledger costs straight from the delivered workbooks, listing those that cannot be read."""
     outputs = OutputFolder(spark, output_dir)
@@ -104,6 +108,7 @@ def ledger_workbooks_job(spark: SparkSession, data_dir: str, output_dir: str | N
     return outputs.publish(LEDGER_OUTPUT, costs).withColumns(as_double("valor"))
 
 
+@job
 def ledger_monthly_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance and monthly change of every account, so that a year's months add up to its last balance."""
     entries = ledger_entries(read_table(spark, data_dir, "ledger_balances"), read_concept_rules(spark, data_dir))
@@ -111,6 +116,7 @@ def ledger_monthly_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_monthly_change(balances).withColumns(as_double("balance", "monthly"))
 
 
+@job
 def ledger_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs whose monthly costs are doubtful: missing months, several sub-accounts or unreadable balances."""
     ledger = read_table(spark, data_dir, "ledger_balances")
@@ -127,3 +133,19 @@ def ledger_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~is_point_number(F.col("valor"))).alias("n_unreadable"),
     )
     return runs.where("n_missing > 0 OR n_subaccounts > 1 OR n_unreadable > 0")
+
+
+@job
+def ledger_method_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs whose yearly cost differs between the cost job and differencing each account on its own."""
+    entries = ledger_entries(read_table(spark, data_dir, "ledger_balances"), read_concept_rules(spark, data_dir))
+    balances = materialize(account_balances(entries.dropna(subset="version_ym")))
+    both_ways = monthly_costs(balances).unionByName(with_monthly_change(balances), allowMissingColumns=True)
+    by_run, by_account = sum_or_zero("valor"), sum_or_zero("monthly")
+    totals = {"by_run": by_run, "by_account": by_account, "drift": by_run - by_account}
+    return (
+        both_ways.withColumn("ledger_year", _year())
+        .groupBy(*RUN)
+        .agg(*(total.cast("double").alias(name) for name, total in totals.items()))
+        .where("drift != 0")
+    )

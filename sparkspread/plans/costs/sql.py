@@ -32,15 +32,15 @@ EXACT_LEDGER_COSTS = f"""
         ORDER BY version_ym, id_grupo_empresarial, id_e4e_nodo, id_tecnologia, id_area_sistema, id_unidad)"""
 LEDGER_COSTS = f"SELECT * REPLACE (valor::DOUBLE AS valor) FROM ({EXACT_LEDGER_COSTS})"
 
-ACCOUNT_MONTHS = f"""
-    SELECT * REPLACE (balance::DOUBLE AS balance),
-           if(id_concepto_ctrl IS NULL, balance,
-              coalesce(balance - lag(balance) OVER account, balance))::DOUBLE AS monthly
+_EXACT_ACCOUNT_MONTHS = f"""
+    SELECT *, if(id_concepto_ctrl IS NULL, balance, coalesce(balance - lag(balance) OVER account, balance)) AS monthly
     FROM {_BALANCES} WHERE version_ym IS NOT NULL
     WINDOW account AS (
         PARTITION BY version_ym[:4], id_grupo_empresarial, id_upr, id_e4e_nodo, id_concepto_ctrl,
                      id_tecnologia, id_area_sistema, id_unidad
         ORDER BY version_ym)"""
+ACCOUNT_MONTHS = f"""
+    SELECT * REPLACE (balance::DOUBLE AS balance, monthly::DOUBLE AS monthly) FROM ({_EXACT_ACCOUNT_MONTHS})"""
 
 LEDGER_GAPS = f"""
     SELECT version_ym[:4]::INTEGER AS ledger_year, id_upr, id_concepto_ctrl,
@@ -52,3 +52,10 @@ LEDGER_GAPS = f"""
     WHERE id_upr <> '' AND valor <> '' AND regexp_full_match(version_ym, '[0-9]{{6}}')
       AND version_ym[5:] BETWEEN '01' AND '12'
     GROUP BY 1, 2, 3 HAVING n_missing > 0 OR n_subaccounts > 1 OR n_unreadable > 0"""
+
+METHOD_DRIFT = f"""
+    SELECT version_ym[:4] AS ledger_year, id_upr, id_concepto_ctrl, coalesce(sum(valor), 0)::DOUBLE AS by_run,
+           coalesce(sum(monthly), 0)::DOUBLE AS by_account,
+           sum(coalesce(valor, -monthly, 0))::DOUBLE AS drift
+    FROM (({EXACT_LEDGER_COSTS}) UNION ALL BY NAME ({_EXACT_ACCOUNT_MONTHS}))
+    WHERE version_ym IS NOT NULL GROUP BY ALL HAVING drift <> 0"""

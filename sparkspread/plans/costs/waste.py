@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.dates import day_of_serial, month_key, parse_day
 from sparkspread.functions.numbers import as_double, point_amount
 from sparkspread.plans.costs.workbooks import load_sheet
@@ -45,12 +46,14 @@ def waste_costs_of_workbooks(workbooks: DataFrame, outputs: OutputFolder) -> Dat
     return _as_costs(entries, day, number("valor"))
 
 
+@job
 def nuclear_waste_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the waste entries as signed monthly costs in the common layout."""
     costs = waste_costs(read_table(spark, data_dir, "waste_entries"))
     return OutputFolder(spark, output_dir).publish(WASTE_OUTPUT, costs).withColumns(as_double("valor"))
 
 
+@job
 def waste_workbooks_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish waste costs straight from the delivered workbooks, listing those that cannot be read."""
     outputs = OutputFolder(spark, output_dir)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.runtime import materialize
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.sources.tables import read_table
@@ -20,6 +21,7 @@ def load_sheet(
     return rows.where("error IS NULL")
 
 
+@job
 def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of every workbook with their size; an unreadable workbook shows as sheet 0."""
     return sheet_sizes(read_table(spark, data_dir, "source_workbooks")).select(

@@ -1,11 +1,11 @@
 """How closely cost follows production in each technology, which is the premise of every forecast."""
 
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.dates import month_start
 from sparkspread.functions.numbers import as_double
 from sparkspread.operators.joins import broadcast_if_small
@@ -29,11 +29,13 @@ def cost_on_line(power: str) -> Column:
     return F.col("intercept") + F.col("slope") * F.col(power)
 
 
+@job
 def technology_cost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technology's line of cost on energy, fitted to all of its plant-months."""
     return cost_lines(read_plant_totals(spark, data_dir))
 
 
+@job
 def technology_month_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly energy, cost and cost per MWh of each technology, without outliers."""
     return technology_months(trimmed_costs(read_plant_totals(spark, data_dir))).select(
@@ -47,6 +49,21 @@ def technology_month_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def plant_cost_power_series(spark: SparkSession, data_dir: str, technology: str | None = None) -> DataFrame:
+    """Dated energy, cost and cost per MWh of every plant without outliers, for all technologies or for one."""
+    plants = trimmed_costs(read_plant_totals(spark, data_dir)).withColumns(as_double("power"))
+    chosen = plants.where(F.col("id_tecnologia") == technology) if technology else plants
+    return chosen.select(
+        "id_upr",
+        "id_tecnologia",
+        month_start(F.col("version_ym")).alias("month_start"),
+        "power",
+        "cost",
+        F.try_divide("cost", "power").alias("unit_cost"),
+    )
+
+
 def _exact_bin(value: str, low: Decimal | int | None, high: Decimal | int | None, bins: int) -> Column:
     """Decimal arithmetic, so that a value on an edge always falls in the bin above it."""
     if low == high:
@@ -54,6 +71,7 @@ def _exact_bin(value: str, low: Decimal | int | None, high: Decimal | int | None
     return F.expr(f"int(least(({bins} * (CAST({value} AS DECIMAL(24, 2)) - {low})) div {high - low}, {bins - 1}))")
 
 
+@job
 def cost_power_density(spark: SparkSession, data_dir: str, bins: int = BINS) -> DataFrame:
     """The scatter of cost against energy as counts on a grid, small enough to draw at any table size."""
     totals = read_plant_totals(spark, data_dir)
@@ -63,29 +81,36 @@ def cost_power_density(spark: SparkSession, data_dir: str, bins: int = BINS) ->
     return totals.groupBy("id_tecnologia", *cell).agg(F.count("*").alias("n_rows"))
 
 
+def _worst_fitted(rows: DataFrame, k: int) -> DataFrame:
+    """The `k` rows farthest from their technology's line, with that fit, where over twice as many remain."""
+    lines = rows.groupBy("id_tecnologia").agg(
+        F.count("*").alias("n_rows"),
+        *least_squares_line("power", "cost", flat_if_constant=True),
+        (F.var_pop("cost") * (1 - F.coalesce(pearson("power", "cost"), F.lit(0.0)) ** 2)).alias("mse"),
+    )
+    fitted = rows.join(broadcast_if_small(lines.where(F.col("n_rows") > 2 * k)), "id_tecnologia")
+    # A rank with a limit is applied in every task before the shuffle, so no task sees a whole technology.
+    misfit = F.abs(F.col("cost") - cost_on_line("power"))
+    rank_no = F.row_number().over(Window.partitionBy("id_tecnologia").orderBy(misfit.desc(), "row_id"))
+    return fitted.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k)
+
+
 def refit_lines_without_worst(totals: DataFrame, fits: int, dropped_per_fit: int) -> DataFrame:
-    """Fit each technology's line, drop its worst rows and fit again, while over twice that many remain."""
-    remaining = materialize(totals.select("row_id", "id_tecnologia", F.col("power").cast("double"), "cost"))
-    residual = F.col("cost") - cost_on_line("power")
-    worst_first = Window.partitionBy("id_tecnologia").orderBy(F.abs(residual).desc(), "row_id")
-    reports = []
-    for round_no in range(1, fits + 1):
-        lines = remaining.groupBy("id_tecnologia").agg(
-            F.count("*").alias("n_rows"),
-            *least_squares_line("power", "cost", flat_if_constant=True),
-            (F.var_pop("cost") * (1 - F.coalesce(pearson("power", "cost"), F.lit(0.0)) ** 2)).alias("mse"),
-        )
-        fitted = remaining.join(broadcast_if_small(lines.where(F.col("n_rows") > 2 * dropped_per_fit)), "id_tecnologia")
-        worst = broadcast_if_small(
-            fitted.withColumn("rank_no", F.row_number().over(worst_first)).where(F.col("rank_no") <= dropped_per_fit)
-        )
-        remaining = remaining.join(worst, "row_id", "left_anti")
-        reports.append(worst.where("rank_no = 1").withColumn("round_no", F.lit(round_no)))
-    return reduce(DataFrame.unionByName, reports).select(
+    """Fit each technology's line, drop its worst rows and fit again; one row per technology and fit.
+
+    Only the dropped rows are carried from fit to fit, so the table is neither shuffled nor rewritten.
+    """
+    rows = materialize(totals.select("row_id", "id_tecnologia", F.col("power").cast("double"), "cost"))
+    dropped = broadcast_if_small(_worst_fitted(rows, dropped_per_fit).withColumn("round_no", F.lit(1)))
+    for round_no in range(2, fits + 1):
+        worst = _worst_fitted(rows.join(dropped, "row_id", "left_anti"), dropped_per_fit)
+        dropped = broadcast_if_small(dropped.unionByName(worst.withColumn("round_no", F.lit(round_no))))
+    return dropped.where("rank_no = 1").select(
         "id_tecnologia", "round_no", "n_rows", "slope", "intercept", "mse", F.col("row_id").alias("worst_row_id")
     )
 
 
+@job
 def iterated_residual_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each technology's line moves when its five worst-fitted rows are dropped, ten times over."""
     return refit_lines_without_worst(read_plant_totals(spark, data_dir), fits=10, dropped_per_fit=5)

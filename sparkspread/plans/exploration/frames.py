@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.numbers import as_double
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.operators.ordering import number_rows
@@ -51,12 +52,14 @@ def technology_months(trimmed: DataFrame) -> DataFrame:
     )
 
 
+@job
 def trimmed_cost_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month, technology code, energy and cost of the plant-months on which the simple models are compared."""
     trimmed = trimmed_costs(read_plant_totals(spark, data_dir))
     return trimmed.select("row_id", "version_ym", "num_tech", "power", "cost").withColumns(as_double("power"))
 
 
+@job
 def technology_codes_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with a number for its technology, however many there are, by order of first appearance."""
     wide = read_table(spark, data_dir, "plant_months")

@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.numbers import as_double
 from sparkspread.operators.ordering import top_ranked
 from sparkspread.operators.outliers import drop_first, mark_outliers_repeatedly, trim_outliers
-from sparkspread.operators.statistics import correlation_matrix
+from sparkspread.operators.statistics import correlation_matrix, pearson
 from sparkspread.plans.exploration.frames import read_plant_totals, with_technology_code
+from sparkspread.plans.margin.wide_table import integral_margin
 from sparkspread.runtime import materialize
+from sparkspread.sources.concept_rules import COST_SIDE, MARKET_SIDE
 from sparkspread.sources.tables import read_table
-from sparkspread.study import CONCEPT_COLUMNS, PLANT_MONTH
+from sparkspread.study import CONCEPT_COLUMNS, COST_COLUMNS, PLANT_MONTH
 
 
+@job
 def integral_margin_and_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total costs, total margin, energy and cost per MWh of every plant and month."""
     totals = read_plant_totals(spark, data_dir).withColumns(as_double("power"))
     return totals.withColumn("unit_cost", F.try_divide("cost", "power")).withColumnRenamed("cost", "integral_costs")
 
 
+@job
 def margin_extremes(spark: SparkSession, data_dir: str, highest: int = 5, lowest: int = 3) -> DataFrame:
     """The plant-months with the highest and with the lowest margins."""
     totals = read_plant_totals(spark, data_dir).withColumns(as_double("power"))
@@ -31,6 +36,7 @@ def margin_extremes(spark: SparkSession, data_dir: str, highest: int = 5, lowest
     return top.unionByName(bottom)
 
 
+@job
 def plant_margin_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's monthly margin, its change since the plant's previous month, and its total so far that year."""
     margin = F.col("integral_margin")
@@ -45,6 +51,7 @@ def plant_margin_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def margin_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin against energy, without two-deviation outliers and without the lowest margin that they leave."""
     measures = ["num_tech", "power", "integral_margin"]
@@ -53,6 +60,7 @@ def margin_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_first(typical, ["integral_margin", "row_id"], k=1)
 
 
+@job
 def iterated_outlier_trim(spark: SparkSession, data_dir: str, max_passes: int = 5) -> DataFrame:
     """Every plant-month with the pass, if any, in which a repeated trim of margin and energy drops it."""
     measures = ["integral_margin", "power"]
@@ -60,7 +68,25 @@ def iterated_outlier_trim(spark: SparkSession, data_dir: str, max_passes: int =
     return mark_outliers_repeatedly(materialize(totals.select("row_id", *measures)), measures, max_passes)
 
 
+@job
 def concept_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of month, concepts and energy with each other, each pair over its own known rows."""
     wide = read_table(spark, data_dir, "plant_months")
     return correlation_matrix(wide, ["version_ym", *CONCEPT_COLUMNS, "power_mwh"])
+
+
+@job
+def concept_margin_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each concept's total, its share of all money moved, and its correlation with the integral margin."""
+    wide = read_table(spark, data_dir, "plant_months").withColumn("margin", integral_margin())
+    cells = wide.unpivot("margin", CONCEPT_COLUMNS, "concept", "euros").fillna({"euros": 0})
+    concepts = materialize(
+        cells.groupBy("concept").agg(
+            F.sum("euros").alias("total"),
+            F.sum(F.abs("euros")).alias("moved"),
+            pearson("euros", "margin").alias("pearson"),
+        )
+    )
+    side = F.when(F.col("concept").isin(*COST_COLUMNS), COST_SIDE).otherwise(MARKET_SIDE)
+    share = F.try_divide("moved", concepts.agg(F.sum("moved")).scalar())
+    return concepts.select("concept", side.alias("margin_side"), "total", share.alias("share"), "pearson")

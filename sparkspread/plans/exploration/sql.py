@@ -1,6 +1,6 @@
 """What the exploration jobs return, in DuckDB's SQL over the input tables."""
 
-from sparkspread.functions.sql import row_total
+from sparkspread.functions.sql import exact_time, row_total
 from sparkspread.study import CONCEPT_COLUMNS, COST_COLUMNS
 
 TOTALS = f"""
@@ -63,25 +63,41 @@ OUTLIER_PASSES = f"""{TOTALS},
 
 _MEASURES = ("version_ym", *CONCEPT_COLUMNS, "power_mwh")
 
+# The added row of nulls gives every pair its result row even when the table is empty.
 CORRELATIONS = f"""
     WITH cells AS (
         SELECT row_id, unnest({list(_MEASURES)}) AS name, unnest([{", ".join(_MEASURES)}]::DOUBLE[]) AS x
-        FROM plant_months),
+        FROM (FROM plant_months UNION ALL BY NAME SELECT NULL AS row_id)),
     pairs AS (
         SELECT a.name AS column_a, b.name AS column_b, a.x + 0 * b.x AS x, b.x + 0 * a.x AS y
-        FROM cells a JOIN cells b USING (row_id))
+        FROM cells a JOIN cells b ON a.row_id IS NOT DISTINCT FROM b.row_id)
     SELECT column_a, column_b, count(x) AS n_pairs,
            CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson
     FROM pairs GROUP BY ALL"""
 
+CONCEPT_WEIGHTS = f"""
+    WITH cells AS (
+        SELECT {row_total(CONCEPT_COLUMNS)} AS margin, unnest({list(CONCEPT_COLUMNS)}) AS concept,
+               unnest([{", ".join(f"coalesce({name}, 0)" for name in CONCEPT_COLUMNS)}]) AS euros
+        FROM plant_months)
+    SELECT concept, if(concept IN {COST_COLUMNS}, 'cost', 'market') AS margin_side, sum(euros)::BIGINT AS total,
+           sum(abs(euros)) / nullif(sum(sum(abs(euros))) OVER (), 0) AS share,
+           CASE WHEN min(euros) < max(euros) AND min(margin) < max(margin) THEN corr(euros, margin) END AS pearson
+    FROM cells GROUP BY concept"""
+
+_MONTH_START = f"({exact_time('version_ym::VARCHAR', '%Y%m')})::DATE"
+
 TRIMMED_COSTS = f"{TRIMMED} SELECT row_id, version_ym, num_tech, power, cost FROM trimmed"
 
 TECHNOLOGY_MONTHS = f"""{TRIMMED}
-    SELECT version_ym, num_tech, try_strptime(version_ym::VARCHAR, '%Y%m')::DATE AS month_start,
+    SELECT version_ym, num_tech, {_MONTH_START} AS month_start,
            sum(exact_power)::DOUBLE AS power, sum(cost)::BIGINT AS cost, count(*) AS n_rows,
            sum(cost) / sum(exact_power)::DOUBLE AS unit_cost
     FROM trimmed GROUP BY ALL"""
 
+PLANT_SERIES = f"""{TRIMMED}
+    SELECT id_upr, id_tecnologia, {_MONTH_START} AS month_start, power, cost, cost / power AS unit_cost FROM trimmed"""
+
 TECHNOLOGY_NUMBERS = """
     WITH ordered AS (SELECT *, row_number() OVER (ORDER BY version_ym, id_upr, id_tecnologia) AS n FROM plant_months),
     firsts AS (SELECT *, min(n) OVER (PARTITION BY id_tecnologia) AS first_seen FROM ordered)

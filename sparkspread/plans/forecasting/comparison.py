@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.numbers import as_double
 from sparkspread.models import LABEL, PREDICTION
 from sparkspread.models.linear import predict_linear
@@ -76,26 +77,31 @@ def _test_model(name: str, spark: SparkSession, data_dir: str, output_dir: str |
     return stored
 
 
+@job
 def linear_cost_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the test rows' costs by linear regression, and report the errors."""
     return _test_model("linear_cost_model", spark, data_dir, output_dir)
 
 
+@job
 def knn_cost_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the test rows' costs from their 15 nearest training rows, and report the errors."""
     return _test_model("knn_cost_model", spark, data_dir, output_dir)
 
 
+@job
 def rbf_svr_cost_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the test rows' costs by radial support-vector regression with C = 0.1, and report the errors."""
     return _test_model("rbf_svr_cost_model", spark, data_dir, output_dir)
 
 
+@job
 def tree_cost_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the test rows' costs with one regression tree of depth 10, and report the errors."""
     return _test_model("tree_cost_model", spark, data_dir, output_dir)
 
 
+@job
 def boosted_cost_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the test rows' costs with untuned boosted trees, and report the errors."""
     return _test_model("boosted_cost_model", spark, data_dir, output_dir)
@@ -106,6 +112,7 @@ def _search_neighbours(rows: DataFrame) -> tuple[dict[int, float | None], int]:
     return scores, min(NEIGHBOUR_GRID, key=lambda k: scores[k] or 0.0)
 
 
+@job
 def knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of 3 to 49 neighbours over five consecutive folds of all modelling rows."""
     scores, best = _search_neighbours(_modelling_rows(spark, data_dir))
@@ -132,16 +139,19 @@ def _test_grid(
     )
 
 
+@job
 def forest_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate forests of 500 trees over leaf size and depth, and test the best."""
     return _test_grid(FOREST_GRID, ["min_leaf", "max_depth"], spark, data_dir, output_dir)
 
 
+@job
 def boosted_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate boosted trees over learning rate and depth, and test the best."""
     return _test_grid(BOOSTING_GRID, ["learning_rate", "max_depth"], spark, data_dir, output_dir)
 
 
+@job
 def model_comparison_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train all eight models on one split, side by side, and compare their test errors."""
     outputs = OutputFolder(spark, output_dir)
@@ -167,9 +177,11 @@ def model_comparison_job(spark: SparkSession, data_dir: str, output_dir: str | N
     report_predictions(outputs, dict(zip(fits, concurrently(spark, fits.values()))), "row_id")
     outputs.write("best_settings", small_table(spark, best_settings, f"{MODEL} string, setting string, cv_mae double"))
     baseline = F.lit(baseline_mae(training, test)).cast("double").alias("baseline_mae")
-    return outputs.read("test_errors").select(MODEL, "n_test", "mean_cost", baseline, "mae", "mse", "mae_pct", "nmse_pct")
+    errors = outputs.read("test_errors")
+    return errors.select(MODEL, "n_test", "mean_cost", baseline, "mae", "mse", "mae_pct", "nmse_pct")
 
 
+@job
 def grouped_model_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Model the totals per month and technology instead of single plants, with a line and a tuned forest."""
     outputs, keys = OutputFolder(spark, output_dir), ("version_ym", "num_tech")
@@ -183,6 +195,7 @@ def grouped_model_job(spark: SparkSession, data_dir: str, output_dir: str | None
     return search.predictions.withColumnRenamed(PREDICTION, "forest_prediction")
 
 
+@job
 def approx_nearest_plant_months(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """For each test row, the 15 most comparable training rows once the features are on one scale.
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.operators.ordering import with_previous_row
 from sparkspread.operators.sampling import ROW_ID, consecutive_folds, mark_test_rows, stable_sample, training_and_test
 from sparkspread.operators.scaling import Scale, measure_scales, standardise
@@ -76,17 +77,20 @@ def scaled_split(features: DataFrame, keys: Sequence[str] = ROW_ID) -> tuple[Dat
     return standardise(training, scales), standardise(test, scales)
 
 
+@job
 def calendar_onehot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant-month's year, month, running month number and technology flags."""
     return with_calendar_and_flags(without_refunds(read_plant_totals(spark, data_dir))).drop(*PLANT_MONTH)
 
 
+@job
 def lag_cost_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant-month's cost `t0` beside the same plant's previous cost `t1`."""
     paired = with_previous_cost(without_refunds(read_plant_totals(spark, data_dir)))
     return paired.select("row_id", *PLANT_MONTH, F.col("cost").alias("t0"), "t1", "previous_ym")
 
 
+@job
 def lag_cost_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's cost `t0` beside the cost `t1` of the row before it in the whole table, mostly another plant's."""
     costs = without_refunds(read_plant_totals(spark, data_dir)).drop("power")
@@ -94,12 +98,14 @@ def lag_cost_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired.selectExpr("row_id", "cost AS t0", "previous.cost AS t1", "previous.row_id AS previous_row_id")
 
 
+@job
 def stable_row_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """A few random rows of the wide table to look at, the same ones on every run."""
     sample = stable_sample(read_table(spark, data_dir, "plant_months"), size)
     return sample.select("row_id", "pick_no", *PLANT_MONTH, F.col("power_mwh").cast("double"))
 
 
+@job
 def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write nine tenths of the wide table as a training set and the rest as a test set; return each row's side."""
     marked = mark_test_rows(read_table(spark, data_dir, "plant_months"))
@@ -108,6 +114,7 @@ def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None
     return marked.select("row_id", "is_test")
 
 
+@job
 def cv_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's position in the ordered wide table and which of five consecutive folds it falls in."""
     keys = read_table(spark, data_dir, "plant_months").select(*TABLE_ORDER)
@@ -123,6 +130,7 @@ def _verify_inverse(rows: DataFrame, scales: dict[str, Scale]) -> None:
     require_equal("Rows that the inverse scaling does not restore", 0, rows.where(any_off).count())
 
 
+@job
 def standard_scale_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every feature value raw, standardised by the training rows, and standardised by its own side.
 

@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.dates import is_six_digits
 from sparkspread.models import LABEL, PREDICTION
 from sparkspread.models.metrics import MODEL, mean_error, worst_predictions
@@ -45,6 +46,7 @@ def _one_column_per_model(predictions: DataFrame, names: list[str]) -> DataFrame
     return predictions.groupBy("row_id", LABEL).agg(*columns)
 
 
+@job
 def final_cost_model_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune boosted trees by five-fold squared error, and forecast the test rows with the best setting."""
     outputs = OutputFolder(spark, output_dir)
@@ -55,6 +57,7 @@ def final_cost_model_job(spark: SparkSession, data_dir: str, output_dir: str | N
     return report_predictions(outputs, {"final": search.predictions}, "row_id").drop(MODEL).withColumns(chosen)
 
 
+@job
 def boosted_cv_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each training row from the other four folds with the untuned model: the score that tuning must beat.
 
@@ -74,6 +77,7 @@ def boosted_cv_score(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored
 
 
+@job
 def lag_feature_trial(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast the same test rows with and without the plant's previous cost, to see whether it helps."""
     training, test = scaled_split(_read_features(spark, data_dir))
@@ -84,6 +88,7 @@ def lag_feature_trial(spark: SparkSession, data_dir: str, output_dir: str | None
     return _one_column_per_model(stored, list(variants))
 
 
+@job
 def refit_without_worst_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit, drop the five test rows predicted worst, then split, scale and fit anew."""
     features = _read_features(spark, data_dir)
@@ -111,6 +116,7 @@ def forecast_from_margin_run(spark: SparkSession, output_dir: str) -> DataFrame:
     return report_predictions(outputs, {"boosted": predictions}, *PLANT_MONTH).drop(MODEL)
 
 
+@job
 def raw_to_forecast_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole study: every margin stage from the raw tables, then a model and its test forecasts."""
     run = MarginRun(spark, data_dir, output_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.numbers import rounded_percent, sum_or_zero
 from sparkspread.models import PREDICTION
 from sparkspread.models.metrics import (
@@ -51,6 +52,7 @@ class Yardsticks:
         return side_by_side({"line": self.line(), "technology_mean": self.technology_mean()})
 
 
+@job
 def error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute and squared test errors of both yardsticks, also as percentages of the mean cost."""
     yardsticks = Yardsticks(read_plant_totals(spark, data_dir))
@@ -66,11 +68,13 @@ def error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test residuals of each yardstick in 50 equal bins."""
     return residual_histograms(Yardsticks(read_plant_totals(spark, data_dir)).both())
 
 
+@job
 def worst_residuals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five test rows that the line predicts worst; the wide table is written without them."""
     worst = materialize(worst_predictions(Yardsticks(read_plant_totals(spark, data_dir)).line(), WORST_ROWS))
@@ -79,6 +83,7 @@ def worst_residuals(spark: SparkSession, data_dir: str, output_dir: str | None =
     return worst.select("rank_no", "row_id", "cost", PREDICTION, "residual")
 
 
+@job
 def score_without_lowest_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much one extreme error weighs: the line's test score with and without its lowest residual."""
     test = Yardsticks(read_plant_totals(spark, data_dir)).line().withColumn("residual", residual())

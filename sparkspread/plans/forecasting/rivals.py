@@ -1,18 +1,21 @@
 """Carrying the known company's costs over to its rivals, who run the same technologies at similar prices."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.dates import is_six_digits
 from sparkspread.functions.numbers import as_double, sum_or_zero
 from sparkspread.models import PREDICTION
 from sparkspread.models.trees import Boosting, fit_trees
+from sparkspread.operators.joins import broadcast_if_small
+from sparkspread.plans.exploration.cost_lines import cost_on_line, technology_cost_lines
 from sparkspread.plans.exploration.frames import read_plant_totals
 from sparkspread.plans.forecasting.features import TECHNOLOGY_FLAGS, technology_flags, without_refunds, year_and_month
-from sparkspread.plans.margin.stages import is_company, is_energy, is_euros, read_stage
+from sparkspread.plans.margin.stages import is_company, is_energy, read_stage, revenue_and_energy
 from sparkspread.runtime import materialize
-from sparkspread.sources.concept_rules import COST_SIDE, MARKET_SIDE, read_concept_rules
+from sparkspread.sources.concept_rules import COST_SIDE, read_concept_rules
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.study import PLANT_MONTH, RIVAL_COMPANIES
 
@@ -22,27 +25,28 @@ RIVAL_PLANT_MONTH = (*PLANT_MONTH, "id_grupo_empresarial")
 PUBLIC_FEATURES = ("power", "version_y", "version_m", *TECHNOLOGY_FLAGS)
 
 
+def _is_rival() -> Column:
+    return F.col("id_grupo_empresarial").isin(*RIVAL_COMPANIES)
+
+
+def _cost_and_margin(cost: Column) -> list[Column]:
+    return [cost.alias("estimated_cost"), (F.col("revenue") + cost).alias("estimated_margin")]
+
+
 def rival_production(market: DataFrame) -> DataFrame:
     """The exact `power_mwh` of each rival plant and month in the cleaned market stage."""
-    energy = market.where(is_energy() & F.col("id_grupo_empresarial").isin(*RIVAL_COMPANIES))
-    return energy.dropna(subset=PLANT_MONTH).groupBy(*RIVAL_PLANT_MONTH).agg(sum_or_zero("valor").alias("power_mwh"))
+    energy = market.where(is_energy() & _is_rival()).dropna(subset=PLANT_MONTH)
+    return energy.groupBy(*RIVAL_PLANT_MONTH).agg(sum_or_zero("valor").alias("power_mwh"))
 
 
+@job
 def rival_margin_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Other companies' margins per month and technology, at the known company's cost per MWh there."""
     rules, concept = read_concept_rules(spark, data_dir), F.col("id_concepto_ctrl")
     keys = ["version_ym", "id_grupo_empresarial", "id_tecnologia"]
     technology_month = ["version_ym", "id_tecnologia"]
-    is_revenue = is_euros() & concept.isin(rules.on_side(MARKET_SIDE))
-    companies = materialize(
-        read_stage(spark, data_dir, "stage_market")
-        .dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(
-            sum_or_zero(F.when(is_revenue, F.col("valor"))).cast("double").alias("revenue"),
-            sum_or_zero(F.when(is_energy(), F.col("valor"))).cast("double").alias("power_mwh"),
-        )
-    )
+    totals = revenue_and_energy(read_stage(spark, data_dir, "stage_market"), rules, keys)
+    companies = materialize(totals.withColumns(as_double("revenue", "power_mwh")))
     unit_costs = (
         read_stage(spark, data_dir, "stage_costs")
         .where(is_company() & concept.isin(rules.on_side(COST_SIDE)))
@@ -51,15 +55,21 @@ def rival_margin_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(companies.where(is_company() & (F.col("power_mwh") > 0)), technology_month)
         .select(*technology_month, F.try_divide("cost", "power_mwh").alias("unit_cost"))
     )
-    estimated_cost = F.col("unit_cost") * F.col("power_mwh")
-    return (
-        companies.where(~is_company())
-        .join(unit_costs, technology_month, "left")
-        .select(*companies.columns, "unit_cost")
-        .withColumns({"estimated_cost": estimated_cost, "estimated_margin": F.col("revenue") + estimated_cost})
-    )
+    rivals = companies.where(~is_company()).join(unit_costs, technology_month, "left")
+    return rivals.select(*companies.columns, "unit_cost", *_cost_and_margin(F.col("unit_cost") * F.col("power_mwh")))
+
+
+@job
+def rival_plant_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rival plant's monthly margin: its published revenue, and its cost on the line of its technology."""
+    market = read_stage(spark, data_dir, "stage_market").where(_is_rival())
+    totals = revenue_and_energy(market, read_concept_rules(spark, data_dir), RIVAL_PLANT_MONTH)
+    lines = broadcast_if_small(technology_cost_lines(spark, data_dir))
+    plants = totals.withColumns(as_double("revenue", "power_mwh")).join(lines, "id_tecnologia", "left")
+    return plants.select(*totals.columns, *_cost_and_margin(cost_on_line("power_mwh")))
 
 
+@job
 def rival_cost_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on the known plants, save the model, and forecast each rival plant's monthly cost with it."""
     outputs = OutputFolder(spark, output_dir)

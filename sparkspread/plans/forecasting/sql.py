@@ -1,7 +1,7 @@
 """What the forecasting jobs with an exact result return, in DuckDB's SQL over the input tables."""
 
-from sparkspread.plans.exploration.sql import TOTALS, TRIMMED
-from sparkspread.plans.margin.sql import STAGES
+from sparkspread.plans.exploration.sql import COST_LINES, TOTALS, TRIMMED
+from sparkspread.plans.margin.sql import STAGES, revenue_and_energy
 
 _DRAW = "md5('42:' || row_id), row_id"
 _IS_TEST = f"row_number() OVER (ORDER BY {_DRAW}) <= ceil(count(*) OVER () / 10)"
@@ -134,15 +134,10 @@ NEIGHBOUR_COUNT_ERRORS = f"""{TRIMMED},
         FROM neighbours JOIN range(3, 50) AS grid(k) ON rank_no <= k GROUP BY ALL),
     folds AS (SELECT k, fold_no, avg(abs(cost - prediction)) AS mae FROM predicted GROUP BY ALL)
     SELECT k::INTEGER AS k, avg(mae) AS cv_mae, row_number() OVER (ORDER BY round(cv_mae, 6), k) = 1 AS is_best
-    FROM folds GROUP BY k"""
+    FROM range(3, 50) AS grid(k) LEFT JOIN folds USING (k) GROUP BY k"""
 
 RIVAL_MARGINS = f"""{STAGES},
-    companies AS (
-        SELECT version_ym, id_grupo_empresarial, id_tecnologia,
-               coalesce(sum(amount) FILTER (id_unidad = 'EUROS' AND margin_side = 'market'), 0)::DOUBLE AS revenue,
-               coalesce(sum(amount) FILTER (id_unidad = 'MWH'), 0)::DOUBLE AS power_mwh
-        FROM market LEFT JOIN concept_rules USING (id_concepto_ctrl)
-        WHERE version_ym IS NOT NULL AND id_tecnologia IS NOT NULL GROUP BY ALL),
+    companies AS {revenue_and_energy("version_ym", "id_grupo_empresarial", "id_tecnologia")},
     known_costs AS (
         SELECT version_ym, id_grupo_empresarial, id_tecnologia, coalesce(sum(amount), 0)::DOUBLE AS cost
         FROM costs JOIN concept_rules USING (id_concepto_ctrl)
@@ -150,5 +145,12 @@ RIVAL_MARGINS = f"""{STAGES},
     unit_costs AS (
         SELECT version_ym, id_tecnologia, cost / power_mwh AS unit_cost
         FROM known_costs NATURAL JOIN companies WHERE power_mwh > 0)
-    SELECT companies.*, unit_cost, unit_cost * power_mwh AS estimated_cost, revenue + estimated_cost AS estimated_margin
+    SELECT version_ym, id_grupo_empresarial, id_tecnologia, revenue, power_mwh, unit_cost,
+           unit_cost * power_mwh AS estimated_cost, revenue + estimated_cost AS estimated_margin
     FROM companies LEFT JOIN unit_costs USING (version_ym, id_tecnologia) WHERE id_grupo_empresarial <> 'EMPRESA1'"""
+
+RIVAL_PLANT_MARGINS = f"""{STAGES}
+    SELECT version_ym, id_upr, id_tecnologia, id_grupo_empresarial, revenue, power_mwh,
+           intercept + slope * power_mwh AS estimated_cost, revenue + estimated_cost AS estimated_margin
+    FROM {revenue_and_energy("version_ym", "id_upr", "id_tecnologia", "id_grupo_empresarial")}
+    LEFT JOIN ({COST_LINES}) USING (id_tecnologia) WHERE id_grupo_empresarial IN ('EMPRESA2', 'EMPRESA3')"""

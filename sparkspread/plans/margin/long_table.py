@@ -1,8 +1,9 @@
 """The long margin table: every euro row of one company, with its system area."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.numbers import sum_or_zero, whole_euros
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.plans.margin.stages import is_company, is_euros, read_stages
@@ -53,24 +54,31 @@ def publish_long_margin(stages: DataFrame, outputs: OutputFolder, company: str =
     return stored
 
 
+@job
 def integrated_margin_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unite the known company's market, ledger and waste rows into the verified long margin table."""
     return publish_long_margin(read_stages(spark, data_dir), OutputFolder(spark, output_dir))
 
 
+@job
 def area_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """What joining euro rows to all of their plant's areas would do: defaults, replacements and double counts."""
-    stages = read_stages(spark, data_dir)
-    areas = _plant_areas(stages)
-    lookup = areas.join(areas.groupBy("id_upr").agg(F.count("*").cast("int").alias("n_areas")), "id_upr")
-    # Counting first leaves a plant one row per own area, however many euro rows it has.
-    own_areas = stages.where(is_euros() & is_company()).groupBy("id_upr", F.col(AREA).alias("own_area")).count()
+    own_area, n_own, plant = F.col("own_area"), F.col("n_own"), Window.partitionBy("id_upr")
+    # Counting first leaves a plant one row per area, from which the join's outcome follows without the join.
+    areas = read_stages(spark, data_dir).groupBy("id_upr", F.col(AREA).alias("own_area")).agg(
+        F.count_if(is_euros() & is_company()).alias("n_own")
+    )
+    plants = areas.withColumns(
+        {
+            "n_areas": F.count_if(F.isnotnull("id_upr") & own_area.isNotNull()).over(plant).cast("int"),
+            "n_rows": F.sum(n_own).over(plant),
+            "n_named": F.sum(F.when(own_area.isNotNull(), n_own).otherwise(0)).over(plant),
+        }
+    )
+    n_confirmed = sum_or_zero(F.when(own_area == F.col(AREA), n_own))
     return (
-        own_areas.join(lookup, "id_upr", "left")
-        .fillna({AREA: SPAIN, "n_areas": 0})
-        .groupBy("id_upr", AREA, "n_areas")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            sum_or_zero(F.when(F.col("own_area") != F.col(AREA), F.col("count"))).alias("n_replaced"),
-        )
+        plants.withColumn(AREA, F.when(F.col("n_areas") > 0, own_area).otherwise(SPAIN))
+        .where(F.isnotnull(AREA) & (F.col("n_rows") > 0))
+        .groupBy("id_upr", AREA, "n_areas", "n_rows")
+        .agg((F.max("n_named") - n_confirmed).alias("n_replaced"))
     )

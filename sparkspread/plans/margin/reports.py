@@ -1,19 +1,21 @@
 """Reconciliations and summaries of the rows that go into the margin."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkspread.functions.numbers import sum_or_zero, whole_euros
+from sparkspread.catalogue import job
+from sparkspread.functions.numbers import as_double, sum_or_zero, whole_euros
 from sparkspread.operators.statistics import describe
-from sparkspread.plans.margin.stages import is_company, is_energy, is_euros, read_stage, read_stages
+from sparkspread.plans.margin.stages import is_company, is_energy, is_euros, read_stage, read_stages, revenue_and_energy
+from sparkspread.runtime import small_table
 from sparkspread.sources.concept_rules import COST_SIDE, read_concept_rules
 from sparkspread.sources.outputs import OutputFolder
-from sparkspread.sources.tables import read_table
 from sparkspread.study import PLANT_MONTH
 
 CONCEPT = "id_concepto_ctrl"
 
 
+@job
 def margin_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's euros, and how they divide into the wide table, rows without keys and unlisted concepts."""
     has_column = F.col(CONCEPT).isin(list(read_concept_rules(spark, data_dir).wide_columns))
@@ -46,21 +48,19 @@ def margin_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def concept_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the margin's concepts were delivered, which are missing, and which delivered ones are unknown."""
     euros = read_stages(spark, data_dir).where(is_euros() & is_company()).dropna(subset=CONCEPT)
-    listed = read_table(spark, data_dir, "concept_rules").select(CONCEPT, "margin_side").dropna()
-    concepts = (
-        euros.select(CONCEPT, whole_euros(F.col("valor")).alias("euros"))
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy(CONCEPT)
-        .agg(F.count("euros").alias("n_rows"), sum_or_zero("euros").alias("total"))
-        .join(listed, CONCEPT, "left")
-    )
-    coverage = F.when(F.isnull("margin_side"), "unlisted").when(F.col("n_rows") == 0, "missing").otherwise("present")
-    return concepts.select(CONCEPT, coverage.alias("coverage"), "margin_side", "n_rows", "total")
+    found = euros.groupBy(CONCEPT).agg(F.count("*").alias("n_rows"), F.sum(whole_euros(F.col("valor"))).alias("total"))
+    sides = read_concept_rules(spark, data_dir).sides
+    listed = small_table(spark, sides.items(), f"{CONCEPT} string, margin_side string")
+    coverage = F.when(F.isnull("margin_side"), "unlisted").when(F.isnull("n_rows"), "missing").otherwise("present")
+    concepts = found.join(listed, CONCEPT, "full")
+    return concepts.select(CONCEPT, coverage.alias("coverage"), "margin_side", "n_rows", "total").fillna(0)
 
 
+@job
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many plants have which of costs, revenue and energy, per month and technology."""
     from_market = F.col("origin") == "market"
@@ -76,6 +76,7 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def power_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the energy figures of all companies, of the known one, and of its plant-month sums."""
     energy = read_stage(spark, data_dir, "stage_market").where(is_energy())
@@ -101,6 +102,7 @@ def power_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def cost_analysis_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write costs by technology, concept and month with all subtotals; `detail` counts the keys in use."""
     keys = ["id_tecnologia", CONCEPT, "version_ym"]
@@ -111,3 +113,20 @@ def cost_analysis_totals(spark: SparkSession, data_dir: str, output_dir: str | N
     detail = len(keys) - F.bit_count(F.grouping_id())
     totals = finest.rollup(*keys).agg(detail.alias("detail"), F.sum("cost").alias("cost"))
     return OutputFolder(spark, output_dir).write("cost_analysis", totals.select("detail", *keys, "cost"))
+
+
+@job
+def technology_captured_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each technology's monthly euros per MWh beside the whole market's: are they all paid alike?"""
+    market, rules = read_stage(spark, data_dir, "stage_market"), read_concept_rules(spark, data_dir)
+    totals = revenue_and_energy(market, rules, ["version_ym", "id_tecnologia"])
+    month = Window.partitionBy("version_ym")
+
+    def price(revenue: Column, energy: Column) -> Column:
+        return F.when(energy > 0, F.try_divide(revenue.cast("double"), energy))
+
+    prices = {
+        "captured_price": price(F.col("revenue"), F.col("power_mwh")),
+        "market_price": price(F.sum("revenue").over(month), F.sum("power_mwh").over(month)),
+    }
+    return totals.withColumns(prices).withColumns(as_double("revenue", "power_mwh"))

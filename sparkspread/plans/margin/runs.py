@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.numbers import sum_or_zero
 from sparkspread.plans.costs.ledger import LEDGER_OUTPUT, ledger_entries, ledger_of_workbooks, monthly_costs
 from sparkspread.plans.costs.waste import WASTE_OUTPUT, waste_costs, waste_costs_of_workbooks
@@ -133,6 +134,7 @@ class MarginRun:
         return unite_stages(clean_stage(market), clean_stage(waste.unionByName(ledger)))
 
 
+@job
 def raw_to_margin_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every stage from the three raw tables, and return each plant's monthly margin."""
     run = MarginRun(spark, data_dir, output_dir)
@@ -140,6 +142,7 @@ def raw_to_margin_run(spark: SparkSession, data_dir: str, output_dir: str | None
     return run.plant_margins()
 
 
+@job
 def files_to_margin_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every stage from the delivered files and workbooks, and return each plant's monthly margin."""
     run = MarginRun(spark, data_dir, output_dir, from_files=True)
@@ -147,6 +150,7 @@ def files_to_margin_run(spark: SparkSession, data_dir: str, output_dir: str | No
     return run.plant_margins()
 
 
+@job
 def margin_run_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Finish a stopped run, and report the rows and total of each output and whether it was reused.
 

@@ -166,3 +166,22 @@ COST_TOTALS = f"""{STAGES}
     WHERE id_grupo_empresarial = 'EMPRESA1' AND margin_side = 'cost'
       AND version_ym IS NOT NULL AND id_tecnologia IS NOT NULL
     GROUP BY ROLLUP (id_tecnologia, id_concepto_ctrl, version_ym) HAVING count(*) > 0"""
+
+
+def revenue_and_energy(*keys: str) -> str:
+    """Exact market revenue and energy per key, for use after `STAGES`."""
+    return f"""(
+        SELECT {", ".join(keys)},
+               coalesce(sum(amount) FILTER (id_unidad = 'EUROS' AND margin_side = 'market'), 0) AS exact_revenue,
+               coalesce(sum(amount) FILTER (id_unidad = 'MWH'), 0) AS exact_energy,
+               exact_revenue::DOUBLE AS revenue, exact_energy::DOUBLE AS power_mwh
+        FROM market LEFT JOIN concept_rules USING (id_concepto_ctrl)
+        WHERE {" AND ".join(f"{key} IS NOT NULL" for key in keys)} GROUP BY {", ".join(keys)})"""
+
+
+CAPTURED_PRICES = f"""{STAGES}
+    SELECT version_ym, id_tecnologia, revenue, power_mwh,
+           CASE WHEN power_mwh > 0 THEN revenue / power_mwh END AS captured_price,
+           CASE WHEN sum(exact_energy) OVER month > 0
+                THEN sum(exact_revenue) OVER month / sum(exact_energy) OVER month END AS market_price
+    FROM {revenue_and_energy("version_ym", "id_tecnologia")} WINDOW month AS (PARTITION BY version_ym)"""

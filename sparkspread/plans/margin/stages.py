@@ -1,10 +1,14 @@
 """The monthly stage tables that feed the margin: reading, cleaning and profiling them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkspread.functions.numbers import comma_amount, whole_euros
+from sparkspread.catalogue import job
+from sparkspread.functions.numbers import comma_amount, sum_or_zero, whole_euros
 from sparkspread.functions.text import MISSING_MARKER, clean_text, repair_encoding
+from sparkspread.sources.concept_rules import MARKET_SIDE, ConceptRules
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.sources.tables import read_table
 from sparkspread.study import EUROS, KNOWN_COMPANY, MWH
@@ -65,6 +69,20 @@ def energy_sum() -> Column:
     return F.sum(F.when(is_energy(), F.coalesce("valor", F.lit(0))))
 
 
+def revenue_and_energy(market: DataFrame, rules: ConceptRules, keys: Sequence[str]) -> DataFrame:
+    """Exact `revenue` of the margin's markets and `power_mwh` for each known key; 0 where there are no rows."""
+    is_revenue = is_euros() & F.col("id_concepto_ctrl").isin(rules.on_side(MARKET_SIDE))
+    return (
+        market.dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(
+            sum_or_zero(F.when(is_revenue, F.col("valor"))).alias("revenue"),
+            sum_or_zero(F.when(is_energy(), F.col("valor"))).alias("power_mwh"),
+        )
+    )
+
+
+@job
 def decimal_comma_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage amount as delivered, as a number and as whole euros, to see which cannot be read."""
     amount = comma_amount(F.col("valor"))
@@ -92,6 +110,7 @@ def with_repaired_names(stage: DataFrame) -> DataFrame:
     return stage.withColumns({name: repair_encoding(F.col(name))["text"] for name in _accented_columns(stage)})
 
 
+@job
 def repair_misdecoded_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write both stage tables with their accents restored, and list each spelling with its repair."""
     stages = {name: read_table(spark, data_dir, name) for name in STAGE_TABLES}
@@ -138,6 +157,7 @@ def profile_missing_values(table: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stage_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the missing values of every stage column, before the tables are united."""
     costs, market = (

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.numbers import as_double, row_total, whole_euros
 from sparkspread.operators.ordering import largest_group
 from sparkspread.plans.margin.stages import energy_sum, is_company, is_energy, is_euros, read_stages
@@ -72,6 +73,7 @@ def publish_wide_margin(wide: DataFrame, outputs: OutputFolder) -> DataFrame:
     return stored
 
 
+@job
 def model_table_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and publish the known company's wide table, from which the cost models learn."""
     wide = wide_margin(read_stages(spark, data_dir), read_concept_rules(spark, data_dir))
@@ -84,6 +86,7 @@ def _fingerprint(wide: DataFrame) -> Row:
     return wide.agg(F.count("*"), F.sum(integral_margin()), F.sum("power_mwh"), checksum).first()
 
 
+@job
 def model_table_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the wide table for spreadsheets, verified by reading it back; return each row's line."""
     wide = read_table(spark, data_dir, "plant_months")
@@ -117,6 +120,7 @@ def _export_with_concept_columns(outputs: OutputFolder, name: str, concepts: lis
     case_sensitive.export(name, mapped.select(*PLANT_MONTH, *cells))
 
 
+@job
 def open_concept_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pivot the margin by whichever concepts occur; the export has a column under each one's own name."""
     outputs = OutputFolder(spark, output_dir)

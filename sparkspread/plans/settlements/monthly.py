@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.dates import day_of_timestamp, month_key
 from sparkspread.functions.numbers import as_double, sum_or_zero
 from sparkspread.functions.text import is_not_among
@@ -95,12 +96,14 @@ def publish_settlements(monthly: DataFrame, outputs: OutputFolder) -> DataFrame:
     return euros.unionByName(energy)
 
 
+@job
 def market_settlement_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each plant's monthly net euros and net energy in every market."""
     monthly = monthly_settlements(read_table(spark, data_dir, "market_settlements"))
     return publish_settlements(monthly, OutputFolder(spark, output_dir)).withColumns(as_double("valor"))
 
 
+@job
 def settlement_contract_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly nets down to agent, turbine group and bilateral contract, with no market left out."""
     keys = ["version_ym", *(name for name in TRADE_COLUMNS if name != "fc_periodo")]

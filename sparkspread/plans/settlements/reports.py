@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.dates import month_start
 from sparkspread.functions.numbers import as_double, row_total
 from sparkspread.functions.text import is_not_among
@@ -24,6 +25,7 @@ QUARTILE_ACCURACY = 1_000
 SKETCH_SIZE_LOG2 = 14
 
 
+@job
 def settlement_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of the day, technology, market and company codes, to choose filters from."""
     codes = read_table(spark, data_dir, "market_settlements").unpivot([], CODE_COLUMNS, "column_name", "code_value")
@@ -64,11 +66,13 @@ def audit_filters(trades: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     )
 
 
+@job
 def settlement_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trades, euros and MWh each rule of the monthly settlement job removes."""
     return audit_filters(read_table(spark, data_dir, "market_settlements"))
 
 
+@job
 def hourly_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades whose daily energy differs from the sum of their hours, which other jobs ignore."""
     compared = read_table(spark, data_dir, "market_settlements").select(
@@ -94,6 +98,7 @@ def revenue_of_year(trades: DataFrame, year: int, scope: Scope = DEFAULT_SCOPE)
     )
 
 
+@job
 def technology_revenue_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The technologies ranked by their net market revenue in one year."""
     revenue = revenue_of_year(read_table(spark, data_dir, "market_settlements"), year)
@@ -102,6 +107,7 @@ def technology_revenue_year(spark: SparkSession, data_dir: str, year: int = REPO
     return ranked.withColumns(as_double("valor"))
 
 
+@job
 def concept_revenue_by_month(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each market's monthly net revenue in one year, without implausibly large totals."""
     revenue = revenue_of_year(read_table(spark, data_dir, "market_settlements"), year).where(F.col(MARKET) != "")
@@ -113,6 +119,7 @@ def concept_revenue_by_month(spark: SparkSession, data_dir: str, year: int = REP
     )
 
 
+@job
 def approx_settlement_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range and approximate quartiles of the daily nets in each market, from mergeable summaries."""
     nets = with_nets(read_table(spark, data_dir, "market_settlements")).withColumns(as_double("euros", "mwh"))
@@ -130,6 +137,7 @@ def approx_settlement_quartiles(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+@job
 def approx_distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of units and bilateral contracts that each company trades with in a month."""
 

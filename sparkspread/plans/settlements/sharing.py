@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.numbers import as_double
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.plans.settlements.monthly import MARKET
@@ -20,6 +21,7 @@ def pseudonymise(trades: DataFrame, aliases: DataFrame) -> DataFrame:
     return trades.join(broadcast_if_small(one_alias_each), "id_upr", "left").select(*SHARED_COLUMNS)
 
 
+@job
 def pseudonymise_units(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the trades with aliases in place of unit codes, and report how many have no alias."""
     outputs = OutputFolder(spark, output_dir)

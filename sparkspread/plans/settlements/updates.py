@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkspread.catalogue import job
 from sparkspread.functions.dates import parse_timestamp
 from sparkspread.functions.numbers import as_double
 from sparkspread.plans.settlements.monthly import PLANT_MARKET_MONTH, add_up, is_studied_plant, sum_nets, with_nets
@@ -53,6 +54,7 @@ def merge_monthly_totals(table: IncrementalTable, delivery: Delivery, trades: Da
     table.merge(delivery, totals, partial(add_up, keys=PLANT_MARKET_MONTH))
 
 
+@job
 def settlement_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the trades into stored monthly totals, one delivery at a time; a restart goes on where it stopped."""
     table = IncrementalTable(OutputFolder(spark, output_dir), "monthly_totals", by_month())
@@ -74,6 +76,7 @@ def upsert_restatements(table: IncrementalTable, delivery: Delivery, trades: Dat
     table.merge(delivery, sum_nets(dated, _EXTRACTION), _latest_extractions)
 
 
+@job
 def settlement_restatement_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the current figures of every daily trade, where a later extraction replaces an earlier one."""
     table = IncrementalTable(OutputFolder(spark, output_dir), "current_trades", by_month())
@@ -100,6 +103,7 @@ def refresh_months(table: IncrementalTable, delivery: Delivery, trades: DataFram
     return add_up(after.unionByName(undone), UNIT_MONTH)
 
 
+@job
 def settlement_month_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite just the months that the newest load touches, and show how their euros moved.
 

@@ -16,6 +16,7 @@ class CommitLog:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._root = folder
         self._folder = f"{folder}/_commits"
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -35,6 +36,11 @@ class CommitLog:
         """A folder name for the next commit's data that no failed attempt has used."""
         return f"v{self._latest_number() + 1:06d}-{uuid.uuid4().hex[:8]}"
 
+    def partition_values(self, version: str, column: str) -> list[str]:
+        """The values of `column` for which a partitioned version has a folder."""
+        folders = self._files.globStatus(self._path(f"{self._root}/{version}/{column}=*"))
+        return [folder.getPath().getName().removeprefix(f"{column}=") for folder in folders]
+
     def commit(self, record: dict[str, Any]) -> None:
         """Make `record` the newest one. It appears whole or not at all."""
         draft = self._path(f"{self._folder}/{uuid.uuid4().hex}.draft")

@@ -1,11 +1,12 @@
-"""The study's concept lists, read from the `concept_rules` settings table."""
+"""The study's concept lists, which a `concept_rules` table in the data folder can replace."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from sparkspread.runtime import collect_bounded
-from sparkspread.sources.tables import read_table
+from sparkspread.sources.tables import has_table, read_table
+from sparkspread.study import COST_CONCEPTS, MARKET_CONCEPTS, REMOVED_FROM_LEDGER, column_name
 
 MAX_RULES = 10_000
 
@@ -30,8 +31,17 @@ class ConceptRules:
         return [concept for concept, its_side in self.sides.items() if its_side == side]
 
 
+STANDARD_RULES = ConceptRules(
+    sides=dict.fromkeys(COST_CONCEPTS, COST_SIDE) | dict.fromkeys(MARKET_CONCEPTS, MARKET_SIDE),
+    wide_columns={concept: column_name(concept) for concept in COST_CONCEPTS + MARKET_CONCEPTS},
+    removed_from_ledger=REMOVED_FROM_LEDGER,
+)
+
+
 def read_concept_rules(spark: SparkSession, data_dir: str) -> ConceptRules:
-    """Load the rules of a data folder."""
+    """The rules of a data folder, or the standard ones if it has no such table."""
+    if not has_table(spark, data_dir, "concept_rules"):
+        return STANDARD_RULES
     rules = collect_bounded(read_table(spark, data_dir, "concept_rules"), MAX_RULES, "concept rules")
     return ConceptRules(
         sides={rule.id_concepto_ctrl: rule.margin_side for rule in rules if rule.margin_side is not None},

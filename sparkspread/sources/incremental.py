@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkspread.functions.dates import is_six_digits
-from sparkspread.runtime import materialize_and_measure
+from sparkspread.runtime import materialize
 from sparkspread.sources.commits import CommitLog
 from sparkspread.sources.outputs import OutputFolder
 
@@ -76,7 +76,8 @@ class IncrementalTable:
         if self.has_applied(delivery):
             return
         state = self._state()
-        changes, touched = self._materialize(changes)
+        changes = materialize(changes)
+        touched = self.periods_of(changes)
         merged = combine(self._load(state, touched, changes.schema).unionByName(changes))
         same_types = merged.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in changes.dtypes))
         version = self._write(same_types)
@@ -88,19 +89,14 @@ class IncrementalTable:
         if self.has_applied(delivery):
             return
         state = self._state()
-        rows, touched = self._materialize(rows)
         version = self._write(rows)
-        for period in touched:
+        for period in self._commits.partition_values(version, "period"):
             state["folders"].setdefault(period, []).append(version)
         self._commit(state, delivery, rows.schema)
 
     def _state(self) -> dict[str, Any]:
         return self._commits.latest() or {"folders": {}, "deliveries": {}}
 
-    def _materialize(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        rows, measured = materialize_and_measure(rows, periods=F.collect_set(self._period))
-        return rows, list(measured["periods"])
-
     def _load(self, state: dict[str, Any], periods: Iterable[str], schema: StructType) -> DataFrame:
         folders = [
             f"{self.path}/{version}/period={period}"

@@ -1,10 +1,10 @@
 """Delivered settlement files, taken apart into lines and fields without leaving the JVM.
 
 A file is ISO-8859-1 text: a header, then one trade per line, its fields separated by semicolons and
-optionally in double quotes. The functions take a frame of `file_id` and `file_bytes`.
+optionally in double quotes. `files` stands for a frame of `file_id` and `file_bytes`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkspread.functions.numbers import point_amount
@@ -20,25 +20,28 @@ LARGE_FILE_BYTES = 8 * 1024 * 1024
 # A quoted or a bare field and its separator. The quantifiers never backtrack, so a field of any length
 # takes linear time and no stack.
 _FIELD = r'("(?:[^"]++|"")*+"|[^;]*+);'
+# A line in which no field holds a separator or a quote. Nearly all are like that, and need only be split.
+_PLAIN_LINE = r'\A(?:"[^";]*+";|[^";]*+;)*+\z'
 
 
-def _file_text() -> Column:
-    return F.decode("file_bytes", LATIN_1)
+def _lines() -> Column:
+    """Splitting on one plain character is several times faster than on a pattern for both line ends."""
+    return F.split(F.replace(F.decode("file_bytes", LATIN_1), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def first_line() -> Column:
     """A file's header line."""
-    return F.split(_file_text(), r"\r?\n", 2)[0]
+    return _lines()[0]
 
 
 def data_line_count() -> Column:
     """The number of non-empty lines after a file's header."""
-    return F.regexp_count(_file_text(), F.lit(r"\n(?!\r?\n|\z)")).cast("bigint")
+    return F.regexp_count(F.decode("file_bytes", LATIN_1), F.lit(r"\n(?!\r?\n|\z)")).cast("bigint")
 
 
 def data_lines(files: DataFrame) -> DataFrame:
     """`file_id`, `line_no` and `line` of every non-empty line after the header, which is line 1."""
-    lines = files.select("file_id", F.posexplode(F.split(_file_text(), r"\r?\n")).alias("index", "line"))
+    lines = files.select("file_id", F.posexplode(_lines()).alias("index", "line"))
     return lines.where((F.col("index") > 0) & (F.col("line") != "")).select(
         "file_id", (F.col("index") + 1).cast("bigint").alias("line_no"), "line"
     )
@@ -52,23 +55,25 @@ def spread_data_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
     return data_lines(files.where(~is_large)).unionByName(dealt_out)
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add `fields`, the pieces of each `line` with their quotes still on."""
-    pieces = F.regexp_extract_all(F.concat("line", F.lit(";")), F.lit(_FIELD), 1)
-    # Behind a generator the line is split once; a plain column would be copied into every later filter.
-    return lines.withColumn("fields", F.explode(F.array(pieces)))
-
-
-def unquote(piece: Column) -> Column:
-    """A field without its enclosing quotes, doubled inner quotes as one."""
-    is_quoted = piece.like('"%"')
+def _unquote(piece: Column) -> Column:
+    is_quoted = piece.startswith('"') & piece.endswith('"') & (piece != '"')
     inner = piece.substr(F.lit(2), F.length(piece) - 2)
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(piece)
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add `fields`, the texts in each `line`: enclosing quotes are removed and doubled ones made single."""
+    terminated = F.concat("line", F.lit(";"))
+    fields = F.when(terminated.rlike(_PLAIN_LINE), F.split(F.replace("line", F.lit('"')), ";")).otherwise(
+        F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD), 1), _unquote)
+    )
+    # Behind a generator the line is split once; a plain column would be copied into every later filter.
+    return lines.withColumn("fields", F.explode(F.array(fields)))
+
+
 def field_text(name: str) -> Column:
     """The text of a named field; null if the line ends before it."""
-    return unquote(F.get("fields", FILE_COLUMNS.index(name)))
+    return F.get("fields", FILE_COLUMNS.index(name))
 
 
 def typed_field(name: str) -> Column:
@@ -87,3 +92,11 @@ def typed_trades(split_lines: DataFrame) -> DataFrame:
 def read_trades(files: DataFrame) -> DataFrame:
     """One typed row per data line. Short lines are filled up and further fields are ignored."""
     return typed_trades(with_fields(spread_data_lines(files)))
+
+
+def read_trade_text(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of the settlement files at a path. Spark splits the files, so one may be of any size."""
+    # The text source leaves bytes as they are, so they can still be decoded from another character set.
+    lines = spark.read.text(path).select(F.decode(F.col("value").cast("binary"), LATIN_1).alias("line"))
+    is_header = field_text(FILE_COLUMNS[0]) == FILE_COLUMNS[0].upper()
+    return with_fields(lines.where("line != ''")).where(~is_header).select(*map(typed_field, FILE_COLUMNS))

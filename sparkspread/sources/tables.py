@@ -15,6 +15,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds the table `name`."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def check_schema(name: str, found: StructType, declared: StructType) -> None:
     """Raise unless every declared column is there with its type. Further columns do no harm."""
     types = {field.name: field.dataType.simpleString() for field in found}

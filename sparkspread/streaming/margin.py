@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sparkspread.catalogue import job
 from sparkspread.functions.numbers import as_double, sum_or_zero, whole_euros
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.plans.costs.ledger import account_balances, ledger_entries, with_monthly_change
@@ -34,6 +35,7 @@ def keep_account_months(ledger: DataFrame, rules: ConceptRules, accounts: Increm
     return deliver_to(accounts, ledger_entries(ledger, rules).dropna(subset="version_ym"), apply)
 
 
+@job
 def stream_ledger_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly ledger costs per account, kept right as year-to-date balances arrive in any order."""
     outputs = OutputFolder(spark, output_dir)
@@ -66,6 +68,7 @@ def keep_plant_margins(
     return deliver_to(margins, stages.where(is_company()).dropna(subset=PLANT_MONTH), apply)
 
 
+@job
 def stream_plant_margin(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each plant's monthly margin and energy, kept up to date from separate market and cost feeds."""
     outputs = OutputFolder(spark, output_dir)
@@ -93,6 +96,7 @@ def keep_rival_estimates(market: DataFrame, lines: DataFrame, estimates: Increme
     return deliver_to(estimates, clean_stage(market), apply)
 
 
+@job
 def stream_rival_cost_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate rivals' costs as their production arrives. The lines are fitted once and survive a restart."""
     outputs = OutputFolder(spark, output_dir)

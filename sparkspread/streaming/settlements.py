@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sparkspread.catalogue import job
 from sparkspread.functions.dates import day_of_timestamp
 from sparkspread.functions.numbers import as_double
 from sparkspread.operators.joins import broadcast_if_small
@@ -35,6 +36,7 @@ def keep_market_totals(trades: DataFrame, totals: IncrementalTable) -> DataStrea
     return deliver_to(totals, trades, apply)
 
 
+@job
 def stream_monthly_settlements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly net euros and net energy per plant and market, kept up to date as trades arrive."""
     outputs = OutputFolder(spark, output_dir)
@@ -61,6 +63,7 @@ def keep_distinct_trades(trades: DataFrame, booked: IncrementalTable) -> DataStr
     return deliver_to(booked, trades, apply)
 
 
+@job
 def stream_distinct_settlements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Book every trade once although it may be redelivered, and total the bookings per unit and month."""
     outputs = OutputFolder(spark, output_dir)
@@ -95,6 +98,7 @@ def company_day_tables(outputs: OutputFolder) -> tuple[IncrementalTable, Increme
     return totals, IncrementalTable(outputs, "counted_files", F.lit(UNDATED))
 
 
+@job
 def stream_settlement_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily totals per company, kept up to date as settlement files arrive; resent files count once."""
     outputs = OutputFolder(spark, output_dir)

@@ -1,5 +1,7 @@
 """The vocabulary of the margin study: whose plants, which technologies, which concepts."""
 
+import re
+import unicodedata
 from dataclasses import dataclass
 
 # Technologies in the order of their numeric code, 1 to 8: nuclear, reservoir hydro, mixed and pure
@@ -21,55 +23,94 @@ PORTUGAL = "PORTUGAL"
 EUROS = "EUROS"
 MWH = "MWH"
 
-# Columns of the wide table that add up to a plant's costs.
-COST_COLUMNS = (
-    "amoniaco",
-    "atr",
-    "bono_social_pego",
-    "calizas",
-    "canon_hid",
-    "canon_concesion",
-    "canon_hid_cataluna",
-    "canon_nc_cataluna",
-    "canon_nc_est",
-    "centimo_verde",
-    "coste_combustible",
-    "impuesto_elect",
-    "lubricantes",
-    "otros",
-    "peaje_gen",
-    "reliq_canon_nc_cataluna",
-    "serv_gest_res",
-    "tasas_medioamb",
-    "tasa_aragon",
+# The concepts that add up to a plant's costs.
+COST_CONCEPTS = (
+    "AMONIACO",
+    "ATR",
+    "BONO_SOCIAL_PEGO",
+    "CALIZAS",
+    "CANON HID",
+    "CANON_CONCESION",
+    "CANON_HID_CATALUÑA",
+    "CANON_NC_CATALUÑA",
+    "CANON_NC_EST",
+    "CENTIMO_VERDE",
+    "COSTE_COMBUSTIBLE",
+    "IMPUESTO ELECT",
+    "LUBRICANTES",
+    "OTROS",
+    "PEAJE GEN",
+    "RELIQ_CANON_NC_CATALUÑA",
+    "SERV_GEST_RES",
+    "TASAS_MEDIOAMB",
+    "TASA_ARAGON",
 )
 
-# Columns of the wide table that add up to a plant's market revenue.
-MARKET_COLUMNS = (
-    "a_no_cobrados",
-    "ajuste",
-    "banda",
-    "bilateral",
-    "d_medida_contador",
-    "g_desvios",
-    "g_potencia_lp",
-    "g_potencia_mp",
-    "i_g_desvios_y_terciaria",
-    "i_r_cobertura",
-    "i_res_pot_adicional",
-    "m_diario",
-    "m_intradiario_continuo",
-    "m_intradiarios",
-    "r_cobertura",
-    "r_secundaria",
-    "redespachos",
-    "res_pot_adicional",
-    "s_regulacion",
-    "s_res_pot_adicional",
-    "terciaria",
-    "vcf",
+# The markets that add up to a plant's revenue.
+MARKET_CONCEPTS = (
+    "A. No Cobrados",
+    "Ajuste",
+    "Banda",
+    "Bilateral",
+    "D. Medida Contador",
+    "G. Desvios",
+    "G. Potencia LP",
+    "G. Potencia MP",
+    "I. G. Desvíos y Terciaria",
+    "I. R. Cobertura",
+    "I. Res. Pot. Adicional",
+    "M. Diario",
+    "M. Intradiario Continuo",
+    "M. Intradiarios",
+    "R. Cobertura",
+    "R. Secundaria",
+    "Redespachos",
+    "Res. Pot. Adicional",
+    "S. Regulacion",
+    "S. Res. Pot. Adicional",
+    "Terciaria",
+    "VCF",
 )
 
+# Ledger concepts that are no running costs of a plant, or that come from another source.
+REMOVED_FROM_LEDGER = (
+    "APLIC_LIQ_COB_CONTABLE",
+    "CO2_COSTE_CARTERA",
+    "CO2_MLDS_PROV",
+    "COB_CONTABLE_INEFIC",
+    "GESTION_DESVIOS_EGP",
+    "INGR_MERCADO",
+    "LOG_VENT_TER_CENIZAS - LOG_MARG_CARBON",
+    "OTROS: Brokerage",
+    "RELIQ_ATR",
+    "RELIQ_CANON_HID",
+    "RELIQ_CANON_NC_CATALUÑA",
+    "RELIQ_CANON_NC_EST",
+    "RELIQ_CO2_COSTE_CARTERA",
+    "RELIQ_COMPRAS_SEIE",
+    "RELIQ_COSTE_COMBUSTIBLE",
+    "RELIQ_IMPUESTO_ELECT",
+    "RELIQ_INGR_MERCADO",
+    "RELIQ_LIQ_COB_CONTABLE",
+    "RELIQ_LIQ_COB_ECONOMICA",
+    "RELIQ_MTM_COB_ECONOMICA",
+    "RELIQ_OTROS",
+    "RELIQ_OTR_COMP_SEIE",
+    "RELIQ_PEAJE_GEN",
+    "RELIQ_SERV_GEST_RES",
+    "RELIQ_VENTAS_SEIE",
+    "SERV_GEST_RES",
+)
+
+
+def column_name(concept: str) -> str:
+    """A concept's column in the wide table: lower case, without the accents, dots and spaces that trip up tools."""
+    unaccented = unicodedata.normalize("NFKD", concept).encode("ascii", "ignore").decode()
+    return "_".join(re.findall("[a-z0-9]+", unaccented.lower()))
+
+
+COST_COLUMNS = tuple(map(column_name, COST_CONCEPTS))
+MARKET_COLUMNS = tuple(map(column_name, MARKET_CONCEPTS))
 CONCEPT_COLUMNS = COST_COLUMNS + MARKET_COLUMNS
 
 PLANT_MONTH = ("version_ym", "id_upr", "id_tecnologia")
