@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from sparkspread.sources.outputs import OutputFolder
+
 TOLERANCE = 1e-9
 
 
@@ -47,3 +49,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         assert result.columns == expected.columns
         assert_rows(result, expected.fetchall())
+
+
+def exported_lines(outputs: OutputFolder, name: str) -> list[str]:
+    """The header that all files of an export share, then their other lines in the order of the file names."""
+    folder = Path(outputs.location(f"{name}_csv"))
+    parts = [path.read_text("utf-8").splitlines() for path in sorted(folder.glob("*.csv"))]
+    (header,) = {lines[0] for lines in parts}
+    return [header, *(line for lines in parts for line in lines[1:])]
