@@ -2,6 +2,9 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +49,15 @@ def error_summary(predictions: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def cross_validated_errors(held_out: DataFrame, setting: str, metric: str) -> dict[int, float]:
+    """For each value of the column `setting`, the plain average of its folds' errors.
+
+    One number per setting and fold is collected. The average is exact, so equal models tie exactly.
+    """
+    fold_errors = sorted(held_out.groupBy(setting, "fold_no").agg(mean_error(metric)).collect())
+    return {value: fmean(error for _, _, error in folds) for value, folds in groupby(fold_errors, itemgetter(0))}
+
+
 def baseline_mae(training: DataFrame, test: DataFrame) -> float | None:
     """The error of always predicting the mean training cost, which any model has to beat."""
     mean_cost = training.agg(F.avg(LABEL)).first()[0]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkspread.models import LABEL, PREDICTION
-from sparkspread.models.metrics import mean_error
+from sparkspread.models.metrics import cross_validated_errors
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.operators.neighbours import nearest_neighbours
 
@@ -46,13 +46,9 @@ def cross_validate_nearest(folded: DataFrame, features: Sequence[str], ks: Seque
         .groupBy("probe", *position)
         .agg(F.sort_array(F.collect_list(F.struct("rank_no", "mean")))["mean"].alias("means"))
     )
-    errors = (
+    held_out = (
         rows.join(broadcast_if_small(running_means), position)
         .withColumn("k", F.explode(F.lit(list(ks))))
         .withColumn(PREDICTION, F.element_at("means", F.least("k", F.size("means"))))
-        .groupBy("k", "fold_no")
-        .agg(mean_error("mae").alias("mae"))
-        .groupBy("k")
-        .agg(F.avg("mae"))
     )
-    return dict.fromkeys(ks) | dict(errors.collect())
+    return dict.fromkeys(ks) | cross_validated_errors(held_out, "k", "mae")

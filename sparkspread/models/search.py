@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkspread.models import LABEL, PREDICTION, cell_trees
-from sparkspread.models.metrics import mean_error, without_predictions
+from sparkspread.models.metrics import cross_validated_errors, without_predictions
 from sparkspread.models.trees import MAX_BINS, Boosting, Forest, assembler, in_repeatable_layout, regressor
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.operators.sampling import FOLDS
@@ -32,13 +32,16 @@ from sparkspread.study import SEED
 # Tasks receive the tree code with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(cell_trees)
 
-MAX_CELLS = 1_000_000
+# The continuous features share this many combinations of bins. Times 25 months and 9 kinds of technology,
+# that allows 230,400 cells.
+MAX_BIN_COMBINATIONS = 1_024
+MAX_CELLS = 500_000
 
 Ensemble = Forest | Boosting
 
 _NO_FOLD = 0
-# Values are first gathered in steps of about 1%, so that at most some thousand counts are collected.
 _STEPS_PER_DOUBLING = 64
+_FIRST_STEP = 1e-6
 
 
 @dataclass(frozen=True)
@@ -73,16 +76,12 @@ def search_trees(
     if cells.count() > max_cells:
         return _search_rows(folded, rows, features, settings, metric)
 
-    held_out = broadcast_if_small(_predict_cells(cells, settings, range(1, FOLDS + 1)))
-    errors = (
-        training.join(held_out, ["cell", "fold_no"])
-        .select("fold_no", LABEL, F.inline(F.arrays_zip("setting_no", PREDICTION)))
-        .groupBy("setting_no", "fold_no")
-        .agg(mean_error(metric).alias("error"))
-        .groupBy("setting_no")
-        .agg(F.avg("error"))
+    cell_predictions = broadcast_if_small(_predict_cells(cells, settings, range(1, FOLDS + 1)))
+    held_out = training.join(cell_predictions, ["cell", "fold_no"]).select(
+        "fold_no", LABEL, F.inline(F.arrays_zip("setting_no", PREDICTION))
     )
-    scores = {settings[number]: error for number, error in sorted(errors.collect())}
+    errors = cross_validated_errors(held_out, "setting_no", metric)
+    scores = {setting: errors[number] for number, setting in enumerate(settings)}
     best = min(settings, key=scores.get)
     refitted = _predict_cells(cells, [best], [_NO_FOLD]).select("cell", F.col(PREDICTION)[0].alias(PREDICTION))
     return Search(scores, best, unknown.join(broadcast_if_small(refitted), "cell").drop("cell", "bins"))
@@ -91,24 +90,29 @@ def search_trees(
 def _bin_numbers(training: DataFrame, continuous: Sequence[str]) -> dict[str, Column]:
     """For each feature, an expression that gives its bin.
 
-    The edges come from exact counts rather than from a sample, so a rerun finds the same ones. They share
-    out the square root of count times width, which keeps the sparse, costly top of a range resolved.
+    The edges come from exact counts rather than from a sample, so a rerun finds the same ones. Values are
+    counted in steps of about 1% of their size, which leaves a few thousand counts to collect.
     """
     value = F.col("value")
-    step = F.signum(value) * F.ceil(_STEPS_PER_DOUBLING * F.log2(1 + F.abs(value)))
+    step = F.signum(value) * F.ceil(_STEPS_PER_DOUBLING * F.log2(1 + F.abs(value) / _FIRST_STEP))
     values = training.unpivot([], [F.col(name).cast("double").alias(name) for name in continuous], "feature", "value")
     steps = values.groupBy("feature", step).agg(F.max(value).alias("top"), F.count("*").alias("n_rows")).collect()
+    n_bins = min(MAX_BINS, round(MAX_BIN_COMBINATIONS ** (1 / len(continuous))))
     bin_numbers = {}
     for name in continuous:
         tops, counts = np.array(sorted((row.top, row.n_rows) for row in steps if row.feature == name)).T
-        edges = tops[:-1]
-        if len(tops) > MAX_BINS:
-            share = np.cumsum(np.sqrt(counts * (1 + np.abs(tops))))
-            edges = np.unique(tops[np.searchsorted(share, share[-1] * np.arange(1, MAX_BINS) / MAX_BINS)])
-        bin_numbers[name] = F.expr(_binary_search(name, edges.tolist()))
+        bin_numbers[name] = F.expr(_binary_search(name, _bin_edges(tops, counts, n_bins).tolist()))
     return bin_numbers
 
 
+def _bin_edges(tops: np.ndarray, counts: np.ndarray, n_bins: int) -> np.ndarray:
+    """Share out the root of count times width; equal counts would blur the sparse, costly end of a range."""
+    if len(tops) <= n_bins:
+        return tops[:-1]
+    share = np.cumsum(np.sqrt(counts * np.abs(tops)))
+    return np.unique(tops[np.searchsorted(share, share[-1] * np.arange(1, n_bins) / n_bins)])
+
+
 def _binary_search(name: str, edges: list[float], first_bin: int = 0) -> str:
     if not edges:
         return str(first_bin)
@@ -147,13 +151,14 @@ def _predict_cells(cells: DataFrame, settings: Sequence[Ensemble], folds: Sequen
     fit = cell_trees.boost if isinstance(settings[0], Boosting) else cell_trees.forest
     parameters = [asdict(setting) for setting in settings]
 
+    def as_matrix(arrays: pa.ChunkedArray) -> np.ndarray:
+        return arrays.combine_chunks().flatten().to_numpy().reshape(len(arrays), -1).T
+
     def run_trial(table: pa.Table) -> pa.Table:
         group, fold = trials[table["trial"][0].as_py()]
-        table = table.sort_by("cell")
-        bins, counts, totals = (
-            table[name].combine_chunks().flatten().to_numpy().reshape(len(table), -1).T
-            for name in ("bins", "counts", "totals")
-        )
+        # Cells are drawn by position, so their order must not depend on the shuffle.
+        table = table.take(np.lexsort(as_matrix(table["bins"])))
+        bins, counts, totals = (as_matrix(table[name]) for name in ("bins", "counts", "totals"))
         learned_from = np.arange(1, FOLDS + 1) != fold
         n_rows = counts[learned_from].sum(axis=0)
         means = totals[learned_from].sum(axis=0) / np.maximum(n_rows, 1)

@@ -95,12 +95,13 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
 
 
 def in_repeatable_layout(training: DataFrame) -> DataFrame:
-    """Partition and order rows by their content, since Spark ML draws its row samples by position.
+    """Partition and order rows by their keys and other exact columns, since Spark ML samples by position.
 
     A fit is hundreds of short jobs, so small tables get few tasks: 5 for 25,000 rows, 1,000 for 1e9.
     """
     tasks = max(2, math.ceil(math.sqrt(training.count() / 1_000)))
-    return materialize(training.repartition(tasks, *training.columns).sortWithinPartitions(*training.columns))
+    exact = [name for name, kind in training.dtypes if kind != "double"]
+    return materialize(training.repartition(tasks, *exact).sortWithinPartitions(*exact))
 
 
 def fit_trees(training: DataFrame, features: Sequence[str], setting: Setting) -> PipelineModel:

@@ -58,8 +58,8 @@ TREE_GRIDS = {"forest_grid_search": FOREST_GRID, "boosted_grid_search": BOOSTING
 
 
 def _modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    trimmed = trimmed_costs(read_plant_totals(spark, data_dir)).withColumns(as_double("power"))
-    return materialize(trimmed.select(*TABLE_ORDER, "num_tech", "power", LABEL))
+    totals = read_plant_totals(spark, data_dir).select(*TABLE_ORDER, F.col("power").cast("double"), LABEL)
+    return trimmed_costs(materialize(totals))
 
 
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

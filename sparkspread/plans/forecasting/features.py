@@ -61,7 +61,7 @@ def with_previous_cost(rows: DataFrame) -> DataFrame:
     earlier = months.select(
         *PLANT_MONTH, F.lag("cost").over(history).alias("t1"), F.lag("version_ym").over(history).alias("previous_ym")
     )
-    return rows.join(earlier.dropna(subset="t1"), list(PLANT_MONTH))
+    return rows.join(earlier.dropna(subset="t1").hint("merge"), list(PLANT_MONTH))
 
 
 def engineered_features(totals: DataFrame) -> DataFrame:

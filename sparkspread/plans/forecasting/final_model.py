@@ -98,7 +98,7 @@ def refit_without_worst_job(spark: SparkSession, data_dir: str, output_dir: str
     fits = {"first_prediction": first, "second_prediction": second}
     predicted = _one_column_per_model(report_predictions(OutputFolder(spark, output_dir), fits, "row_id"), list(fits))
     return (
-        features.join(predicted.drop(LABEL), "row_id", "left")
+        features.join(predicted.drop(LABEL).hint("merge"), "row_id", "left")
         .join(worst, "row_id", "left")
         .select("row_id", LABEL, "first_prediction", F.isnotnull("rank_no").alias("dropped"), "second_prediction")
     )

@@ -1,8 +1,8 @@
 """Keeping stored settlement tables current as deliveries come in, without reading history again."""
 
 from collections.abc import Iterator
-from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,31 +21,41 @@ UNIT_MONTH = ("version_ym", "id_upr")
 _EXTRACTION = ("version_ym", *TRADE_COLUMNS, "extracted_at")
 
 
-def _load_time() -> Column:
-    return parse_timestamp(F.col("fc_carga"))
+class _Loads(NamedTuple):
+    """The size of a backlog, and its earliest and latest readable load time in seconds."""
 
+    n_rows: int
+    earliest: int
+    latest: int
 
-def _load_time_span(trades: DataFrame) -> tuple[datetime, datetime]:
-    """The earliest and the latest load time, or an arbitrary instant twice if none is readable."""
-    earliest, latest = trades.select("fc_carga").distinct().agg(F.min(_load_time()), F.max(_load_time())).first()
-    return (earliest, latest) if latest else (datetime.min, datetime.min)
 
+def _load_second() -> Column:
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return (parse_timestamp(F.col("fc_carga")) - epoch).cast("bigint")
 
-def _loaded_since(instant: datetime) -> Column:
-    return F.coalesce(_load_time() >= F.lit(instant.isoformat()).cast("timestamp_ntz"), F.lit(False))
 
+def _measure_loads(trades: DataFrame) -> _Loads:
+    loads = trades.groupBy("fc_carga").count()
+    measured = loads.agg(F.sum("count"), F.min(_load_second()), F.max(_load_second())).first()
+    return _Loads(*(value or 0 for value in measured))
 
-def deliveries_by_load_time(trades: DataFrame, count: int) -> Iterator[tuple[Delivery, DataFrame]]:
-    """Cut a backlog into equal spans of load time. Unreadable times go with the first span.
 
-    A delivery is named after the backlog's span, so the same backlog is recognised when it comes again
-    and a later one is not mistaken for it.
+def deliveries_by_load_time(
+    trades: DataFrame, table: IncrementalTable, count: int
+) -> Iterator[tuple[Delivery, DataFrame]]:
+    """Cut a backlog for `table` into equal spans of load time. Unreadable times go with the first span.
+
+    Deliveries are named after their backlog, so it is recognised when it comes again. A backlog that
+    starts like an earlier one but holds other rows would count trades twice, and is refused.
     """
-    earliest, latest = _load_time_span(trades)
-    cuts = [earliest + (latest - earliest) * index / count for index in range(1, count)]
-    span_no = sum((_loaded_since(cut).cast("int") for cut in cuts), F.lit(0))
+    loads = _measure_loads(trades)
+    start = f"loads from {loads.earliest} "
+    feed = f"{start}to {loads.latest}, {loads.n_rows} rows"
+    if any(known != feed and known.startswith(start) for known in table.feeds()):
+        raise ValueError(f"{table.path} already holds a part of these trades; deliver only the new ones.")
+    span_no = F.floor((_load_second() - loads.earliest) * count / (loads.latest - loads.earliest + 1))
     for number in range(count):
-        yield Delivery(f"loads from {earliest} to {latest}", number), trades.where(span_no == number)
+        yield Delivery(feed, number), trades.where(F.coalesce(span_no, F.lit(0)) == number)
 
 
 def merge_monthly_totals(table: IncrementalTable, delivery: Delivery, trades: DataFrame) -> None:
@@ -58,7 +68,8 @@ def merge_monthly_totals(table: IncrementalTable, delivery: Delivery, trades: Da
 def settlement_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the trades into stored monthly totals, one delivery at a time; a restart goes on where it stopped."""
     table = IncrementalTable(OutputFolder(spark, output_dir), "monthly_totals", by_month())
-    for delivery, trades in deliveries_by_load_time(read_table(spark, data_dir, "market_settlements"), count=3):
+    backlog = read_table(spark, data_dir, "market_settlements")
+    for delivery, trades in deliveries_by_load_time(backlog, table, count=3):
         merge_monthly_totals(table, delivery, trades)
     return table.read().select(*PLANT_MARKET_MONTH, "euros", "mwh", "n_rows").withColumns(as_double("euros", "mwh"))
 
@@ -80,7 +91,8 @@ def upsert_restatements(table: IncrementalTable, delivery: Delivery, trades: Dat
 def settlement_restatement_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the current figures of every daily trade, where a later extraction replaces an earlier one."""
     table = IncrementalTable(OutputFolder(spark, output_dir), "current_trades", by_month())
-    for delivery, trades in deliveries_by_load_time(read_table(spark, data_dir, "market_settlements"), count=2):
+    backlog = read_table(spark, data_dir, "market_settlements")
+    for delivery, trades in deliveries_by_load_time(backlog, table, count=2):
         upsert_restatements(table, delivery, trades)
     extracted_on = F.col("extracted_at").cast("date").alias("extracted_on")
     current = table.read().select(*TRADE_COLUMNS, extracted_on, "n_rows", "euros", "mwh")
@@ -111,9 +123,9 @@ def settlement_month_refresh(spark: SparkSession, data_dir: str, output_dir: str
     """
     table = IncrementalTable(OutputFolder(spark, output_dir), "unit_month_totals", by_month())
     trades = read_table(spark, data_dir, "market_settlements")
-    _, latest = _load_time_span(trades)
+    latest = _measure_loads(trades).latest
+    is_newest = _load_second().eqNullSafe(latest)
     if not table.exists():
-        history = _unit_month_totals(trades.where(~_loaded_since(latest)))
-        table.append(Delivery("history"), history)
-    moved = refresh_months(table, Delivery(f"load of {latest}"), trades.where(_loaded_since(latest)))
+        table.append(Delivery("history"), _unit_month_totals(trades.where(~is_newest)))
+    moved = refresh_months(table, Delivery("newest load", latest), trades.where(is_newest))
     return moved.withColumns(as_double("euros_before", "euros_after"))

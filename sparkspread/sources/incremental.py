@@ -51,9 +51,14 @@ class IncrementalTable:
         """Whether any delivery was applied."""
         return self._commits.latest() is not None
 
+    def feeds(self) -> dict[str, int]:
+        """The number of the latest delivery of each feed."""
+        return self._state()["deliveries"]
+
     def has_applied(self, delivery: Delivery) -> bool:
         """Whether the table already includes a delivery."""
-        return self._state()["deliveries"].get(delivery.feed, -1) >= delivery.number
+        latest = self.feeds().get(delivery.feed)
+        return latest is not None and delivery.number <= latest
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods in which `rows` fall."""

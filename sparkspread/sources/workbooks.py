@@ -50,9 +50,9 @@ def _map_workbooks(files: DataFrame, extract: Callable[[xlsx.Workbook], Iterable
 
 
 def _on_every_core(files: DataFrame) -> DataFrame:
-    """Unzipping costs far more than reading, so a scan with few splits is worth a shuffle."""
+    """Unzipping costs far more than reading, so a table of few files is worth a shuffle."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_id")
+    return files if len(files.inputFiles()) >= cores else files.repartition(cores, "file_id")
 
 
 def read_sheet(files: DataFrame, sheet_name: str, columns: Sequence[str]) -> DataFrame:

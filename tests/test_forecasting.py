@@ -15,8 +15,9 @@ from sparkspread.runtime import concurrently
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.streaming.sql import RIVAL_ESTIMATES
 from tests.awkward import awkward_tables
-from tests.builders import plant_month
+from tests.builders import plant_month, write_tables
 from tests.compare import assert_rows, duckdb_over
+from tests.fleet import fleet_tables
 
 JOBS = [
     final_model.refit_without_worst_job,
@@ -26,6 +27,8 @@ JOBS = [
     final_model.raw_to_forecast_run,
     rivals.rival_cost_forecast,
     comparison.model_comparison_job,
+    comparison.boosted_cost_model,
+    comparison.rbf_svr_cost_model,
     comparison.grouped_model_job,
     comparison.forest_grid_search,
     comparison.boosted_grid_search,
@@ -43,12 +46,17 @@ class Run(NamedTuple):
 
 
 @pytest.fixture(scope="module")
-def runs(spark, sample_dir):
+def study_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("fleet"), **fleet_tables())
+
+
+@pytest.fixture(scope="module")
+def runs(spark, study_dir):
     """Each job run once. They run side by side, as a boosted fit mostly waits for its many small stages."""
 
     def run(job):
         outputs = OutputFolder(spark)
-        return Run(job(spark, sample_dir, outputs.path).toPandas(), outputs)
+        return Run(job(spark, study_dir, outputs.path).toPandas(), outputs)
 
     return dict(zip(JOBS, concurrently(spark, [partial(run, job) for job in JOBS])))
 
@@ -61,13 +69,13 @@ def _split(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 
 @pytest.fixture(scope="module")
-def plain_rows(sample_dir):
-    return duckdb_over(sample_dir).sql(TRIMMED_COSTS).df()
+def plain_rows(study_dir):
+    return duckdb_over(study_dir).sql(TRIMMED_COSTS).df()
 
 
 @pytest.fixture(scope="module")
-def engineered_rows(sample_dir):
-    return duckdb_over(sample_dir).sql(f"SELECT row_id, t0 AS cost FROM ({PREVIOUS_COST_OF_PLANT})").df()
+def engineered_rows(study_dir):
+    return duckdb_over(study_dir).sql(f"SELECT row_id, t0 AS cost FROM ({PREVIOUS_COST_OF_PLANT})").df()
 
 
 def _assert_halves_the_error(result: pd.DataFrame, column: str, rows: pd.DataFrame) -> None:
@@ -87,10 +95,14 @@ def test_linear_model_equals_least_squares(runs, plain_rows):
     assert run.report("test_errors").mae[0] == pytest.approx((test.cost - expected).abs().mean())
 
 
-def test_single_tree(runs, plain_rows):
-    result = runs[comparison.tree_cost_model].result
+@pytest.mark.parametrize(
+    "job", [comparison.tree_cost_model, comparison.boosted_cost_model, comparison.rbf_svr_cost_model]
+)
+def test_a_single_model_is_accurate_and_gives_the_same_result_again(runs, plain_rows, job):
+    result = runs[job].result
     _assert_halves_the_error(result, "prediction", plain_rows)
-    assert result.prediction.between(plain_rows.cost.min(), plain_rows.cost.max()).all()
+    again = runs[comparison.model_comparison_job].outputs.read("test_predictions")
+    assert_rows(again.where(again.model_name == job.__name__).drop("model_name"), result.itertuples(index=False))
 
 
 @pytest.mark.parametrize("job, size", [(comparison.forest_grid_search, 51), (comparison.boosted_grid_search, 21)])
@@ -160,10 +172,11 @@ def test_the_whole_study_beats_the_mean(runs):
     assert all(map(run.outputs.has, ["settlements_eur", "ledger", "integrated_margin", "model_table", "test_errors"]))
 
 
-def test_rival_forecasts_are_in_line_with_the_technology_lines(runs, sample_dir):
-    forecasts, lines = runs[rivals.rival_cost_forecast].result, duckdb_over(sample_dir).sql(RIVAL_ESTIMATES).df()
+def test_rival_forecasts_are_in_line_with_the_technology_lines(runs, study_dir):
+    forecasts, lines = runs[rivals.rival_cost_forecast].result, duckdb_over(study_dir).sql(RIVAL_ESTIMATES).df()
     both = forecasts.merge(lines, on=list(rivals.RIVAL_PLANT_MONTH))
-    assert len(both) == len(forecasts) == len(lines)
+    assert len(both) == len(forecasts) == lines.version_ym.str.fullmatch(r"\d{6}").sum()
+    assert np.isfinite(forecasts.predicted_cost).all()
     assert both.predicted_cost.corr(both.estimated_cost) > 0.8
     assert both.predicted_cost.sum() == pytest.approx(both.estimated_cost.sum(), rel=0.25)
 
