@@ -5,26 +5,41 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
 from sparkspread.catalogue import all_jobs
 from sparkspread.session import build_session
 from sparkspread.sources.imports import import_table
-from sparkspread.sources.outputs import OutputFolder
+from sparkspread.sources.outputs import OutputFolder, VerificationError
 from sparkspread.sources.schemas import SCHEMAS
+from sparkspread.sources.tables import SchemaError
 
 PREVIEW_ROWS = 20
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.master, dict(options.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, function in all_jobs().items():
         print(f"{name:31} {inspect.getdoc(function).splitlines()[0]}")
 
 
 def _import_table(options: argparse.Namespace) -> None:
-    import_table(build_session(options.master), options.table, options.source, options.data_dir, options.encoding)
+    import_table(_session(options), options.table, options.source, options.data_dir, options.encoding)
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    spark, function = build_session(options.master), all_jobs()[options.job]
+    spark, function = _session(options), all_jobs()[options.job]
     stores_outputs = "output_dir" in inspect.signature(function).parameters
     result = function(spark, options.data_dir, **({"output_dir": options.output_dir} if stores_outputs else {}))
     if options.keep_result or not stores_outputs:
@@ -35,6 +50,7 @@ def _run_job(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sparkspread", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit names")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
 
     commands.add_parser("list", help="show every job and what it is for").set_defaults(action=_list_jobs)
@@ -60,4 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("sparkspread").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    options.action(options)
+    try:
+        options.action(options)
+    except (AnalysisException, SchemaError, VerificationError) as error:
+        raise SystemExit(f"sparkspread: {error}") from error

@@ -3,8 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY = r"\d\d/\d\d/\d{4}"
-_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+# The calendar as a pattern, so that the month of a trade can be cut from its text without parsing a date.
+_DAY_OF_ANY_YEAR = r"(?:0[1-9]|1\d|2[0-8])/(?:0[1-9]|1[0-2])|(?:29|30)/(?:0[13-9]|1[0-2])|31/(?:0[13578]|1[02])"
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_DAY = rf"(?:(?:{_DAY_OF_ANY_YEAR})/\d{{4}}|29/02/(?:{_LEAP_YEAR}))"
+_VALID_DAY = rf"\A{_DAY}\z"
+_VALID_TIMESTAMP = rf"\A{_DAY} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 # Spreadsheets count days from this date; the two serials are those of 0001-01-01 and 9999-12-31.
 _SERIAL_EPOCH = "1899-12-30"
@@ -18,18 +22,23 @@ def _iso_day(text: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """The date of text that is exactly a valid dd/MM/yyyy, else null."""
-    return F.when(text.rlike(rf"\A{_DAY}\z"), _iso_day(text).try_cast("date"))
+    return F.when(text.rlike(_VALID_DAY), _iso_day(text).try_cast("date"))
 
 
 def parse_timestamp(text: Column) -> Column:
     """The wall-clock time of text that is exactly a valid dd/MM/yyyy HH:mm:ss, else null."""
     iso = F.concat(_iso_day(text), text.substr(11, 9))
-    return F.when(text.rlike(rf"\A{_DAY} {_TIME}\z"), iso.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_VALID_TIMESTAMP), iso.try_cast("timestamp_ntz"))
 
 
 def day_of_timestamp(text: Column) -> Column:
     """The date part of text that is exactly a valid dd/MM/yyyy HH:mm:ss, else null."""
-    return F.when(text.rlike(rf"\A{_DAY} {_TIME}\z"), _iso_day(text).try_cast("date"))
+    return F.when(text.rlike(_VALID_TIMESTAMP), _iso_day(text).try_cast("date"))
+
+
+def month_of_timestamp(text: Column) -> Column:
+    """The yyyyMM of text that is exactly a valid dd/MM/yyyy HH:mm:ss, else null."""
+    return F.when(text.rlike(_VALID_TIMESTAMP), F.concat(text.substr(7, 4), text.substr(4, 2)))
 
 
 def day_of_serial(serial: Column) -> Column:

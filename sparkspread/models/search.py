@@ -69,7 +69,7 @@ def search_trees(
     """
     if folded.isEmpty():
         return Search(dict.fromkeys(settings), settings[0], without_predictions(rows))
-    bin_numbers = _bin_numbers(folded, continuous)
+    bin_numbers = _bin_numbers(folded, continuous) if continuous else {}
     binned = F.array(*(bin_numbers.get(name, F.col(name)).cast("double") for name in features))
     training, unknown = (side.withColumns({"bins": binned, "cell": F.xxhash64(binned)}) for side in (folded, rows))
     cells = materialize(_cells(training, unknown))

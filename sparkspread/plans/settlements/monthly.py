@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkspread.catalogue import job
-from sparkspread.functions.dates import day_of_timestamp, month_key
+from sparkspread.functions.dates import month_of_timestamp
 from sparkspread.functions.numbers import as_double, sum_or_zero
 from sparkspread.functions.text import is_not_among
 from sparkspread.operators.joins import without_values
@@ -27,7 +27,7 @@ def with_nets(trades: DataFrame) -> DataFrame:
     """Add a trade's month `version_ym` and its nets `euros` and `mwh`, null where a term is."""
     return trades.withColumns(
         {
-            "version_ym": month_key(day_of_timestamp(F.col("fc_periodo"))),
+            "version_ym": month_of_timestamp(F.col("fc_periodo")),
             "euros": F.col("i_v_tot") + F.col("i_c_tot"),
             "mwh": F.col("q_v_tot") + F.col("q_c_tot"),
         }
@@ -66,10 +66,15 @@ def one_row_per_measure(nets: DataFrame, keys: Sequence[str]) -> DataFrame:
     return nets.unpivot(list(keys), measures, "id_unidad", "valor").where(F.col("valor").isNotNull())
 
 
-def market_totals(trades: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Both measures per plant, market and month. Totals of separate batches can be folded with `add_up`."""
+def studied_nets(trades: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The nets of the trades in scope, under their plant, market and month."""
     studied = trades.where(is_studied_plant(scope) & is_not_among(F.col(MARKET), scope.excluded_markets))
-    return sum_nonzero_nets(with_nets(studied), PLANT_MARKET_MONTH)
+    return with_nets(studied).select(*PLANT_MARKET_MONTH, "euros", "mwh")
+
+
+def market_totals(nets: DataFrame) -> DataFrame:
+    """Both measures per plant, market and month. Totals of separate batches can be folded with `add_up`."""
+    return sum_nonzero_nets(nets, PLANT_MARKET_MONTH)
 
 
 def paid_market_rows(totals: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def paid_market_rows(totals: DataFrame) -> DataFrame:
 
 def monthly_settlements(trades: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Net euros and net MWh per plant, market and month, from one scan and one shuffle of the trades."""
-    return paid_market_rows(materialize(market_totals(trades, scope)))
+    return paid_market_rows(materialize(market_totals(studied_nets(trades, scope))))
 
 
 def publish_settlements(monthly: DataFrame, outputs: OutputFolder) -> DataFrame:

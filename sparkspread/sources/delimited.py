@@ -1,6 +1,6 @@
 """Semicolon-separated text with decimal commas, the format of spreadsheet and dashboard users."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, FractionalType, StringType, StructField, StructType
 
@@ -46,13 +46,9 @@ def write_delimited(rows: DataFrame, path: str, encoding: str = "UTF-8") -> None
     with_decimal_commas(rows).write.options(**_DIALECT, header=True, encoding=encoding).csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
-    """Read what `write_delimited` wrote. A header or a line that does not fit `schema` is an error."""
-    fractional = {field.name: field.dataType for field in schema if isinstance(field.dataType, FractionalType)}
-    as_written = StructType(
-        [StructField(field.name, StringType() if field.name in fractional else field.dataType) for field in schema]
-    )
-    text = spark.read.options(
+def _strict_reader(spark: SparkSession, encoding: str) -> DataFrameReader:
+    """Fails on a line with too many or too few fields, and on files whose headers differ."""
+    return spark.read.options(
         **_DIALECT,
         header=True,
         encoding=encoding,
@@ -60,7 +56,19 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, encoding:
         enforceSchema=False,
         mode="FAILFAST",
         nullValue=_UNUSED_NULL_MARKER,
-    ).csv(path, schema=as_written)
-    return text.withColumns(
-        {name: F.replace(_column(name), F.lit(","), F.lit(".")).cast(kind) for name, kind in fractional.items()}
     )
+
+
+def read_delimited_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Every column as text, under its header."""
+    return _strict_reader(spark, encoding).csv(path)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
+    """Read what `write_delimited` wrote. A header or a value that does not fit `schema` is an error."""
+    fractional = {field.name: field.dataType for field in schema if isinstance(field.dataType, FractionalType)}
+    as_written = StructType(
+        [StructField(field.name, StringType() if field.name in fractional else field.dataType) for field in schema]
+    )
+    numbers = {name: F.replace(_column(name), F.lit(","), F.lit(".")).cast(kind) for name, kind in fractional.items()}
+    return _strict_reader(spark, encoding).csv(path, as_written).withColumns(numbers)

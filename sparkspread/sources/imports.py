@@ -1,26 +1,66 @@
 """Turning delivered files into the input tables that jobs read."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
-from sparkspread.sources.delimited import read_delimited
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
+
+from sparkspread.functions.numbers import comma_amount
+from sparkspread.functions.text import repair_encoding
+from sparkspread.operators.ordering import number_rows
+from sparkspread.runtime import small_table
+from sparkspread.sources.delimited import read_delimited_text
 from sparkspread.sources.folders import read_files
-from sparkspread.sources.schemas import SCHEMAS
+from sparkspread.sources.schemas import HEADER_ALIASES, SCHEMAS
 from sparkspread.sources.settlement_files import read_trade_text
-from sparkspread.sources.tables import table_path
+from sparkspread.sources.tables import SchemaError, table_path
+from sparkspread.study import CONCEPT_COLUMNS, PLANT_MONTH, column_name
+
+# Columns that delivered text may leave out; they are then null.
+OPTIONAL_COLUMNS = (*CONCEPT_COLUMNS, "cost_source")
+
+_log = logging.getLogger(__name__)
+
+
+def _with_column_names(text: DataFrame) -> DataFrame:
+    """Turn headers such as `VERSION` or `M. Diario`, even with garbled accents, into column names."""
+    headers = small_table(text.sparkSession, zip(text.columns), "header string")
+    repaired = dict(headers.select("header", repair_encoding(F.col("header"))["text"]).collect())
+    return text.toDF(*(column_name(HEADER_ALIASES.get(header, repaired[header])) for header in text.columns))
+
+
+def _as_table(text: DataFrame, name: str) -> DataFrame:
+    """Match text columns to a table's by name. A wide table without row ids gets them in its own order."""
+    declared = SCHEMAS[name]
+    if missing := set(declared.names) - {*text.columns, *OPTIONAL_COLUMNS, "row_id"}:
+        raise SchemaError(f"{name}: the header lacks {sorted(missing)}")
+    if unknown := set(text.columns) - set(declared.names):
+        _log.warning("%s has no place for the columns %s", name, sorted(unknown))
+    if "row_id" in declared.names and "row_id" not in text.columns:
+        text, _ = number_rows(text, PLANT_MONTH, "row_id")
+
+    def typed(field: StructField) -> Column:
+        value = F.col(field.name) if field.name in text.columns else F.lit(None)
+        if isinstance(field.dataType, NumericType):
+            value = comma_amount(value.cast("string"))
+        return value.cast(field.dataType).alias(field.name)
+
+    return text.select(*map(typed, declared))
 
 
 def _read_delivery(spark: SparkSession, name: str, source: str, encoding: str) -> DataFrame:
     if "file_bytes" in SCHEMAS[name].names:
         return read_files(spark, source)
     if name == "market_settlements":
-        return read_trade_text(spark, source)
-    return read_delimited(spark, source, SCHEMAS[name], encoding)
+        return read_trade_text(spark, source).to(SCHEMAS[name])
+    return _as_table(_with_column_names(read_delimited_text(spark, source, encoding)), name)
 
 
 def import_table(spark: SparkSession, name: str, source: str, data_dir: str, encoding: str = "UTF-8") -> None:
     """Create the table `name` in a data folder from a file or a folder; an existing table is an error.
 
     The two tables of whole files take files as they are, and `market_settlements` takes settlement files
-    of any size. The others take semicolon text whose header names the table's columns in order.
+    of any size. The others take semicolon text with a header, such as the exports of the margin jobs.
     """
-    _read_delivery(spark, name, source, encoding).to(SCHEMAS[name]).write.parquet(table_path(data_dir, name))
+    _read_delivery(spark, name, source, encoding).write.parquet(table_path(data_dir, name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkspread.functions.dates import is_six_digits
-from sparkspread.runtime import materialize
+from sparkspread.runtime import materialize, small_table
 from sparkspread.sources.commits import CommitLog
 from sparkspread.sources.outputs import OutputFolder
 
@@ -108,6 +108,8 @@ class IncrementalTable:
             for period in periods
             for version in state["folders"].get(period, [])
         ]
+        if not folders:
+            return small_table(self._spark, [], schema.toDDL())
         return self._spark.read.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame) -> str:

@@ -117,3 +117,6 @@ SCHEMAS = {
 
 # The layout that all monthly cost outputs share.
 COST_LAYOUT = tuple(name for name in SCHEMAS["stage_costs"].names if name != "cost_source")
+
+# Headers that some deliveries use in place of a column's upper-case name.
+HEADER_ALIASES = {"VERSION": "VERSION_YM"}

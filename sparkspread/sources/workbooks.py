@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparkspread.sources import xlsx
+from sparkspread.sources.schemas import HEADER_ALIASES
 
 # Tasks receive the reader with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -67,7 +68,7 @@ def read_sheet(files: DataFrame, sheet_name: str, columns: Sequence[str]) -> Dat
         if sheet_name not in workbook.sheet_names:
             return
         rows = workbook.rows(sheet_name)
-        header = {title: position for position, title in reversed(next(rows, {}).items())}
+        header = {HEADER_ALIASES.get(title, title): position for position, title in reversed(next(rows, {}).items())}
         positions = [header.get(name.upper()) for name in columns]
         for row in rows:
             cells = [row.get(position) for position in positions]

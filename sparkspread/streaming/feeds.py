@@ -1,7 +1,7 @@
 """Where streams come from and how they reach a stored table."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,19 +19,21 @@ def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(outputs: OutputFolder, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, for a backfill.
+def replay_table(outputs: OutputFolder, data_dir: str, name: str, without: Sequence[str] = ()) -> DataFrame:
+    """A stored table, `without` some columns, as a stream of several batches: a backfill.
 
     A table with enough files is streamed where it lies. One with fewer is first cut into pieces, once,
     so that a restart meets the files that its checkpoint knows.
     """
     table, folder = read_table(outputs.spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < batches:
+    if len(table.inputFiles()) < REPLAY_BATCHES:
         pieces = f"{name}_feed"
         if not outputs.has(pieces):
-            outputs.save(pieces, table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet)
+            rows_per_file = math.ceil(table.count() / REPLAY_BATCHES)
+            outputs.save(pieces, table.drop(*without).write.option("maxRecordsPerFile", rows_per_file).parquet)
         table, folder = outputs.read(pieces), outputs.location(pieces)
-    return watch_table(outputs.spark, folder, name, max(1, len(table.inputFiles()) // batches))
+    files_per_batch = max(1, len(table.inputFiles()) // REPLAY_BATCHES)
+    return watch_table(outputs.spark, folder, name, files_per_batch).drop(*without)
 
 
 def deliver_to(
@@ -39,6 +41,7 @@ def deliver_to(
 ) -> DataStreamWriter:
     """A writer that hands each batch to `apply` as a numbered delivery.
 
+    Only the filters and projections of `stream` itself reach the file scan, not those within `apply`.
     The stream's checkpoint lies inside the table's folder, as one is meaningless without the other.
     """
     return stream.writeStream.option("checkpointLocation", f"{table.path}/_stream").foreachBatch(

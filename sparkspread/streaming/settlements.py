@@ -15,12 +15,15 @@ from sparkspread.plans.settlements.monthly import (
     add_up,
     market_totals,
     paid_market_rows,
+    studied_nets,
     sum_nets,
     with_nets,
 )
 from sparkspread.plans.settlements.updates import UNIT_MONTH
+from sparkspread.runtime import materialize
 from sparkspread.sources.incremental import UNDATED, Delivery, IncrementalTable, by_month
 from sparkspread.sources.outputs import OutputFolder
+from sparkspread.sources.schemas import HOURLY_COLUMNS
 from sparkspread.sources.settlement_files import read_trades
 from sparkspread.streaming.feeds import catch_up, deliver_to, replay_table
 
@@ -33,7 +36,7 @@ def keep_market_totals(trades: DataFrame, totals: IncrementalTable) -> DataStrea
     def apply(delivery: Delivery, batch: DataFrame) -> None:
         totals.merge(delivery, market_totals(batch), partial(add_up, keys=PLANT_MARKET_MONTH))
 
-    return deliver_to(totals, trades, apply)
+    return deliver_to(totals, studied_nets(trades), apply)
 
 
 @job
@@ -41,7 +44,7 @@ def stream_monthly_settlements(spark: SparkSession, data_dir: str, output_dir: s
     """Monthly net euros and net energy per plant and market, kept up to date as trades arrive."""
     outputs = OutputFolder(spark, output_dir)
     totals = IncrementalTable(outputs, "market_totals", by_month())
-    catch_up(keep_market_totals(replay_table(outputs, data_dir, "market_settlements"), totals))
+    catch_up(keep_market_totals(replay_table(outputs, data_dir, "market_settlements", without=HOURLY_COLUMNS), totals))
     return paid_market_rows(totals.read()).withColumns(as_double("valor"))
 
 
@@ -77,13 +80,10 @@ def keep_company_days(files: DataFrame, totals: IncrementalTable, counted: Incre
 
     def apply(delivery: Delivery, batch: DataFrame) -> None:
         identity = ["file_name", "content"]
-        new = batch.withColumn("content", F.sha2("file_bytes", 256)).groupBy(*identity).agg(
-            F.min("file_id").alias("file_id")
-        )
-        if counted.exists():
-            new = new.join(counted.read(), identity, "left_anti")
-        new = broadcast_if_small(new)
-        trades = with_nets(read_trades(batch.join(new, "file_id", "left_semi")))
+        hashed = batch.withColumn("content", F.sha2("file_bytes", 256))
+        arrived = hashed.groupBy(*identity).agg(F.min("file_id").alias("file_id"))
+        new = materialize(arrived.join(counted.read(), identity, "left_anti") if counted.exists() else arrived)
+        trades = with_nets(read_trades(batch.join(broadcast_if_small(new.select("file_id")), "file_id", "left_semi")))
         days = sum_nets(trades.withColumn("trade_day", day_of_timestamp(F.col("fc_periodo"))), _COMPANY_DAY)
         # Files are recorded last: after a stop in between they are still new, and the totals skip the batch.
         totals.merge(delivery, days, partial(add_up, keys=_COMPANY_DAY))

@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from sparkspread.catalogue import all_jobs
 from sparkspread.cli import main
 from sparkspread.sources.outputs import OutputFolder
@@ -36,8 +38,30 @@ def test_workbooks_are_imported_and_turned_into_costs(spark, tmp_path, output_di
     assert exported_lines(OutputFolder(spark, output_dir), "waste")[1].endswith("CANON_NC_EST;-12,50;EUROS")
 
 
-def test_stage_text_is_imported_in_its_own_character_set(spark, tmp_path):
-    source, data_dir = tmp_path / "aliases.csv", str(tmp_path / "data")
-    source.write_bytes('"ID_UPR";"ALIAS_UPR"\r\n"Año";B\r\n'.encode("iso-8859-1"))
-    main(["import", "unit_aliases", str(source), data_dir, "--encoding", "ISO-8859-1"])
-    assert_rows(read_table(spark, data_dir, "unit_aliases"), [("Año", "B")])
+def test_stage_text_is_imported_by_its_header_and_character_set(spark, tmp_path):
+    source, data_dir = tmp_path / "market.csv", str(tmp_path / "data")
+    header = '"VALOR";"VERSION";"ID_UPR";"ID_GRUPO_EMPRESARIAL";"ID_TECNOLOGIA";"ID_CONCEPTO_CTRL";"ID_UNIDAD"'
+    source.write_bytes(f'{header}\r\n" 1,5";201801;U1;EMPRESA1;NC;"Desvíos";NA\r\n'.encode("iso-8859-1"))
+    main(["import", "stage_market", str(source), data_dir, "--encoding", "ISO-8859-1"])
+    expected = ("201801", "U1", "EMPRESA1", "NC", "Desvíos", "NA", " 1,5")
+    assert_rows(read_table(spark, data_dir, "stage_market"), [expected])
+    with pytest.raises(SystemExit, match="lacks .*id_area_sistema"):
+        main(["import", "stage_costs", str(source), data_dir])
+
+
+def test_a_wide_export_becomes_the_input_of_the_modelling_jobs(spark, tmp_path):
+    source, data_dir = tmp_path / "wide.csv", str(tmp_path / "data")
+    # One header is garbled on purpose for the test.
+    header = "VERSION;ID_UPR;ID_TECNOLOGIA;M. Diario;CANON_NC_CATALUÃ\x91A;Unlisted;POWER_MWH"
+    source.write_text(f"{header}\n201802;U1;NC;7,0;;1;2,5\n201801;U1;NC;;-3,0;1;\n", "utf-8")
+    main(["import", "plant_months", str(source), data_dir])
+    imported = read_table(spark, data_dir, "plant_months")
+    assert_rows(
+        imported.select("row_id", "version_ym", "m_diario", "canon_nc_cataluna", "atr", "power_mwh"),
+        [(1, 201801, None, -3, None, None), (2, 201802, 7, None, None, Decimal("2.5"))],
+    )
+
+
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, output_dir):
+    with pytest.raises(SystemExit, match="waste_entries.parquet"):
+        main(["run", "nuclear_waste_job", str(tmp_path), output_dir])

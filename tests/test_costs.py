@@ -55,6 +55,7 @@ def test_ledger_workbooks_give_the_costs_of_their_rows(spark, tables):
 
 def test_number_cells_stand_for_their_text(spark, tables):
     sheet = sheet_of([balance("201801", "1.5"), balance(201802.0, 1e-05), balance(201802, 4)])
+    sheet[0][sheet[0].index("VERSION_YM")] = "VERSION"
     data_dir = tables(source_workbooks=delivered(workbook({"ORIGIN_COSTS_E4E": sheet})))
     result = ledger.ledger_workbooks_job(spark, data_dir)
     assert_rows(_monthly(result), [("201801", 1.5), ("201802", 2.50001)])

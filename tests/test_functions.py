@@ -1,7 +1,9 @@
 """Text, number and date expressions."""
 
+from calendar import monthrange
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +85,15 @@ def test_only_exact_dates_are_read(check):
     check(dates.day_of_timestamp, {"31/12/2018 23:59:59": date(2018, 12, 31)} | invalid)
 
 
+def test_months_are_read_from_exactly_the_days_of_the_calendar(check):
+    days = [*product(range(33), range(14), (2018, 2020)), *product([29], [2], range(1, 10_000))]
+    expected = {}
+    for day, month, year in days:
+        exists = 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
+        expected[f"{day:02d}/{month:02d}/{year:04d} 00:00:00"] = f"{year:04d}{month:02d}" if exists else None
+    check(dates.month_of_timestamp, expected)
+
+
 def test_times_ignore_the_session_time_zone(check, configure):
     configure("spark.sql.session.timeZone", "Europe/Madrid")
     check(dates.parse_timestamp, {"25/03/2018 02:30:00": datetime(2018, 3, 25, 2, 30), "pendiente": None})

@@ -28,7 +28,7 @@ def _shuffles(rows):
 
 
 def test_trades_are_pruned_filtered_and_summed_before_their_one_shuffle(spark, sample_dir):
-    totals = monthly.market_totals(read_table(spark, sample_dir, "market_settlements"))
+    totals = monthly.market_totals(monthly.studied_nets(read_table(spark, sample_dir, "market_settlements")))
     pushed, read = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", _plan(totals)).groups()
     assert "In(id_tecnologia" in pushed and "In(id_grupo_empresarial" in pushed
     assert "q_h01" not in read and "id_contrato_bilateral" not in read
@@ -40,7 +40,8 @@ def test_the_year_of_a_report_reaches_the_scan(spark, sample_dir):
 
 
 def test_files_are_parsed_once_and_without_python(spark, sample_dir):
-    plan = _plan(monthly.market_totals(read_trades(read_table(spark, sample_dir, "settlement_files"))))
+    trades = read_trades(read_table(spark, sample_dir, "settlement_files"))
+    plan = _plan(monthly.market_totals(monthly.studied_nets(trades)))
     assert plan.count("regexp_extract_all") == 1 and not re.search("Python|Arrow|Pandas", plan)
 
 

@@ -162,6 +162,9 @@ def test_a_backlog_counts_once_and_a_later_one_is_added(spark, tables, output_di
     for data_dir in (first, first, late):
         result = updates.settlement_incremental_merge(spark, data_dir, output_dir)
     assert_rows(result.select("version_ym", "euros", "n_rows"), [("201801", 30.0, 3), ("201802", 10.0, 1)])
+    with pytest.raises(ValueError, match="only the new ones"):
+        overlapping = tables(market_settlements=[trade("01/01/2018"), trade("01/07/2018")])
+        updates.settlement_incremental_merge(spark, overlapping, output_dir)
 
 
 def test_a_refresh_leaves_other_months_alone_and_can_be_repeated(spark, tables, output_dir):
