@@ -17,7 +17,7 @@ _COLLINEAR = 1e-10
 def _smallest_coefficients(covariance: np.ndarray, with_label: np.ndarray) -> np.ndarray:
     """Solve the normal equations; where many solutions fit equally well, take the shortest.
 
-    Collinearity is judged on correlations, as the features differ in scale by many orders of magnitude.
+    Collinearity is detected on correlations, as the features differ in scale by many orders of magnitude.
     """
     deviations = np.sqrt(np.diag(covariance))
     strengths, directions = np.linalg.eigh(covariance / np.outer(deviations, deviations))

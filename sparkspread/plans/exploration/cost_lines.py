@@ -2,16 +2,15 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkspread.catalogue import job
 from sparkspread.functions.dates import month_start
 from sparkspread.functions.numbers import as_double
-from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.operators.statistics import BINS, least_squares_line, pearson
+from sparkspread.operators.trimmed_lines import refit_without_worst
 from sparkspread.plans.exploration.frames import read_plant_totals, technology_months, trimmed_costs
-from sparkspread.runtime import materialize
 
 
 def cost_lines(totals: DataFrame) -> DataFrame:
@@ -81,36 +80,8 @@ def cost_power_density(spark: SparkSession, data_dir: str, bins: int = BINS) ->
     return totals.groupBy("id_tecnologia", *cell).agg(F.count("*").alias("n_rows"))
 
 
-def _worst_fitted(rows: DataFrame, k: int) -> DataFrame:
-    """The `k` rows farthest from their technology's line, with that fit, where over twice as many remain."""
-    lines = rows.groupBy("id_tecnologia").agg(
-        F.count("*").alias("n_rows"),
-        *least_squares_line("power", "cost", flat_if_constant=True),
-        (F.var_pop("cost") * (1 - F.coalesce(pearson("power", "cost"), F.lit(0.0)) ** 2)).alias("mse"),
-    )
-    fitted = rows.join(broadcast_if_small(lines.where(F.col("n_rows") > 2 * k)), "id_tecnologia")
-    # A rank with a limit is applied in every task before the shuffle, so no task sees a whole technology.
-    misfit = F.abs(F.col("cost") - cost_on_line("power"))
-    rank_no = F.row_number().over(Window.partitionBy("id_tecnologia").orderBy(misfit.desc(), "row_id"))
-    return fitted.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k)
-
-
-def refit_lines_without_worst(totals: DataFrame, fits: int, dropped_per_fit: int) -> DataFrame:
-    """Fit each technology's line, drop its worst rows and fit again; one row per technology and fit.
-
-    Only the dropped rows are carried from fit to fit, so the table is neither shuffled nor rewritten.
-    """
-    rows = materialize(totals.select("row_id", "id_tecnologia", F.col("power").cast("double"), "cost"))
-    dropped = broadcast_if_small(_worst_fitted(rows, dropped_per_fit).withColumn("round_no", F.lit(1)))
-    for round_no in range(2, fits + 1):
-        worst = _worst_fitted(rows.join(dropped, "row_id", "left_anti"), dropped_per_fit)
-        dropped = broadcast_if_small(dropped.unionByName(worst.withColumn("round_no", F.lit(round_no))))
-    return dropped.where("rank_no = 1").select(
-        "id_tecnologia", "round_no", "n_rows", "slope", "intercept", "mse", F.col("row_id").alias("worst_row_id")
-    )
-
-
 @job
 def iterated_residual_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each technology's line moves when its five worst-fitted rows are dropped, ten times over."""
-    return refit_lines_without_worst(read_plant_totals(spark, data_dir), fits=10, dropped_per_fit=5)
+    fits = refit_without_worst(read_plant_totals(spark, data_dir), "id_tecnologia", "power", "cost", fits=10, k=5)
+    return fits.withColumn("worst_row_id", F.col("dropped")[0]).drop("dropped")

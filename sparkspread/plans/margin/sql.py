@@ -118,7 +118,7 @@ CONCEPT_LISTS = f"""{STAGES},
     FROM cells GROUP BY ALL"""
 
 CONTROL_TOTALS = f"""{STAGES},
-    judged AS (
+    classified AS (
         SELECT *, origin AS source, {KEYED} AND id_concepto_ctrl IS NOT NULL AS keyed
         FROM euros LEFT JOIN concept_rules USING (id_concepto_ctrl))
     SELECT coalesce(source, 'all') AS origin, count(*) AS n_rows, count(*) - count(amount) AS n_unreadable,
@@ -126,7 +126,7 @@ CONTROL_TOTALS = f"""{STAGES},
            sum(if(keyed, 0, whole))::BIGINT AS null_key_total,
            sum(if(keyed AND wide_column IS NULL, whole, 0))::BIGINT AS unlisted_total,
            sum(if(keyed AND wide_column IS NOT NULL, whole, 0))::BIGINT AS wide_total
-    FROM judged GROUP BY ROLLUP (source) HAVING count(*) > 0"""
+    FROM classified GROUP BY ROLLUP (source) HAVING count(*) > 0"""
 
 CONCEPT_COVERAGE = f"""{STAGES},
     found AS (

@@ -44,11 +44,11 @@ def _first_failed_rule(net: Column, scope: Scope) -> Column:
 
 def audit_filters(trades: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Count and sum the nets of each measure by the first rule that removes them, or as `kept`."""
-    judged = with_nets(trades).withColumns(
+    classified = with_nets(trades).withColumns(
         {f"{net}_rule": _first_failed_rule(F.col(net), scope) for net in ("euros", "mwh")}
     )
     # A market is down to a few dozen rows here, however many trades it has.
-    by_market = sum_nets(judged, [MARKET, "euros_rule", "mwh_rule"])
+    by_market = sum_nets(classified, [MARKET, "euros_rule", "mwh_rule"])
     is_paid = F.bool_or(F.col("euros_rule").isNull()).over(Window.partitionBy(MARKET))
     settled = by_market.withColumn("last_rule", F.when(is_paid, "kept").otherwise("unpaid_market"))
     measures = [

@@ -52,18 +52,18 @@ CODE_VALUES = " UNION ALL ".join(
 )
 
 FILTER_AUDIT = f"""
-    WITH judged AS (
+    WITH classified AS (
         SELECT *, CASE WHEN net IS NULL THEN 'null_net' WHEN net = 0 THEN 'zero_net'
                        WHEN ({STUDIED_TECHNOLOGY}) IS NOT TRUE THEN 'technology'
                        WHEN ({_STUDIED_COMPANY}) IS NOT TRUE THEN 'company'
                        WHEN {_EXCLUDED} THEN 'excluded_market' END AS failed
         FROM {_measures()}),
     paid AS (
-        SELECT DISTINCT id_mercado_electrico AS market, 'kept' AS kept FROM judged
+        SELECT DISTINCT id_mercado_electrico AS market, 'kept' AS kept FROM classified
         WHERE id_unidad = 'EUROS' AND failed IS NULL)
     SELECT id_unidad, coalesce(failed, kept, 'unpaid_market') AS outcome, count(*) AS n_rows,
            coalesce(sum(net), 0)::DOUBLE AS net_total
-    FROM judged LEFT JOIN paid ON market IS NOT DISTINCT FROM id_mercado_electrico GROUP BY ALL"""
+    FROM classified LEFT JOIN paid ON market IS NOT DISTINCT FROM id_mercado_electrico GROUP BY ALL"""
 
 HOURLY_GAPS = f"""
     SELECT fc_periodo, id_upr, id_mercado_electrico, daily::DOUBLE AS daily_mwh, hourly::DOUBLE AS hourly_mwh,

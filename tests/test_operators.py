@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkspread.operators import joins, ordering, outliers, sampling, scaling, statistics
 from sparkspread.operators.neighbours import nearest_neighbours
+from sparkspread.operators.trimmed_lines import refit_without_worst
 from sparkspread.runtime import small_table
 from tests.compare import assert_rows
 
@@ -125,6 +126,36 @@ def test_histogram_agrees_with_numpy_even_on_bin_edges(spark, values):
     assert_rows(statistics.histogram(rows, "name", "x"), expected)
 
 
+def _plain_refits(name, points, fits, k):
+    """Rows of (row_id, x, y), refitted from scratch each time."""
+    for round_no in range(1, fits + 1):
+        if len(points) <= 2 * k:
+            return
+        ids, x, y = map(np.array, zip(*points))
+        slope, intercept = np.polyfit(x, y, 1) if x.min() < x.max() else (0.0, y.mean())
+        residuals = y - intercept - slope * x
+        dropped = ids[np.lexsort([ids, -np.abs(residuals)])[:k]].tolist()
+        yield name, round_no, len(points), slope, intercept, np.square(residuals).mean(), dropped
+        points = [point for point in points if point[0] not in dropped]
+
+
+@pytest.mark.parametrize("shortlist", [4, 1_000])
+def test_refits_from_a_shortlist_equal_refits_from_scratch(spark, shortlist):
+    draw, ids = random.Random(8), itertools.count()
+    shapes = {
+        "heavy tails": [(draw.paretovariate(1), draw.paretovariate(1)) for _ in range(150)],
+        "constant x": [(7.0, float(draw.randrange(1_000))) for _ in range(40)],
+        "all tied": [(float(x), 0.0) for x in range(30)],
+        "runs out": [(draw.random(), draw.random()) for _ in range(7)],
+        "too few": [(1.0, 1.0), (2.0, 5.0)],
+    }
+    groups = {name: [(next(ids), x, y) for x, y in points] for name, points in shapes.items()}
+    rows = [(name, *point) for name, points in groups.items() for point in points]
+    table = small_table(spark, rows, "name string, row_id bigint, a double, b double")
+    expected = [fit for name, points in groups.items() for fit in _plain_refits(name, points, fits=4, k=2)]
+    assert_rows(refit_without_worst(table, "name", "a", "b", fits=4, k=2, shortlist=shortlist), expected)
+
+
 def _executed_plan(rows):
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
