@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 MISSING_MARKER = "NA"
 LATIN_1 = "ISO-8859-1"
 
+# A UTF-8 lead byte and a continuation byte, seen as characters. Text without such a pair needs no repair.
+_UTF_8_BYTE_PAIR = r"[\xC2-\xF4][\x80-\xBF]"
+
 
 def clean_text(text: Column) -> Column:
     """Trim spaces; what is then empty or the missing marker becomes null."""
@@ -35,5 +38,4 @@ def repair_encoding(text: Column) -> Column:
 
     unchanged = F.struct(text.alias("text"), F.lit(0).alias("steps"))
     attempts = F.sequence(F.lit(0), F.log2(F.length(text)).cast("int"))
-    has_accents = F.octet_length(text) > F.length(text)
-    return F.when(has_accents, F.aggregate(attempts, unchanged, step)).otherwise(unchanged)
+    return F.when(text.rlike(_UTF_8_BYTE_PAIR), F.aggregate(attempts, unchanged, step)).otherwise(unchanged)

@@ -89,12 +89,13 @@ def grow(
     candidates = np.concatenate([bundle.cuts for bundle in bundles])
     node, totals, n_nodes = tree, masses.sum(axis=2), 0
     for _ in range(depth):
-        open_nodes = n_nodes + np.flatnonzero(totals[0, n_nodes:] >= 2 * min_leaf)
-        n_nodes = totals.shape[1]
+        drawn_nodes = node[drawn]
+        is_divisible = (totals[0] >= 2 * min_leaf) & (np.bincount(drawn_nodes, minlength=totals.shape[1]) > 1)
+        open_nodes, n_nodes = n_nodes + np.flatnonzero(is_divisible[n_nodes:]), totals.shape[1]
         if len(open_nodes):
             slot_of_node = np.zeros(n_nodes, int)
             slot_of_node[open_nodes] = np.arange(1, len(open_nodes) + 1)
-            slot = slot_of_node[node[drawn]]
+            slot = slot_of_node[drawn_nodes]
             left = np.dstack([bundle.left_totals(slot, len(open_nodes), drawn_masses) for bundle in bundles])
             improved, best = _best_splits(left, totals[:, open_nodes], min_leaf)
             parents, left_totals = open_nodes[improved], left[:, improved, best]

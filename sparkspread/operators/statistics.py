@@ -1,12 +1,14 @@
 """Descriptive statistics built from aggregates that combine on the map side."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.operators.ordering import with_running_count
+from sparkspread.runtime import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 BINS = 50
@@ -77,27 +79,20 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     A row contributes only its known cells, and only one triangle of the matrix is computed. That is one
     small aggregate however many columns there are, and a task shuffles one row per pair of columns.
     """
-    cells = ", ".join(f"struct({index} AS a, double(`{name}`) AS x)" for index, name in enumerate(columns))
-    cell_pairs = (
-        rows.selectExpr(f"filter(array({cells}), cell -> cell.x IS NOT NULL) AS known")
-        .select("known", F.posexplode("known").alias("index", "first"))
-        .select("first.*", "known", F.explode(F.sequence("index", F.size("known") - 1)).alias("other"))
-        .selectExpr("a", "x", "known[other].a AS b", "known[other].x AS y")
-    )
-    # Pairs of columns that never occur together still get their row.
-    all_pairs = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr(
-        "int(id) AS a", f"explode(sequence(int(id), {len(columns) - 1})) AS b"
-    )
+    values = ", ".join(f"double(`{name}`)" for name in columns)
+    positions = ", ".join(f"if(`{name}` IS NULL, -1, {index})" for index, name in enumerate(columns))
     triangle = (
-        cell_pairs.unionByName(all_pairs, allowMissingColumns=True)
-        .groupBy("a", "b")
-        .agg(F.count("x").alias("n_pairs"), pearson("x", "y").alias("pearson"))
-    )
-    names = F.lit(list(columns))
-    both_ways = triangle.withColumn("pair", F.explode(F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))))
-    return both_ways.select(
-        names[F.col("pair")[0]].alias("column_a"), names[F.col("pair")[1]].alias("column_b"), "n_pairs", "pearson"
+        rows.selectExpr(f"array({values}) AS cells", f"array_remove(array({positions}), -1) AS known")
+        .withColumn("low", F.explode("known"))
+        .withColumn("high", F.explode("known"))
+        .where("low <= high")
+        .selectExpr("low", "high", "cells[low] AS x", "cells[high] AS y")
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("n_pairs"), pearson("x", "y").alias("pearson"))
     )
+    pairs = [(a, b, min(i, j), max(i, j)) for (i, a), (j, b) in product(enumerate(columns), repeat=2)]
+    matrix = small_table(rows.sparkSession, pairs, "column_a string, column_b string, low int, high int")
+    return matrix.join(triangle, ["low", "high"], "left").drop("low", "high").fillna({"n_pairs": 0})
 
 
 def histogram(rows: DataFrame, group: str, value: str, bins: int = BINS) -> DataFrame:

@@ -94,7 +94,7 @@ def power_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*in_steps(F.lit(steps[2:])))
     )
     described = describe(single_rows.unionByName(plant_months), "step_name", "valor")
-    every_step = spark.range(1, numPartitions=1).select(F.explode(F.lit(steps)).alias("step_name"))
+    every_step = small_table(spark, zip(steps), "step_name string")
     return (
         every_step.join(described, "step_name", "left")
         .fillna({"n_values": 0})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkspread.catalogue import job
 from sparkspread.functions.numbers import comma_amount, sum_or_zero, whole_euros
 from sparkspread.functions.text import MISSING_MARKER, clean_text, repair_encoding
+from sparkspread.runtime import small_table
 from sparkspread.sources.concept_rules import MARKET_SIDE, ConceptRules
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.sources.tables import read_table
@@ -137,7 +138,7 @@ def profile_missing_values(table: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times"), F.count_if(text != F.trim(text)).alias("times_padded"))
     )
     # An empty table still has its columns.
-    columns = table.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(table.columns)).alias("column_name"))
+    columns = small_table(table.sparkSession, zip(table.columns), "column_name string")
 
     def times_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("times")))

@@ -38,8 +38,12 @@ class CommitLog:
 
     def partition_values(self, version: str, column: str) -> list[str]:
         """The values of `column` for which a partitioned version has a folder."""
-        folders = self._files.globStatus(self._path(f"{self._root}/{version}/{column}=*"))
-        return [folder.getPath().getName().removeprefix(f"{column}=") for folder in folders]
+        return [name.removeprefix(f"{column}=") for name in self._names(f"{version}/{column}=*")]
+
+    def unused_versions(self) -> list[str]:
+        """The versions that the newest record does not name: replaced ones, and those of failed attempts."""
+        record = json.dumps(self.latest())
+        return [version for version in self._names("v*-*") if version not in record]
 
     def commit(self, record: dict[str, Any]) -> None:
         """Make `record` the newest one. It appears whole or not at all."""
@@ -52,6 +56,9 @@ class CommitLog:
         if not self._files.rename(draft, self._record_path(self._latest_number() + 1)):
             raise OSError(f"Could not commit to {self._folder}; is another run writing there?")
 
+    def _names(self, pattern: str) -> list[str]:
+        return [found.getPath().getName() for found in self._files.globStatus(self._path(f"{self._root}/{pattern}"))]
+
     def _record_path(self, number: int) -> Any:
         return self._path(f"{self._folder}/{number:010d}.json")
 

@@ -48,19 +48,12 @@ def write_delimited(rows: DataFrame, path: str, encoding: str = "UTF-8") -> None
 
 def _strict_reader(spark: SparkSession, encoding: str) -> DataFrameReader:
     """Fails on a line with too many or too few fields, and on files whose headers differ."""
-    return spark.read.options(
-        **_DIALECT,
-        header=True,
-        encoding=encoding,
-        multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        nullValue=_UNUSED_NULL_MARKER,
-    )
+    strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**_DIALECT, **strict, encoding=encoding, nullValue=_UNUSED_NULL_MARKER)
 
 
 def read_delimited_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Every column as text, under its header."""
+    """Every column as text, under its header. A record is one line, so that Spark can split a large file."""
     return _strict_reader(spark, encoding).csv(path)
 
 
@@ -71,4 +64,4 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, encoding:
         [StructField(field.name, StringType() if field.name in fractional else field.dataType) for field in schema]
     )
     numbers = {name: F.replace(_column(name), F.lit(","), F.lit(".")).cast(kind) for name, kind in fractional.items()}
-    return _strict_reader(spark, encoding).csv(path, as_written).withColumns(numbers)
+    return _strict_reader(spark, encoding).csv(path, as_written, multiLine=True).withColumns(numbers)

@@ -13,6 +13,7 @@ from sparkspread.sources.commits import CommitLog
 from sparkspread.sources.outputs import OutputFolder
 
 UNDATED = "undated"
+MAX_FOLDERS_PER_PERIOD = 100
 
 
 class Delivery(NamedTuple):
@@ -90,11 +91,13 @@ class IncrementalTable:
         self._commit(state, delivery, changes.schema)
 
     def append(self, delivery: Delivery, rows: DataFrame) -> None:
-        """Add `rows` without reading or rewriting what is stored."""
+        """Add `rows`. Stored rows are rewritten only to unite a period that is spread over too many folders."""
         if self.has_applied(delivery):
             return
         state = self._state()
-        version = self._write(rows)
+        scattered = [period for period, versions in state["folders"].items() if len(versions) >= MAX_FOLDERS_PER_PERIOD]
+        version = self._write(rows.unionByName(self._load(state, scattered, rows.schema)))
+        state["folders"].update({period: [] for period in scattered})
         for period in self._commits.partition_values(version, "period"):
             state["folders"].setdefault(period, []).append(version)
         self._commit(state, delivery, rows.schema)

@@ -64,9 +64,9 @@ class OutputFolder:
 
         self.save(f"{name}_csv", write_to)
 
-    def publish(self, name: str, rows: DataFrame, verify: Verifier | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a monthly table both as Parquet and as text in month order; return the stored rows."""
-        stored = self.write(name, rows, verify)
+        stored = self.write(name, rows)
         # A row's position in the stored files breaks ties, so a large month spreads over many tasks.
         positioned = stored.withColumn("position", F.monotonically_increasing_id())
         self.export(name, positioned.orderBy(F.asc_nulls_last("version_ym"), "position").drop("position"))
@@ -96,5 +96,9 @@ class OutputFolder:
         """The current version of a Parquet output."""
         return self.spark.read.parquet(self.location(name))
 
+    def unused_folders(self, name: str) -> list[str]:
+        """The folders of an output that housekeeping may remove while no job is running."""
+        return [f"{self.path}/{name}/{version}" for version in self._commits(name).unused_versions()]
+
     def _commits(self, name: str) -> CommitLog:
         return CommitLog(self.spark, f"{self.path}/{name}")

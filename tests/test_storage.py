@@ -10,6 +10,7 @@ import pytest
 from sparkspread import runtime
 from sparkspread.plans.settlements.monthly import add_up
 from sparkspread.runtime import small_table
+from sparkspread.sources import incremental
 from sparkspread.sources.concept_rules import STANDARD_RULES, read_concept_rules
 from sparkspread.sources.delimited import delimited_lines, read_delimited, write_delimited
 from sparkspread.sources.incremental import Delivery, IncrementalTable, by_month
@@ -72,6 +73,7 @@ def test_a_rerun_replaces_an_output_unless_it_fails_its_check(spark, output_dir)
     with pytest.raises(VerificationError):
         outputs.write("ids", spark.range(3), lambda stored: require_equal("Rows", 4, stored.count()))
     assert_rows(OutputFolder(spark, output_dir).read("ids"), [(0,), (1,)])
+    assert [spark.read.parquet(folder).count() for folder in outputs.unused_folders("ids")] == [1, 3]
 
 
 def test_an_export_is_in_month_order_and_spreads_a_large_month(spark, configure, output_dir):
@@ -116,3 +118,11 @@ def test_a_merge_that_fails_while_writing_leaves_no_trace(spark, totals):
     assert_rows(totals.read(), [("201801", 1)])
     totals.merge(Delivery("feed", 1), changes, _add)
     assert_rows(totals.read(), [("201801", 2), ("201802", 2)])
+
+
+def test_a_period_with_many_appends_is_united(spark, totals, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_FOLDERS_PER_PERIOD", 2)
+    for number, month in enumerate(["201801", "201801", "201802"]):
+        totals.append(Delivery("feed", number), _amounts(spark, (month, number)))
+    assert_rows(totals.read(), [("201801", 0), ("201801", 1), ("201802", 2)])
+    assert len(totals.read().inputFiles()) == 2
