@@ -11,7 +11,7 @@ from sparkspread.catalogue import job
 from sparkspread.functions.numbers import as_double
 from sparkspread.models import LABEL, PREDICTION
 from sparkspread.models.linear import predict_linear
-from sparkspread.models.metrics import MODEL, baseline_mae, error_summary
+from sparkspread.models.metrics import MODEL, baseline_mae
 from sparkspread.models.nearest import cross_validate_nearest, predict_nearest
 from sparkspread.models.search import Ensemble, Search, search_trees
 from sparkspread.models.svr import predict_svr
@@ -27,7 +27,7 @@ from sparkspread.plans.exploration.frames import (
     trimmed_costs,
     with_technology_code,
 )
-from sparkspread.plans.forecasting.reporting import report_predictions, search_scores
+from sparkspread.plans.forecasting.reporting import report_model, report_models, search_scores
 from sparkspread.runtime import concurrently, materialize, small_table
 from sparkspread.sources.outputs import OutputFolder
 
@@ -66,15 +66,9 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return training_and_test(mark_test_rows(rows.select("row_id", LABEL, *PLAIN_FEATURES)))
 
 
-def _write_test_results(outputs: OutputFolder, predictions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    stored = outputs.write("test_predictions", predictions.drop(*PLAIN_FEATURES))
-    return stored, outputs.write("test_errors", error_summary(stored))
-
-
 def _test_model(name: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     predictions = UNTUNED_MODELS[name](*_split(_modelling_rows(spark, data_dir)), PLAIN_FEATURES)
-    stored, _ = _write_test_results(OutputFolder(spark, output_dir), predictions)
-    return stored
+    return report_model(OutputFolder(spark, output_dir), name, predictions.drop(*PLAIN_FEATURES)).predictions
 
 
 @job
@@ -124,12 +118,10 @@ def _search(training: DataFrame, test: DataFrame, grid: list[Ensemble], keys: tu
     return search_trees(shuffled_folds(training, keys), test, PLAIN_FEATURES, ["power"], grid, "mae")
 
 
-def _test_grid(
-    grid: list[Ensemble], varied: list[str], spark: SparkSession, data_dir: str, output_dir: str | None
-) -> DataFrame:
+def _test_grid(name: str, varied: list[str], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     training, test = _split(_modelling_rows(spark, data_dir))
-    search = _search(training, test, grid)
-    _, errors = _write_test_results(OutputFolder(spark, output_dir), search.predictions)
+    search = _search(training, test, TREE_GRIDS[name])
+    errors = report_model(OutputFolder(spark, output_dir), name, search.predictions).errors
     return search_scores(search, "cv_mae").select(
         *varied,
         "cv_mae",
@@ -142,13 +134,13 @@ def _test_grid(
 @job
 def forest_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate forests of 500 trees over leaf size and depth, and test the best."""
-    return _test_grid(FOREST_GRID, ["min_leaf", "max_depth"], spark, data_dir, output_dir)
+    return _test_grid("forest_grid_search", ["min_leaf", "max_depth"], spark, data_dir, output_dir)
 
 
 @job
 def boosted_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate boosted trees over learning rate and depth, and test the best."""
-    return _test_grid(BOOSTING_GRID, ["learning_rate", "max_depth"], spark, data_dir, output_dir)
+    return _test_grid("boosted_grid_search", ["learning_rate", "max_depth"], spark, data_dir, output_dir)
 
 
 @job
@@ -174,10 +166,11 @@ def model_comparison_job(spark: SparkSession, data_dir: str, output_dir: str | N
         **{name: partial(tuned_trees, name) for name in TREE_GRIDS},
         "knn_grid_search": tuned_neighbours,
     }
-    report_predictions(outputs, dict(zip(fits, concurrently(spark, fits.values()))), "row_id")
-    outputs.write("best_settings", small_table(spark, best_settings, f"{MODEL} string, setting string, cv_mae double"))
+    predictions = dict(zip(fits, concurrently(spark, fits.values())))
+    errors = report_models(outputs, "comparison", predictions, "row_id").errors
+    chosen = small_table(spark, best_settings, f"{MODEL} string, setting string, cv_mae double")
+    outputs.write("comparison_settings", chosen)
     baseline = F.lit(baseline_mae(training, test)).cast("double").alias("baseline_mae")
-    errors = outputs.read("test_errors")
     return errors.select(MODEL, "n_test", "mean_cost", baseline, "mae", "mse", "mae_pct", "nmse_pct")
 
 
@@ -190,8 +183,8 @@ def grouped_model_job(spark: SparkSession, data_dir: str, output_dir: str | None
     training, test = training_and_test(mark_test_rows(groups, keys))
     linear = predict_linear(training, test, PLAIN_FEATURES)
     search = _search(training, linear.withColumnRenamed(PREDICTION, "linear_prediction"), GROUPED_FOREST_GRID, keys)
-    outputs.write("forest_scores", search_scores(search, "cv_mae"))
-    report_predictions(outputs, {"linear": linear, "forest": search.predictions}, *keys)
+    outputs.write("grouped_settings", search_scores(search, "cv_mae"))
+    report_models(outputs, "grouped", {"linear": linear, "forest": search.predictions}, *keys)
     return search.predictions.withColumnRenamed(PREDICTION, "forest_prediction")
 
 

@@ -20,7 +20,7 @@ from sparkspread.plans.forecasting.features import (
     engineered_features,
     scaled_split,
 )
-from sparkspread.plans.forecasting.reporting import report_predictions, search_scores
+from sparkspread.plans.forecasting.reporting import Report, report_models, search_scores
 from sparkspread.plans.forecasting.residuals import WORST_ROWS
 from sparkspread.plans.margin.runs import MarginRun
 from sparkspread.plans.margin.wide_table import WIDE_OUTPUT, integral_costs
@@ -41,9 +41,9 @@ def _read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return engineered_features(read_plant_totals(spark, data_dir))
 
 
-def _one_column_per_model(predictions: DataFrame, names: list[str]) -> DataFrame:
+def _one_column_per_model(report: Report, names: list[str]) -> DataFrame:
     columns = (F.max(F.when(F.col(MODEL) == name, F.col(PREDICTION))).alias(name) for name in names)
-    return predictions.groupBy("row_id", LABEL).agg(*columns)
+    return report.predictions.groupBy("row_id", LABEL).agg(*columns)
 
 
 @job
@@ -52,9 +52,10 @@ def final_cost_model_job(spark: SparkSession, data_dir: str, output_dir: str | N
     outputs = OutputFolder(spark, output_dir)
     training, test = scaled_split(_read_features(spark, data_dir))
     search = search_trees(shuffled_folds(training), test, ENGINEERED_FEATURES, CONTINUOUS_FEATURES, FINAL_GRID, "mse")
-    outputs.write("setting_scores", search_scores(search, "cv_mse"))
+    outputs.write("final_model_settings", search_scores(search, "cv_mse"))
     chosen = {name: F.lit(getattr(search.best, name)) for name in ("learning_rate", "max_depth", "column_fraction")}
-    return report_predictions(outputs, {"final": search.predictions}, "row_id").drop(MODEL).withColumns(chosen)
+    report = report_models(outputs, "final_model", {"tuned": search.predictions}, "row_id")
+    return report.predictions.drop(MODEL).withColumns(chosen)
 
 
 @job
@@ -84,8 +85,8 @@ def lag_feature_trial(spark: SparkSession, data_dir: str, output_dir: str | None
     variants = {"with_lag": ENGINEERED_FEATURES, "without_lag": [name for name in ENGINEERED_FEATURES if name != "t1"]}
     fits = [partial(_predict_untuned, training, test, features=features) for features in variants.values()]
     predictions = dict(zip(variants, concurrently(spark, fits)))
-    stored = report_predictions(OutputFolder(spark, output_dir), predictions, "row_id")
-    return _one_column_per_model(stored, list(variants))
+    report = report_models(OutputFolder(spark, output_dir), "lag_trial", predictions, "row_id")
+    return _one_column_per_model(report, list(variants))
 
 
 @job
@@ -96,7 +97,8 @@ def refit_without_worst_job(spark: SparkSession, data_dir: str, output_dir: str
     worst = F.broadcast(materialize(worst_predictions(first, WORST_ROWS).select("row_id", "rank_no")))
     second = _predict_untuned(*scaled_split(features.join(worst, "row_id", "left_anti")))
     fits = {"first_prediction": first, "second_prediction": second}
-    predicted = _one_column_per_model(report_predictions(OutputFolder(spark, output_dir), fits, "row_id"), list(fits))
+    report = report_models(OutputFolder(spark, output_dir), "refit", fits, "row_id")
+    predicted = _one_column_per_model(report, list(fits))
     return (
         features.join(predicted.drop(LABEL).hint("merge"), "row_id", "left")
         .join(worst, "row_id", "left")
@@ -113,7 +115,7 @@ def forecast_from_margin_run(spark: SparkSession, output_dir: str) -> DataFrame:
         .select(*PLANT_MONTH, F.coalesce("power_mwh", F.lit(0)).alias("power"), integral_costs().alias(LABEL))
     )
     predictions = _predict_untuned(*scaled_split(engineered_features(totals), PLANT_MONTH))
-    return report_predictions(outputs, {"boosted": predictions}, *PLANT_MONTH).drop(MODEL)
+    return report_models(outputs, "forecast", {"untuned": predictions}, *PLANT_MONTH).predictions.drop(MODEL)
 
 
 @job

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import astuple, fields
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,14 +14,25 @@ from sparkspread.sources.outputs import OutputFolder
 _COLUMN_TYPES = {int: "int", float: "double"}
 
 
-def report_predictions(outputs: OutputFolder, predictions: Mapping[str, DataFrame], *keys: str) -> DataFrame:
-    """Write the test predictions of named models, their errors and their residual histograms.
+class Report(NamedTuple):
+    """Stored test predictions and their stored errors."""
 
-    Returns the stored predictions: `model_name`, the keys, `cost` and `prediction`.
-    """
-    stored = outputs.write("test_predictions", side_by_side(predictions, *keys))
-    outputs.write_all(test_errors=error_summary(stored, MODEL), residual_histograms=residual_histograms(stored))
-    return stored
+    predictions: DataFrame
+    errors: DataFrame
+
+
+def report_model(outputs: OutputFolder, name: str, predictions: DataFrame) -> Report:
+    """Write one model's `<name>_predictions` and `<name>_errors`."""
+    stored = outputs.write(f"{name}_predictions", predictions)
+    return Report(stored, outputs.write(f"{name}_errors", error_summary(stored)))
+
+
+def report_models(outputs: OutputFolder, name: str, predictions: Mapping[str, DataFrame], *keys: str) -> Report:
+    """Write `<name>_predictions`, `<name>_errors` and `<name>_histograms`, each by `model_name`."""
+    stored = outputs.write(f"{name}_predictions", side_by_side(predictions, *keys))
+    summaries = {f"{name}_errors": error_summary(stored, MODEL), f"{name}_histograms": residual_histograms(stored)}
+    errors, _ = outputs.write_all(**summaries)
+    return Report(stored, errors)
 
 
 def search_scores(search: Search, score_column: str) -> DataFrame:

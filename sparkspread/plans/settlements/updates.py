@@ -20,6 +20,11 @@ from sparkspread.sources.tables import read_table
 UNIT_MONTH = ("version_ym", "id_upr")
 _EXTRACTION = ("version_ym", *TRADE_COLUMNS, "extracted_at")
 
+# The deliveries of this feed are numbered by the last second of load time that they cover.
+_LOAD_FEED = "loads"
+
+_add_unit_months = partial(add_up, keys=UNIT_MONTH)
+
 
 class _Loads(NamedTuple):
     """The size of a backlog, and its earliest and latest readable load time in seconds."""
@@ -106,7 +111,7 @@ def _unit_month_totals(trades: DataFrame) -> DataFrame:
 def refresh_months(table: IncrementalTable, delivery: Delivery, trades: DataFrame) -> DataFrame:
     """Add a load to stored totals per unit and month; return the months it touches, before and after."""
     new = materialize(_unit_month_totals(trades))
-    table.merge(delivery, new, partial(add_up, keys=UNIT_MONTH))
+    table.merge(delivery, new, _add_unit_months)
     # Deriving the earlier figure from the later one keeps the report the same when a refresh is repeated.
     after = table.read(table.periods_of(new)).selectExpr(
         *UNIT_MONTH, "euros AS euros_before", "euros AS euros_after", "0L AS n_new_rows"
@@ -119,13 +124,14 @@ def refresh_months(table: IncrementalTable, delivery: Delivery, trades: DataFram
 def settlement_month_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite just the months that the newest load touches, and show how their euros moved.
 
-    The first run into a folder stores all earlier loads; from then on it is run once per load.
+    Earlier loads that the table lacks are stored first. Only the first run into a folder takes rows with an
+    unreadable load time, since later runs cannot tell whether they are new.
     """
     table = IncrementalTable(OutputFolder(spark, output_dir), "unit_month_totals", by_month())
     trades = read_table(spark, data_dir, "market_settlements")
-    latest = _measure_loads(trades).latest
+    latest, stored_until = _measure_loads(trades).latest, table.feeds().get(_LOAD_FEED)
     is_newest = _load_second().eqNullSafe(latest)
-    if not table.exists():
-        table.append(Delivery("history"), _unit_month_totals(trades.where(~is_newest)))
-    moved = refresh_months(table, Delivery("newest load", latest), trades.where(is_newest))
+    is_missing = ~is_newest if stored_until is None else ~is_newest & (_load_second() > stored_until)
+    table.merge(Delivery(_LOAD_FEED, latest - 1), _unit_month_totals(trades.where(is_missing)), _add_unit_months)
+    moved = refresh_months(table, Delivery(_LOAD_FEED, latest), trades.where(is_newest))
     return moved.withColumns(as_double("euros_before", "euros_after"))

@@ -16,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

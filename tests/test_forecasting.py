@@ -92,7 +92,7 @@ def test_linear_model_equals_least_squares(runs, plain_rows):
     expected = test[columns] @ np.linalg.lstsq(training[columns], training.cost, rcond=0)[0]
     run = runs[comparison.linear_cost_model]
     assert run.result.set_index("row_id").prediction[test.row_id].tolist() == pytest.approx(expected.tolist())
-    assert run.report("test_errors").mae[0] == pytest.approx((test.cost - expected).abs().mean())
+    assert run.report("linear_cost_model_errors").mae[0] == pytest.approx((test.cost - expected).abs().mean())
 
 
 @pytest.mark.parametrize(
@@ -101,7 +101,7 @@ def test_linear_model_equals_least_squares(runs, plain_rows):
 def test_a_single_model_is_accurate_and_gives_the_same_result_again(runs, plain_rows, job):
     result = runs[job].result
     _assert_halves_the_error(result, "prediction", plain_rows)
-    again = runs[comparison.model_comparison_job].outputs.read("test_predictions")
+    again = runs[comparison.model_comparison_job].outputs.read("comparison_predictions")
     assert_rows(again.where(again.model_name == job.__name__).drop("model_name"), result.itertuples(index=False))
 
 
@@ -110,19 +110,19 @@ def test_a_grid_search_tests_only_its_best_setting(runs, plain_rows, job, size):
     scores = runs[job].result
     assert len(scores.drop_duplicates(list(scores.columns[:2]))) == len(scores) == size
     assert list(scores.index[scores.is_best]) == list(scores.test_mae.dropna().index) == [scores.cv_mae.idxmin()]
-    _assert_halves_the_error(runs[job].report("test_predictions"), "prediction", plain_rows)
+    _assert_halves_the_error(runs[job].report(f"{job.__name__}_predictions"), "prediction", plain_rows)
 
 
 def test_all_eight_models_share_a_split_and_trees_win(runs, plain_rows):
     run = runs[comparison.model_comparison_job]
     errors = run.result.set_index("model_name")
-    predictions = dict(list(run.report("test_predictions").groupby("model_name")))
+    predictions = dict(list(run.report("comparison_predictions").groupby("model_name")))
     assert len(errors) == 8 and len({frozenset(rows.row_id) for rows in predictions.values()}) == 1
     for name in set(predictions) - {"linear_cost_model", "knn_cost_model", "knn_grid_search"}:
         _assert_halves_the_error(predictions[name], "prediction", plain_rows)
     assert errors.mae["boosted_cost_model"] < errors.mae["linear_cost_model"] < errors.baseline_mae.min()
     assert errors.mae["forest_grid_search"] == pytest.approx(runs[comparison.forest_grid_search].result.test_mae.max())
-    assert (len(run.report("residual_histograms")), len(run.report("best_settings"))) == (8 * 50, 3)
+    assert (len(run.report("comparison_histograms")), len(run.report("comparison_settings"))) == (8 * 50, 3)
 
 
 def test_grouped_models(runs, plain_rows):
@@ -130,14 +130,14 @@ def test_grouped_models(runs, plain_rows):
     result = run.result.set_index(["version_ym", "num_tech"])
     assert len(result) == -(-len(groups) // 10) and result.cost.tolist() == groups[result.index].tolist()
     assert result.forest_prediction.between(groups.min(), groups.max()).all()
-    assert len(run.report("forest_scores")) == 81
-    assert sorted(run.report("test_errors").model_name) == ["forest", "linear"]
+    assert len(run.report("grouped_settings")) == 81
+    assert sorted(run.report("grouped_errors").model_name) == ["forest", "linear"]
 
 
 def test_the_final_model_is_the_best_of_its_grid_and_beats_the_untuned_one(runs, engineered_rows):
     run, setting = runs[final_model.final_cost_model_job], ["learning_rate", "max_depth", "column_fraction"]
     _assert_halves_the_error(run.result, "prediction", engineered_rows)
-    scores = run.report("setting_scores")
+    scores = run.report("final_model_settings")
     assert len(scores) == 84 and (run.result[setting] == scores.loc[scores.cv_mse.idxmin(), setting]).all(axis=None)
     untuned = runs[final_model.boosted_cv_score].report("fold_errors")
     assert scores.cv_mse.min() < untuned.mse[untuned.fold_no.isna()].item()
@@ -162,14 +162,14 @@ def test_refit_drops_the_five_worst_and_splits_anew(runs, engineered_rows):
     assert set(result.index[result.dropped]) == set((result.cost - result.first_prediction).abs().nlargest(5).index)
     _assert_halves_the_error(result, "first_prediction", engineered_rows)
     _assert_halves_the_error(result, "second_prediction", result[~result.dropped])
-    assert len(run.report("residual_histograms")) == 2 * 50
+    assert len(run.report("refit_histograms")) == 2 * 50
 
 
 def test_the_whole_study_beats_the_mean(runs):
     run = runs[final_model.raw_to_forecast_run]
     result = run.result
     assert (result.cost - result.prediction).abs().mean() < (result.cost - result.cost.mean()).abs().mean()
-    assert all(map(run.outputs.has, ["settlements_eur", "ledger", "integrated_margin", "model_table", "test_errors"]))
+    assert all(map(run.outputs.has, ["waste", "ledger", "integrated_margin", "model_table", "forecast_errors"]))
 
 
 def test_rival_forecasts_are_in_line_with_the_technology_lines(runs, study_dir):

@@ -176,3 +176,10 @@ def test_a_refresh_leaves_other_months_alone_and_can_be_repeated(spark, tables,
     table = IncrementalTable(OutputFolder(spark, output_dir), "unit_month_totals", by_month())
     assert all("/v000001-" in path for path in table.read(["201802"]).inputFiles())
     assert all("/v000002-" in path for path in table.read(["201801"]).inputFiles())
+
+
+def test_a_refresh_catches_up_with_a_load_that_it_missed(spark, tables, output_dir):
+    loads = [trade("01/01/2018"), trade("02/01/2018"), trade("03/01/2018")]
+    for count in (1, 3):
+        result = updates.settlement_month_refresh(spark, tables(market_settlements=loads[:count]), output_dir)
+    assert_rows(result, [("201801", "U1", 20.0, 30.0, 1)])
