@@ -15,8 +15,9 @@ from sparkspread.runtime import materialize
 
 Order = Sequence[Column | str]
 
-# The most rows that one window partition is asked to hold.
+# The most rows of one group that a window is asked to hold, and the size of the blocks that replace groups.
 WINDOW_ROWS = 100_000
+BLOCK_ROWS = 1_000
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _INDEX_MASK = (1 << 33) - 1
@@ -52,12 +53,12 @@ def with_running_count(rows: DataFrame, order: Order, count: str, name: str) ->
 
 
 def with_previous_row(
-    rows: DataFrame, order: Order, columns: Sequence[str], window_rows: int = WINDOW_ROWS
+    rows: DataFrame, order: Order, columns: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Add the struct `previous` with `columns` of the preceding row; null for the first."""
     numbered, _ = number_rows(rows, order, "_position")
-    own_block = F.expr(f"(_position - 1) div {window_rows}")
-    next_rows_block = F.expr(f"_position div {window_rows}")
+    own_block = F.expr(f"(_position - 1) div {block_rows}")
+    next_rows_block = F.expr(f"_position div {block_rows}")
     # The last row of each block is lent to the next block, whose first row needs it.
     blocks = numbered.withColumn("_block", F.explode(F.sequence(own_block, next_rows_block)))
     previous = F.lag(F.struct(*columns)).over(Window.partitionBy("_block").orderBy("_position"))

@@ -55,13 +55,14 @@ class MarginRun:
         self._table = partial(read_table, spark, data_dir)
         self._rules = read_concept_rules(spark, data_dir)
         self._from_files = from_files
+        self._sources = {"data_dir": str(data_dir), "from_files": from_files}
         self._progress = CommitLog(spark, f"{self.outputs.path}/progress")
         self._progress_lock = threading.Lock()
 
     def complete_stages(self) -> set[str]:
-        """The stages whose outputs are whole and up to date with the stages before them."""
+        """The stages whose outputs are whole, come from these sources and are up to date with earlier stages."""
         record = self._progress.latest()
-        return set(record["complete"]) if record else set()
+        return set(record["complete"]) if record and record["sources"] == self._sources else set()
 
     def run(self, stages: Sequence[str] = STAGES) -> None:
         """Compute the given stages anew. Redoing a source stage leaves the margin stages to be redone."""
@@ -92,7 +93,7 @@ class MarginRun:
         )
 
     def _record(self, complete: set[str]) -> None:
-        self._progress.commit({"complete": sorted(complete)})
+        self._progress.commit({"sources": self._sources, "complete": sorted(complete)})
 
     def _run_stage(self, stage: str) -> None:
         steps = {

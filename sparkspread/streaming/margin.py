@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sparkspread.catalogue import job
 from sparkspread.functions.numbers import as_double, sum_or_zero, whole_euros
 from sparkspread.operators.joins import broadcast_if_small
-from sparkspread.plans.costs.ledger import account_balances, ledger_entries, with_monthly_change
+from sparkspread.plans.costs.ledger import ACCOUNT, account_balances, ledger_entries, with_monthly_change
 from sparkspread.plans.exploration.cost_lines import cost_on_line, technology_cost_lines
 from sparkspread.plans.forecasting.rivals import RIVAL_PLANT_MONTH, rival_production
 from sparkspread.plans.margin.stages import clean_stage, energy_sum, is_company, is_euros, unite_stages
@@ -28,9 +28,13 @@ def keep_account_months(ledger: DataFrame, rules: ConceptRules, accounts: Increm
     A late balance also changes the month after it, so the differences of a touched year are taken anew.
     """
 
+    def difference_anew(rows: DataFrame) -> DataFrame:
+        # An account has at most two rows a month here, so one shuffle by account can serve sum and window.
+        return with_monthly_change(account_balances(rows.repartition(*ACCOUNT)))
+
     def apply(delivery: Delivery, batch: DataFrame) -> None:
         balances = account_balances(batch).withColumn("monthly", F.col("balance"))
-        accounts.merge(delivery, balances, lambda rows: with_monthly_change(account_balances(rows)))
+        accounts.merge(delivery, balances, difference_anew)
 
     return deliver_to(accounts, ledger_entries(ledger, rules).dropna(subset="version_ym"), apply)
 

@@ -134,3 +134,4 @@ def test_stages_can_run_alone_but_not_before_their_sources(spark, tables):
     assert_rows(run.plant_margins(), MARGINS)
     run.run(["waste"])
     assert run.complete_stages() == set(runs.SOURCE_STAGES)
+    assert not runs.MarginRun(spark, tables(), run.outputs.path).complete_stages()

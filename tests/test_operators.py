@@ -44,10 +44,10 @@ def test_running_count_carries_over_slices(lopsided):
     assert_rows(counted, [(*row, total) for row, total in zip(in_order, totals)])
 
 
-@pytest.mark.parametrize("window_rows", [1, 7, 503])
-def test_previous_row_crosses_blocks(lopsided, window_rows):
+@pytest.mark.parametrize("block_rows", [1, 7, 503])
+def test_previous_row_crosses_blocks(lopsided, block_rows):
     in_order, rows = lopsided
-    paired = ordering.with_previous_row(rows, ["key", "row_id"], ["row_id"], window_rows)
+    paired = ordering.with_previous_row(rows, ["key", "row_id"], ["row_id"], block_rows)
     ids = [row_id for _, row_id in in_order]
     assert_rows(paired.select("row_id", "previous.row_id"), zip(ids, [None, *ids]))
 
