@@ -15,18 +15,13 @@ LONG_OUTPUT = "integrated_margin"
 AREA = "id_area_sistema"
 
 
-def _plant_areas(stages: DataFrame) -> DataFrame:
-    """The areas in which each plant was seen, under any company. Only cost rows name one."""
-    return stages.where(f"id_upr IS NOT NULL AND {AREA} IS NOT NULL").select("id_upr", AREA).distinct()
-
-
 def long_margin(stages: DataFrame, company: str = KNOWN_COMPANY) -> DataFrame:
     """A company's euro rows in whole euros, all rows of a plant under the same area.
 
-    A plant seen in several areas gets the greatest, so the lookup never multiplies rows; one seen in
-    none is taken to be in Spain.
+    Only cost rows name an area, and those of any company count. A plant seen in several areas gets the
+    greatest, so the lookup never multiplies rows; one seen in none is taken to be in Spain.
     """
-    areas = _plant_areas(stages).groupBy("id_upr").agg(F.max(AREA).alias(AREA))
+    areas = stages.where(F.isnotnull(AREA)).groupBy("id_upr").agg(F.max(AREA).alias(AREA))
     euros = stages.where(is_euros() & is_company(company)).drop(AREA)
     return euros.join(broadcast_if_small(areas), "id_upr", "left").select(
         *PLANT_MONTH,

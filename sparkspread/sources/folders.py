@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -21,8 +22,12 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return _as_deliveries(reader.load(folder))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. Left to itself, Spark would skip one dated a week before the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_files(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int = 1_000) -> DataFrame:
     """`read_files` as a stream of the files that appear."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
-    return _as_deliveries(reader.options(**options).load(folder))
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
+    return _as_deliveries(reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sparkspread.sources.folders import file_stream
 from sparkspread.sources.incremental import Delivery, IncrementalTable
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.sources.schemas import SCHEMAS
@@ -16,7 +17,7 @@ REPLAY_BATCHES = 3
 
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, with the declared schema of table `name`."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
 
 
 def replay_table(outputs: OutputFolder, data_dir: str, name: str, without: Sequence[str] = ()) -> DataFrame:
@@ -26,11 +27,11 @@ def replay_table(outputs: OutputFolder, data_dir: str, name: str, without: Seque
     so that a restart meets the files that its checkpoint knows.
     """
     table, folder = read_table(outputs.spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < REPLAY_BATCHES:
-        pieces = f"{name}_feed"
-        if not outputs.has(pieces):
-            rows_per_file = math.ceil(table.count() / REPLAY_BATCHES)
-            outputs.save(pieces, table.drop(*without).write.option("maxRecordsPerFile", rows_per_file).parquet)
+    pieces = f"{name}_feed"
+    if len(table.inputFiles()) < REPLAY_BATCHES and not outputs.has(pieces):
+        rows_per_file = math.ceil(table.count() / REPLAY_BATCHES)
+        outputs.save(pieces, table.drop(*without).write.option("maxRecordsPerFile", rows_per_file).parquet)
+    if outputs.has(pieces):
         table, folder = outputs.read(pieces), outputs.location(pieces)
     files_per_batch = max(1, len(table.inputFiles()) // REPLAY_BATCHES)
     return watch_table(outputs.spark, folder, name, files_per_batch).drop(*without)

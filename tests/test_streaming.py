@@ -1,7 +1,8 @@
 """Streams survive stops, redeliveries and late rows."""
 
 import itertools
-from datetime import date
+import os
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -60,7 +61,11 @@ class Inbox:
         self.stream = watch_table(spark, str(self._folder), name)
 
     def drop(self, *rows):
-        pq.write_table(arrow_table(self._name, rows), self._folder / f"{next(self._numbers)}.parquet")
+        """Each file is dated a year before the previous one, like a late copy that kept its time stamp."""
+        number = next(self._numbers)
+        path, modified = self._folder / f"{number}.parquet", datetime(2020 - number, 1, 1).timestamp()
+        pq.write_table(arrow_table(self._name, rows), path)
+        os.utime(path, (modified, modified))
 
 
 def test_a_late_balance_corrects_the_following_month(spark, tmp_path):
