@@ -6,8 +6,8 @@ binned features, a cell. So Spark aggregates the rows into cells once, sends the
 fold and group of settings, and joins the tasks' predictions back to the rows to score them. The rows are
 read a fixed number of times, and the number of cells is bounded by the bins, not by the rows.
 
-That bound is checked. Features that give more cells than a task should hold are searched with Spark ML's
-CrossValidator instead.
+That bound is checked. Features that give more cells or values than a task should hold are searched with
+Spark ML's CrossValidator instead.
 """
 
 from collections.abc import Sequence
@@ -35,7 +35,10 @@ cloudpickle.register_pickle_by_value(cell_trees)
 # The continuous features share this many combinations of bins. Times 25 months and 9 kinds of technology,
 # that allows 230,400 cells.
 MAX_BIN_COMBINATIONS = 1_024
+
+# A task holds a byte for each cell and each distinct feature value.
 MAX_CELLS = 500_000
+MAX_FEATURE_VALUES = 1_000
 
 Ensemble = Forest | Boosting
 
@@ -65,7 +68,7 @@ def search_trees(
     """Score settings of one kind on the same folds, refit the best on all folds and predict `rows`.
 
     `folded` are the training rows with their `fold_no`. The `continuous` features are cut into bins; the
-    others must have few values. `metric` is `mae` or `mse`, and ties go to the earlier setting.
+    others are taken as they are. `metric` is `mae` or `mse`, and ties go to the earlier setting.
     """
     if folded.isEmpty():
         return Search(dict.fromkeys(settings), settings[0], without_predictions(rows))
@@ -73,7 +76,7 @@ def search_trees(
     binned = F.array(*(bin_numbers.get(name, F.col(name)).cast("double") for name in features))
     training, unknown = (side.withColumns({"bins": binned, "cell": F.xxhash64(binned)}) for side in (folded, rows))
     cells = materialize(_cells(training, unknown))
-    if cells.count() > max_cells:
+    if cells.count() > max_cells or cells.select(F.posexplode("bins")).distinct().count() > MAX_FEATURE_VALUES:
         return _search_rows(folded, rows, features, settings, metric)
 
     cell_predictions = broadcast_if_small(_predict_cells(cells, settings, range(1, FOLDS + 1)))

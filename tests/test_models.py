@@ -144,6 +144,13 @@ def test_with_too_many_cells_spark_ml_finds_the_same_setting(spark, stepped, gri
         assert error_summary(search.predictions).first().mae < 0.2 * stepped[1].std()
 
 
+def test_an_unbinned_feature_with_many_values_is_not_sent_to_tasks(spark, monkeypatch):
+    monkeypatch.delattr("sparkspread.models.search._predict_cells")
+    table = spark.range(1_200).selectExpr("id AS row_id", "double(id) AS a", "if(id < 600, -1L, -9L) AS cost")
+    search = search_trees(shuffled_folds(table), table, ["a"], [], [Forest(n_trees=2, max_depth=1)], "mae")
+    assert search.scores[search.best] < 0.5
+
+
 def test_trees_do_not_depend_on_how_the_rows_are_laid_out(spark, stepped):
     table, setting = _table(spark, *stepped), Boosting(rounds=4, max_depth=3, column_fraction=0.6)
     one, other = table.coalesce(1), table.repartition(5, "a")
