@@ -36,7 +36,8 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Because it is materialized, both sides of that join are plain shuffles, which is what adaptive
     execution needs in order to split the partition of a hot key over many tasks.
     """
-    lookup = materialize(lookup)
+    # Naming the columns anew keeps them distinct from those of a table that the lookup was derived from.
+    lookup = materialize(lookup.toDF(*lookup.columns))
     return hint_by_size(lookup, lookup.agg(F.sum(_row_bytes(lookup.schema))).first()[0] or 0)
 
 

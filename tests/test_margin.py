@@ -105,6 +105,11 @@ def test_files_give_the_same_margins_as_tables(spark, tables):
     assert_rows(runs.files_to_margin_run(spark, data_dir), MARGINS)
 
 
+def test_a_run_does_not_depend_on_adaptive_execution(spark, tables, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    assert_rows(runs.raw_to_margin_run(spark, tables(**RAW_SOURCES)), MARGINS)
+
+
 def test_a_restart_redoes_only_what_a_failed_run_left_unfinished(spark, tables, output_dir, monkeypatch):
     runs.raw_to_margin_run(spark, tables(), output_dir)
     data_dir, export = tables(**RAW_SOURCES), OutputFolder.export
