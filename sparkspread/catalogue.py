@@ -7,7 +7,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import sparkspread
+from sparkspread import plans, streaming
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
@@ -22,6 +22,7 @@ def job(function: Job) -> Job:
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name, those of one module together."""
-    for module in pkgutil.walk_packages(sparkspread.__path__, "sparkspread."):
-        importlib.import_module(module.name)
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_jobs.items(), key=lambda item: item[1].__module__))
