@@ -1,137 +1,137 @@
-"""Byte-pair encoding and decoding with a ready-made vocabulary whose tokens mark the ends of words.
+"""Byte-pair encoding and decoding with a ready-made byte-level vocabulary whose tokens mark the ends of words.
 
-A piece of text starts as a doubly linked list of symbols. A heap holds the ranks of all neighbouring pairs; the
-lowest is merged, its two new pairs are pushed, and entries that an earlier merge made stale are skipped when they
-come up. A piece of n symbols thus costs O(n log n), however long it is.
+Such a tokenizer drops white space, so a word has the same tokens wherever it stands. A task therefore splits only
+the distinct words of a batch into pieces, merges only the distinct pieces (see `merge_queue`), and copies the
+tokens to all occurrences.
 """
 
-import heapq
 import json
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkspread.llm.arrays import list_array, offsets_of, portions
-from sparkspread.llm.words import readable_text, split_words, text_portions
+from sparkspread.llm.merge_queue import Merges, merge_pieces
+from sparkspread.llm.words import Words, map_texts, split_words, utf8_bytes
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# How many words, and how many pieces of words, a task remembers the tokens of.
-REMEMBERED_WORDS = 1 << 18
-LONGEST_REMEMBERED_WORD = 48
-DECODED_AT_ONCE = 1 << 20
+ENCODED_BYTES_AT_ONCE = 10 << 20
+DECODED_TOKENS_AT_ONCE = 1 << 19
 
-# For two neighbouring token ids, the rank of their merge and the id that it gives.
-Merges = dict[tuple[int, int], tuple[int, int]]
+# Byte-level vocabularies write these bytes as the character of the same number, and the others as U+0100 onwards.
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-_GONE = -1
+# Visible Latin characters. They are normalised one by one, and all versions of Unicode agree on them.
+_LATIN = (*range(0x21, 0x7F), *range(0xA1, 0x180))
+_BEYOND_LATIN = r"[^\x21-\x7E\xA1-\x{17F}]"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The contents of a tokenizer file. `text_rules` is that file without its tokens: how to normalise and split."""
 
-    ids: dict[str, int]
+    strings: pa.Array
+    byte_ids: np.ndarray
+    last_byte_ids: np.ndarray
     special_ids: dict[str, int]
     merges: Merges
-    word_end: str
+    piece_pattern: str
     text_rules: str
 
 
+def _is_supported(file: dict) -> bool:
+    model, steps = file["model"], (file["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if [step["type"] for step in steps] != ["Split", "ByteLevel"] or not model.get("end_of_word_suffix"):
+        return False
+    options = [file["decoder"], steps[1]["add_prefix_space"], steps[1]["use_regex"]]
+    options += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options += [token[name] for token in file["added_tokens"] for name in ("single_word", "normalized")]
+    return steps[0]["invert"] and steps[0]["behavior"] == "Removed" and not any(options)
+
+
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a `tokenizer.json`; by default `DEFAULT_FILE` in the folder that TOKENIZER_DIR names.
 
     Raises ValueError for a file whose options would be encoded or decoded wrongly.
     """
     file = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8"))
-    model, added = file["model"], file["added_tokens"]
-    options = [model.get(name) for name in ("dropout", "unk_token", "continuing_subword_prefix", "ignore_merges")]
-    options += [token[name] for token in added for name in ("single_word", "normalized")]
-    if not model.get("end_of_word_suffix") or model.get("byte_fallback") or file["decoder"] or any(options):
-        raise ValueError("Expected a plain BPE vocabulary with an end-of-word suffix and no decoder.")
-    ids = model["vocab"]
+    if not _is_supported(file):
+        raise ValueError("Expected byte-level BPE with a split pattern, an end-of-word suffix and no decoder.")
+    model, split = file["model"], file["pre_tokenizer"]["pretokenizers"][0]
+    ids, special_ids = model["vocab"], {token["content"]: token["id"] for token in file["added_tokens"]}
+    by_id = {number: token for token, number in (ids | special_ids).items()}
+    hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    letters = [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    without_tokens = {"added_tokens": [], "pre_tokenizer": split, "model": model | {"vocab": {}, "merges": []}}
     return Vocabulary(
-        ids=ids,
-        special_ids={token["content"]: token["id"] for token in added},
-        merges={(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)},
-        word_end=model["end_of_word_suffix"],
-        text_rules=json.dumps(file | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}),
+        strings=pa.array(map(by_id.get, range(max(by_id) + 1)), pa.string()),
+        byte_ids=np.array([ids[letter] for letter in letters], np.int32),
+        last_byte_ids=np.array([ids[letter + model["end_of_word_suffix"]] for letter in letters], np.int32),
+        special_ids=special_ids,
+        merges=Merges.of([(ids[left], ids[right], ids[left + right]) for left, right in pairs]),
+        piece_pattern=split["pattern"]["Regex"],
+        text_rules=json.dumps(file | without_tokens),
     )
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply the merges in the order of their ranks, the leftmost first where a pair occurs more than once."""
-    nodes = [_GONE, *symbols, _GONE]
-    before, after = list(range(-1, len(nodes) - 1)), list(range(1, len(nodes) + 1))
-    queue = [(merges[pair], left) for left, pair in enumerate(zip(nodes, nodes[1:])) if pair in merges]
-    heapq.heapify(queue)
-    while queue:
-        merge, left = heapq.heappop(queue)
-        right = after[left]
-        if merges.get((nodes[left], nodes[right])) != merge:
-            continue
-        nodes[left], nodes[right] = merge[1], _GONE
-        after[left] = after[right]
-        before[after[left]] = left
-        for first in (before[left], left):
-            if offered := merges.get((nodes[first], nodes[after[first]])):
-                heapq.heappush(queue, (offered, first))
-    return [node for node in nodes if node != _GONE]
-
-
-class _Encoder:
-    """Encodes the texts of one task. White space separates pieces, so a word has the same tokens wherever it is."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        rules = Tokenizer.from_str(vocabulary.text_rules)
-        specials = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._vocabulary = vocabulary
-        self._normalise = rules.normalizer.normalize_str if rules.normalizer else str
-        self._split = rules.pre_tokenizer.pre_tokenize_str
-        self._around_specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})").split
-        self._remembered_word = lru_cache(REMEMBERED_WORDS)(self._word_ids)
-        self._remembered_piece = lru_cache(REMEMBERED_WORDS)(self._piece_ids)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        encoded = [
-            self._remembered_word(word) if len(word) <= LONGEST_REMEMBERED_WORD else self._word_ids(word)
-            for word in words.vocabulary.to_numpy(zero_copy_only=False)
-        ]
-        by_word = list_array(offsets_of(list(map(len, encoded))), np.fromiter(chain.from_iterable(encoded), np.int32))
-        token_ids, offsets = words.expand(by_word)
-        return list_array(offsets, token_ids)
-
-    def forget(self) -> None:
-        self._remembered_word.cache_clear()
-        self._remembered_piece.cache_clear()
-
-    def _word_ids(self, word: str) -> tuple[int, ...]:
-        piece_ids = self._remembered_piece if len(word) <= LONGEST_REMEMBERED_WORD else self._piece_ids
-        token_ids: list[int] = []
-        for part in self._around_specials(word):
-            if part in self._vocabulary.special_ids:
-                token_ids.append(self._vocabulary.special_ids[part])
+def _split_into_pieces(words: pa.Array, vocabulary: Vocabulary) -> Words:
+    """The normalised pieces of each word. A special token's text is a piece of its own.
+
+    Latin words are split together, in one pass of the pattern. For other scripts the result depends on Unicode
+    tables, so those of the `tokenizers` package are asked.
+    """
+    rules = Tokenizer.from_str(vocabulary.text_rules)
+    normalise = rules.normalizer.normalize_str if rules.normalizer else str
+    around_specials = regex.compile(r"(\L<specials>)", specials=list(vocabulary.special_ids) or [" "]).split
+
+    def pieces_of(word: str) -> Iterator[str]:
+        for part in around_specials(word):
+            if part in vocabulary.special_ids:
+                yield part
             else:
-                for piece, _ in self._split(self._normalise(part)):
-                    token_ids += piece_ids(piece)
-        return tuple(token_ids)
+                yield from (piece for piece, _ in rules.pre_tokenizer.pre_tokenize_str(normalise(part)))
+
+    unusual = pc.match_substring_regex(words, "|".join([_BEYOND_LATIN, *map(regex.escape, vocabulary.special_ids)]))
+    lines = "\n".join(pc.if_else(unusual, "", words).to_numpy(zero_copy_only=False))
+    lines = lines.translate({point: normalise(chr(point)) for point in _LATIN} | {ord("\n"): "\n"})
+    spaced = pc.split_pattern(" ".join(regex.findall(rf"\n|{vocabulary.piece_pattern}", lines)), "\n").values
+    others = pa.array([" ".join(pieces_of(word)) for word in words.filter(unusual).to_pylist()], pa.string())
+    return split_words(pc.replace_with_mask(spaced[: len(words)], unusual, others))
+
 
-    def _piece_ids(self, piece: str) -> tuple[int, ...]:
-        ids, symbols = self._vocabulary.ids, (*piece[:-1], piece[-1] + self._vocabulary.word_end)
-        return tuple(merge_symbols([ids[symbol] for symbol in symbols if symbol in ids], self._vocabulary.merges))
+def encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The token ids of each text."""
+    words = split_words(texts)
+    pieces = _split_into_pieces(words.vocabulary, vocabulary)
+    data, offsets = utf8_bytes(pieces.vocabulary)
+    symbols, lasts = vocabulary.byte_ids[data], offsets[1:][np.diff(offsets) > 0] - 1
+    symbols[lasts] = vocabulary.last_byte_ids[data[lasts]]
+    merged = merge_pieces(symbols, offsets, vocabulary.merges)
+
+    special = pc.index_in(pieces.vocabulary, pa.array(list(vocabulary.special_ids), pa.string()))
+    special_lists = pa.array([[number] for number in vocabulary.special_ids.values()], merged.type)
+    return words.expand(pieces.expand(pc.coalesce(special_lists.take(special), merged)))
+
+
+def decode(lists: pa.Array, strings: pa.Array) -> pa.Array:
+    """The vocabulary strings of each list of ids, joined by spaces."""
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = strings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(strings))))
+    offsets = offsets_of(lists.value_lengths().to_numpy())
+    unknown = np.flatnonzero(tokens.is_null())
+    return pc.binary_join(list_array(offsets - np.searchsorted(unknown, offsets), tokens.drop_null()), " ")
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
@@ -139,16 +139,8 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text_column: str
 
     A null, empty or blank text has no tokens. A special token's text becomes its id. Repeated rows all stay.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
-
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(Vocabulary(**shared.value))
-        for batch in batches:
-            yield from map(encoder.encode, text_portions(batch))
-        encoder.forget()
-
-    token_ids = F.arrow_udf(encode, "array<int>").asNondeterministic()
-    return documents.withColumn("token_ids", token_ids(readable_text(text_column)))
+    token_ids = map_texts(partial(encode, vocabulary=vocabulary), text_column, "array<int>", ENCODED_BYTES_AT_ONCE)
+    return documents.withColumn("token_ids", token_ids)
 
 
 def decode_tokens(documents: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
@@ -156,17 +148,12 @@ def decode_tokens(documents: DataFrame, vocabulary: Vocabulary, ids_column: str
 
     Null and unknown ids are passed over, and a null or empty list gives the empty text.
     """
-    by_id = {number: token for token, number in (vocabulary.ids | vocabulary.special_ids).items()}
-    strings = pa.array([*map(by_id.get, range(max(by_id) + 1)), None], pa.string())
+    strings = vocabulary.strings
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def over_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for lists in portions(batch, batch.value_lengths().to_numpy(), DECODED_AT_ONCE):
-                ids = lists.flatten().fill_null(-1).to_numpy()
-                tokens = strings.take(np.where((ids >= 0) & (ids < len(strings)), ids, len(strings) - 1))
-                offsets = offsets_of(lists.value_lengths().to_numpy())
-                offsets -= np.searchsorted(np.flatnonzero(tokens.is_null()), offsets)
-                yield pc.binary_join(list_array(offsets, tokens.drop_null()), " ")
+            for lists in portions(batch, batch.value_lengths().to_numpy(), DECODED_TOKENS_AT_ONCE):
+                yield decode(lists, strings)
 
     token_ids = F.coalesce(F.col(ids_column).cast("array<int>"), F.array())
-    return documents.withColumn("decoded", F.arrow_udf(decode, "string")(token_ids))
+    return documents.withColumn("decoded", F.arrow_udf(over_portions, "string")(token_ids))

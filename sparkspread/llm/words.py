@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkspread.llm.arrays import portions
+from sparkspread.llm.arrays import list_array, portions
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 TERM_SEPARATOR = r"[^\pL\pM\pN]"
@@ -33,10 +33,10 @@ class Words:
         entries = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
 
-    def expand(self, replacements: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Replace every word by the list given for its vocabulary entry. Returns the values and the texts' offsets."""
+    def expand(self, replacements: pa.ListArray) -> pa.ListArray:
+        """For each text, the lists given for the vocabulary entries of its words, one after the other."""
         replaced = replacements.take(self.codes)
-        return replaced.flatten().to_numpy(), replaced.offsets.to_numpy()[self.offsets]
+        return list_array(replaced.offsets.to_numpy()[self.offsets], replaced.flatten())
 
 
 def _without_blanks(vocabulary: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> Words:
@@ -61,7 +61,8 @@ def split_terms(texts: pa.Array) -> Words:
     words = split_words(texts)
     parts = pc.ascii_split_whitespace(pc.utf8_lower(blank_separators(words.vocabulary)))
     encoded = parts.flatten().dictionary_encode()
-    return _without_blanks(encoded.dictionary, *words.expand(pa.ListArray.from_arrays(parts.offsets, encoded.indices)))
+    terms = words.expand(pa.ListArray.from_arrays(parts.offsets, encoded.indices))
+    return _without_blanks(encoded.dictionary, terms.values.to_numpy(), terms.offsets.to_numpy())
 
 
 def word_positions(text: str) -> list[tuple[int, int]]:
@@ -76,9 +77,9 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """A batch of texts in slices of about `PORTION_BYTES`."""
-    for portion in portions(texts, pc.binary_length(texts).to_numpy(), PORTION_BYTES):
+def text_portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[pa.Array]:
+    """A batch of texts in slices of about `portion_bytes`."""
+    for portion in portions(texts, pc.binary_length(texts).to_numpy(), portion_bytes):
         yield portion.cast(pa.string())
 
 
@@ -88,12 +89,14 @@ def readable_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, portion_bytes: int = PORTION_BYTES
+) -> Column:
     """The column that `function` computes from portions of whole texts, without a shuffle."""
 
     def over_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, text_portions(batch))
+            yield from map(function, text_portions(batch, portion_bytes))
 
     # Otherwise the optimizer copies the call into every filter on its result.
     return F.arrow_udf(over_portions, result_type).asNondeterministic()(readable_text(text))
