@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkspread.llm import bpe, secret_scan
+from sparkspread.llm import bpe, personal_data, secret_scan
 from sparkspread.llm.minmax_hash import Similarity
 from sparkspread.llm.mixing import mix_sources, word_count
 from sparkspread.llm.near_duplicates import find_near_duplicates
+from sparkspread.llm.permutation_index import build_permutation_index, nearest_neighbours
+from sparkspread.llm.quality import score_quality, train_quality
 from sparkspread.llm.spans import Pattern, of_kinds, span_listing
 from sparkspread.llm.tables import read_corpus_table
+from sparkspread.llm.text_search import build_text_index, search_texts
+from sparkspread.llm.toxicity import score_toxicity, train_toxicity
 from sparkspread.llm.url_filter import ALLOW, BLOCK, judge_urls
 from sparkspread.runtime import small_table
 
@@ -26,6 +30,9 @@ URL_RULES = (
 # The weights that the sources get in turn, in the order of their names.
 WEIGHT_CYCLE = (3, 1, 2)
 
+# The rows whose id is divisible by this are the queries of the two searches.
+QUERY_STEP = 50
+
 
 def cycling_weights(documents: DataFrame) -> DataFrame:
     """Each source with its weight from `WEIGHT_CYCLE`. Names are ordered by code point, null last."""
@@ -33,6 +40,11 @@ def cycling_weights(documents: DataFrame) -> DataFrame:
     return documents.select("source").distinct().withColumn("weight", F.get(F.lit(list(WEIGHT_CYCLE)), turn))
 
 
+def _is_held_out() -> Column:
+    """The fifth of the documents whose labels no model sees, so that its accuracy can be measured on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def _span_summary(found: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """Counts and a digest of the spans that the patterns found, and a listing of all spans."""
     kinds = [pattern.kind for pattern in patterns]
@@ -49,6 +61,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest vectors by cosine for every fiftieth embedding."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_STEP == 0)
+    return nearest_neighbours(build_permutation_index(embeddings), queries, k=5).withColumnRenamed("id", "vec_id")
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the mailboxes, IP addresses, card and phone numbers, persons and addresses in every document."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.bootstrap_tagger(documents))
+    return _span_summary(found, personal_data.FIXED_FORMS)
+
+
 def token_digests(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of both results."""
     vocabulary = bpe.load_vocabulary(vocabulary_path)
@@ -61,6 +87,19 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary_path: str | Non
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what is toxic from four fifths of the labels, then score every document and list its offending spans."""
+    documents, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    scored = score_toxicity(documents, train_toxicity(documents, labels.where(~_is_held_out())))
+    return scored.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        span_listing(F.transform("toxic_spans", lambda span: span.withField("kind", F.lit("toxic")))).alias("spans"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest of `URL_RULES` that fits its address."""
     rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
@@ -68,6 +107,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten best documents by BM25 for the whole text of every fiftieth document, itself included."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    queries = documents.where(F.col("doc_id") % QUERY_STEP == 0)
+    return search_texts(build_text_index(documents), queries, k=10).withColumnRenamed("id", "doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-train a quality classifier from four fifths of the labels, then score every document and mark the good ones."""
+    documents, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    scored = score_quality(documents, train_quality(documents, labels.where(~_is_held_out())))
+    return scored.select(
+        "doc_id",
+        F.col("quality").alias("score"),
+        (F.col("quality") >= 0.5).alias("kept"),
+        _is_held_out().alias("held_out"),
+        "content_quality",
+        "metadata_quality",
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials of a known form and the random-looking tokens in every document."""
     found = secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents"))
