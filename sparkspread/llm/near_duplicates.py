@@ -37,6 +37,11 @@ _SAFE_SHARE = 0.75
 _PROPOSALS = "component long, other_component long, id long, other_id long, doubt double"
 
 
+def _only(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of a wide table that have one of `ids`. While these are few, the others are never shuffled."""
+    return table.join(broadcast_if_small(ids.toDF("id").distinct()), "id", "left_semi")
+
+
 def _best_proposals(tiles: pa.RecordBatch, similarity: Similarity, limit: int) -> pa.RecordBatch:
     """The `limit` least doubtful pairs of each component with smaller components, among those that may be alike."""
     members, offsets = tiles["members"].flatten(), offsets_of(tiles["members"].value_lengths().to_numpy())
@@ -86,6 +91,7 @@ def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) ->
                 alike = are_alike(pairs["text"], pairs["other_text"], similarity)
                 yield pairs.select(["component", "other_component"]).filter(alike)
 
+    texts = _only(texts, proposals.select(F.explode(F.array("id", "other_id"))))
     partners = proposals.groupBy("other_id").agg(salts_used("id")).join(texts.toDF("other_id", "other_text"), "other_id")
     pairs = join_salted(proposals.join(texts, "id"), partners, "other_id", "id")
     return pairs.mapInArrow(compare, "component long, other_component long")
@@ -130,7 +136,7 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     crowded = members.where(is_crowded)
     if crowded.count() == 0:
         return members
-    crowd = texts.join(crowded.select("id").distinct(), "id")
+    crowd = _only(texts, crowded.select("id"))
     sets = crowd.select("id", map_texts(listed_shingles, "text", "array<long>").alias("shingles"))
     shingles = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"), F.min("size").alias("size"))
@@ -153,7 +159,7 @@ def _in_all_tiles(members: DataFrame) -> DataFrame:
 def _link_originals(originals: DataFrame, all_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The labelling of the distinct sets by component."""
     members = materialize(_shared_buckets(originals))
-    texts = materialize(all_texts.join(broadcast_if_small(members.select("id").distinct()), "id", "left_semi").distinct())
+    texts = materialize(_only(all_texts, members.select("id")).distinct())
     labels = members.select("id", F.col("id").alias("component")).limit(0)
 
     in_own_tile = members.withColumns({"component": F.col("id"), "facing": F.array("block")})
