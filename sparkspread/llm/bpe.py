@@ -26,7 +26,6 @@ from sparkspread.llm.words import Words, map_texts, split_words, utf8_bytes
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-ENCODED_BYTES_AT_ONCE = 10 << 20
 DECODED_TOKENS_AT_ONCE = 1 << 19
 
 # Byte-level vocabularies write these bytes as the character of the same number, and the others as U+0100 onwards.
@@ -139,7 +138,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text_column: str
 
     A null, empty or blank text has no tokens. A special token's text becomes its id. Repeated rows all stay.
     """
-    token_ids = map_texts(partial(encode, vocabulary=vocabulary), text_column, "array<int>", ENCODED_BYTES_AT_ONCE)
+    token_ids = map_texts(partial(encode, vocabulary=vocabulary), text_column, "array<int>")
     return documents.withColumn("token_ids", token_ids)
 
 
@@ -157,3 +156,14 @@ def decode_tokens(documents: DataFrame, vocabulary: Vocabulary, ids_column: str
 
     token_ids = F.coalesce(F.col(ids_column).cast("array<int>"), F.array())
     return documents.withColumn("decoded", F.arrow_udf(over_portions, "string")(token_ids))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """`decode_tokens` after `encode_texts`, with one Python worker for each task instead of two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        token_ids = encode(texts, vocabulary)
+        return pa.StructArray.from_arrays([token_ids, decode(token_ids, vocabulary.strings)], ["token_ids", "decoded"])
+
+    coded = documents.withColumn("token_ids", map_texts(both, text_column, "struct<token_ids: array<int>, decoded: string>"))
+    return coded.withColumns({"token_ids": F.col("token_ids.token_ids"), "decoded": F.col("token_ids.decoded")})

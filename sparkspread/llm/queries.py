@@ -77,9 +77,8 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of both results."""
-    vocabulary = bpe.load_vocabulary(vocabulary_path)
-    encoded = bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_tokens(encoded, vocabulary).select(
+    coded = bpe.round_trip(read_corpus_table(spark, data_dir, "documents"), bpe.load_vocabulary(vocabulary_path))
+    return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

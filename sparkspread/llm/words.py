@@ -77,9 +77,9 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[pa.Array]:
-    """A batch of texts in slices of about `portion_bytes`."""
-    for portion in portions(texts, pc.binary_length(texts).to_numpy(), portion_bytes):
+def text_portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """A batch of texts in slices of about `PORTION_BYTES`."""
+    for portion in portions(texts, pc.binary_length(texts).to_numpy(), PORTION_BYTES):
         yield portion.cast(pa.string())
 
 
@@ -89,14 +89,14 @@ def readable_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
-def map_texts(
-    function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, portion_bytes: int = PORTION_BYTES
-) -> Column:
+def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
     """The column that `function` computes from portions of whole texts, without a shuffle."""
 
     def over_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, text_portions(batch, portion_bytes))
+            for portion in text_portions(batch):
+                yield function(portion)
+                pa.default_memory_pool().release_unused()
 
     # Otherwise the optimizer copies the call into every filter on its result.
     return F.arrow_udf(over_portions, result_type).asNondeterministic()(readable_text(text))
