@@ -7,7 +7,7 @@ those of `documents` are dropped, and an empty table passes through all stages a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkspread.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from sparkspread.llm.bpe import load_vocabulary, round_trip
 from sparkspread.llm.mixing import mix_sources, word_count
 from sparkspread.llm.near_duplicates import drop_near_duplicates
 from sparkspread.llm.quality import keep_good, train_quality
@@ -54,8 +54,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row the token ids of its whole text and a digest of their decoding. A null text has no tokens."""
-    vocabulary = load_vocabulary()
-    coded = decode_tokens(encode_texts(declared_columns(docs, "documents"), vocabulary), vocabulary)
+    coded = round_trip(declared_columns(docs, "documents"), load_vocabulary())
     n_tokens, digest = F.size("token_ids").cast("long"), F.sha2("decoded", 256)
     return coded.select("doc_id", "lang", "source", "token_ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256"))
 
