@@ -8,6 +8,7 @@ import random
 import re
 from collections.abc import Sequence
 from itertools import cycle, islice
+from string import punctuation
 
 from sparkspread.llm.spans import Span
 
@@ -36,6 +37,7 @@ INTRODUCTIONS = {
 }
 
 NUMBER_FORMS = ("###-##-####", "###-###-####", "#########", "########", "####/######")
+CLOSING_MARKS = ("", "", "", "", ",", ",", ".", ".", ":")
 REPEATS = (0, 0, 1, 2, 3, 6)
 CONTEXT_WORDS = 40
 
@@ -55,19 +57,21 @@ def _mentions(kind: str | None, phrase: str, chance: random.Random) -> list[tupl
     forms = ["{D}"] if "{D}" in phrase else [*["{N}"] * 6, "{N}'s", f"{{{values['N'].upper()}}}"]
     repeats = chance.choices(forms, k=0 if kind == "address" else chance.choice(REPEATS))
     filled = [re.sub(r"\b[GNHD]\b", lambda match: values[match[0]], form) for form in (phrase, *repeats)]
-    return [(mention.rstrip(",") + chance.choice(("", "", "", ",", ".")), kind) for mention in filled]
+    return [(mention.rstrip(",") + chance.choice(CLOSING_MARKS), kind) for mention in filled]
 
 
 def _example(context: list[str], mentions: list[tuple[str, str | None]], chance: random.Random) -> Example:
-    """The mentions set among the words of `context`, often as the first or second word of a sentence."""
+    """The mentions set among the words of `context`, often at the beginning of a sentence or at the very end."""
     openings = [0, *(place + 1 for place, word in enumerate(context) if word.endswith("."))]
+    placed: dict[int, tuple[str, str | None]] = {}
+    while len(placed) < len(mentions):
+        places = (chance.choice(openings) + chance.randrange(2), chance.randrange(len(context)), len(context))
+        placed.setdefault(min(chance.choices(places, (5, 5, 1))[0], len(context)), mentions[len(placed)])
     parts: list[tuple[str, str | None]] = [
         (re.sub("[{}]", "", word.lower() if place in openings else word), None) for place, word in enumerate(context)
     ]
-    for mention in mentions:
-        near_opening = chance.choice(openings) + chance.randrange(2)
-        parts.insert(near_opening if chance.random() < 0.5 else chance.randint(0, len(parts)), mention)
-        openings = [0, *(place + 1 for place, (part, _) in enumerate(parts) if part.endswith("."))]
+    for place in sorted(placed, reverse=True):
+        parts.insert(place, placed[place])
     text, spans = "", []
     for part, kind in parts:
         if kind:
@@ -77,9 +81,16 @@ def _example(context: list[str], mentions: list[tuple[str, str | None]], chance:
     return text, spans
 
 
+def _without_cues(backgrounds: Sequence[str]) -> list[str]:
+    """The texts without the words that introduce entities, since a real entity there would teach the opposite."""
+    words = {kind: set(re.findall(r"[\w']{2,}", " ".join(own).lower())) for kind, own in INTRODUCTIONS.items()}
+    cues = set().union(*words.values()) - words[None]
+    return [" ".join(word for word in text.split() if word.lower().strip(punctuation) not in cues) for text in backgrounds]
+
+
 def made_up_examples(backgrounds: Sequence[str], count: int, seed: int = 42) -> list[Example]:
     """`count` texts with an entity and a decoy each, and some without. Whatever the backgrounds hold counts as no entity."""
-    chance = random.Random(seed)
+    chance, backgrounds = random.Random(seed), _without_cues(backgrounds)
     phrases = cycle([(kind, phrase) for kind, own in INTRODUCTIONS.items() if kind for phrase in own])
     examples: list[Example] = [(background, []) for background in backgrounds[::WHOLE_TEXT_STEP]]
     for background, (kind, phrase) in islice(zip(cycle(backgrounds or [""]), phrases), count):

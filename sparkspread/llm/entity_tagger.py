@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from sparkspread.llm.arrays import owners
-from sparkspread.llm.skip_chain import Graph, SkipChainCrf, fit_skip_chain, marginals
+from sparkspread.llm.skip_chain import NO_FEATURE, Graph, SkipChainCrf, fit_skip_chain, marginals
 from sparkspread.llm.spans import Span
 from sparkspread.llm.words import Words, split_words, utf8_bytes, word_positions
 
@@ -21,7 +21,7 @@ CONFIDENCE = 0.9
 
 # The positions, relative to a token, at which its features look at words, at shapes and at closing punctuation.
 WORD_OFFSETS = (-2, -1, 0, 1, 2)
-SHAPE_OFFSETS = (-1, 0, 1)
+SHAPE_OFFSETS = (0, -1, 1)
 ENDING_OFFSETS = (-1, 0)
 _N_TEMPLATES = len(WORD_OFFSETS + SHAPE_OFFSETS + ENDING_OFFSETS)
 
@@ -100,8 +100,8 @@ def _graph(words: Words, cues: pa.Array) -> tuple[Graph, np.ndarray]:
     """
     shapes, endings, stems = _describe(words.vocabulary)
     stem_in_text = owners(words.offsets) << 32 | stems.indices.to_numpy()[words.codes]
-    is_new = np.diff(stem_in_text, prepend=-1) != 0
-    tokens = np.flatnonzero(np.isin(shapes, (*_ENTITY_SHAPES, _CAPITALS, _MAILBOX))[words.codes] & is_new)
+    stutters = (np.diff(stem_in_text, prepend=-1) == 0) & (np.diff(words.codes, prepend=-1) == 0)
+    tokens = np.flatnonzero(np.isin(shapes, (*_ENTITY_SHAPES, _CAPITALS, _MAILBOX))[words.codes] & ~stutters)
 
     def also_occurs_as(wanted_shapes: tuple[int, ...]) -> np.ndarray:
         present = np.sort(np.append(stem_in_text[np.isin(shapes, wanted_shapes)[words.codes]], -1))
@@ -109,12 +109,16 @@ def _graph(words: Words, cues: pa.Array) -> tuple[Graph, np.ndarray]:
 
     tokens = tokens[also_occurs_as(_ENTITY_SHAPES)]
     mentions, linked = stem_in_text[tokens], np.flatnonzero(~also_occurs_as((_SMALL,)))
-    neighbours = np.flatnonzero((np.diff(tokens) == 1) & (np.diff(mentions >> 32) == 0))
+    neighbours = np.flatnonzero((np.diff(tokens) == 1) & (np.diff(mentions >> 32) == 0) & (np.diff(mentions) != 0))
     by_mention = linked[np.argsort(mentions[linked], kind="stable")]
     repeats = np.flatnonzero(np.diff(mentions[by_mention]) == 0)
     edges = (np.array([neighbours, neighbours + 1]), np.array([by_mention[repeats], by_mention[repeats + 1]]))
     cue_numbers = pc.index_in(stems.dictionary, cues).fill_null(-1).to_numpy()[stems.indices] + 1
-    return Graph(_features(words, tokens, cue_numbers, shapes, endings), edges), tokens
+    features = _features(words, tokens, cue_numbers, shapes, endings)
+    # A later mention keeps only its cues. Whatever else speaks for or against a word must not count at every repeat.
+    is_cue = (features % _N_TEMPLATES >= _N_TEMPLATES - len(WORD_OFFSETS)) & (features >= _N_TEMPLATES)
+    features[:, edges[1][1]] = np.where(is_cue, features, NO_FEATURE)[:, edges[1][1]]
+    return Graph(features, edges), tokens
 
 
 def _token_labels(text: str, spans: list[Span]) -> np.ndarray:
@@ -156,9 +160,10 @@ def tag_entities(texts: pa.Array, tagger: Tagger) -> dict[int, list[Span]]:
     graph, tokens = _graph(words, tagger.cues)
     chances = marginals(tagger.field, graph)
     tagged = np.flatnonzero(chances[1:].max(axis=0) > chances[0])
+    is_joined = np.isin(tagged, graph.edges[0][1])
     tokens, labels, certainty = tokens[tagged], chances[:, tagged].argmax(axis=0), chances[:, tagged].max(axis=0)
     rows = np.searchsorted(words.offsets, tokens, "right") - 1
-    opens = (np.diff(tokens + rows, prepend=-2) > 1) | (np.diff(labels, prepend=0) != 0)
+    opens = ~is_joined | (np.diff(tokens, prepend=-2) > 1) | (np.diff(labels, prepend=0) != 0)
     firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
     confident = np.maximum.reduceat(certainty, firsts) >= CONFIDENCE
 

@@ -46,7 +46,7 @@ FIXED_FORMS = (
 
 
 def bootstrap_tagger(
-    documents: DataFrame, examples: int = 1_200, sample_bytes: int = 4 << 20, text_column: str = "text"
+    documents: DataFrame, examples: int = 1_500, sample_bytes: int = 4 << 20, text_column: str = "text"
 ) -> Tagger:
     """A tagger for a corpus without annotations. With annotated texts, use `fit_tagger` instead.
 

@@ -11,12 +11,15 @@ import numpy as np
 
 from sparkspread.llm.learning import descend
 
+# The feature whose weights stay 0, for a template that has nothing to say about a token.
+NO_FEATURE = 0
+
 TRAINING_STEPS = 60
-LEARNING_RATE = 0.5
+LEARNING_RATE = 0.7
 PENALTY = 0.01
 
 # What it is expected to cost, before any training, that two mentions of a word have different labels.
-DISAGREEMENT_COST = 12.0
+DISAGREEMENT_COST = 20.0
 
 # Messages are passed until no belief moves by more than this, as a logarithm. Loops may keep a few from settling.
 TOLERANCE = 0.02
@@ -85,19 +88,19 @@ def fit_skip_chain(graph: Graph, labels: np.ndarray, n_labels: int, n_features:
 
     def unpack(parameters: np.ndarray) -> SkipChainCrf:
         weights, potentials = np.split(parameters, [n_labels * n_features])
-        return SkipChainCrf(weights.reshape(n_labels, n_features), potentials.reshape(-1, n_labels, n_labels))
+        # Edges only ever punish disagreement. Any reward would add up over the many repeats of a word or a line.
+        costs = np.minimum(potentials, 0).reshape(-1, n_labels, n_labels)
+        return SkipChainCrf(weights.reshape(n_labels, n_features), costs)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         model = unpack(parameters)
         beliefs, messages = _propagate(model, graph, TRAINING_SWEEPS)
-        excess = np.tile(_normalised(beliefs) - truth, len(graph.features))
+        excess = np.tile(_normalised(beliefs) - truth, len(graph.features)) * (graph.features.ravel() != NO_FEATURE)
         slopes = [np.bincount(graph.features.ravel(), of_label, n_features) for of_label in excess]
         for (earlier, later), potential, (onward, back) in zip(graph.edges, np.exp(model.potentials), messages):
             left, right = _normalised(beliefs[:, earlier] - back), _normalised(beliefs[:, later] - onward)
             expected = potential * ((left / (left * (potential @ right)).sum(axis=0)) @ right.T)
-            slopes.append((expected - truth[:, earlier] @ truth[:, later].T).ravel())
-        # Skip edges only punish disagreement. A reward for agreeing would add up over a word's many repeats.
-        slopes[-1] *= disagree
+            slopes.append((expected - truth[:, earlier] @ truth[:, later].T).ravel() * disagree)
         return np.concatenate(slopes) + PENALTY * (parameters - prior)
 
     return unpack(descend(gradient, prior, TRAINING_STEPS, LEARNING_RATE))
