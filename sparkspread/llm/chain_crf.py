@@ -14,10 +14,12 @@ from sparkspread.llm.learning import descend
 from sparkspread.llm.words import Words
 
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
+STEM_LENGTH = 5
 
 TRAINING_STEPS = 40
 LEARNING_RATE = 0.5
 PENALTY = 0.1
+DROPOUT = 0.3
 
 _LARGEST_SCORE = 30.0
 
@@ -85,10 +87,13 @@ class ChainCrf:
 def fit_chain_crf(terms: Words, inside: np.ndarray) -> ChainCrf:
     """Maximise the penalised likelihood of the tags `inside`, with the features that some tagged token has."""
     features = token_features(terms.vocabulary.take(np.unique(terms.codes[inside]))).drop_null().unique()
-    numbers, separated = feature_numbers(terms.vocabulary, features), np.insert(inside, terms.offsets, False)
+    known, separated = feature_numbers(terms.vocabulary, features), np.insert(inside, terms.offsets, False)
     tagged_neighbours = np.count_nonzero(separated[1:] & separated[:-1])
+    is_specific, chance = np.array([np.inf, *PREFIX_LENGTHS])[:, None] > STEM_LENGTH, np.random.default_rng(0)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
+        # Now and then a token shows only its short prefixes, so that these learn to tell its unseen relatives.
+        numbers = np.where(is_specific & (chance.random(len(terms.vocabulary)) < DROPOUT), len(features), known)
         scores = np.append(parameters[:-2], 0)[numbers].sum(axis=0) + parameters[-2]
         marginals, neighbours = forward_backward(scores[terms.codes], terms.offsets, parameters[-1])
         excess = np.bincount(terms.codes, marginals - inside, len(scores))

@@ -24,6 +24,9 @@ from sparkspread.llm.words import Words, blank_separators, map_texts, split_term
 CUE_ODDS_RATIO = 15.0
 CUE_EVIDENCE = 9.0
 
+# Every token has some tiny chance of being toxic. Summed, these would condemn a clean text for its length alone.
+NOTABLE_MARGINAL = 0.02
+
 _SAMPLE_COPIES = Similarity(shingle_words=3, bands=8)
 _RESULT = "struct<score: double, spans: array<struct<start: int, end: int>>>"
 
@@ -62,7 +65,7 @@ def label_tokens(terms: Words, toxic: np.ndarray) -> np.ndarray:
 
 def _evidence(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each text: its expected toxic tokens, the same per hundred tokens, and its highest marginal."""
-    expected = reduce_lists(np.add, marginals, offsets)
+    expected = reduce_lists(np.add, marginals * (marginals >= NOTABLE_MARGINAL), offsets)
     density = 100 * expected / np.maximum(np.diff(offsets), 100)
     return np.column_stack((np.log1p(expected), np.log1p(density), reduce_lists(np.maximum, marginals, offsets)))
 
