@@ -30,12 +30,15 @@ _GROUPS = (digits, ascii_uppercase, "aeiou", "bcdfghjklmnpqrstvwxyz", "+/-_")
 _GROUP_OF = np.array([max(range(len(_GROUPS)), key=lambda group: chr(byte) in _GROUPS[group]) for byte in range(128)])
 _GROUP_SIZES = np.array([[len(set(group) & set(alphabet)) for group in _GROUPS] for alphabet in ALPHABETS.values()])
 
+# The tests partly measure the same thing, which makes the variance of their combined statistic this much larger.
+_OVERLAP = 1.4
+
 
 def _normal_tail(z: np.ndarray) -> np.ndarray:
     return np.fromiter(map(math.erfc, z / math.sqrt(2)), float, len(z)) / 2
 
 
-def _chi_squared_tail(statistic: np.ndarray, degrees: np.ndarray | int) -> np.ndarray:
+def _chi_squared_tail(statistic: np.ndarray, degrees: np.ndarray | float) -> np.ndarray:
     """The upper tail, by the cube-root approximation of Wilson and Hilferty (1931)."""
     variance = 2 / (9 * degrees)
     return _normal_tail((np.cbrt(statistic / degrees) - 1 + variance) / np.sqrt(variance))
@@ -77,6 +80,6 @@ def run_battery(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, d
 
 
 def combine(p_values: dict[str, np.ndarray]) -> np.ndarray:
-    """One p-value from those of all tests, by Fisher's method."""
+    """One p-value from those of all tests, by Fisher's method with Brown's correction for their overlap."""
     logarithms = np.log(np.maximum(list(p_values.values()), np.finfo(float).tiny))
-    return _chi_squared_tail(-2 * logarithms.sum(axis=0), 2 * len(p_values))
+    return _chi_squared_tail(-2 * logarithms.sum(axis=0) / _OVERLAP, 2 * len(p_values) / _OVERLAP)
