@@ -26,6 +26,7 @@ VIEWS = ("content", "metadata")
 
 PENALTY = 0.1
 CALIBRATION_FOLDS = 4
+MERGED_PARTS = 64
 
 
 @dataclass(frozen=True)
@@ -121,8 +122,11 @@ def _pseudo_labels(pool: DataFrame, classifiers: list[Logistic], used_keys: np.n
     """The verdicts of which each view, the `teacher`, is surest, among all documents that have none yet."""
     choose = partial(_most_confident, classifiers=classifiers, used_keys=used_keys, settings=settings)
     columns = "key long, content array<float>, metadata array<float>, teacher long, label long, margin double"
-    rank = F.dense_rank().over(Window.partitionBy("teacher", "label").orderBy(F.desc("margin"), "key"))
-    best = pool.mapInArrow(choose, columns).withColumn("rank", rank).where(F.col("rank") <= settings.exchanged_per_class)
+    best = pool.mapInArrow(choose, columns)
+    # The tasks' choices are merged in parts first, so that no task receives them all.
+    for part in (F.spark_partition_id() % MERGED_PARTS, F.lit(0)):
+        rank = F.dense_rank().over(Window.partitionBy("teacher", "label", "part").orderBy(F.desc("margin"), "key"))
+        best = best.withColumn("part", part).withColumn("rank", rank).where(F.col("rank") <= settings.exchanged_per_class)
     return best.dropDuplicates(["teacher", "label", "key"]).toArrow().sort_by("key")
 
 
