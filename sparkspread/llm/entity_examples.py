@@ -36,6 +36,13 @@ INTRODUCTIONS = {
     ),
 }
 
+# Decoys that stand near a word of an introduction, but in another sense or in the next sentence.
+NEAR_MISSES = (
+    "its name. {N}", "name of {N}", "name it. {N}", "the name changed. {N}", "signed it. {N}", "signed. {N}",
+    "for me. {N}", "me too. {N}", "so dear. {N}", "their lives. {N}", "the road. {N}", "the street ends. {N}",
+)
+NEAR_MISS_SHARE = 0.12
+
 NUMBER_FORMS = ("###-##-####", "###-###-####", "#########", "########", "####/######")
 CLOSING_MARKS = ("", "", "", "", ",", ",", ".", ".", ":")
 REPEATS = (0, 0, 1, 2, 3, 6)
@@ -97,6 +104,7 @@ def made_up_examples(backgrounds: Sequence[str], count: int, seed: int = 42) ->
         words = background.split()
         start = chance.randrange(max(len(words) - CONTEXT_WORDS, 0) + 1)
         filler = ["".join(chance.choices(_SYLLABLES, k=3)) + "." * (chance.random() < 0.1) for _ in range(CONTEXT_WORDS)]
-        mentions = _mentions(kind, phrase, chance) + _mentions(None, chance.choice(INTRODUCTIONS[None]), chance)
+        decoy = chance.choice(NEAR_MISSES if chance.random() < NEAR_MISS_SHARE else INTRODUCTIONS[None])
+        mentions = _mentions(kind, phrase, chance) + _mentions(None, decoy, chance)
         examples.append(_example([*words[start : start + CONTEXT_WORDS], *filler][:CONTEXT_WORDS], mentions, chance))
     return examples

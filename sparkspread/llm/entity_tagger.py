@@ -25,15 +25,16 @@ SHAPE_OFFSETS = (0, -1, 1)
 ENDING_OFFSETS = (-1, 0)
 _N_TEMPLATES = len(WORD_OFFSETS + SHAPE_OFFSETS + ENDING_OFFSETS)
 
-# A word is a cue if it occurs this often at or near the training entities, and mostly there.
-CUE_COUNT = 4
-CUE_SHARE = 0.7
+# A word is a cue if it occurs this often at or near the training entities, in this share of its occurrences.
+CUE_COUNT = 8
+CUE_SHARE = 0.3
 
 _OTHER, _SMALL, _CAPITALISED, _CAPITALS, _FEW_DIGITS, _SOME_DIGITS, _MANY_DIGITS, _MIXED, _MAILBOX = range(9)
 _N_SHAPES = 9
 _ENTITY_SHAPES = (_CAPITALISED, _FEW_DIGITS, _SOME_DIGITS, _MANY_DIGITS)
 
 _ENDINGS = ("", ".!?", ",;", ":")
+_FULL_STOP = 1
 _ENDING_OF = np.array([max(range(len(_ENDINGS)), key=lambda n: chr(byte) in _ENDINGS[n]) for byte in range(256)])
 _IS_LETTER = np.array([chr(byte) in ascii_letters or byte > 127 for byte in range(256)])
 _PUNCTUATION = punctuation + "«»„“”‘’¿¡"
@@ -84,10 +85,16 @@ def _features(words: Words, tokens: np.ndarray, cues: np.ndarray, shapes: np.nda
         seen = tokens + step
         return values[words.codes.take(seen, mode="clip")] * ((seen >= first) & (seen < end))
 
-    # The second word of a name sees the cues that stand before the first.
-    continues = (at(shapes, -1) == _CAPITALISED) & (at(endings, -1) == 0) & (at(cues, -1) == 0)
+    def cue_at(step: int) -> np.ndarray:
+        """A cue counts unless a sentence ends on the way to it. The second word of a name sees those before the first."""
+        if step >= 0:
+            return at(cues, step) * np.all([at(endings, between) != _FULL_STOP for between in range(step)], axis=0)
+        shift = (at(shapes, -1) == _CAPITALISED) & (at(endings, -1) == 0) & (at(cues, -1) == 0)
+        is_open = [at(endings, between - shift) != _FULL_STOP for between in range(step + 1, 0)]
+        return at(cues, step - shift) * np.all(is_open, axis=0)
+
     columns = [at(shapes, step) for step in SHAPE_OFFSETS] + [at(endings, step) for step in ENDING_OFFSETS]
-    columns += [at(cues, step - continues * (step < 0)) for step in WORD_OFFSETS]
+    columns += map(cue_at, WORD_OFFSETS)
     return np.array(columns) * _N_TEMPLATES + np.arange(_N_TEMPLATES)[:, None]
 
 
@@ -112,13 +119,18 @@ def _graph(words: Words, cues: pa.Array) -> tuple[Graph, np.ndarray]:
     neighbours = np.flatnonzero((np.diff(tokens) == 1) & (np.diff(mentions >> 32) == 0) & (np.diff(mentions) != 0))
     by_mention = linked[np.argsort(mentions[linked], kind="stable")]
     repeats = np.flatnonzero(np.diff(mentions[by_mention]) == 0)
+    # Two later mentions side by side are left unjoined. A repeated line would else be a mesh of loops without
+    # evidence, in which messages amplify each other's noise.
+    is_later = np.isin(np.arange(len(tokens)), by_mention[repeats + 1])
+    neighbours = neighbours[~(is_later[neighbours] & is_later[neighbours + 1])]
     edges = (np.array([neighbours, neighbours + 1]), np.array([by_mention[repeats], by_mention[repeats + 1]]))
     cue_numbers = pc.index_in(stems.dictionary, cues).fill_null(-1).to_numpy()[stems.indices] + 1
+    # With a full stop a word is another cue: "Dr." introduces a name, and "name." does not.
+    cue_numbers = np.maximum(2 * cue_numbers - (endings == _FULL_STOP), 0)
     features = _features(words, tokens, cue_numbers, shapes, endings)
     # A later mention keeps only its cues. Whatever else speaks for or against a word must not count at every repeat.
     is_cue = (features % _N_TEMPLATES >= _N_TEMPLATES - len(WORD_OFFSETS)) & (features >= _N_TEMPLATES)
-    features[:, edges[1][1]] = np.where(is_cue, features, NO_FEATURE)[:, edges[1][1]]
-    return Graph(features, edges), tokens
+    return Graph(np.where(is_cue | ~is_later, features, NO_FEATURE), edges), tokens
 
 
 def _token_labels(text: str, spans: list[Span]) -> np.ndarray:
@@ -135,8 +147,8 @@ def _cue_words(words: Words, labels: np.ndarray) -> pa.Array:
     stem_of, n_stems = stems.indices.to_numpy()[words.codes], len(stems.dictionary)
     near = np.convolve(labels > 0, np.ones(len(WORD_OFFSETS)), "same") > 0
     holding_texts = np.bincount(np.unique((owners(words.offsets) * n_stems + stem_of)[near]) % n_stems, minlength=n_stems)
-    mostly_near = np.bincount(stem_of, near, n_stems) >= CUE_SHARE * np.bincount(stem_of, minlength=n_stems)
-    return stems.dictionary.filter((holding_texts >= CUE_COUNT) & mostly_near)
+    often_near = np.bincount(stem_of, near, n_stems) >= CUE_SHARE * np.bincount(stem_of, minlength=n_stems)
+    return stems.dictionary.filter((holding_texts >= CUE_COUNT) & often_near)
 
 
 def fit_tagger(examples: list[tuple[str, list[Span]]]) -> Tagger:
@@ -145,7 +157,7 @@ def fit_tagger(examples: list[tuple[str, list[Span]]]) -> Tagger:
     labels = np.concatenate([_token_labels(text, spans) for text, spans in examples])
     cues = _cue_words(words, labels)
     graph, tokens = _graph(words, cues)
-    n_features = _N_TEMPLATES * max(len(cues) + 1, _N_SHAPES)
+    n_features = _N_TEMPLATES * max(2 * len(cues) + 1, _N_SHAPES)
     return Tagger(cues, fit_skip_chain(graph, labels[tokens], 1 + len(ENTITY_KINDS), n_features))
 
 
@@ -160,10 +172,10 @@ def tag_entities(texts: pa.Array, tagger: Tagger) -> dict[int, list[Span]]:
     graph, tokens = _graph(words, tagger.cues)
     chances = marginals(tagger.field, graph)
     tagged = np.flatnonzero(chances[1:].max(axis=0) > chances[0])
-    is_joined = np.isin(tagged, graph.edges[0][1])
     tokens, labels, certainty = tokens[tagged], chances[:, tagged].argmax(axis=0), chances[:, tagged].max(axis=0)
     rows = np.searchsorted(words.offsets, tokens, "right") - 1
-    opens = ~is_joined | (np.diff(tokens, prepend=-2) > 1) | (np.diff(labels, prepend=0) != 0)
+    closes = np.asarray(pc.match_substring_regex(words.vocabulary.take(words.codes[tokens]), r"[!?,;:]$|..\.$"))
+    opens = np.roll(closes, 1) | (np.diff(tokens + rows, prepend=-2) > 1) | (np.diff(labels, prepend=0) != 0)
     firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
     confident = np.maximum.reduceat(certainty, firsts) >= CONFIDENCE
 
