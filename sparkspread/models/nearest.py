@@ -10,33 +10,37 @@ from sparkspread.models.metrics import cross_validated_errors
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.operators.neighbours import nearest_neighbours
 
-# Features have at most two decimals. As whole hundredths, equal distances are equal in floating point too.
-_STEPS_PER_UNIT = 100
+# Features are compared to this many decimals. As whole steps, equal distances are equal in floating point too.
+DECIMALS = 2
 
 
-def _on_whole_steps(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    steps = {f"{name}_steps": F.rint(F.col(name).cast("double") * _STEPS_PER_UNIT) for name in features}
+def _on_whole_steps(rows: DataFrame, features: Sequence[str], decimals: int) -> tuple[DataFrame, list[str]]:
+    steps = {f"{name}_steps": F.rint(F.col(name).cast("double") * 10**decimals) for name in features}
     return rows.withColumns(steps), list(steps)
 
 
-def predict_nearest(training: DataFrame, rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+def predict_nearest(
+    training: DataFrame, rows: DataFrame, features: Sequence[str], k: int, decimals: int = DECIMALS
+) -> DataFrame:
     """Predict from the `k` nearest training rows by unscaled distance; `reach` is that of the farthest."""
-    known, position = _on_whole_steps(training, features)
-    queries, _ = _on_whole_steps(rows, features)
+    known, position = _on_whole_steps(training, features, decimals)
+    queries, _ = _on_whole_steps(rows, features, decimals)
     estimates = (
         nearest_neighbours(queries, known.select("row_id", LABEL, *position), position, k)
         .groupBy(*position)
-        .agg(F.avg(f"neighbour.{LABEL}").alias(PREDICTION), (F.max("distance") / _STEPS_PER_UNIT).alias("reach"))
+        .agg(F.avg(f"neighbour.{LABEL}").alias(PREDICTION), (F.max("distance") / 10**decimals).alias("reach"))
     )
     return queries.join(broadcast_if_small(estimates), position, "left").drop(*position)
 
 
-def cross_validate_nearest(folded: DataFrame, features: Sequence[str], ks: Sequence[int]) -> dict[int, float | None]:
+def cross_validate_nearest(
+    folded: DataFrame, features: Sequence[str], ks: Sequence[int], decimals: int = DECIMALS
+) -> dict[int, float | None]:
     """For each k, the average of the folds' mean absolute errors. The rows need a `fold_no`.
 
     One search for the largest k serves them all: the prediction for k is a running mean over the ranks.
     """
-    rows, coordinates = _on_whole_steps(folded, features)
+    rows, coordinates = _on_whole_steps(folded, features, decimals)
     position = [*coordinates, "fold_no"]
     rows = rows.select("row_id", LABEL, *position)
     so_far = Window.partitionBy("probe").orderBy("rank_no").rowsBetween(Window.unboundedPreceding, 0)

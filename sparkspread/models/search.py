@@ -1,58 +1,92 @@
-"""Cross-validated grid search over forests or boosted trees.
+"""Cross-validated grid search over forests or boosted trees, and the model that it leaves.
 
-A grid of 84 settings, five folds and 500 trees would make Spark ML pass over the rows a million times.
-But a squared-error tree sees rows only through the count and the total cost of each combination of
-binned features, a cell. So Spark aggregates the rows into cells once, sends the cells to one task per
-fold and group of settings, and joins the tasks' predictions back to the rows to score them. The rows are
-read a fixed number of times, and the number of cells is bounded by the bins, not by the rows.
-
-That bound is checked. Features that give more cells or values than a task should hold are searched with
-Spark ML's CrossValidator instead.
+The rows are binned and dealt into shards once. All settings and folds are then trained together, in the shared
+passes of `ensembles`, and the best setting is refitted in the same way. No task ever holds more than one shard.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+import math
+import sys
+from collections import deque
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sparkspread.models import LABEL, PREDICTION, cell_trees
-from sparkspread.models.metrics import cross_validated_errors, without_predictions
-from sparkspread.models.trees import MAX_BINS, Boosting, Forest, assembler, in_repeatable_layout, regressor
-from sparkspread.operators.joins import broadcast_if_small
-from sparkspread.operators.sampling import FOLDS
-from sparkspread.runtime import MAX_CONCURRENT_ACTIONS, materialize
+from sparkspread.models import LABEL, PREDICTION, ensembles, tree_shapes
+from sparkspread.models.ensembles import ROUNDS_PER_TURN, Ensemble, Shard, Training
+from sparkspread.models.metrics import without_predictions
+from sparkspread.models.tree_shapes import Trees
+from sparkspread.models.trees import MAX_BINS, Forest
+from sparkspread.operators.sampling import FOLDS, ROW_ID
+from sparkspread.runtime import collect_bounded, materialize, small_table
 from sparkspread.study import SEED
 
 # Tasks receive the tree code with their closure, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(cell_trees)
-
-# The continuous features share this many combinations of bins. Times 25 months and 9 kinds of technology,
-# that allows 230,400 cells.
-MAX_BIN_COMBINATIONS = 1_024
+for _module in (ensembles, tree_shapes, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(_module)
 
-# A task holds a byte for each cell and each distinct feature value.
-MAX_CELLS = 500_000
-MAX_FEATURE_VALUES = 1_000
+MIN_SHARDS = 4
+SHARD_ROWS = 16_384
 
-Ensemble = Forest | Boosting
+# Far more than the steps of all magnitudes and the months of all years together.
+MAX_COUNTED_VALUES = 1_000_000
 
 _NO_FOLD = 0
+_ERROR_POWERS = {"mae": 1, "mse": 2}
 _STEPS_PER_DOUBLING = 64
 _FIRST_STEP = 1e-6
 
 
+@dataclass(frozen=True)
+class TreeModel:
+    """A sum of trees over binned features. Without an `intercept` there was nothing to learn from."""
+
+    edges: dict[str, list[float]]
+    intercept: float | None
+    parts: list[tuple[Trees, np.ndarray]]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction` to rows that have the features."""
+        if self.intercept is None:
+            return without_predictions(rows)
+        edges, intercept, parts = list(self.edges.values()), self.intercept, self.parts
+
+        @F.arrow_udf("double")
+        def score(*features: pa.Array) -> pa.Array:
+            bins = _binned(features, edges)
+            return pa.array(intercept + sum(sum(values.take(trees.leaves(bins))) for trees, values in parts))
+
+        return rows.withColumn(PREDICTION, score(*(F.col(name).cast("double") for name in self.edges)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as two Parquet tables in a new folder."""
+        features = [(number, *feature, self.intercept) for number, feature in enumerate(self.edges.items())]
+        columns = "number int, name string, edges array<double>, intercept double"
+        small_table(spark, features, columns).write.parquet(f"{folder}/features")
+        trees = [(number, values, *shape) for number, (shape, values) in enumerate(self.parts)]
+        columns = "number int, node_values array<double>, " + ", ".join(f"`{name}` array<int>" for name in Trees._fields)
+        small_table(spark, trees, columns).write.parquet(f"{folder}/trees")
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "TreeModel":
+        """Read what `save` wrote."""
+        features, trees = (spark.read.parquet(f"{folder}/{name}").toArrow().sort_by("number") for name in ("features", "trees"))
+        arrays = ([cell.values.to_numpy() for cell in row] for row in zip(*trees.drop("number").columns))
+        edges = dict(zip(features["name"].to_pylist(), features["edges"].to_pylist()))
+        return TreeModel(edges, features["intercept"][0].as_py(), [(Trees(*shape), values) for values, *shape in arrays])
+
+
 @dataclass(frozen=True)
 class Search:
-    """The cross-validated error of each setting, the best setting, and its predictions after a refit."""
+    """The cross-validated error of each setting, the best setting, its refitted model and that model's predictions."""
 
     scores: dict[Ensemble, float | None]
     best: Ensemble
+    model: TreeModel
     predictions: DataFrame
 
 
@@ -63,140 +97,79 @@ def search_trees(
     continuous: Sequence[str],
     settings: Sequence[Ensemble],
     metric: str,
-    max_cells: int = MAX_CELLS,
+    keys: Sequence[str] = ROW_ID,
+    rounds_per_turn: int = ROUNDS_PER_TURN,
 ) -> Search:
     """Score settings of one kind on the same folds, refit the best on all folds and predict `rows`.
 
-    `folded` are the training rows with their `fold_no`. The `continuous` features are cut into bins; the
-    others are taken as they are. `metric` is `mae` or `mse`, and ties go to the earlier setting.
+    `folded` are the training rows with their `fold_no`, told apart by `keys`. Every feature is cut into at most
+    `MAX_BINS` bins. `metric` is `mae` or `mse`, and ties go to the earlier setting.
     """
-    if folded.isEmpty():
-        return Search(dict.fromkeys(settings), settings[0], without_predictions(rows))
-    bin_numbers = _bin_numbers(folded, continuous) if continuous else {}
-    binned = F.array(*(bin_numbers.get(name, F.col(name)).cast("double") for name in features))
-    training, unknown = (side.withColumns({"bins": binned, "cell": F.xxhash64(binned)}) for side in (folded, rows))
-    cells = materialize(_cells(training, unknown))
-    if cells.count() > max_cells or cells.select(F.posexplode("bins")).distinct().count() > MAX_FEATURE_VALUES:
-        return _search_rows(folded, rows, features, settings, metric)
-
-    cell_predictions = broadcast_if_small(_predict_cells(cells, settings, range(1, FOLDS + 1)))
-    held_out = training.join(cell_predictions, ["cell", "fold_no"]).select(
-        "fold_no", LABEL, F.inline(F.arrays_zip("setting_no", PREDICTION))
-    )
-    errors = cross_validated_errors(held_out, "setting_no", metric)
-    scores = {setting: errors[number] for number, setting in enumerate(settings)}
+    n_rows = folded.count()
+    if n_rows == 0:
+        nothing = TreeModel(dict.fromkeys(features, []), None, [])
+        return Search(dict.fromkeys(settings), settings[0], nothing, nothing.predict(rows))
+    edges, n_shards = bin_edges(folded, features, continuous), shard_count(n_rows)
+    shards, shard_rows = _shards(folded, keys, edges, n_shards).cache(), math.ceil(n_rows / n_shards)
+
+    trials = Training(shards, shard_rows, settings, range(1, FOLDS + 1))
+    deque(trials.run(rounds_per_turn), maxlen=0)
+    errors = np.nanmean(trials.held_out_errors(_ERROR_POWERS[metric]).reshape(-1, FOLDS), axis=1)
+    scores = dict(zip(settings, errors.tolist()))
     best = min(settings, key=scores.get)
-    refitted = _predict_cells(cells, [best], [_NO_FOLD]).select("cell", F.col(PREDICTION)[0].alias(PREDICTION))
-    return Search(scores, best, unknown.join(broadcast_if_small(refitted), "cell").drop("cell", "bins"))
+
+    refit, share = Training(shards, shard_rows, [best], [_NO_FOLD]), 1 / best.n_trees if isinstance(best, Forest) else 1
+    parts = [(trees, values * share) for trees, values in refit.run(rounds_per_turn)]
+    shards.unpersist()
+    model = TreeModel(edges, float(refit.intercepts[0]), parts)
+    return Search(scores, best, model, model.predict(rows))
+
+
+def shard_count(n_rows: int) -> int:
+    """More shards work faster and larger ones choose better splits: 4 for 2,500 rows, 8 for 25,000."""
+    return max(MIN_SHARDS, math.ceil(math.sqrt(n_rows) / 20), math.ceil(n_rows / SHARD_ROWS))
 
 
-def _bin_numbers(training: DataFrame, continuous: Sequence[str]) -> dict[str, Column]:
-    """For each feature, an expression that gives its bin.
+def bin_edges(training: DataFrame, features: Sequence[str], continuous: Sequence[str]) -> dict[str, list[float]]:
+    """For each feature, the upper edges of all its bins but the last.
 
-    The edges come from exact counts rather than from a sample, so a rerun finds the same ones. Values are
-    counted in steps of about 1% of their size, which leaves a few thousand counts to collect.
+    The edges come from exact counts rather than from a sample, so a rerun finds the same ones. `continuous` values
+    are counted in steps of about 1% of their size, which leaves a few thousand counts to collect.
     """
     value = F.col("value")
     step = F.signum(value) * F.ceil(_STEPS_PER_DOUBLING * F.log2(1 + F.abs(value) / _FIRST_STEP))
-    values = training.unpivot([], [F.col(name).cast("double").alias(name) for name in continuous], "feature", "value")
-    steps = values.groupBy("feature", step).agg(F.max(value).alias("top"), F.count("*").alias("n_rows")).collect()
-    n_bins = min(MAX_BINS, round(MAX_BIN_COMBINATIONS ** (1 / len(continuous))))
-    bin_numbers = {}
-    for name in continuous:
-        tops, counts = np.array(sorted((row.top, row.n_rows) for row in steps if row.feature == name)).T
-        bin_numbers[name] = F.expr(_binary_search(name, _bin_edges(tops, counts, n_bins).tolist()))
-    return bin_numbers
+    values = training.unpivot([], [F.col(name).cast("double").alias(name) for name in features], "feature", "value")
+    steps = values.groupBy("feature", F.when(F.col("feature").isin(*continuous), step).otherwise(value))
+    counts = steps.agg(F.max(value).alias("top"), F.count("*").alias("n_rows"))
+    counted = collect_bounded(counts, MAX_COUNTED_VALUES, "values in features that are not declared continuous")
+    return {
+        name: _share_out(*np.array(sorted((row.top, row.n_rows) for row in counted if row.feature == name)).T).tolist()
+        for name in features
+    }
 
 
-def _bin_edges(tops: np.ndarray, counts: np.ndarray, n_bins: int) -> np.ndarray:
+def _share_out(tops: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Share out the root of count times width; equal counts would blur the sparse, costly end of a range."""
-    if len(tops) <= n_bins:
+    if len(tops) <= MAX_BINS:
         return tops[:-1]
     share = np.cumsum(np.sqrt(counts * np.abs(tops)))
-    return np.unique(tops[np.searchsorted(share, share[-1] * np.arange(1, n_bins) / n_bins)])
-
-
-def _binary_search(name: str, edges: list[float], first_bin: int = 0) -> str:
-    if not edges:
-        return str(first_bin)
-    middle = len(edges) // 2
-    below = _binary_search(name, edges[:middle], first_bin)
-    above = _binary_search(name, edges[middle + 1 :], first_bin + middle + 1)
-    return f"if({name} <= {edges[middle]!r}D, {below}, {above})"
-
-
-def _cells(training: DataFrame, unknown: DataFrame) -> DataFrame:
-    """Row count and total cost of each cell in each fold. Cells that only need a prediction have zeros."""
-    in_fold = [F.col("fold_no") == fold for fold in range(1, FOLDS + 1)]
-    return (
-        training.select("cell", "bins", "fold_no", LABEL)
-        .unionByName(unknown.select("cell", "bins"), allowMissingColumns=True)
-        .groupBy("cell", "bins")
-        .agg(
-            F.array(*map(F.count_if, in_fold)).alias("counts"),
-            F.array(*(F.sum(F.when(rows, F.col(LABEL)).otherwise(0)) for rows in in_fold)).alias("totals"),
-        )
-    )
-
-
-def _grown_together(settings: Sequence[Ensemble]) -> list[list[int]]:
-    """The numbers of the settings that can share their work, the deepest and slowest groups first."""
-    groups: dict[Ensemble, list[int]] = {}
-    for number, setting in sorted(enumerate(settings), key=lambda item: -item[1].max_depth):
-        free = {"learning_rate": 0} if isinstance(setting, Boosting) else {"n_trees": 0, "max_depth": 0}
-        groups.setdefault(replace(setting, **free), []).append(number)
-    return list(groups.values())
-
-
-def _predict_cells(cells: DataFrame, settings: Sequence[Ensemble], folds: Sequence[int]) -> DataFrame:
-    """Predict the cells of each fold from the other folds, in one task per fold and group of settings."""
-    trials = [(group, fold) for group in _grown_together(settings) for fold in folds]
-    fit = cell_trees.boost if isinstance(settings[0], Boosting) else cell_trees.forest
-    parameters = [asdict(setting) for setting in settings]
-
-    def as_matrix(arrays: pa.ChunkedArray) -> np.ndarray:
-        return arrays.combine_chunks().flatten().to_numpy().reshape(len(arrays), -1).T
-
-    def run_trial(table: pa.Table) -> pa.Table:
-        group, fold = trials[table["trial"][0].as_py()]
-        # Cells are drawn by position, so their order must not depend on the shuffle.
-        table = table.take(np.lexsort(as_matrix(table["bins"])))
-        bins, counts, totals = (as_matrix(table[name]) for name in ("bins", "counts", "totals"))
-        learned_from = np.arange(1, FOLDS + 1) != fold
-        n_rows = counts[learned_from].sum(axis=0)
-        means = totals[learned_from].sum(axis=0) / np.maximum(n_rows, 1)
-        predictions = fit(bins, n_rows, means, [parameters[number] for number in group], SEED)
-        wanted = np.arange(len(table)) if fold == _NO_FOLD else np.flatnonzero(counts[fold - 1])
-        return pa.table(
-            {
-                "cell": table["cell"].take(wanted),
-                "fold_no": np.full(len(wanted), fold, np.int32),
-                "setting_no": pa.array([group] * len(wanted), pa.list_(pa.int32())),
-                PREDICTION: pa.array(predictions.T[wanted].tolist(), pa.list_(pa.float64())),
-            }
-        )
-
-    return (
-        cells.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))))
-        .repartitionById(len(trials), "trial")
-        .groupBy("trial")
-        .applyInArrow(run_trial, f"cell bigint, fold_no int, setting_no array<int>, {PREDICTION} array<double>")
-    )
-
-
-def _search_rows(
-    folded: DataFrame, rows: DataFrame, features: Sequence[str], settings: Sequence[Ensemble], metric: str
-) -> Search:
-    estimator, pack = regressor(settings[0]), assembler(features).transform
-    grid = [{estimator.getParam(name): value for name, value in each.parameters().items()} for each in settings]
-    validator = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol=LABEL, metricName=metric),
-        numFolds=FOLDS,
-        foldCol="fold_index",
-        parallelism=MAX_CONCURRENT_ACTIONS,
-    )
-    model = validator.fit(pack(in_repeatable_layout(folded)).withColumn("fold_index", F.col("fold_no") - 1))
-    scores = dict(zip(settings, map(float, model.avgMetrics)))
-    return Search(scores, min(settings, key=scores.get), model.transform(pack(rows)).drop("features"))
+    return np.unique(tops[np.searchsorted(share, share[-1] * np.arange(1, MAX_BINS) / MAX_BINS)])
+
+
+def _binned(features: Iterable[Sequence[float]], edges: list[list[float]]) -> np.ndarray:
+    return np.array([np.searchsorted(own, values) for own, values in zip(edges, features)], np.uint8)
+
+
+def _shards(folded: DataFrame, keys: Sequence[str], edges: dict[str, list[float]], n_shards: int) -> RDD:
+    """The rows dealt out and ordered by the hash of their keys. An RDD can keep their arrays from pass to pass."""
+    features = (F.col(name).cast("double") for name in edges)
+    keyed = folded.select(F.xxhash64(F.lit(SEED), *keys).alias("key"), "fold_no", LABEL, *features)
+    dealt = keyed.repartitionById(n_shards, F.pmod("key", F.lit(n_shards)).cast("int")).sortWithinPartitions("key")
+
+    def as_shard(number: int, rows: Iterable[Row]) -> list[Shard]:
+        if not (columns := list(zip(*rows))):
+            return []
+        hashes, folds, costs, *values = map(np.array, columns)
+        return [Shard(number, hashes.view(np.uint64), folds, _binned(values, list(edges.values())), costs.astype(float))]
+
+    return materialize(dealt).rdd.mapPartitionsWithIndex(as_shard)

@@ -1,14 +1,16 @@
 """Support-vector regression with a radial kernel, fitted in passes over partitioned rows.
 
 The exact problem needs the kernel between all pairs of rows. Here the function is spanned by the kernels
-of a fixed number of landmark rows instead (Williams and Seeger, 2001), and the epsilon-insensitive loss
+of a chosen number of landmark rows instead (Williams and Seeger, 2001), and the epsilon-insensitive loss
 over all rows is minimised by iteratively reweighted least squares. In each pass the tasks sum their share
 of a small linear system, Spark adds the shares up, and the system is solved for the next pass.
 """
 
+import logging
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,29 @@ _SMALLEST_GAP = 1e-3
 # Any step short of twice the way to a bounding parabola's lowest point still descends, and a long one saves passes.
 _OVERSHOOT = 1.8
 
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Svr:
+    """The penalty and the tube's half width; how many training rows span the function; when to give up.
+
+    More `landmarks` come closer to the exact kernel, at a cost per row that grows with their square.
+    """
+
+    c: float = 0.1
+    epsilon: float = 0.1
+    landmarks: int = LANDMARKS
+    max_passes: int = MAX_PASSES
+
+
+class SvrFit(NamedTuple):
+    """Predictions, and how the fit went."""
+
+    predictions: DataFrame
+    passes: int
+    converged: bool
+
 
 @dataclass(frozen=True)
 class _RadialBasis:
@@ -86,39 +111,44 @@ def _reweighted_system(
     return sums[: size * size].reshape(size, size), sums[size * size : -1], sums[-1]
 
 
-def _fit_weights(scaled: DataFrame, basis: _RadialBasis, c: float, epsilon: float) -> np.ndarray:
+def _fit_weights(scaled: DataFrame, basis: _RadialBasis, setting: Svr) -> tuple[np.ndarray, int, bool]:
+    """The weights, the passes that it took and whether the objective had stopped falling."""
     is_penalised = np.append(np.ones(basis.whitening.shape[1]), 0.0)
     weights, last_objective = np.zeros_like(is_penalised), np.inf
-    for _ in range(MAX_PASSES):
-        matrix, right_side, loss = _reweighted_system(scaled, basis, weights, epsilon)
-        objective = 0.5 * is_penalised @ np.square(weights) + c * loss
-        lowest_point = np.linalg.solve(np.diag(is_penalised) + c * matrix, c * right_side)
+    for passes in range(1, setting.max_passes + 1):
+        matrix, right_side, loss = _reweighted_system(scaled, basis, weights, setting.epsilon)
+        objective = 0.5 * is_penalised @ np.square(weights) + setting.c * loss
+        lowest_point = np.linalg.solve(np.diag(is_penalised) + setting.c * matrix, setting.c * right_side)
         weights = weights + _OVERSHOOT * (lowest_point - weights)
         if last_objective - objective <= RELATIVE_TOLERANCE * objective:
-            break
+            return weights, passes, True
         last_objective = objective
-    return weights
+    _log.warning("Support-vector regression has not converged within %d passes.", setting.max_passes)
+    return weights, setting.max_passes, False
 
 
-def predict_svr(
-    training: DataFrame, rows: DataFrame, features: Sequence[str], c: float = 0.1, epsilon: float = 0.1
-) -> DataFrame:
-    """Predict by radial support-vector regression. The training rows need a `row_id`.
+def fit_svr(training: DataFrame, rows: DataFrame, features: Sequence[str], setting: Svr = Svr()) -> SvrFit:
+    """Predict `rows` by radial support-vector regression. The training rows need a `row_id`.
 
     Features and cost are standardised first. On costs of millions of euros, a penalty as small as
     `c` would otherwise leave nothing but a constant.
     """
     scales = measure_scales(training, [*features, LABEL])
     scaled = standardise(training, scales)
-    landmarks = stable_sample(scaled, LANDMARKS).select(*features).collect()
+    landmarks = stable_sample(scaled, setting.landmarks).select(*features).collect()
     if not landmarks:
-        return without_predictions(rows)
+        return SvrFit(without_predictions(rows), 0, False)
     basis = _RadialBasis.around(np.array(landmarks))
-    weights = _fit_weights(scaled.select(*features, LABEL), basis, c, epsilon)
+    weights, passes, converged = _fit_weights(scaled.select(*features, LABEL), basis, setting)
 
     @F.arrow_udf("double")
     def score(*coordinates: pa.Array) -> pa.Array:
         return pa.array(basis(np.column_stack(coordinates)) @ weights)
 
     scores = score(*(scales[name].standardise(F.col(name)) for name in features))
-    return rows.withColumn(PREDICTION, scales[LABEL].restore(scores))
+    return SvrFit(rows.withColumn(PREDICTION, scales[LABEL].restore(scores)), passes, converged)
+
+
+def predict_svr(training: DataFrame, rows: DataFrame, features: Sequence[str], setting: Svr = Svr()) -> DataFrame:
+    """The predictions of `fit_svr`."""
+    return fit_svr(training, rows, features, setting).predictions

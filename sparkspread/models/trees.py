@@ -18,6 +18,9 @@ from sparkspread.study import SEED
 # How many ranges a continuous feature is cut into when splits are sought.
 MAX_BINS = 64
 
+# Costs have rare shocks. A floor on the rows of a leaf keeps boosted trees from learning them one by one.
+BOOSTED_MIN_LEAF = 20
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -54,17 +57,14 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Squared-error gradient boosting, each tree seeing a fraction of the rows and of the columns.
-
-    Costs have rare shocks. A floor on the rows of a leaf keeps a tree from learning them one by one.
-    """
+    """Squared-error gradient boosting, each tree seeing a fraction of the rows and of the columns."""
 
     rounds: int = 100
     learning_rate: float = 0.1
     max_depth: int = 6
     row_fraction: float = 0.7
     column_fraction: float = 1.0
-    min_leaf: int = 20
+    min_leaf: int = BOOSTED_MIN_LEAF
 
     algorithm: ClassVar = GBTRegressor
 

@@ -1,6 +1,7 @@
 """Finding the kind of model that suits plant costs, on three plain features: month, technology code, energy."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 from itertools import product
 
@@ -8,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkspread.catalogue import job
-from sparkspread.functions.numbers import as_double
+from sparkspread.functions.numbers import as_double, rounded_percent
 from sparkspread.models import LABEL, PREDICTION
+from sparkspread.models.ensembles import Ensemble
 from sparkspread.models.linear import predict_linear
-from sparkspread.models.metrics import MODEL, baseline_mae
+from sparkspread.models.metrics import MODEL, baseline_mae, mean_error
 from sparkspread.models.nearest import cross_validate_nearest, predict_nearest
-from sparkspread.models.search import Ensemble, Search, search_trees
-from sparkspread.models.svr import predict_svr
-from sparkspread.models.trees import Boosting, Forest, Tree, predict_trees
+from sparkspread.models.search import Search, search_trees
+from sparkspread.models.svr import LANDMARKS, MAX_PASSES, Svr, fit_svr, predict_svr
+from sparkspread.models.trees import BOOSTED_MIN_LEAF, Boosting, Forest, Tree, predict_trees
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.operators.neighbours import nearest_neighbours
 from sparkspread.operators.sampling import ROW_ID, consecutive_folds, mark_test_rows, shuffled_folds, training_and_test
@@ -27,7 +29,7 @@ from sparkspread.plans.exploration.frames import (
     trimmed_costs,
     with_technology_code,
 )
-from sparkspread.plans.forecasting.reporting import report_model, report_models, search_scores
+from sparkspread.plans.forecasting.reporting import Report, report_model, report_models, report_setting, search_scores
 from sparkspread.runtime import concurrently, materialize, small_table
 from sparkspread.sources.outputs import OutputFolder
 
@@ -50,7 +52,7 @@ GROUPED_FOREST_GRID = [
 UNTUNED_MODELS: dict[str, Callable[..., DataFrame]] = {
     "linear_cost_model": predict_linear,
     "knn_cost_model": partial(predict_nearest, k=NEIGHBOURS),
-    "rbf_svr_cost_model": partial(predict_svr, c=0.1),
+    "rbf_svr_cost_model": predict_svr,
     "tree_cost_model": partial(predict_trees, setting=Tree(max_depth=10)),
     "boosted_cost_model": partial(predict_trees, setting=Boosting()),
 }
@@ -84,9 +86,18 @@ def knn_cost_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @job
-def rbf_svr_cost_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict the test rows' costs by radial support-vector regression with C = 0.1, and report the errors."""
-    return _test_model("rbf_svr_cost_model", spark, data_dir, output_dir)
+def rbf_svr_cost_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landmarks: int = LANDMARKS,
+    max_passes: int = MAX_PASSES,
+) -> DataFrame:
+    """Predict the test rows' costs by radial support-vector regression with C = 0.1; report errors and convergence."""
+    outputs, setting = OutputFolder(spark, output_dir), Svr(landmarks=landmarks, max_passes=max_passes)
+    fit = fit_svr(*_split(_modelling_rows(spark, data_dir)), PLAIN_FEATURES, setting)
+    report_setting(outputs, "rbf_svr_cost_model", setting, passes=fit.passes, converged=fit.converged)
+    return report_model(outputs, "rbf_svr_cost_model", fit.predictions.drop(*PLAIN_FEATURES)).predictions
 
 
 @job
@@ -96,9 +107,14 @@ def tree_cost_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @job
-def boosted_cost_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict the test rows' costs with untuned boosted trees, and report the errors."""
-    return _test_model("boosted_cost_model", spark, data_dir, output_dir)
+def boosted_cost_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_leaf: int = BOOSTED_MIN_LEAF
+) -> DataFrame:
+    """Predict the test rows' costs with untuned boosted trees, and report their setting and errors."""
+    outputs, setting = OutputFolder(spark, output_dir), Boosting(min_leaf=min_leaf)
+    predictions = predict_trees(*_split(_modelling_rows(spark, data_dir)), PLAIN_FEATURES, setting)
+    report_setting(outputs, "boosted_cost_model", setting)
+    return report_model(outputs, "boosted_cost_model", predictions.drop(*PLAIN_FEATURES)).predictions
 
 
 def _search_neighbours(rows: DataFrame) -> tuple[dict[int, float | None], int]:
@@ -115,13 +131,16 @@ def knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search(training: DataFrame, test: DataFrame, grid: list[Ensemble], keys: tuple[str, ...] = ROW_ID) -> Search:
-    return search_trees(shuffled_folds(training, keys), test, PLAIN_FEATURES, ["power"], grid, "mae")
+    return search_trees(shuffled_folds(training, keys), test, PLAIN_FEATURES, ["power"], grid, "mae", keys)
 
 
-def _test_grid(name: str, varied: list[str], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+def _test_grid(
+    name: str, grid: list[Ensemble], varied: list[str], spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
     training, test = _split(_modelling_rows(spark, data_dir))
-    search = _search(training, test, TREE_GRIDS[name])
-    errors = report_model(OutputFolder(spark, output_dir), name, search.predictions).errors
+    outputs, search = OutputFolder(spark, output_dir), _search(training, test, grid)
+    report_setting(outputs, name, search.best)
+    errors = report_model(outputs, name, search.predictions).errors
     return search_scores(search, "cv_mae").select(
         *varied,
         "cv_mae",
@@ -134,21 +153,21 @@ def _test_grid(name: str, varied: list[str], spark: SparkSession, data_dir: str,
 @job
 def forest_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate forests of 500 trees over leaf size and depth, and test the best."""
-    return _test_grid("forest_grid_search", ["min_leaf", "max_depth"], spark, data_dir, output_dir)
+    return _test_grid("forest_grid_search", FOREST_GRID, ["min_leaf", "max_depth"], spark, data_dir, output_dir)
 
 
 @job
-def boosted_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_grid_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_leaf: int = BOOSTED_MIN_LEAF
+) -> DataFrame:
     """Cross-validate boosted trees over learning rate and depth, and test the best."""
-    return _test_grid("boosted_grid_search", ["learning_rate", "max_depth"], spark, data_dir, output_dir)
+    grid = [replace(setting, min_leaf=min_leaf) for setting in BOOSTING_GRID]
+    return _test_grid("boosted_grid_search", grid, ["learning_rate", "max_depth"], spark, data_dir, output_dir)
 
 
-@job
-def model_comparison_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train all eight models on one split, side by side, and compare their test errors."""
-    outputs = OutputFolder(spark, output_dir)
-    rows = _modelling_rows(spark, data_dir)
-    training, test = _split(rows)
+def _compare_models(rows: DataFrame, training: DataFrame, test: DataFrame, outputs: OutputFolder) -> Report:
+    """Train all eight models side by side, and write their predictions, errors and chosen settings."""
+    spark = outputs.spark
     best_settings = []
 
     def tuned_trees(name: str) -> DataFrame:
@@ -167,13 +186,37 @@ def model_comparison_job(spark: SparkSession, data_dir: str, output_dir: str | N
         "knn_grid_search": tuned_neighbours,
     }
     predictions = dict(zip(fits, concurrently(spark, fits.values())))
-    errors = report_models(outputs, "comparison", predictions, "row_id").errors
     chosen = small_table(spark, best_settings, f"{MODEL} string, setting string, cv_mae double")
     outputs.write("comparison_settings", chosen)
+    return report_models(outputs, "comparison", predictions, "row_id")
+
+
+@job
+def model_comparison_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train all eight models on one split, side by side, and compare their test errors."""
+    rows = _modelling_rows(spark, data_dir)
+    training, test = _split(rows)
+    errors = _compare_models(rows, training, test, OutputFolder(spark, output_dir)).errors
     baseline = F.lit(baseline_mae(training, test)).cast("double").alias("baseline_mae")
     return errors.select(MODEL, "n_test", "mean_cost", baseline, "mae", "mse", "mae_pct", "nmse_pct")
 
 
+@job
+def model_error_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each of the eight models' test error as a share of the mean cost of all rows, overall and per technology."""
+    rows = _modelling_rows(spark, data_dir)
+    predictions = _compare_models(rows, *_split(rows), OutputFolder(spark, output_dir)).predictions
+    scoped = rows.select("row_id", LABEL, F.explode(F.array(F.lit("all"), "id_tecnologia")).alias("scope"))
+    costs = scoped.groupBy("scope").agg(F.count("*").alias("n_rows"), F.avg(LABEL).alias("mean_cost_all"))
+    errors = (
+        predictions.join(scoped.drop(LABEL), "row_id")
+        .groupBy(MODEL, "scope")
+        .agg(F.count("*").alias("n_test"), mean_error("mae").alias("mae"))
+    )
+    share = rounded_percent(F.col("mae"), F.col("mean_cost_all")).alias("mae_pct_all")
+    return errors.join(costs, "scope").select(MODEL, "scope", "n_rows", "mean_cost_all", "n_test", "mae", share)
+
+
 @job
 def grouped_model_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Model the totals per month and technology instead of single plants, with a line and a tuned forest."""

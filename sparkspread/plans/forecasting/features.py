@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkspread.catalogue import job
-from sparkspread.operators.ordering import with_previous_row
+from sparkspread.operators.ordering import WINDOW_ROWS, largest_group, with_previous_row
 from sparkspread.operators.sampling import ROW_ID, consecutive_folds, mark_test_rows, stable_sample, training_and_test
 from sparkspread.operators.scaling import Scale, measure_scales, standardise
 from sparkspread.plans.exploration.frames import TABLE_ORDER, read_plant_totals
@@ -42,31 +42,43 @@ def technology_flags() -> dict[str, Column]:
     return {flag: F.expr(f"int(id_tecnologia = '{code}')") for flag, code in zip(TECHNOLOGY_FLAGS, TECHNOLOGIES)}
 
 
-def with_calendar_and_flags(rows: DataFrame) -> DataFrame:
-    """Add year, month, technology flags and `month_no`, which counts the months that occur without gaps."""
+def occurring_months(rows: DataFrame) -> list[int]:
+    """The different months of the rows, in order."""
     found = collect_bounded(rows.selectExpr("int(version_ym)").distinct(), MAX_MONTHS, "different months")
-    months = F.lit(sorted(month for (month,) in found)).cast("array<int>")
-    month_no = F.array_position(months, F.col("version_ym").cast("int")).cast("int")
+    return sorted(month for (month,) in found)
+
+
+def with_calendar_and_flags(rows: DataFrame, months: list[int] | None = None) -> DataFrame:
+    """Add year, month, technology flags and `month_no`: one more than the earlier `months`, by default the rows' own."""
+    numbered = F.lit(occurring_months(rows) if months is None else months).cast("array<int>")
+    month_no = F.size(F.filter(numbered, lambda month: month < F.col("version_ym").cast("int"))) + 1
     return rows.withColumns({**year_and_month(), "month_no": month_no, **technology_flags()})
 
 
-def with_previous_cost(rows: DataFrame) -> DataFrame:
+def with_previous_cost(rows: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """The rows whose plant and technology have an earlier month, with that month `previous_ym` and its cost `t1`.
 
-    The window runs over one row per month, however many rows a plant has. Should a month be there more
-    than once, its lowest cost stands for it.
+    Should a month be there more than once, its lowest cost stands for it. This is one window by plant. Only if a
+    plant has more than `window_rows` rows is it first reduced to one row per month, which is then joined back.
     """
-    history = Window.partitionBy("id_upr", "id_tecnologia").orderBy("version_ym")
-    months = rows.groupBy(*PLANT_MONTH).agg(F.min("cost").alias("cost"))
-    earlier = months.select(
-        *PLANT_MONTH, F.lag("cost").over(history).alias("t1"), F.lag("version_ym").over(history).alias("previous_ym")
-    )
-    return rows.join(earlier.dropna(subset="t1").hint("merge"), list(PLANT_MONTH))
+    plant = ["id_upr", "id_tecnologia"]
+    history = Window.partitionBy(*plant).orderBy(F.col("version_ym").cast("long"))
+    latest_and_lowest = F.max(F.struct("version_ym", (-F.col("cost")).alias("outlay")))
+
+    def with_earlier_month(months: DataFrame) -> DataFrame:
+        paired = months.withColumn("earlier", latest_and_lowest.over(history.rangeBetween(Window.unboundedPreceding, -1)))
+        added = {"t1": -F.col("earlier.outlay"), "previous_ym": F.col("earlier.version_ym")}
+        return paired.where("earlier IS NOT NULL").withColumns(added).drop("earlier")
+
+    if largest_group(rows, plant) <= window_rows:
+        return with_earlier_month(rows.select(*PLANT_MONTH, *(name for name in rows.columns if name not in PLANT_MONTH)))
+    earlier = with_earlier_month(rows.groupBy(*PLANT_MONTH).agg(F.min("cost").alias("cost"))).drop("cost")
+    return rows.join(earlier.hint("merge"), list(PLANT_MONTH))
 
 
-def engineered_features(totals: DataFrame) -> DataFrame:
+def engineered_features(totals: DataFrame, months: list[int] | None = None) -> DataFrame:
     """Keys, `cost` and the thirteen `ENGINEERED_FEATURES`, materialized for the many passes of a fit."""
-    rows = with_calendar_and_flags(materialize(without_refunds(totals)))
+    rows = with_calendar_and_flags(materialize(without_refunds(totals)), months)
     return materialize(with_previous_cost(rows).drop("previous_ym"))
 
 

@@ -1,5 +1,8 @@
 """Developing the chosen model, boosted trees, on the engineered features."""
 
+import json
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from itertools import product
 
@@ -9,32 +12,78 @@ from pyspark.sql import functions as F
 from sparkspread.catalogue import job
 from sparkspread.functions.dates import is_six_digits
 from sparkspread.models import LABEL, PREDICTION
-from sparkspread.models.metrics import MODEL, mean_error, worst_predictions
-from sparkspread.models.search import search_trees
-from sparkspread.models.trees import Boosting, predict_trees
-from sparkspread.operators.sampling import FOLDS, shuffled_folds
+from sparkspread.models.metrics import MODEL, mean_error, residual, residual_histograms, side_by_side, worst_predictions
+from sparkspread.models.search import TreeModel, search_trees
+from sparkspread.models.trees import BOOSTED_MIN_LEAF, Boosting, predict_trees
+from sparkspread.operators.sampling import FOLDS, mark_test_rows, shuffled_folds, training_and_test
+from sparkspread.operators.scaling import Scale, measure_scales, standardise
 from sparkspread.plans.exploration.frames import read_plant_totals
 from sparkspread.plans.forecasting.features import (
     CONTINUOUS_FEATURES,
     ENGINEERED_FEATURES,
     engineered_features,
+    occurring_months,
     scaled_split,
+    without_refunds,
 )
-from sparkspread.plans.forecasting.reporting import Report, report_models, search_scores
+from sparkspread.plans.forecasting.reporting import Report, report_models, report_setting, search_scores
 from sparkspread.plans.forecasting.residuals import WORST_ROWS
 from sparkspread.plans.margin.runs import MarginRun
-from sparkspread.plans.margin.wide_table import WIDE_OUTPUT, integral_costs
-from sparkspread.runtime import concurrently, materialize
+from sparkspread.plans.margin.stages import read_stages
+from sparkspread.plans.margin.wide_table import WIDE_OUTPUT, integral_costs, wide_margin
+from sparkspread.runtime import concurrently, materialize, small_table
+from sparkspread.sources.concept_rules import read_concept_rules
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.study import PLANT_MONTH
 
+MODEL_OUTPUT = "final_model"
+
 # The settings among which the final model is chosen.
 FINAL_GRID = [
     Boosting(rounds=500, learning_rate=rate, max_depth=depth, column_fraction=fraction)
     for rate, depth, fraction in product((0.01, 0.05, 0.11), range(3, 10), (0.3, 0.6, 0.9, 1.0))
 ]
 
-_predict_untuned = partial(predict_trees, features=ENGINEERED_FEATURES, setting=Boosting())
+
+@dataclass(frozen=True)
+class FinalModel:
+    """The tuned trees, with all that it takes to give new rows the features that the training rows had."""
+
+    trees: TreeModel
+    setting: Boosting
+    scales: dict[str, Scale]
+    months: list[int]
+
+    def forecast(self, totals: DataFrame) -> DataFrame:
+        """The `prediction` for each plant-month that is no refund and has a previous cost `t1`."""
+        features = engineered_features(totals, self.months).withColumn("unscaled", F.struct("power", "t1"))
+        predicted = self.trees.predict(standardise(features, self.scales))
+        return predicted.select(*PLANT_MONTH, "unscaled.*", LABEL, PREDICTION)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        self.trees.save(spark, folder)
+        described = json.dumps({"setting": asdict(self.setting), "scales": self.scales, "months": self.months})
+        small_table(spark, [(described,)], "value string").write.text(f"{folder}/description")
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "FinalModel":
+        """Read what `save` wrote."""
+        described = json.loads(spark.read.text(f"{folder}/description").first().value)
+        scales = {name: Scale(*scale) for name, scale in described["scales"].items()}
+        return FinalModel(TreeModel.load(spark, folder), Boosting(**described["setting"]), scales, described["months"])
+
+
+def _untuned_model(outputs: OutputFolder, name: str, min_leaf: int) -> Callable[..., DataFrame]:
+    """Boosted trees with their usual setting, which is reported under `name`."""
+    setting = Boosting(min_leaf=min_leaf)
+    report_setting(outputs, name, setting)
+    return partial(predict_trees, features=ENGINEERED_FEATURES, setting=setting)
+
+
+def _totals_of(wide: DataFrame) -> DataFrame:
+    dated = wide.where(is_six_digits(F.col("version_ym")))
+    return dated.select(*PLANT_MONTH, F.coalesce("power_mwh", F.lit(0)).alias("power"), integral_costs().alias(LABEL))
 
 
 def _read_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,19 +96,48 @@ def _one_column_per_model(report: Report, names: list[str]) -> DataFrame:
 
 
 @job
-def final_cost_model_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Tune boosted trees by five-fold squared error, and forecast the test rows with the best setting."""
-    outputs = OutputFolder(spark, output_dir)
-    training, test = scaled_split(_read_features(spark, data_dir))
-    search = search_trees(shuffled_folds(training), test, ENGINEERED_FEATURES, CONTINUOUS_FEATURES, FINAL_GRID, "mse")
+def final_cost_model_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_leaf: int = BOOSTED_MIN_LEAF
+) -> DataFrame:
+    """Tune boosted trees by five-fold squared error, save the best model and forecast the test rows with it."""
+    outputs, totals = OutputFolder(spark, output_dir), read_plant_totals(spark, data_dir)
+    months = occurring_months(without_refunds(totals))
+    sides = training_and_test(mark_test_rows(engineered_features(totals, months)))
+    scales = measure_scales(sides[0], ENGINEERED_FEATURES)
+    training, test = (standardise(side, scales) for side in sides)
+    grid = [replace(setting, min_leaf=min_leaf) for setting in FINAL_GRID]
+    search = search_trees(shuffled_folds(training), test, ENGINEERED_FEATURES, CONTINUOUS_FEATURES, grid, "mse")
+
     outputs.write("final_model_settings", search_scores(search, "cv_mse"))
+    outputs.save(MODEL_OUTPUT, partial(FinalModel(search.model, search.best, scales, months).save, spark))
     chosen = {name: F.lit(getattr(search.best, name)) for name in ("learning_rate", "max_depth", "column_fraction")}
     report = report_models(outputs, "final_model", {"tuned": search.predictions}, "row_id")
     return report.predictions.drop(MODEL).withColumns(chosen)
 
 
+def forecast_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Forecast the plants of the stage tables with the model that `final_cost_model_job` saved in `output_dir`."""
+    outputs = OutputFolder(spark, output_dir)
+    model = FinalModel.load(spark, outputs.location(MODEL_OUTPUT))
+    wide = wide_margin(read_stages(spark, data_dir), read_concept_rules(spark, data_dir))
+    return outputs.write("cost_forecasts", model.forecast(_totals_of(wide)))
+
+
+@job
+def final_model_scoring_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, train: bool = True
+) -> DataFrame:
+    """Forecast the costs of unseen plants with the reloaded final model, which is tuned first if `train` is set."""
+    folder = OutputFolder(spark, output_dir).path
+    if train:
+        final_cost_model_job(spark, data_dir, folder)
+    return forecast_with_saved_model(spark, data_dir, folder)
+
+
 @job
-def boosted_cv_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_cv_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_leaf: int = BOOSTED_MIN_LEAF
+) -> DataFrame:
     """Predict each training row from the other four folds with the untuned model: the score that tuning must beat.
 
     The report has the squared error of each fold, and their average under a null `fold_no`.
@@ -67,8 +145,9 @@ def boosted_cv_score(spark: SparkSession, data_dir: str, output_dir: str | None
     outputs = OutputFolder(spark, output_dir)
     training, _ = scaled_split(_read_features(spark, data_dir))
     folded, fold_no = shuffled_folds(training), F.col("fold_no")
+    predict = _untuned_model(outputs, "fold", min_leaf)
     fits = [
-        partial(_predict_untuned, folded.where(fold_no != fold), folded.where(fold_no == fold))
+        partial(predict, folded.where(fold_no != fold), folded.where(fold_no == fold))
         for fold in range(1, FOLDS + 1)
     ]
     held_out = reduce(DataFrame.unionByName, concurrently(spark, fits))
@@ -79,26 +158,37 @@ def boosted_cv_score(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 @job
-def lag_feature_trial(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lag_feature_trial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_leaf: int = BOOSTED_MIN_LEAF
+) -> DataFrame:
     """Forecast the same test rows with and without the plant's previous cost, to see whether it helps."""
     training, test = scaled_split(_read_features(spark, data_dir))
     variants = {"with_lag": ENGINEERED_FEATURES, "without_lag": [name for name in ENGINEERED_FEATURES if name != "t1"]}
-    fits = [partial(_predict_untuned, training, test, features=features) for features in variants.values()]
+    outputs = OutputFolder(spark, output_dir)
+    predict = _untuned_model(outputs, "lag_trial", min_leaf)
+    fits = [partial(predict, training, test, features=features) for features in variants.values()]
     predictions = dict(zip(variants, concurrently(spark, fits)))
-    report = report_models(OutputFolder(spark, output_dir), "lag_trial", predictions, "row_id")
+    report = report_models(outputs, "lag_trial", predictions, "row_id")
     return _one_column_per_model(report, list(variants))
 
 
+def _fit_and_refit(features: DataFrame, outputs: OutputFolder, min_leaf: int) -> tuple[Report, DataFrame]:
+    """The report of `first_prediction` and `second_prediction`, and the rows that were dropped in between."""
+    predict = _untuned_model(outputs, "refit", min_leaf)
+    first = predict(*scaled_split(features))
+    worst = F.broadcast(materialize(worst_predictions(first, WORST_ROWS).select("row_id", "rank_no")))
+    second = predict(*scaled_split(features.join(worst, "row_id", "left_anti")))
+    return report_models(outputs, "refit", {"first_prediction": first, "second_prediction": second}, "row_id"), worst
+
+
 @job
-def refit_without_worst_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refit_without_worst_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_leaf: int = BOOSTED_MIN_LEAF
+) -> DataFrame:
     """Fit, drop the five test rows predicted worst, then split, scale and fit anew."""
     features = _read_features(spark, data_dir)
-    first = _predict_untuned(*scaled_split(features))
-    worst = F.broadcast(materialize(worst_predictions(first, WORST_ROWS).select("row_id", "rank_no")))
-    second = _predict_untuned(*scaled_split(features.join(worst, "row_id", "left_anti")))
-    fits = {"first_prediction": first, "second_prediction": second}
-    report = report_models(OutputFolder(spark, output_dir), "refit", fits, "row_id")
-    predicted = _one_column_per_model(report, list(fits))
+    report, worst = _fit_and_refit(features, OutputFolder(spark, output_dir), min_leaf)
+    predicted = _one_column_per_model(report, ["first_prediction", "second_prediction"])
     return (
         features.join(predicted.drop(LABEL).hint("merge"), "row_id", "left")
         .join(worst, "row_id", "left")
@@ -106,21 +196,36 @@ def refit_without_worst_job(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def forecast_from_margin_run(spark: SparkSession, output_dir: str) -> DataFrame:
+def histograms_of_refit(predictions: DataFrame) -> DataFrame:
+    """From stored `refit_predictions`: the `original` residuals, and the refit's `trimmed` of their lowest, in 50 bins."""
+    first, second = (predictions.where(F.col(MODEL) == name) for name in ("first_prediction", "second_prediction"))
+    lowest = [row.row_id for row in second.orderBy(residual(), "row_id").limit(1).collect()]
+    series = side_by_side({"original": first, "trimmed": second.where(~F.col("row_id").isin(lowest))})
+    return residual_histograms(series).withColumnRenamed(MODEL, "series_name")
+
+
+@job
+def refit_residual_histograms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_leaf: int = BOOSTED_MIN_LEAF
+) -> DataFrame:
+    """The boosted model's histogram of test errors, beside that of its refit without the lowest residual."""
+    report, _ = _fit_and_refit(_read_features(spark, data_dir), OutputFolder(spark, output_dir), min_leaf)
+    return histograms_of_refit(report.predictions)
+
+
+def forecast_from_margin_run(spark: SparkSession, output_dir: str, min_leaf: int = BOOSTED_MIN_LEAF) -> DataFrame:
     """Train and test the untuned model on the wide table that a margin run saved, writing to the same folder."""
     outputs = OutputFolder(spark, output_dir)
-    totals = (
-        outputs.read(WIDE_OUTPUT)
-        .where(is_six_digits(F.col("version_ym")))
-        .select(*PLANT_MONTH, F.coalesce("power_mwh", F.lit(0)).alias("power"), integral_costs().alias(LABEL))
-    )
-    predictions = _predict_untuned(*scaled_split(engineered_features(totals), PLANT_MONTH))
+    sides = scaled_split(engineered_features(_totals_of(outputs.read(WIDE_OUTPUT))), PLANT_MONTH)
+    predictions = _untuned_model(outputs, "forecast", min_leaf)(*sides)
     return report_models(outputs, "forecast", {"untuned": predictions}, *PLANT_MONTH).predictions.drop(MODEL)
 
 
 @job
-def raw_to_forecast_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_to_forecast_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_leaf: int = BOOSTED_MIN_LEAF
+) -> DataFrame:
     """The whole study: every margin stage from the raw tables, then a model and its test forecasts."""
     run = MarginRun(spark, data_dir, output_dir)
     run.run()
-    return forecast_from_margin_run(spark, run.outputs.path)
+    return forecast_from_margin_run(spark, run.outputs.path, min_leaf)

@@ -1,8 +1,8 @@
 """The reports that modelling jobs write beside their results."""
 
 from collections.abc import Mapping
-from dataclasses import astuple, fields
-from typing import NamedTuple
+from dataclasses import asdict, astuple, fields
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +11,7 @@ from sparkspread.models.search import Search
 from sparkspread.runtime import small_table
 from sparkspread.sources.outputs import OutputFolder
 
-_COLUMN_TYPES = {int: "int", float: "double"}
+_COLUMN_TYPES = {int: "int", float: "double", bool: "boolean"}
 
 
 class Report(NamedTuple):
@@ -27,6 +27,13 @@ def report_model(outputs: OutputFolder, name: str, predictions: DataFrame) -> Re
     return Report(stored, outputs.write(f"{name}_errors", error_summary(stored)))
 
 
+def report_setting(outputs: OutputFolder, name: str, setting: Any, **figures: float) -> None:
+    """Write `<name>_setting`: one row with the parameters that a model was fitted with, and `figures` of the fit."""
+    values = asdict(setting) | figures
+    columns = ", ".join(f"{column} {_COLUMN_TYPES[type(value)]}" for column, value in values.items())
+    outputs.write(f"{name}_setting", small_table(outputs.spark, [tuple(values.values())], columns))
+
+
 def report_models(outputs: OutputFolder, name: str, predictions: Mapping[str, DataFrame], *keys: str) -> Report:
     """Write `<name>_predictions`, `<name>_errors` and `<name>_histograms`, each by `model_name`."""
     stored = outputs.write(f"{name}_predictions", side_by_side(predictions, *keys))

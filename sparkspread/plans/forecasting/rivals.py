@@ -7,17 +7,26 @@ from pyspark.sql import functions as F
 from sparkspread.catalogue import job
 from sparkspread.functions.dates import is_six_digits
 from sparkspread.functions.numbers import as_double, sum_or_zero
-from sparkspread.models import PREDICTION
-from sparkspread.models.trees import Boosting, fit_trees
+from sparkspread.models import LABEL, PREDICTION
+from sparkspread.models.metrics import mean_error, without_predictions
+from sparkspread.models.trees import BOOSTED_MIN_LEAF, Boosting, fit_trees
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.plans.exploration.cost_lines import cost_on_line, technology_cost_lines
 from sparkspread.plans.exploration.frames import read_plant_totals
 from sparkspread.plans.forecasting.features import TECHNOLOGY_FLAGS, technology_flags, without_refunds, year_and_month
-from sparkspread.plans.margin.stages import is_company, is_energy, read_stage, revenue_and_energy
+from sparkspread.plans.forecasting.reporting import report_setting
+from sparkspread.plans.margin.stages import (
+    energy_sum,
+    is_company,
+    is_energy,
+    read_stage,
+    read_stages,
+    revenue_and_energy,
+)
 from sparkspread.runtime import materialize
 from sparkspread.sources.concept_rules import COST_SIDE, read_concept_rules
 from sparkspread.sources.outputs import OutputFolder
-from sparkspread.study import PLANT_MONTH, RIVAL_COMPANIES
+from sparkspread.study import KNOWN_COMPANY, PLANT_MONTH, RIVAL_COMPANIES
 
 RIVAL_PLANT_MONTH = (*PLANT_MONTH, "id_grupo_empresarial")
 
@@ -70,15 +79,46 @@ def rival_plant_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def rival_cost_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train on the known plants, save the model, and forecast each rival plant's monthly cost with it."""
-    outputs = OutputFolder(spark, output_dir)
+def rival_cost_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the known plants' cost lines fit other plants and companies, wherever their booked costs are known."""
+    cost_concepts = read_concept_rules(spark, data_dir).on_side(COST_SIDE)
+    is_cost = (F.col("origin") != "market") & F.col("id_concepto_ctrl").isin(cost_concepts)
+    plant_months = (
+        read_stages(spark, data_dir)
+        .where(F.col("id_grupo_empresarial").isin(KNOWN_COMPANY, *RIVAL_COMPANIES) & (is_cost | is_energy()))
+        .groupBy(*RIVAL_PLANT_MONTH)
+        .agg(F.sum(F.when(is_cost, F.coalesce("valor", F.lit(0)))).alias(LABEL), energy_sum().alias("power_mwh"))
+        .dropna()
+    )
+    lines = broadcast_if_small(technology_cost_lines(spark, data_dir).dropna(subset="slope"))
+    scored = plant_months.join(lines, "id_tecnologia").withColumn(PREDICTION, cost_on_line("power_mwh"))
+    return scored.groupBy("id_grupo_empresarial", "id_tecnologia").agg(
+        F.count("*").alias("n_scored"),
+        F.sum(LABEL).cast("double").alias("booked_cost"),
+        F.sum(PREDICTION).alias("estimated_cost"),
+        mean_error("mae").alias("mae"),
+        mean_error("mse").alias("mse"),
+    )
+
+
+@job
+def rival_cost_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_leaf: int = BOOSTED_MIN_LEAF
+) -> DataFrame:
+    """Train on the known plants, save the model, and forecast each rival plant's monthly cost with it.
+
+    Without a known cost to learn from, no model is saved and the forecasts are null.
+    """
+    outputs, setting = OutputFolder(spark, output_dir), Boosting(min_leaf=min_leaf)
     derived = {**year_and_month(), **technology_flags()}
     known = materialize(without_refunds(read_plant_totals(spark, data_dir))).withColumns(derived)
-    outputs.save("cost_model", fit_trees(known, PUBLIC_FEATURES, Boosting()).save)
-
     production = rival_production(read_stage(spark, data_dir, "stage_market")).withColumns(as_double("power_mwh"))
     rivals = production.where(is_six_digits(F.col("version_ym"))).withColumns({"power": F.col("power_mwh"), **derived})
-    scored = PipelineModel.load(outputs.location("cost_model")).transform(rivals)
+    if known.isEmpty():
+        scored = without_predictions(rivals)
+    else:
+        outputs.save("cost_model", fit_trees(known, PUBLIC_FEATURES, setting).save)
+        report_setting(outputs, "cost_model", setting)
+        scored = PipelineModel.load(outputs.location("cost_model")).transform(rivals)
     forecasts = scored.select(*RIVAL_PLANT_MONTH, "power_mwh", F.col(PREDICTION).alias("predicted_cost"))
     return outputs.write("rival_cost_forecasts", forecasts)

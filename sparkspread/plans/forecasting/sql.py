@@ -154,3 +154,18 @@ RIVAL_PLANT_MARGINS = f"""{STAGES}
            intercept + slope * power_mwh AS estimated_cost, revenue + estimated_cost AS estimated_margin
     FROM {revenue_and_energy("version_ym", "id_upr", "id_tecnologia", "id_grupo_empresarial")}
     LEFT JOIN ({COST_LINES}) USING (id_tecnologia) WHERE id_grupo_empresarial IN ('EMPRESA2', 'EMPRESA3')"""
+
+BACKTESTED_LINES = f"""{STAGES},
+    booked AS (
+        SELECT version_ym, id_upr, id_tecnologia, id_grupo_empresarial, sum(coalesce(amount, 0)) AS cost FROM costs
+        WHERE id_concepto_ctrl IN (SELECT id_concepto_ctrl FROM concept_rules WHERE margin_side = 'cost') GROUP BY ALL),
+    produced AS (
+        SELECT version_ym, id_upr, id_tecnologia, id_grupo_empresarial, sum(coalesce(amount, 0)) AS mwh FROM market
+        WHERE id_unidad = 'MWH' GROUP BY ALL),
+    scored AS (
+        SELECT *, intercept + slope * mwh AS estimate
+        FROM booked NATURAL JOIN produced JOIN ({COST_LINES}) USING (id_tecnologia)
+        WHERE slope IS NOT NULL AND id_grupo_empresarial IN ('EMPRESA1', 'EMPRESA2', 'EMPRESA3'))
+    SELECT id_grupo_empresarial, id_tecnologia, count(*) AS n_scored, sum(cost)::DOUBLE AS booked_cost,
+           sum(estimate) AS estimated_cost, avg(abs(cost - estimate)) AS mae, avg((cost - estimate) ^ 2) AS mse
+    FROM scored GROUP BY ALL"""

@@ -15,7 +15,7 @@ from sparkspread.runtime import concurrently
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.streaming.sql import RIVAL_ESTIMATES
 from tests.awkward import awkward_tables
-from tests.builders import plant_month, write_tables
+from tests.builders import cost_row, market_row, plant_month, write_tables
 from tests.compare import assert_rows, duckdb_over
 from tests.fleet import fleet_tables
 
@@ -27,6 +27,7 @@ JOBS = [
     final_model.raw_to_forecast_run,
     rivals.rival_cost_forecast,
     comparison.model_comparison_job,
+    comparison.model_error_report,
     comparison.boosted_cost_model,
     comparison.rbf_svr_cost_model,
     comparison.grouped_model_job,
@@ -143,6 +144,52 @@ def test_the_final_model_is_the_best_of_its_grid_and_beats_the_untuned_one(runs,
     assert scores.cv_mse.min() < untuned.mse[untuned.fold_no.isna()].item()
 
 
+def test_the_saved_model_scores_new_rows_as_it_scored_the_test_rows(spark, runs, study_dir, tables):
+    run = runs[final_model.final_cost_model_job]
+    sql = f"SELECT * FROM ({PREVIOUS_COST_OF_PLANT}) JOIN (SELECT row_id, power_mwh FROM plant_months) USING (row_id)"
+    known, costs, energy = duckdb_over(study_dir).sql(sql).df().merge(run.result, on="row_id"), [], []
+    for row in known.itertuples():
+        plant = {"id_upr": f"copy {row.row_id}", "id_tecnologia": row.id_tecnologia}
+        costs += [cost_row(str(row.t1), version_ym=str(row.previous_ym), **plant)]
+        costs += [cost_row(str(row.t0), version_ym=str(row.version_ym), **plant)]
+        energy += [market_row(str(row.power_mwh), version_ym=str(row.version_ym), id_unidad="MWH", **plant)]
+    new_dir = tables(stage_costs=costs, stage_market=energy)
+    scored = final_model.final_model_scoring_job(spark, new_dir, run.outputs.path, train=False)
+    expected = [(f"copy {row.row_id}", row.t1, row.t0, row.prediction) for row in known.itertuples()]
+    assert_rows(scored.select("id_upr", "t1", "cost", "prediction"), expected)
+
+
+def test_errors_by_technology_add_up_to_those_of_the_comparison(runs, plain_rows):
+    report, compared = runs[comparison.model_error_report].result, runs[comparison.model_comparison_job].result
+    whole, parts = report[report.scope == "all"].set_index("model_name"), report[report.scope != "all"]
+    expected = pytest.approx(dict(zip(compared.model_name, compared.mae)))
+    assert whole.mae.to_dict() == expected
+    assert ((parts.mae * parts.n_test).groupby(parts.model_name).sum() / whole.n_test).to_dict() == expected
+    assert set(whole.n_rows) == {len(plain_rows)}
+    assert whole.mae_pct_all.tolist() == (100 * whole.mae / plain_rows.cost.mean()).round().tolist()
+
+
+def test_the_refit_histogram_leaves_out_only_the_lowest_residual(runs):
+    run = runs[final_model.refit_without_worst_job]
+    bins = final_model.histograms_of_refit(run.outputs.read("refit_predictions")).orderBy("bin_no").toPandas()
+    for series, column, skipped in (("original", "first_prediction", 0), ("trimmed", "second_prediction", 1)):
+        counts, edges = np.histogram(np.sort((run.result.cost - run.result[column]).dropna())[skipped:], 50)
+        assert bins.n_rows[bins.series_name == series].tolist() == counts.tolist()
+        assert bins.bin_low[bins.series_name == series].tolist() == pytest.approx(edges[:-1])
+
+
+def test_the_limits_of_a_fit_are_reported(runs):
+    assert runs[comparison.boosted_cost_model].report("boosted_cost_model_setting").min_leaf.item() == 20
+    fit = runs[comparison.rbf_svr_cost_model].report("rbf_svr_cost_model_setting").iloc[0]
+    assert fit.landmarks == 128 and fit.converged and 1 < fit.passes < fit.max_passes
+
+
+def test_without_known_costs_the_rival_forecasts_are_null(spark, tables):
+    production = [market_row("5", id_unidad="MWH", id_grupo_empresarial="EMPRESA2")]
+    result = rivals.rival_cost_forecast(spark, tables(plant_months=[plant_month(1, 7, 10)], stage_market=production))
+    assert_rows(result, [("201801", "U1", "NC", "EMPRESA2", 5.0, None)])
+
+
 def test_cross_validation_predicts_every_training_row_once(runs, engineered_rows):
     training, _ = _split(engineered_rows)
     result = runs[final_model.boosted_cv_score].result
@@ -197,6 +244,7 @@ def test_comparable_plant_months_are_the_nearest_on_scaled_features(spark, table
 def test_modelling_jobs_return_nothing_where_no_row_qualifies(spark, tables):
     data_dir = tables(plant_months=[plant_month(1, -5, 10)])
     jobs = [comparison.model_comparison_job, comparison.grouped_model_job, *JOBS[:5]]
+    jobs += [comparison.model_error_report, final_model.refit_residual_histograms, final_model.final_model_scoring_job]
     assert all(concurrently(spark, [lambda job=job: job(spark, data_dir).isEmpty() for job in jobs]))
 
 

@@ -1,16 +1,17 @@
 """Each learner against a brute-force version of it."""
 
-from dataclasses import asdict
-
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from sparkspread.models import cell_trees
+from sparkspread.models import search as searching
+from sparkspread.models.ensembles import row_draws
 from sparkspread.models.linear import predict_linear
 from sparkspread.models.metrics import error_summary
 from sparkspread.models.nearest import predict_nearest
-from sparkspread.models.search import search_trees
-from sparkspread.models.svr import predict_svr
+from sparkspread.models.search import TreeModel, search_trees
+from sparkspread.models.svr import Svr, fit_svr, predict_svr
+from sparkspread.models.tree_shapes import grow
 from sparkspread.models.trees import Boosting, Forest, predict_trees
 from sparkspread.operators.sampling import shuffled_folds
 from sparkspread.runtime import small_table
@@ -78,77 +79,123 @@ def test_support_vector_regression_is_close_to_the_exact_solution(spark, stepped
     assert np.abs(found - _exact_svr(*standard, c=0.1, epsilon=0.1)).mean() < 0.02
 
 
-def _recursive_tree(points, targets, weights, depth, min_leaf):
-    """Predictions for the rows themselves, trying every cut of every feature."""
+def test_support_vector_regression_says_when_it_stopped_early(spark, stepped):
+    table = _table(spark, *stepped)
+    assert fit_svr(table, table, FEATURES, Svr(landmarks=8, max_passes=2))[1:] == (2, False)
+
+
+def test_neighbours_can_be_told_apart_by_more_decimals(spark):
+    training, query = _table(spark, [(0, 0, 0.001), (0, 0, 0.004)], [-1, -2]), _table(spark, [(0, 0, 0.003)], [0])
+    assert predict_nearest(training, query, FEATURES, k=1, decimals=3).first().prediction == -2
+
+
+def _recursive_tree(points, targets, weights, depth, min_leaf, choosers=None):
+    """Predictions for the rows themselves, trying every cut of every feature on the rows weighted by `choosers`."""
+    choosers = weights if choosers is None else choosers
 
     def squared_error(side):
-        return weights[side] @ np.square(targets[side] - np.average(targets[side], weights=weights[side]))
+        return choosers[side] @ np.square(targets[side] - np.average(targets[side], weights=choosers[side]))
+
+    def limits(values):
+        seen = np.unique(values[choosers > 0])
+        return (seen[:-1] + seen[1:] - 1) // 2
 
-    sides = [values <= limit for values in points.T for limit in np.unique(values)] if depth else []
-    sides = [left for left in sides if min(weights[left].sum(), weights[~left].sum()) >= min_leaf]
+    sides = [values <= limit for values in points.T for limit in limits(values)] if depth else []
+    sides = [left for left in sides if min(choosers[left].sum(), choosers[~left].sum()) >= min_leaf]
     predictions = np.full(len(targets), np.average(targets, weights=weights))
     if sides:
         left = min(sides, key=lambda side: squared_error(side) + squared_error(~side))
         for side in (left, ~left):
-            predictions[side] = _recursive_tree(points[side], targets[side], weights[side], depth - 1, min_leaf)
+            below = (points[side], targets[side], weights[side], depth - 1, min_leaf, choosers[side])
+            predictions[side] = _recursive_tree(*below)
     return predictions
 
 
-@pytest.mark.parametrize("min_leaf, usable", [(1, [True, True, True]), (25, [True, False, True])])
-def test_trees_grown_together_equal_trees_grown_one_node_at_a_time(stepped, min_leaf, usable):
+def test_trees_grown_together_equal_trees_grown_one_node_at_a_time(stepped):
     points, targets = stepped[0].round(), stepped[1] + np.random.default_rng(1).random(400)
-    weights = np.random.default_rng(6).poisson(1, (2, 400))
-    levels = cell_trees.grow(cell_trees.Cuts(points.T), np.array(usable), weights, targets, 5, min_leaf)
-    for depth, (values, nodes) in enumerate(levels, start=1):
-        for weight, node in zip(weights, nodes):
-            drawn = weight > 0
-            expected = _recursive_tree(points[drawn][:, usable], targets[drawn], weight[drawn], depth, min_leaf)
-            assert values[node[drawn]] == pytest.approx(expected)
+    bins, weights = points.T.astype(np.uint8), np.random.default_rng(6).poisson(1, (3, 400)).astype(float)
+    usable, depths, floors = np.array([[1, 1, 1], [1, 0, 1], [0, 1, 0]], bool), np.array([5, 4, 1]), np.array([1, 25, 3])
+    trees = grow(bins, weights, np.tile(targets, (3, 1)), usable, depths, floors)
+    leaves = trees.leaves(bins)
+    found = trees.values(trees.totals(leaves, weights, targets), floors, np.ones(3))[leaves]
+    for tree, drawn in enumerate(weights > 0):
+        expected = _recursive_tree(points[:, usable[tree]], targets, weights[tree], depths[tree], floors[tree])
+        assert found[tree, drawn] == pytest.approx(expected[drawn])
 
 
-def test_a_small_forest_read_off_a_large_one_equals_one_grown_alone(stepped):
-    cells = (stepped[0].round().T, np.ones(400, int), stepped[1])
-    small, large = asdict(Forest(n_trees=30, max_depth=2)), asdict(Forest(n_trees=70, max_depth=6))
-    assert cell_trees.forest(*cells, [small, large], 1)[0] == pytest.approx(cell_trees.forest(*cells, [small], 1)[0])
+@pytest.fixture
+def study(spark, stepped):
+    """Folded rows on a coarse grid, and for each row its point, cost, fold and hashed key."""
+    points, costs = stepped[0] // [10, 1, 1], stepped[1]
+    folded = shuffled_folds(_table(spark, points, costs))
+    folds, keys = np.array(folded.orderBy("row_id").select("fold_no", F.xxhash64(F.lit(42), "row_id")).collect()).T
+    return folded, points, costs, folds, keys.copy()
 
 
-def test_a_search_on_cells_scores_like_boosting_on_the_rows(spark, stepped):
-    points, costs = (stepped[0] // [10, 1, 1]), stepped[1]
-    folded = shuffled_folds(_table(spark, points, costs))
-    folds = np.array([row.fold_no for row in folded.orderBy("row_id").collect()])
-    grid = [Boosting(rounds=5, learning_rate=rate, max_depth=3, row_fraction=1.0) for rate in (0.1, 0.5)]
-    errors = [
-        np.abs(cell_trees.boost(points.T, 1 * (folds != fold), costs, list(map(asdict, grid)), 0) - costs)
-        for fold in range(1, 6)
-    ]
-    expected = np.mean([error[:, folds == fold].mean(axis=1) for fold, error in enumerate(errors, start=1)], axis=0)
-    search = search_trees(folded, folded, FEATURES, ["a"], grid, "mae")
-    assert list(search.scores.values()) == pytest.approx(expected)
+def _boosted_error(study, setting, chooses):
+    """Cross-validated boosting on single rows. `chooses(round + fold)` says which rows may choose the splits."""
+    _, points, costs, folds, keys = study
+    errors = []
+    for fold in range(1, 6):
+        fitted = np.full(len(costs), costs[folds != fold].mean())
+        for number, draws in enumerate(row_draws(keys.view(np.uint64), np.arange(setting.rounds))):
+            drawn = 1.0 * ((draws < setting.row_fraction) & (folds != fold))
+            tree = _recursive_tree(points, costs - fitted, drawn, setting.max_depth, 1, drawn * chooses(number + fold))
+            fitted += setting.learning_rate * tree
+        errors.append(np.abs(costs - fitted)[folds == fold].mean())
+    return np.mean(errors)
+
+
+def test_rows_are_drawn_one_by_one_and_anew_for_each_tree():
+    drawn = row_draws(np.arange(20_000, dtype=np.uint64), np.arange(2)) < 0.7
+    assert [*drawn.mean(axis=1), drawn.all(axis=0).mean()] == pytest.approx([0.7, 0.7, 0.49], abs=0.015)
+
+
+def test_a_search_equals_boosting_on_single_rows_whose_shards_take_turns(study):
+    setting, (folded, *_, keys) = Boosting(rounds=4, learning_rate=0.5, max_depth=2, min_leaf=1), study
+    search = search_trees(folded, folded, FEATURES, [], [setting], "mae", rounds_per_turn=1)
+    assert search.scores[setting] == pytest.approx(_boosted_error(study, setting, lambda no: keys % 4 == no % 4))
+
+
+def test_a_search_is_close_to_textbook_boosting_and_equals_it_on_one_shard(study, monkeypatch):
+    grid = [Boosting(rounds=12, learning_rate=rate, max_depth=depth, min_leaf=1) for rate, depth in ((0.05, 2), (0.1, 3))]
+    textbook = [_boosted_error(study, setting, lambda _: True) for setting in grid]
+    sharded = search_trees(study[0], study[0], FEATURES, [], grid, "mae")
+    assert list(sharded.scores.values()) == pytest.approx(textbook, rel=0.05)
+    monkeypatch.setattr(searching, "shard_count", lambda _: 1)
+    whole = search_trees(study[0], study[0], FEATURES, [], grid, "mae", rounds_per_turn=5)
+    assert list(whole.scores.values()) == pytest.approx(textbook)
+
+
+def test_a_small_forest_read_off_a_large_one_equals_one_grown_alone(study):
+    small, large = Forest(n_trees=12, max_depth=2), Forest(n_trees=32, max_depth=6)
+    together, alone = (search_trees(study[0], study[0], FEATURES, [], grid, "mae") for grid in ([small, large], [small]))
+    assert together.scores[small] == pytest.approx(alone.scores[small])
+
+
+def test_no_shard_holds_much_of_the_table():
+    for n_rows in (10, 2_500, 10**6, 10**10):
+        assert n_rows / searching.shard_count(n_rows) <= min(n_rows / 4, searching.SHARD_ROWS)
 
 
 @pytest.mark.parametrize(
     "grid",
     [
         [Forest(n_trees=10, max_depth=1), Forest(n_trees=10, max_depth=5)],
-        [Boosting(rounds=6, learning_rate=0.5, max_depth=depth, min_leaf=5) for depth in (1, 5)],
+        [Boosting(rounds=9, learning_rate=0.5, max_depth=depth, min_leaf=5) for depth in (1, 5)],
     ],
     ids=["forest", "boosting"],
 )
-def test_with_too_many_cells_spark_ml_finds_the_same_setting(spark, stepped, grid):
+def test_the_best_model_is_accurate_and_predicts_the_same_after_saving(spark, stepped, grid, output_dir):
     table = _table(spark, *stepped)
     folded, test = shuffled_folds(table.where("row_id >= 50")), table.where("row_id < 50")
-    for max_cells in (10**6, 0):
-        search = search_trees(folded, test, FEATURES, ["a"], grid, "mse", max_cells)
-        assert search.best == grid[1]
-        assert search.predictions.columns == [*test.columns, "prediction"]
-        assert error_summary(search.predictions).first().mae < 0.2 * stepped[1].std()
-
-
-def test_an_unbinned_feature_with_many_values_is_not_sent_to_tasks(spark, monkeypatch):
-    monkeypatch.delattr("sparkspread.models.search._predict_cells")
-    table = spark.range(1_200).selectExpr("id AS row_id", "double(id) AS a", "if(id < 600, -1L, -9L) AS cost")
-    search = search_trees(shuffled_folds(table), table, ["a"], [], [Forest(n_trees=2, max_depth=1)], "mae")
-    assert search.scores[search.best] < 0.5
+    search = search_trees(folded, test, FEATURES, ["a"], grid, "mse", rounds_per_turn=3)
+    assert search.best == grid[1]
+    assert search.predictions.columns == [*test.columns, "prediction"]
+    assert error_summary(search.predictions).first().mae < 0.2 * stepped[1].std()
+    search.model.save(spark, output_dir)
+    reloaded = TreeModel.load(spark, output_dir).predict(test)
+    assert _predictions(reloaded).tolist() == _predictions(search.predictions).tolist()
 
 
 def test_trees_do_not_depend_on_how_the_rows_are_laid_out(spark, stepped):
