@@ -1,68 +1,31 @@
 """Keeping stored settlement tables current as deliveries come in, without reading history again."""
 
-from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkspread.catalogue import job
 from sparkspread.functions.dates import parse_timestamp
 from sparkspread.functions.numbers import as_double
+from sparkspread.plans.settlements.deliveries import apply_backlog
 from sparkspread.plans.settlements.monthly import PLANT_MARKET_MONTH, add_up, is_studied_plant, sum_nets, with_nets
 from sparkspread.runtime import materialize
-from sparkspread.sources.incremental import Delivery, IncrementalTable, by_month
+from sparkspread.sources.incremental import Delivery, IncrementalTable, by_month, by_trading_day
+from sparkspread.sources.listing import added_since, data_files, snapshot
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.sources.schemas import TRADE_COLUMNS
-from sparkspread.sources.tables import read_table
+from sparkspread.sources.tables import read_table, table_path
 
 UNIT_MONTH = ("version_ym", "id_upr")
-_EXTRACTION = ("version_ym", *TRADE_COLUMNS, "extracted_at")
+_EXTRACTION = (*TRADE_COLUMNS, "extracted_at")
 
-# The deliveries of this feed are numbered by the last second of load time that they cover.
-_LOAD_FEED = "loads"
+# The note of this feed is a snapshot of the files whose rows the table includes.
+_HISTORY_FEED = "history"
 
 _add_unit_months = partial(add_up, keys=UNIT_MONTH)
 
 
-class _Loads(NamedTuple):
-    """The size of a backlog, and its earliest and latest readable load time in seconds."""
-
-    n_rows: int
-    earliest: int
-    latest: int
-
-
-def _load_second() -> Column:
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return (parse_timestamp(F.col("fc_carga")) - epoch).cast("bigint")
-
-
-def _measure_loads(trades: DataFrame) -> _Loads:
-    loads = trades.groupBy("fc_carga").count()
-    measured = loads.agg(F.sum("count"), F.min(_load_second()), F.max(_load_second())).first()
-    return _Loads(*(value or 0 for value in measured))
-
-
-def deliveries_by_load_time(
-    trades: DataFrame, table: IncrementalTable, count: int
-) -> Iterator[tuple[Delivery, DataFrame]]:
-    """Cut a backlog for `table` into equal spans of load time. Unreadable times go with the first span.
-
-    Deliveries are named after their backlog, so it is recognised when it comes again. A backlog that
-    starts like an earlier one but holds other rows would count trades twice, and is refused.
-    """
-    loads = _measure_loads(trades)
-    start = f"loads from {loads.earliest} "
-    feed = f"{start}to {loads.latest}, {loads.n_rows} rows"
-    if any(known != feed and known.startswith(start) for known in table.feeds()):
-        raise ValueError(f"{table.path} already holds a part of these trades; deliver only the new ones.")
-    span_no = F.floor((_load_second() - loads.earliest) * count / (loads.latest - loads.earliest + 1))
-    for number in range(count):
-        yield Delivery(feed, number), trades.where(F.coalesce(span_no, F.lit(0)) == number)
-
-
 def merge_monthly_totals(table: IncrementalTable, delivery: Delivery, trades: DataFrame) -> None:
     """Add a delivery to stored totals per plant, market and month. Late trades go to their own month."""
     totals = sum_nets(with_nets(trades.where(is_studied_plant())), PLANT_MARKET_MONTH)
@@ -73,9 +36,7 @@ def merge_monthly_totals(table: IncrementalTable, delivery: Delivery, trades: Da
 def settlement_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the trades into stored monthly totals, one delivery at a time; a restart goes on where it stopped."""
     table = IncrementalTable(OutputFolder(spark, output_dir), "monthly_totals", by_month())
-    backlog = read_table(spark, data_dir, "market_settlements")
-    for delivery, trades in deliveries_by_load_time(backlog, table, count=3):
-        merge_monthly_totals(table, delivery, trades)
+    apply_backlog(table, read_table(spark, data_dir, "market_settlements"), 3, merge_monthly_totals)
     return table.read().select(*PLANT_MARKET_MONTH, "euros", "mwh", "n_rows").withColumns(as_double("euros", "mwh"))
 
 
@@ -95,10 +56,8 @@ def upsert_restatements(table: IncrementalTable, delivery: Delivery, trades: Dat
 @job
 def settlement_restatement_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the current figures of every daily trade, where a later extraction replaces an earlier one."""
-    table = IncrementalTable(OutputFolder(spark, output_dir), "current_trades", by_month())
-    backlog = read_table(spark, data_dir, "market_settlements")
-    for delivery, trades in deliveries_by_load_time(backlog, table, count=2):
-        upsert_restatements(table, delivery, trades)
+    table = IncrementalTable(OutputFolder(spark, output_dir), "current_trades", by_trading_day())
+    apply_backlog(table, read_table(spark, data_dir, "market_settlements"), 2, upsert_restatements)
     extracted_on = F.col("extracted_at").cast("date").alias("extracted_on")
     current = table.read().select(*TRADE_COLUMNS, extracted_on, "n_rows", "euros", "mwh")
     return current.withColumns(as_double("euros", "mwh"))
@@ -108,30 +67,40 @@ def _unit_month_totals(trades: DataFrame) -> DataFrame:
     return sum_nets(with_nets(trades.where(is_studied_plant())), UNIT_MONTH)
 
 
-def refresh_months(table: IncrementalTable, delivery: Delivery, trades: DataFrame) -> DataFrame:
-    """Add a load to stored totals per unit and month; return the months it touches, before and after."""
-    new = materialize(_unit_month_totals(trades))
-    table.merge(delivery, new, _add_unit_months)
-    # Deriving the earlier figure from the later one keeps the report the same when a refresh is repeated.
-    after = table.read(table.periods_of(new)).selectExpr(
-        *UNIT_MONTH, "euros AS euros_before", "euros AS euros_after", "0L AS n_new_rows"
-    )
-    undone = new.selectExpr(*UNIT_MONTH, "-euros AS euros_before", "0 AS euros_after", "n_rows AS n_new_rows")
-    return add_up(after.unionByName(undone), UNIT_MONTH)
+def split_off_newest_load(trades: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earlier trades, and those with the latest readable load time, chosen by a filter that reaches the scan."""
+    latest = trades.select("fc_carga").distinct().agg(F.max_by("fc_carga", parse_timestamp(F.col("fc_carga")))).first()[0]
+    is_newest = F.col("fc_carga") == F.lit(latest)
+    return trades.where(~is_newest.eqNullSafe(True)), trades.where(is_newest)
 
 
 @job
 def settlement_month_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite just the months that the newest load touches, and show how their euros moved.
 
-    Earlier loads that the table lacks are stored first. Only the first run into a folder takes rows with an
-    unreadable load time, since later runs cannot tell whether they are new.
+    The stored totals always end up as those of the whole history. If files were only added to it since the last
+    refresh, just these are read. Otherwise all totals are taken anew, and the months that differ are replaced.
     """
     table = IncrementalTable(OutputFolder(spark, output_dir), "unit_month_totals", by_month())
+    files = data_files(spark, table_path(data_dir, "market_settlements"))
     trades = read_table(spark, data_dir, "market_settlements")
-    latest, stored_until = _measure_loads(trades).latest, table.feeds().get(_LOAD_FEED)
-    is_newest = _load_second().eqNullSafe(latest)
-    is_missing = ~is_newest if stored_until is None else ~is_newest & (_load_second() > stored_until)
-    table.merge(Delivery(_LOAD_FEED, latest - 1), _unit_month_totals(trades.where(is_missing)), _add_unit_months)
-    moved = refresh_months(table, Delivery(_LOAD_FEED, latest), trades.where(is_newest))
-    return moved.withColumns(as_double("euros_before", "euros_after"))
+    earlier, newest = map(_unit_month_totals, split_off_newest_load(trades))
+    newest, number = materialize(newest), table.feeds().get(_HISTORY_FEED, 0)
+
+    # Files in subfolders, or one that arrived a moment ago, are not in the listing, which then vouches for nothing.
+    listed = snapshot(files) if len(files) == len(trades.inputFiles()) else None
+    added = added_since(table.notes().get(_HISTORY_FEED), files) if listed else None
+    if added is None and table.exists():
+        table.replace(Delivery(_HISTORY_FEED, number + 1, listed), _unit_month_totals(trades))
+    elif added is None:
+        table.merge(Delivery(_HISTORY_FEED, 1), earlier, _add_unit_months)
+        table.merge(Delivery(_HISTORY_FEED, 2, listed), newest, _add_unit_months)
+    elif added:
+        arrived = _unit_month_totals(spark.read.schema(trades.schema).parquet(*added))
+        table.merge(Delivery(_HISTORY_FEED, number + 1, listed), arrived, _add_unit_months)
+
+    # Deriving the earlier figure from the later one keeps the report the same when a refresh is repeated.
+    touched = table.read(table.periods_of(newest))
+    after = touched.selectExpr(*UNIT_MONTH, "euros AS euros_before", "euros AS euros_after", "0L AS n_new_rows")
+    undone = newest.selectExpr(*UNIT_MONTH, "-euros AS euros_before", "0 AS euros_after", "n_rows AS n_new_rows")
+    return add_up(after.unionByName(undone), UNIT_MONTH).withColumns(as_double("euros_before", "euros_after"))

@@ -36,10 +36,6 @@ class CommitLog:
         """A folder name for the next commit's data that no failed attempt has used."""
         return f"v{self._latest_number() + 1:06d}-{uuid.uuid4().hex[:8]}"
 
-    def partition_values(self, version: str, column: str) -> list[str]:
-        """The values of `column` for which a partitioned version has a folder."""
-        return [name.removeprefix(f"{column}=") for name in self._names(f"{version}/{column}=*")]
-
     def unused_versions(self) -> list[str]:
         """The versions that the newest record does not name: replaced ones, and those of failed attempts."""
         record = json.dumps(self.latest())

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkspread.functions.dates import is_six_digits
+from sparkspread.functions.dates import day_of_timestamp, is_six_digits
 from sparkspread.runtime import materialize, small_table
 from sparkspread.sources.commits import CommitLog
 from sparkspread.sources.outputs import OutputFolder
@@ -15,12 +15,20 @@ from sparkspread.sources.outputs import OutputFolder
 UNDATED = "undated"
 MAX_FOLDERS_PER_PERIOD = 100
 
+# Periods whose names begin alike, which are the days of a month, share a folder. That spares a small table hundreds
+# of tiny files, while in a large one each day has files of its own and Parquet's statistics skip the others.
+_SHELF_NAME_LENGTH = len("yyyy-MM")
+
 
 class Delivery(NamedTuple):
-    """Names a batch of changes. A feed that sends many batches numbers them upward."""
+    """Names a batch of changes. A feed that sends many batches numbers them upward.
+
+    The `note`, anything that JSON can hold, is committed with the changes and replaces the feed's previous one.
+    """
 
     feed: str
     number: int = 0
+    note: Any = None
 
 
 def by_month() -> Column:
@@ -29,6 +37,11 @@ def by_month() -> Column:
     return F.when(is_six_digits(month), month).otherwise(UNDATED)
 
 
+def by_trading_day() -> Column:
+    """One period per day of `fc_periodo`, for tables with a row per trade. Malformed days share one."""
+    return F.coalesce(day_of_timestamp(F.col("fc_periodo")).cast("string"), F.lit(UNDATED))
+
+
 def by_year() -> Column:
     """One period per year of `version_ym`, for figures that depend on other months of their year."""
     year = F.col("version_ym").substr(1, 4)
@@ -56,6 +69,10 @@ class IncrementalTable:
         """The number of the latest delivery of each feed."""
         return self._state()["deliveries"]
 
+    def notes(self) -> dict[str, Any]:
+        """The note of the latest delivery of each feed."""
+        return self._state().get("notes", {})
+
     def has_applied(self, delivery: Delivery) -> bool:
         """Whether the table already includes a delivery."""
         latest = self.feeds().get(delivery.feed)
@@ -90,6 +107,18 @@ class IncrementalTable:
         state["folders"].update({period: [version] for period in touched})
         self._commit(state, delivery, changes.schema)
 
+    def replace(self, delivery: Delivery, rows: DataFrame) -> None:
+        """Make the table equal to `rows`, rewriting only the periods in which it differs."""
+        if self.has_applied(delivery):
+            return
+        state, rows = self._state(), materialize(rows)
+        stored = self._load(state, state["folders"], rows.schema)
+        changed = self.periods_of(rows.exceptAll(stored).union(stored.exceptAll(rows)))
+        version = self._write(rows.where(self._period.isin(changed)))
+        state["folders"] = {period: folders for period, folders in state["folders"].items() if period not in changed}
+        state["folders"].update({period: [version] for period in self._periods_in(version)})
+        self._commit(state, delivery, rows.schema)
+
     def append(self, delivery: Delivery, rows: DataFrame) -> None:
         """Add `rows`. Stored rows are rewritten only to unite a period that is spread over too many folders."""
         if self.has_applied(delivery):
@@ -98,7 +127,7 @@ class IncrementalTable:
         scattered = [period for period, versions in state["folders"].items() if len(versions) >= MAX_FOLDERS_PER_PERIOD]
         version = self._write(rows.unionByName(self._load(state, scattered, rows.schema)))
         state["folders"].update({period: [] for period in scattered})
-        for period in self._commits.partition_values(version, "period"):
+        for period in self._periods_in(version):
             state["folders"].setdefault(period, []).append(version)
         self._commit(state, delivery, rows.schema)
 
@@ -106,22 +135,27 @@ class IncrementalTable:
         return self._commits.latest() or {"folders": {}, "deliveries": {}}
 
     def _load(self, state: dict[str, Any], periods: Iterable[str], schema: StructType) -> DataFrame:
-        folders = [
-            f"{self.path}/{version}/period={period}"
-            for period in periods
-            for version in state["folders"].get(period, [])
-        ]
-        if not folders:
+        wanted = [(version, period) for period in periods for version in state["folders"].get(period, [])]
+        if not wanted:
             return small_table(self._spark, [], schema.toDDL())
-        return self._spark.read.schema(schema).parquet(*folders)
+        folders = sorted({f"{self.path}/{version}/shelf={period[:_SHELF_NAME_LENGTH]}" for version, period in wanted})
+        stored = self._spark.read.schema(f"{schema.toDDL()}, piece string").parquet(*folders)
+        pieces = ", ".join(f"'{version}/{period}'" for version, period in wanted)
+        return stored.where(f"piece IN ({pieces})").drop("piece")
 
     def _write(self, rows: DataFrame) -> str:
         version = self._commits.next_version()
-        # Rebalancing gives a small period one file and splits a large one over many tasks.
-        balanced = rows.withColumn("period", self._period).hint("rebalance", "period")
-        balanced.write.partitionBy("period").parquet(f"{self.path}/{version}")
+        placed = {"shelf": self._period.substr(1, _SHELF_NAME_LENGTH), "piece": F.concat(F.lit(f"{version}/"), self._period)}
+        # Rebalancing lets small periods share a file and splits a large one over many tasks.
+        balanced = rows.withColumns(placed).hint("rebalance", "piece").sortWithinPartitions(*placed)
+        balanced.write.partitionBy("shelf").parquet(f"{self.path}/{version}")
         return version
 
+    def _periods_in(self, version: str) -> list[str]:
+        pieces = self._spark.read.schema("piece string").parquet(f"{self.path}/{version}")
+        return pieces.agg(F.collect_set(F.substring_index("piece", "/", -1))).first()[0]
+
     def _commit(self, state: dict[str, Any], delivery: Delivery, schema: StructType) -> None:
         state["deliveries"][delivery.feed] = delivery.number
+        state.setdefault("notes", {})[delivery.feed] = delivery.note
         self._commits.commit({**state, "schema": schema.jsonValue()})

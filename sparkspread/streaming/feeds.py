@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sparkspread.sources.folders import file_stream
 from sparkspread.sources.incremental import Delivery, IncrementalTable
+from sparkspread.sources.listing import data_files, is_folder
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.sources.schemas import SCHEMAS
 from sparkspread.sources.tables import read_table, table_path
@@ -23,18 +24,20 @@ def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: in
 def replay_table(outputs: OutputFolder, data_dir: str, name: str, without: Sequence[str] = ()) -> DataFrame:
     """A stored table, `without` some columns, as a stream of several batches: a backfill.
 
-    A table with enough files is streamed where it lies. One with fewer is first cut into pieces, once,
-    so that a restart meets the files that its checkpoint knows.
+    A folder is watched where it lies, so a later run finds the files that were added. A table that is one file
+    cannot be watched. Its rows are copied to a feed folder in pieces, and each later run adds those that the
+    feed lacks, whether because the file has grown or because the copy was interrupted.
     """
-    table, folder = read_table(outputs.spark, data_dir, name), table_path(data_dir, name)
-    pieces = f"{name}_feed"
-    if len(table.inputFiles()) < REPLAY_BATCHES and not outputs.has(pieces):
-        rows_per_file = math.ceil(table.count() / REPLAY_BATCHES)
-        outputs.save(pieces, table.drop(*without).write.option("maxRecordsPerFile", rows_per_file).parquet)
-    if outputs.has(pieces):
-        table, folder = outputs.read(pieces), outputs.location(pieces)
-    files_per_batch = max(1, len(table.inputFiles()) // REPLAY_BATCHES)
-    return watch_table(outputs.spark, folder, name, files_per_batch).drop(*without)
+    spark, folder = outputs.spark, table_path(data_dir, name)
+    rows = read_table(spark, data_dir, name).drop(*without)
+    if not is_folder(spark, folder) or is_folder(spark, f"{outputs.path}/{name}_feed"):
+        folder = f"{outputs.path}/{name}_feed"
+        fed = data_files(spark, folder)
+        unfed = rows.exceptAll(spark.read.schema(rows.schema).parquet(folder)) if fed else rows
+        if (n_rows := unfed.count()) or not fed:
+            unfed.write.option("maxRecordsPerFile", math.ceil(n_rows / REPLAY_BATCHES)).parquet(folder, mode="append")
+    files_per_batch = max(1, len(spark.read.schema(rows.schema).parquet(folder).inputFiles()) // REPLAY_BATCHES)
+    return watch_table(spark, folder, name, files_per_batch).drop(*without)
 
 
 def deliver_to(

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,6 +10,7 @@ from sparkspread.catalogue import job
 from sparkspread.functions.dates import day_of_timestamp
 from sparkspread.functions.numbers import as_double
 from sparkspread.operators.joins import broadcast_if_small
+from sparkspread.plans.settlements.deliveries import row_fingerprint
 from sparkspread.plans.settlements.monthly import (
     PLANT_MARKET_MONTH,
     add_up,
@@ -21,7 +22,7 @@ from sparkspread.plans.settlements.monthly import (
 )
 from sparkspread.plans.settlements.updates import UNIT_MONTH
 from sparkspread.runtime import materialize
-from sparkspread.sources.incremental import UNDATED, Delivery, IncrementalTable, by_month
+from sparkspread.sources.incremental import UNDATED, Delivery, IncrementalTable, by_month, by_trading_day
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.sources.schemas import HOURLY_COLUMNS
 from sparkspread.sources.settlement_files import read_trades
@@ -51,17 +52,18 @@ def stream_monthly_settlements(spark: SparkSession, data_dir: str, output_dir: s
 def keep_distinct_trades(trades: DataFrame, booked: IncrementalTable) -> DataStreamWriter:
     """Append each distinct trade once, however far apart its copies arrive.
 
-    Copies share a month, so a batch is compared only with the fingerprints stored for its own months.
+    Copies share a trading day, so a batch is compared only with the fingerprints stored for its own days. Only
+    fingerprints and row numbers are shuffled to decide which rows to leave out.
     """
 
     def apply(delivery: Delivery, batch: DataFrame) -> None:
-        arrived = with_nets(batch.withColumn("fingerprint", F.unhex(F.sha2(F.to_json(F.struct("*")), 256))))
-        # Tasks drop their own copies before the shuffle, which the comparison below then reuses.
-        copy_no = F.row_number().over(Window.partitionBy("fingerprint").orderBy("fingerprint"))
-        new = arrived.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
+        identified = batch.withColumns({"fingerprint": row_fingerprint(), "row_no": F.monotonically_increasing_id()})
+        arrived = materialize(with_nets(identified))
+        new = arrived.groupBy("fingerprint").agg(F.min("row_no").alias("row_no"))
         if booked.exists():
             new = new.join(booked.read(booked.periods_of(arrived)), "fingerprint", "left_anti")
-        booked.append(delivery, new.select(*arrived.columns))
+        copies = broadcast_if_small(arrived.select("row_no").join(new, "row_no", "left_anti"))
+        booked.append(delivery, arrived.join(copies, "row_no", "left_anti").drop("row_no"))
 
     return deliver_to(booked, trades, apply)
 
@@ -70,7 +72,7 @@ def keep_distinct_trades(trades: DataFrame, booked: IncrementalTable) -> DataStr
 def stream_distinct_settlements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Book every trade once although it may be redelivered, and total the bookings per unit and month."""
     outputs = OutputFolder(spark, output_dir)
-    booked = IncrementalTable(outputs, "distinct_trades", by_month())
+    booked = IncrementalTable(outputs, "distinct_trades", by_trading_day())
     catch_up(keep_distinct_trades(replay_table(outputs, data_dir, "market_settlements"), booked))
     return sum_nets(booked.read(), UNIT_MONTH).withColumns(as_double("euros", "mwh"))
 

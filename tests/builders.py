@@ -140,9 +140,10 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
-def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write every input table; those not given are empty, but for the standard concept rules."""
+def write_tables(folder: Path, **rows: list[dict] | None) -> str:
+    """Write every input table that is not None; those not given are empty, but for the standard concept rules."""
     rows.setdefault("concept_rules", _standard_rule_rows())
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
+        if rows.get(name, []) is not None:
+            pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)

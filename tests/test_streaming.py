@@ -3,6 +3,7 @@
 import itertools
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from sparkspread.plans.settlements.monthly import paid_market_rows
 from sparkspread.sources.commits import CommitLog
 from sparkspread.sources.concept_rules import STANDARD_RULES
 from sparkspread.sources.folders import watch_files
-from sparkspread.sources.incremental import Delivery, IncrementalTable, by_month, by_year
+from sparkspread.sources.incremental import Delivery, IncrementalTable, by_month, by_trading_day, by_year
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.streaming import margin, settlements, sql
 from sparkspread.streaming.feeds import catch_up, watch_table
@@ -52,6 +53,35 @@ def test_a_stream_stopped_within_a_batch_resumes(spark, tables, output_dir, monk
     assert_matches_sql(job(spark, data_dir, output_dir), expected, data_dir)
 
 
+@pytest.mark.parametrize(
+    "job, expected, source",
+    [
+        (settlements.stream_monthly_settlements, settlement_sql.MONTHLY_SETTLEMENTS, "market_settlements"),
+        (settlements.stream_settlement_files, sql.COMPANY_DAYS, "settlement_files"),
+        (settlements.stream_distinct_settlements, sql.DISTINCT_TRADE_TOTALS, "market_settlements"),
+        (margin.stream_ledger_monthly, cost_sql.ACCOUNT_MONTHS, "ledger_balances"),
+        (margin.stream_plant_margin, sql.PLANT_MARGINS, "stage_costs"),
+        (margin.stream_rival_cost_scoring, sql.RIVAL_ESTIMATES, "stage_market"),
+    ],
+    ids=["totals", "files", "distinct", "ledger", "margin", "rivals"],
+)
+def test_files_that_arrive_between_runs_are_read(spark, tables, output_dir, job, expected, source):
+    data_dir = tables(**awkward_tables() | {source: None})
+    folder, rows = Path(data_dir, f"{source}.parquet"), arrow_table(source, awkward_tables()[source])
+    folder.mkdir()
+    for number, part in enumerate((rows[:3], rows[3:])):
+        pq.write_table(part, folder / f"{number}.parquet")
+        result = job(spark, data_dir, output_dir)
+    assert_matches_sql(result, expected, data_dir)
+
+
+def test_a_table_of_one_file_may_grow_between_runs(spark, tmp_path, output_dir):
+    for n_rows in (1, 3, 3):
+        pq.write_table(arrow_table("market_settlements", [trade()] * n_rows), tmp_path / "market_settlements.parquet")
+        result = settlements.stream_monthly_settlements(spark, str(tmp_path), output_dir)
+        assert_rows(result.select("id_unidad", "valor"), [("EUROS", 10.0 * n_rows), ("MWH", 1.0 * n_rows)])
+
+
 class Inbox:
     """A watched folder into which a test drops rows of one table."""
 
@@ -97,8 +127,21 @@ def test_a_table_of_several_files_is_streamed_in_place_and_copies_count_once(spa
     result = settlements.stream_distinct_settlements(spark, str(tmp_path), output_dir)
     assert_rows(result, [("201801", "U1", 4, 40.0, 4.0)])
     outputs = OutputFolder(spark, output_dir)
-    assert IncrementalTable(outputs, "distinct_trades", by_month()).has_applied(Delivery("stream", 2))
-    assert not outputs.has("market_settlements_feed")
+    assert IncrementalTable(outputs, "distinct_trades", by_trading_day()).has_applied(Delivery("stream", 2))
+    assert not Path(output_dir, "market_settlements_feed").exists()
+
+
+def test_a_batch_is_compared_only_with_the_stored_trades_of_its_own_day(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "market_settlements")
+    booked = IncrementalTable(OutputFolder(spark), "booked", by_trading_day())
+    for arrivals in ([trade("01/01/2018")], [trade("02/01/2018")]):
+        inbox.drop(*arrivals)
+        catch_up(settlements.keep_distinct_trades(inbox.stream, booked))
+    (other_day,) = booked.read(["2018-01-01"]).inputFiles()
+    Path(other_day.removeprefix("file://")).write_text("Spoilt on purpose, so that reading it would fail.")
+    inbox.drop(trade("02/01/2018"), trade("02/01/2018", id_upr="U2"))
+    catch_up(settlements.keep_distinct_trades(inbox.stream, booked))
+    assert_rows(booked.read(["2018-01-02"]).select("id_upr"), [("U1",), ("U2",)])
 
 
 def test_a_watched_folder_counts_a_resent_file_once(spark, tmp_path):
