@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -29,6 +30,11 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, value = _setting(text)
+    return name, json.loads(value)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, function in all_jobs().items():
         print(f"{name:31} {inspect.getdoc(function).splitlines()[0]}")
@@ -41,7 +47,10 @@ def _import_table(options: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     spark, function = _session(options), all_jobs()[options.job]
     stores_outputs = "output_dir" in inspect.signature(function).parameters
-    result = function(spark, options.data_dir, **({"output_dir": options.output_dir} if stores_outputs else {}))
+    arguments = dict(options.set) | ({"output_dir": options.output_dir} if stores_outputs else {})
+    if unknown := arguments.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"sparkspread: {options.job} has no parameter {', '.join(sorted(unknown))}")
+    result = function(spark, options.data_dir, **arguments)
     if options.keep_result or not stores_outputs:
         result = OutputFolder(spark, options.output_dir).write(options.job, result)
     result.show(PREVIEW_ROWS)
@@ -64,8 +73,9 @@ def _parser() -> argparse.ArgumentParser:
 
     runner = commands.add_parser("run", help="run a job and show the first rows of its result")
     runner.add_argument("job", choices=list(all_jobs()), metavar="job", help="a name from `list`")
-    runner.add_argument("data_dir", help="the folder of input tables")
+    runner.add_argument("data_dir", help="the folder of input tables, or the text that the job reads")
     runner.add_argument("output_dir", help="where the job's outputs go, or its result if it has none")
+    runner.add_argument("--set", type=_parameter, action="append", default=[], help="a job's parameter, as NAME=JSON")
     runner.add_argument("--keep-result", action="store_true", help="store the result beside the job's own outputs")
     runner.set_defaults(action=_run_job)
     return parser
@@ -78,5 +88,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.action(options)
-    except (AnalysisException, SchemaError, VerificationError) as error:
+    except (AnalysisException, FileNotFoundError, SchemaError, VerificationError) as error:
         raise SystemExit(f"sparkspread: {error}") from error

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Amounts stay decimal until they leave a job, so that sums do not depend on the order of their terms.
-# Text that states 1e15 or more does not fit and counts as unreadable.
-AMOUNT = DecimalType(33, 18)
+AMOUNT = DecimalType(36, 18)
+AMOUNT_LIMIT = 1e18
 
 _POINT_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
@@ -18,14 +18,26 @@ def is_point_number(text: Column) -> Column:
     return text.rlike(_POINT_NUMBER)
 
 
+def is_too_large(text: Column) -> Column:
+    """Whether a number written with a decimal point does not fit an `AMOUNT`."""
+    return (F.abs(text.try_cast("double")) >= AMOUNT_LIMIT) & text.try_cast(AMOUNT).isNull()
+
+
 def point_amount(text: Column) -> Column:
-    """Read a number written with a decimal point; anything else is null."""
-    return F.when(is_point_number(text), text.try_cast(AMOUNT))
+    """Read a number written with a decimal point; anything else is null. A number that is too large is an error."""
+    overflow = F.raise_error(F.concat(F.lit(f"An amount must be below {AMOUNT_LIMIT:g}, but one is "), text))
+    unless_vanishing = F.when(is_too_large(text), overflow).otherwise(0).cast(AMOUNT)
+    return F.when(is_point_number(text), F.coalesce(text.try_cast(AMOUNT), unless_vanishing))
+
+
+def with_decimal_point(text: Column) -> Column:
+    """Text with a point in the place of every comma."""
+    return F.replace(text, F.lit(","), F.lit("."))
 
 
 def comma_amount(text: Column) -> Column:
     """Read a number written with a decimal comma or point; thousands separators make it null."""
-    return point_amount(F.replace(text, F.lit(","), F.lit(".")))
+    return point_amount(with_decimal_point(text))
 
 
 def whole_euros(amount: Column) -> Column:

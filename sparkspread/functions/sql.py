@@ -15,7 +15,7 @@ def is_point_number(text: str) -> str:
 
 def point_amount(text: str) -> str:
     """A number with a decimal point, else null."""
-    return f"CASE WHEN {is_point_number(text)} THEN try_cast(trim({text}) AS DECIMAL(21, 6)) END"
+    return f"CASE WHEN {is_point_number(text)} THEN try_cast(trim({text}) AS DECIMAL(24, 6)) END"
 
 
 def comma_amount(text: str) -> str:

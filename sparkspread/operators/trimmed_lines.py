@@ -25,6 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Up to this limit, Spark applies a filter on a rank in every task before the shuffle.
 SHORTLIST = 1_000
 
+# The tasks' shortlists of one group are merged in this many parts first, so that no task receives them all.
+SALTS = 256
+
 _FIT_COLUMNS = {
     "round_no": "int",
     "n_rows": "bigint",
@@ -59,12 +62,17 @@ def refit_without_worst(
         remaining = materialize(remaining.drop("fits_done").join(progress, "key").join(dropped, "row_id", "left_anti"))
 
 
+def _farthest(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
+    rank_no = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("misfit"), "row_id"))
+    return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= size).drop("rank_no")
+
+
 def _shortlists(rows: DataFrame, size: int) -> DataFrame:
     """Each group's rows farthest from its line, with that line and a summary of the `others`, if there are any."""
     lines = broadcast_if_small(rows.groupBy("key").agg(*least_squares_line("x", "y", flat_if_constant=True)))
     fitted = rows.join(lines, "key").withColumn("misfit", F.expr("abs(y - (intercept + slope * x))"))
-    rank_no = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("misfit"), "row_id"))
-    listed = materialize(fitted.withColumn("rank_no", rank_no).where(F.col("rank_no") <= size))
+    salted = fitted.withColumn("salt", F.spark_partition_id() % SALTS)
+    listed = materialize(_farthest(_farthest(salted, ["key", "salt"], size), ["key"], size).drop("salt"))
     summary = F.expr(
         """struct(count(*) AS n, avg(x) AS mean_x, avg(y) AS mean_y, min(x) AS min_x, max(x) AS max_x,
                   regr_sxx(y, x) AS xx, regr_sxy(y, x) AS xy, regr_syy(y, x) AS yy, max(misfit) AS max_misfit)"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkspread.catalogue import job
-from sparkspread.functions.numbers import as_double, is_point_number, point_amount, strict_sum, sum_or_zero
+from sparkspread.functions.numbers import as_double, is_point_number, is_too_large, point_amount, strict_sum, sum_or_zero
 from sparkspread.functions.text import is_not_among
 from sparkspread.operators.ordering import largest_group, with_previous_value
 from sparkspread.plans.costs.workbooks import load_sheet
@@ -73,10 +73,9 @@ def monthly_costs(entries: DataFrame) -> DataFrame:
     The accounts of a run take turns within a month, so sub-accounts subtract from each other.
     `with_monthly_change` keeps them apart, and `ledger_gap_report` lists the runs where that matters.
     """
-    longest_run = largest_group(entries.withColumn("ledger_year", _year()), RUN)
-    balances = account_balances(entries).withColumn("ledger_year", _year())
+    balances = materialize(account_balances(entries)).withColumn("ledger_year", _year())
     order = [F.asc_nulls_last(name) for name in ACCOUNT_MONTH if name not in RUN]
-    paired = with_previous_value(balances, RUN, order, "balance", group_bound=longest_run)
+    paired = with_previous_value(balances, RUN, order, "balance", group_bound=largest_group(balances, RUN))
     return paired.withColumn("valor", _change_since(F.col("previous"))).select(*COST_LAYOUT)
 
 
@@ -130,7 +129,7 @@ def ledger_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.max("month") - F.min("month") + 1 - n_months).alias("n_missing"),
         # Inside a struct, a missing sub-account counts as one more value.
         F.count_distinct(F.struct("id_e4e_nodo")).alias("n_subaccounts"),
-        F.count_if(~is_point_number(F.col("valor"))).alias("n_unreadable"),
+        F.count_if(~is_point_number(F.col("valor")) | is_too_large(F.col("valor"))).alias("n_unreadable"),
     )
     return runs.where("n_missing > 0 OR n_subaccounts > 1 OR n_unreadable > 0")
 

@@ -32,8 +32,14 @@ def long_margin(stages: DataFrame, company: str = KNOWN_COMPANY) -> DataFrame:
     )
 
 
-def publish_long_margin(stages: DataFrame, outputs: OutputFolder, company: str = KNOWN_COMPANY) -> DataFrame:
-    """Publish the long table, provided that it has all areas and the row count and total of its sources."""
+def publish_long_margin(
+    stages: DataFrame, outputs: OutputFolder, company: str = KNOWN_COMPANY, expected_total: int | None = None
+) -> DataFrame:
+    """Publish the long table, provided that it has all areas and the row count and total of its sources.
+
+    Both sides of that comparison go through the same parser. So only an `expected_total` from outside, such as
+    the books' own figure, can show that amounts were lost in reading them.
+    """
     euros = stages.where(is_euros() & is_company(company))
     control = euros.agg(F.count("*").alias("n_rows"), sum_or_zero(whole_euros(F.col("valor"))).alias("total"))
     expected, margin = concurrently(outputs.spark, [control.first, lambda: long_margin(stages, company)])
@@ -43,6 +49,8 @@ def publish_long_margin(stages: DataFrame, outputs: OutputFolder, company: str =
         require_equal("Rows with an area", n_rows, n_areas)
         require_equal("Rows of the long table", expected.n_rows, n_rows)
         require_equal("Control total of the long table", expected.total, total)
+        if expected_total is not None:
+            require_equal("Outside control total of the long table", expected_total, total)
 
     stored = outputs.write(LONG_OUTPUT, margin, matches_sources)
     outputs.export(LONG_OUTPUT, stored)
@@ -50,9 +58,12 @@ def publish_long_margin(stages: DataFrame, outputs: OutputFolder, company: str =
 
 
 @job
-def integrated_margin_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def integrated_margin_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, expected_total: int | None = None
+) -> DataFrame:
     """Unite the known company's market, ledger and waste rows into the verified long margin table."""
-    return publish_long_margin(read_stages(spark, data_dir), OutputFolder(spark, output_dir))
+    outputs = OutputFolder(spark, output_dir)
+    return publish_long_margin(read_stages(spark, data_dir), outputs, expected_total=expected_total)
 
 
 @job

@@ -21,11 +21,12 @@ from sparkspread.plans.margin.wide_table import (
     wide_margin,
 )
 from sparkspread.plans.settlements.monthly import ENERGY_OUTPUT, EUROS_OUTPUT, monthly_settlements, publish_settlements
-from sparkspread.runtime import concurrently
+from sparkspread.runtime import concurrently, materialize
 from sparkspread.sources.commits import CommitLog
 from sparkspread.sources.concept_rules import read_concept_rules
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.sources.settlement_files import read_trades
+from sparkspread.sources.stage_text import STAGE_SOURCES, read_stage_text
 from sparkspread.sources.tables import read_table
 from sparkspread.study import PLANT_MONTH
 
@@ -92,6 +93,18 @@ class MarginRun:
             integral_margin().alias("integral_margin"),
         )
 
+    def stage_rows(self) -> DataFrame:
+        """The cleaned rows of the source stages, as they were stored."""
+        market = self.outputs.read(EUROS_OUTPUT).unionByName(self.outputs.read(ENERGY_OUTPUT))
+        waste = self.outputs.read(WASTE_OUTPUT).withColumn("cost_source", F.lit("waste"))
+        ledger = self.outputs.read(LEDGER_OUTPUT).withColumn("cost_source", F.lit("ledger"))
+        return unite_stages(clean_stage(market), clean_stage(waste.unionByName(ledger)))
+
+    def exported_stage_rows(self) -> DataFrame:
+        """The same rows, read back from the source stages' text exports."""
+        paths = {name: self.outputs.location(f"{name}_csv") for name, _, _ in STAGE_SOURCES}
+        return unite_stages(*map(clean_stage, read_stage_text(self._spark, paths, "UTF-8")))
+
     def _record(self, complete: set[str]) -> None:
         self._progress.commit({"sources": self._sources, "complete": sorted(complete)})
 
@@ -100,8 +113,8 @@ class MarginRun:
             "settlements": self._settle_trades,
             "waste": self._cost_waste,
             "ledger": self._cost_ledger,
-            "long_table": lambda: publish_long_margin(self._stage_rows(), self.outputs),
-            "wide_table": lambda: publish_wide_margin(wide_margin(self._stage_rows(), self._rules), self.outputs),
+            "long_table": lambda: publish_long_margin(self.stage_rows(), self.outputs),
+            "wide_table": lambda: publish_wide_margin(wide_margin(self.stage_rows(), self._rules), self.outputs),
         }
         steps[stage]()
         with self._progress_lock:
@@ -128,12 +141,6 @@ class MarginRun:
             ledger = self._table("ledger_balances")
         self.outputs.publish(LEDGER_OUTPUT, monthly_costs(ledger_entries(ledger, self._rules)))
 
-    def _stage_rows(self) -> DataFrame:
-        market = self.outputs.read(EUROS_OUTPUT).unionByName(self.outputs.read(ENERGY_OUTPUT))
-        waste = self.outputs.read(WASTE_OUTPUT).withColumn("cost_source", F.lit("waste"))
-        ledger = self.outputs.read(LEDGER_OUTPUT).withColumn("cost_source", F.lit("ledger"))
-        return unite_stages(clean_stage(market), clean_stage(waste.unionByName(ledger)))
-
 
 @job
 def raw_to_margin_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -151,6 +158,21 @@ def files_to_margin_run(spark: SparkSession, data_dir: str, output_dir: str | No
     return run.plant_margins()
 
 
+@job
+def margin_from_stage_text(
+    spark: SparkSession, folder: str, output_dir: str | None = None, expected_total: int | None = None
+) -> DataFrame:
+    """Publish the long and the wide margin table from a folder of stage text, and return the long one.
+
+    The folder has files or subfolders whose names begin with those in `STAGE_SOURCES`.
+    """
+    outputs, paths = OutputFolder(spark, output_dir), {name: f"{folder}/{name}*" for name, _, _ in STAGE_SOURCES}
+    stages = materialize(unite_stages(*map(clean_stage, read_stage_text(spark, paths))))
+    long_table = publish_long_margin(stages, outputs, expected_total=expected_total)
+    publish_wide_margin(wide_margin(stages, read_concept_rules(spark, folder)), outputs)
+    return long_table
+
+
 @job
 def margin_run_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Finish a stopped run, and report the rows and total of each output and whether it was reused.

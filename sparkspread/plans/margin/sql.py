@@ -35,9 +35,11 @@ _RAW_STAGES = _stages(
     "valor",
 )
 
+_PLAUSIBLE_AMOUNT = f"CASE WHEN abs({comma_amount('valor')}) < 1000000000000000 THEN {comma_amount('valor')} END"
+
 PARSED_AMOUNTS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, version_ym, id_upr, id_concepto_ctrl, valor,
-               ({comma_amount("valor")})::DOUBLE AS amount, {whole_euros(comma_amount("valor"))} AS whole_amount
+               ({_PLAUSIBLE_AMOUNT})::DOUBLE AS amount, {whole_euros(_PLAUSIBLE_AMOUNT)} AS whole_amount
         FROM {table}"""
     for table in ("stage_costs", "stage_market")
 )

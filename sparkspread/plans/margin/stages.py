@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkspread.catalogue import job
-from sparkspread.functions.numbers import comma_amount, sum_or_zero, whole_euros
+from sparkspread.functions.numbers import AMOUNT, comma_amount, is_point_number, sum_or_zero, whole_euros, with_decimal_point
 from sparkspread.functions.text import MISSING_MARKER, clean_text, repair_encoding
 from sparkspread.runtime import small_table
 from sparkspread.sources.concept_rules import MARKET_SIDE, ConceptRules
@@ -17,6 +17,9 @@ from sparkspread.study import EUROS, KNOWN_COMPANY, MWH
 STAGE_TABLES = ("stage_costs", "stage_market")
 ACCENTED_COLUMNS = ("id_concepto_ctrl", "id_area_sistema")
 
+# The report on amounts shows those of this size or more as unreadable.
+IMPLAUSIBLE_AMOUNT = 10**15
+
 
 def clean_stage(stage: DataFrame) -> DataFrame:
     """Trim all text, turn blanks and NA into null, and read `valor` as an amount if it is still text."""
@@ -86,7 +89,8 @@ def revenue_and_energy(market: DataFrame, rules: ConceptRules, keys: Sequence[st
 @job
 def decimal_comma_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage amount as delivered, as a number and as whole euros, to see which cannot be read."""
-    amount = comma_amount(F.col("valor"))
+    text = with_decimal_point(F.col("valor"))
+    amount = F.when(is_point_number(text) & (F.abs(text.try_cast(AMOUNT)) < IMPLAUSIBLE_AMOUNT), text.try_cast(AMOUNT))
     costs, market = (
         read_table(spark, data_dir, name).select(
             F.lit(name).alias("table_name"),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sparkspread.catalogue import job
 from sparkspread.functions.numbers import as_double, row_total, whole_euros
-from sparkspread.operators.ordering import largest_group
+from sparkspread.operators.ordering import largest_group, number_rows
 from sparkspread.plans.margin.stages import energy_sum, is_company, is_energy, is_euros, read_stages
-from sparkspread.runtime import collect_bounded, concurrently
+from sparkspread.runtime import concurrently
 from sparkspread.sources.concept_rules import ConceptRules, read_concept_rules
 from sparkspread.sources.delimited import delimited_lines
 from sparkspread.sources.outputs import OutputFolder, VerificationError, require_equal
@@ -109,7 +109,7 @@ def concept_lists(stages: DataFrame, company: str = KNOWN_COMPANY) -> DataFrame:
     return listed.selectExpr(*PLANT_MONTH, "cells.id_concepto_ctrl AS concepts", "cells.amount AS amounts")
 
 
-def _export_with_concept_columns(outputs: OutputFolder, name: str, concepts: list[str]) -> None:
+def _export_with_concept_columns(outputs: OutputFolder, name: str, concepts: list[str], suffix: str) -> None:
     # Concepts may differ only in case. A session of its own keeps that setting from other jobs.
     session = outputs.spark.newSession()
     session.conf.set("spark.sql.caseSensitive", "true")
@@ -117,16 +117,19 @@ def _export_with_concept_columns(outputs: OutputFolder, name: str, concepts: lis
     mapped = case_sensitive.read(name).withColumn("cells", F.map_from_arrays("concepts", "amounts"))
     titles = [f"{concept} (concept)" if concept in PLANT_MONTH else concept for concept in concepts]
     cells = [F.try_element_at("cells", F.lit(concept)).alias(title) for concept, title in zip(concepts, titles)]
-    case_sensitive.export(name, mapped.select(*PLANT_MONTH, *cells))
+    case_sensitive.export(name + suffix, mapped.select(*PLANT_MONTH, *cells))
 
 
 @job
 def open_concept_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pivot the margin by whichever concepts occur; the export has a column under each one's own name."""
-    outputs = OutputFolder(spark, output_dir)
-    stages = read_stages(spark, data_dir)
-    found = stages.where(is_euros() & is_company()).dropna(subset=PLANT_MONTH).select("id_concepto_ctrl").dropna()
-    concepts = collect_bounded(found.distinct(), SPREADSHEET_COLUMNS - len(PLANT_MONTH), "concepts to use as columns")
-    stored = outputs.write("margin_by_concept", concept_lists(stages))
-    _export_with_concept_columns(outputs, "margin_by_concept", sorted(concept for (concept,) in concepts))
+    """Pivot the margin by whichever concepts occur; the export has a column under each one's own name.
+
+    Concepts beyond the width of a spreadsheet go on in further exports, numbered from 2.
+    """
+    outputs, width = OutputFolder(spark, output_dir), SPREADSHEET_COLUMNS - len(PLANT_MONTH)
+    stored = outputs.write("margin_by_concept", concept_lists(read_stages(spark, data_dir)))
+    numbered, n_concepts = number_rows(stored.select(F.explode("concepts").alias("concept")).distinct(), ["concept"])
+    for part, first in enumerate(range(0, max(n_concepts, 1), width), start=1):
+        concepts = sorted(row.concept for row in numbered.where(F.col("row_no").between(first + 1, first + width)).collect())
+        _export_with_concept_columns(outputs, "margin_by_concept", concepts, f"_{part}" if part > 1 else "")
     return stored

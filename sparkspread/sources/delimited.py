@@ -52,9 +52,11 @@ def _strict_reader(spark: SparkSession, encoding: str) -> DataFrameReader:
     return spark.read.options(**_DIALECT, **strict, encoding=encoding, nullValue=_UNUSED_NULL_MARKER)
 
 
-def read_delimited_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Every column as text, under its header. A record is one line, so that Spark can split a large file."""
-    return _strict_reader(spark, encoding).csv(path)
+def read_delimited_text(
+    spark: SparkSession, path: str | list[str], encoding: str = "UTF-8", line_breaks_in_values: bool = False
+) -> DataFrame:
+    """Every column as text, under its header. Spark can split a large file only if each record is one line."""
+    return _strict_reader(spark, encoding).csv(path, multiLine=line_breaks_in_values)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:

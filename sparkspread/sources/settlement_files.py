@@ -4,22 +4,25 @@ A file is ISO-8859-1 text: a header, then one trade per line, its fields separat
 optionally in double quotes. `files` stands for a frame of `file_id` and `file_bytes`.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkspread.functions.numbers import point_amount
 from sparkspread.functions.text import LATIN_1, MISSING_MARKER
-from sparkspread.runtime import shuffle_partitions
+from sparkspread.runtime import small_table
+from sparkspread.sources.listing import data_files, files_by_header
 from sparkspread.sources.schemas import SCHEMAS, TRADE_AMOUNTS, TRADE_COLUMNS, TRADE_TIMES
+from sparkspread.sources.tables import SchemaError
 
 FILE_COLUMNS = tuple(SCHEMAS["market_settlements"].names)
 DAILY_COLUMNS = (*TRADE_COLUMNS, *TRADE_AMOUNTS, *TRADE_TIMES)
 
-LARGE_FILE_BYTES = 8 * 1024 * 1024
-
 # A quoted or a bare field and its separator. The quantifiers never backtrack, so a field of any length
 # takes linear time and no stack.
-_FIELD = r'("(?:[^"]++|"")*+"|[^;]*+);'
+FIELD = r'("(?:[^"]++|"")*+"|[^;]*+);'
 # A line in which no field holds a separator or a quote. Nearly all are like that, and need only be split.
 _PLAIN_LINE = r'\A(?:"[^";]*+";|[^";]*+;)*+\z'
 
@@ -31,7 +34,7 @@ def _lines() -> Column:
 
 def first_line() -> Column:
     """A file's header line."""
-    return _lines()[0]
+    return F.regexp_replace(F.regexp_extract(F.decode("file_bytes", LATIN_1), r"\A[^\n]*\n?", 0), r"\r?\n", "")
 
 
 def data_line_count() -> Column:
@@ -39,20 +42,25 @@ def data_line_count() -> Column:
     return F.regexp_count(F.decode("file_bytes", LATIN_1), F.lit(r"\n(?!\r?\n|\z)")).cast("bigint")
 
 
-def data_lines(files: DataFrame) -> DataFrame:
-    """`file_id`, `line_no` and `line` of every non-empty line after the header, which is line 1."""
-    lines = files.select("file_id", F.posexplode(_lines()).alias("index", "line"))
-    return lines.where((F.col("index") > 0) & (F.col("line") != "")).select(
-        "file_id", (F.col("index") + 1).cast("bigint").alias("line_no"), "line"
-    )
+def once_per_row(value: Column) -> Column:
+    """`value`, computed where it stands. A plain column would be copied into later filters and into every line."""
+    return F.explode(F.array(value))
+
+
+def all_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """`file_id`, `line_no`, `line` and the `carried` columns for every line. Even an empty file has a line 1."""
+    lines = files.select("file_id", *carried, F.posexplode(_lines()).alias("index", "line"))
+    return lines.select("file_id", (F.col("index") + 1).cast("bigint").alias("line_no"), "line", *carried)
+
+
+def is_data_line() -> Column:
+    """Whether a line is neither the header nor empty."""
+    return (F.col("line_no") > 1) & (F.col("line") != "")
 
 
-def spread_data_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """`data_lines`, with those of large files dealt out to all tasks. Small files are not shuffled."""
-    is_large = F.octet_length("file_bytes") > large_file_bytes
-    width = shuffle_partitions(files.sparkSession)
-    dealt_out = data_lines(files.where(is_large)).repartition(width, "file_id", "line_no")
-    return data_lines(files.where(~is_large)).unionByName(dealt_out)
+def data_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """The lines that hold trades."""
+    return all_lines(files, *carried).where(is_data_line())
 
 
 def _unquote(piece: Column) -> Column:
@@ -65,20 +73,19 @@ def with_fields(lines: DataFrame) -> DataFrame:
     """Add `fields`, the texts in each `line`: enclosing quotes are removed and doubled ones made single."""
     terminated = F.concat("line", F.lit(";"))
     fields = F.when(terminated.rlike(_PLAIN_LINE), F.split(F.replace("line", F.lit('"')), ";")).otherwise(
-        F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD), 1), _unquote)
+        F.transform(F.regexp_extract_all(terminated, F.lit(FIELD), 1), _unquote)
     )
-    # Behind a generator the line is split once; a plain column would be copied into every later filter.
-    return lines.withColumn("fields", F.explode(F.array(fields)))
+    return lines.withColumn("fields", once_per_row(fields))
 
 
-def field_text(name: str) -> Column:
-    """The text of a named field; null if the line ends before it."""
-    return F.get("fields", FILE_COLUMNS.index(name))
+def field_text(name: str, columns: Sequence[str] = FILE_COLUMNS) -> Column:
+    """The text of a named field in a file with these `columns`; null if it has none or the line ends before it."""
+    return F.get("fields", columns.index(name) if name in columns else -1)
 
 
-def typed_field(name: str) -> Column:
+def typed_field(name: str, columns: Sequence[str] = FILE_COLUMNS) -> Column:
     """A named field as a value. NA and unreadable amounts are null; absent text is empty."""
-    text = field_text(name)
+    text = field_text(name, columns)
     if name in TRADE_COLUMNS or name in TRADE_TIMES:
         return F.nullif(F.coalesce(text, F.lit("")), F.lit(MISSING_MARKER)).alias(name)
     return point_amount(text).alias(name)
@@ -90,13 +97,26 @@ def typed_trades(split_lines: DataFrame) -> DataFrame:
 
 
 def read_trades(files: DataFrame) -> DataFrame:
-    """One typed row per data line. Short lines are filled up and further fields are ignored."""
-    return typed_trades(with_fields(spread_data_lines(files)))
+    """One typed row per data line, from one scan. Short lines are filled up and further fields are ignored."""
+    return typed_trades(with_fields(data_lines(files)))
 
 
 def read_trade_text(spark: SparkSession, path: str) -> DataFrame:
-    """All columns of the settlement files at a path. Spark splits the files, so one may be of any size."""
-    # The text source leaves bytes as they are, so they can still be decoded from another character set.
-    lines = spark.read.text(path).select(F.decode(F.col("value").cast("binary"), LATIN_1).alias("line"))
-    is_header = field_text(FILE_COLUMNS[0]) == FILE_COLUMNS[0].upper()
-    return with_fields(lines.where("line != ''")).where(~is_header).select(*map(typed_field, FILE_COLUMNS))
+    """All columns of the settlement files at a path. Spark splits the files, so one may be of any size.
+
+    Columns are found by their names in each file's header. A file without one of the daily columns is refused.
+    """
+    if not data_files(spark, path):
+        raise FileNotFoundError(f"There is no settlement file at {path}.")
+    paths = files_by_header(spark, path, LATIN_1)
+    headers = with_fields(small_table(spark, zip(paths), "line string"))
+    parts = [headers.limit(0).select(*map(typed_field, FILE_COLUMNS))]
+    for header, titles in headers.collect():
+        columns = [title.lower() for title in titles]
+        if missing := [name.upper() for name in DAILY_COLUMNS if name not in columns]:
+            raise SchemaError(f"{paths[header][0]}: the header lacks {missing}")
+        # The text source leaves bytes as they are, so they can still be decoded from another character set.
+        lines = spark.read.text(paths[header]).select(F.decode(F.col("value").cast("binary"), LATIN_1).alias("line"))
+        split = with_fields(lines.where(~F.col("line").isin("", header)))
+        parts.append(split.select(*(typed_field(name, columns) for name in FILE_COLUMNS)))
+    return reduce(DataFrame.union, parts)

@@ -5,6 +5,7 @@ so a workbook is the unit of work; the format limits a sheet to about a million
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,29 +24,26 @@ ROWS_PER_BATCH = 10_000
 
 
 def _map_workbooks(files: DataFrame, extract: Callable[[xlsx.Workbook], Iterable[tuple]], columns: str) -> DataFrame:
-    """The rows that `extract` finds in each workbook; a broken one gives one row with its `error`."""
+    """The rows that `extract` finds in each workbook; those of a broken one end with a row that has its `error`."""
     found_schema = StructType.fromDDL(f"error string, {columns}")
     schema = StructType([files.schema["file_id"], files.schema["file_name"], *found_schema])
     arrow_schema = to_arrow_schema(schema)
     nothing = (None,) * (len(found_schema) - 1)
 
-    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    def as_batch(rows: Sequence[tuple]) -> pa.RecordBatch:
         return pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+    def found_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for file_id, file_name, content in zip(*batch.columns):
                 origin = (file_id.as_py(), file_name.as_py())
                 try:
-                    rows += [(*origin, None, *row) for row in extract(xlsx.Workbook(content.as_py()))]
+                    yield from ((*origin, None, *row) for row in extract(xlsx.Workbook(content.as_py())))
                 except xlsx.UNREADABLE as error:
-                    rows.append((*origin, repr(error), *nothing))
-                if len(rows) >= ROWS_PER_BATCH:
-                    yield as_batch(rows)
-                    rows = []
-        if rows:
-            yield as_batch(rows)
+                    yield (*origin, repr(error), *nothing)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(as_batch, batched(found_rows(batches), ROWS_PER_BATCH))
 
     return _on_every_core(files.select("file_id", "file_name", "file_bytes")).mapInArrow(read, schema)
 
@@ -60,8 +58,8 @@ def read_sheet(files: DataFrame, sheet_name: str, columns: Sequence[str]) -> Dat
     """The rows of one named sheet of every workbook that has it.
 
     The sheet's first row must name `columns` in upper case, in any order. Every value comes as text,
-    absent ones as null; `is_number_cell` tells which were numbers. Rows with an `error` stand for
-    workbooks that could not be opened.
+    absent ones as null; `is_number_cell` tells which were numbers. A row with an `error` stands for a
+    workbook that lacks a column or could not be read to its end; its other rows are not to be trusted.
     """
 
     def extract(workbook: xlsx.Workbook) -> Iterator[tuple]:
@@ -69,7 +67,9 @@ def read_sheet(files: DataFrame, sheet_name: str, columns: Sequence[str]) -> Dat
             return
         rows = workbook.rows(sheet_name)
         header = {HEADER_ALIASES.get(title, title): position for position, title in reversed(next(rows, {}).items())}
-        positions = [header.get(name.upper()) for name in columns]
+        if missing := [name.upper() for name in columns if name.upper() not in header]:
+            raise ValueError(f"The sheet {sheet_name} lacks the columns {', '.join(missing)}.")
+        positions = [header[name.upper()] for name in columns]
         for row in rows:
             cells = [row.get(position) for position in positions]
             numbers = [name for name, cell in zip(columns, cells) if isinstance(cell, float)]
@@ -97,6 +97,5 @@ def sheet_sizes(files: DataFrame) -> DataFrame:
                 used_columns.update(filled)
             yield sheet_no, sheet_name, n_rows, len(used_columns), n_cells
 
-    return _map_workbooks(
-        files, extract, "sheet_no int, sheet_name string, n_rows bigint, n_columns int, n_cells bigint"
-    )
+    columns = "sheet_no int, sheet_name string, n_rows bigint, n_columns int, n_cells bigint"
+    return _map_workbooks(files, lambda workbook: list(extract(workbook)), columns)

@@ -49,13 +49,13 @@ def test_encoding_repair_leaves_sound_text_alone(check):
 
 def test_point_amount(check):
     readable = {"12.5": "12.5", " -3 ": "-3", "1e+05": "100000", "+.5": "0.5", "7.": "7", "1E-3": "0.001"}
-    unreadable = ["12,5", "", " ", "NA", "NaN", "Infinity", "1e", "1 0", "5d", "1\n", "\t1", "1e15", None]
+    unreadable = ["12,5", "", " ", "NA", "NaN", "Infinity", "1e", "1 0", "5d", "1\n", "\t1", None]
     check(numbers.point_amount, {key: Decimal(value) for key, value in readable.items()} | dict.fromkeys(unreadable))
 
 
 def test_comma_amount(check):
     check(numbers.comma_amount, {"12,5": Decimal("12.5"), "-310.5": Decimal("-310.5"), "1,5e+04": Decimal(15_000)})
-    check(numbers.comma_amount, dict.fromkeys(["-1.234,56", "1,2,3", ",", "#VALOR", "-1e15", "1e99999999999"]))
+    check(numbers.comma_amount, dict.fromkeys(["-1.234,56", "1,2,3", ",", "#VALOR"]))
 
 
 def test_whole_euros_cut_toward_zero(check):
@@ -111,3 +111,19 @@ def test_month_keys(check):
 def test_column_names_of_concepts():
     assert column_name("I. G. Desvíos y Terciaria") == "i_g_desvios_y_terciaria"
     assert column_name("CANON_NC_CATALUÑA") == "canon_nc_cataluna"
+
+
+@pytest.mark.parametrize("text", ["1e18", "-12345678901234567890,5", "1e99999999999"])
+def test_an_amount_that_does_not_fit_is_an_error(spark, text):
+    with pytest.raises(Exception, match="An amount must be below"):
+        spark.range(1).select(numbers.comma_amount(F.lit(text))).collect()
+
+
+def test_huge_and_vanishing_amounts_are_numbers(spark):
+    texts = ["2e15", "-999999999999999999", "1e-99999999999", "0e40"]
+    assert list(spark.range(1).select(*(numbers.point_amount(F.lit(text)) for text in texts)).first()) == [
+        2 * 10**15,
+        1 - 10**18,
+        0,
+        0,
+    ]

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from sparkspread.plans.costs import ledger
 from sparkspread.plans.exploration import margins
 from sparkspread.plans.forecasting import features
 from sparkspread.plans.margin import long_table, wide_table
 from sparkspread.plans.margin.stages import read_stages
-from sparkspread.plans.settlements import monthly, reports, sharing
+from sparkspread.plans.settlements import monthly, reports, sharing, updates
 from sparkspread.sources.concept_rules import STANDARD_RULES
 from sparkspread.sources.settlement_files import read_trades
 from sparkspread.sources.tables import read_table
@@ -42,7 +43,8 @@ def test_the_year_of_a_report_reaches_the_scan(spark, sample_dir):
 def test_files_are_parsed_once_and_without_python(spark, sample_dir):
     trades = read_trades(read_table(spark, sample_dir, "settlement_files"))
     plan = _plan(monthly.market_totals(monthly.studied_nets(trades)))
-    assert plan.count("regexp_extract_all") == 1 and not re.search("Python|Arrow|Pandas", plan)
+    assert plan.count("FileScan") == plan.count("regexp_extract_all") == 1
+    assert not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_the_wide_table_takes_one_shuffle_and_no_join(spark, sample_dir):
@@ -60,3 +62,18 @@ def test_lookups_and_splits_do_not_shuffle_the_large_table(spark, sample_dir):
 def test_extremes_are_found_without_sorting_the_table(spark, sample_dir):
     extremes = margins.margin_extremes(spark, sample_dir)
     assert _plan(extremes).count("TakeOrderedAndProject") == 2 and _shuffles(extremes) == 0
+
+
+def test_the_newest_load_is_chosen_in_the_scan(spark, sample_dir):
+    _, newest = updates.split_off_newest_load(read_table(spark, sample_dir, "market_settlements"))
+    assert re.search(r"PushedFilters: .*EqualTo\(fc_carga,", _plan(newest))
+
+
+def test_the_previous_cost_takes_one_scan_one_shuffle_and_no_join(spark, sample_dir):
+    lagged = features.lag_cost_by_plant(spark, sample_dir)
+    assert _plan(lagged).count("FileScan") == _shuffles(lagged) == 1 and "Join" not in _plan(lagged)
+
+
+def test_the_ledger_is_not_read_again_once_its_balances_are_stored(spark, sample_dir):
+    costs = ledger.monthly_costs(ledger.ledger_entries(read_table(spark, sample_dir, "ledger_balances"), STANDARD_RULES))
+    assert "FileScan" not in _plan(costs) and _shuffles(costs) == 1

@@ -1,18 +1,21 @@
 """Settlement jobs on hand-made trades and files."""
 
+import gzip
 from collections import defaultdict
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from sparkspread.plans.settlements import files, monthly, reports, sharing, updates
 from sparkspread.plans.settlements.sql import nets
-from sparkspread.sources.incremental import Delivery, IncrementalTable, by_month
+from sparkspread.sources.incremental import Delivery, IncrementalTable, by_month, by_trading_day
 from sparkspread.sources.outputs import OutputFolder
-from sparkspread.sources.settlement_files import data_lines, spread_data_lines
+from sparkspread.sources.settlement_files import DAILY_COLUMNS, read_trade_text
+from sparkspread.sources.tables import SchemaError
 from sparkspread.study import Scope
-from tests.builders import delivered, frame, settlement_text, trade, trade_line
+from tests.builders import arrow_table, delivered, frame, settlement_text, trade, trade_line
 from tests.compare import assert_rows, duckdb_over, exported_lines
 
 TRADES = [
@@ -128,11 +131,49 @@ def test_a_field_may_be_very_long(spark, tables):
     assert result.first().id_contrato_bilateral == 'a;"' * 50_000
 
 
-def test_lines_of_a_large_file_are_spread_over_tasks(spark):
-    deliveries = frame(spark, "settlement_files", delivered(RAGGED_FILE, settlement_text(*[trade_line()] * 400)))
-    spread = spread_data_lines(deliveries, large_file_bytes=10_000)
-    assert_rows(spread, data_lines(deliveries).collect())
-    assert spread.where("file_id = 2").selectExpr("spark_partition_id()").distinct().count() > 4
+def test_one_large_text_file_is_settled_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4000")
+    path = tmp_path / "history.csv"
+    path.write_bytes(settlement_text(*(trade_line(id_upr="Año", i_v_tot=n) for n in range(400)), line_end="\r\n"))
+    assert read_trade_text(spark, str(path)).selectExpr("spark_partition_id()").distinct().count() > 4
+    result = files.settle_text_files(spark, str(path))
+    assert_rows(result.select("id_upr", "id_unidad", "valor"), [("Año", "EUROS", 79_800.0), ("Año", "MWH", 400.0)])
+
+
+# Headers disturbed on purpose for the tests.
+USUAL_FILE = settlement_text(trade_line(), trade_line())
+SWAPPED_FILE = USUAL_FILE.replace(b"Q_V_TOT", b"#").replace(b"I_V_TOT", b"Q_V_TOT").replace(b"#", b"I_V_TOT")
+RENAMED_FILE = USUAL_FILE.replace(b"I_C_TOT", b"IMPORTE")
+
+
+def test_text_files_are_read_by_their_own_headers(spark, tmp_path):
+    for name, content in {"usual.csv": USUAL_FILE, "swapped.csv.gz": gzip.compress(SWAPPED_FILE), "none": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    assert_rows(read_trade_text(spark, str(tmp_path)).selectExpr("int(q_v_tot)", "int(i_v_tot)"), [(1, 10), (10, 1)] * 2)
+    (tmp_path / "renamed.csv").write_bytes(RENAMED_FILE)
+    with pytest.raises(SchemaError, match="renamed.csv.*I_C_TOT"):
+        read_trade_text(spark, str(tmp_path))
+
+
+def test_moved_and_missing_columns_are_reported(spark, tables):
+    data_dir = tables(settlement_files=delivered(USUAL_FILE, SWAPPED_FILE, RENAMED_FILE, settlement_text(), b""))
+    assert_rows(
+        files.check_delivered_headers(spark, data_dir),
+        [
+            (1, [], [], 2, 2.0, 0.0, 20.0, 0.0),
+            (2, [], ["Q_V_TOT", "I_V_TOT"], 2, 20.0, 0.0, 2.0, 0.0),
+            (3, ["I_C_TOT"], [], 2, 2.0, 0.0, 20.0, None),
+            (4, [], [], 0, 0.0, 0.0, 0.0, 0.0),
+            (5, [name.upper() for name in DAILY_COLUMNS], [], 0, None, None, None, None),
+        ],
+    )
+
+
+def test_a_huge_amount_is_loaded_and_one_that_does_not_fit_is_quarantined(spark, tables):
+    huge, overflowing = trade_line(i_v_tot="2e15"), trade_line(i_v_tot="2e30")
+    assert files.settlement_csv_scan(spark, tables(settlement_files=delivered(settlement_text(huge)))).first().i_v_tot == 2e15
+    result = files.settlement_csv_quarantine(spark, tables(settlement_files=delivered(settlement_text(huge, overflowing))))
+    assert_rows(result.select("line_no", "reason"), [(3, "amount")])
 
 
 def test_probe_looks_past_files_without_lines(spark, tables):
@@ -144,7 +185,7 @@ def test_probe_looks_past_files_without_lines(spark, tables):
 
 
 def test_an_older_extraction_never_replaces_a_newer_one(spark, output_dir):
-    table = IncrementalTable(OutputFolder(spark, output_dir), "current", by_month())
+    table = IncrementalTable(OutputFolder(spark, output_dir), "current", by_trading_day())
     deliveries = {
         "newer": trade(fc_extraccion="01/03/2018 05:00:00", i_v_tot=3),
         "older": trade(fc_extraccion="28/02/2018 05:00:00", i_v_tot=20),
@@ -162,9 +203,32 @@ def test_a_backlog_counts_once_and_a_later_one_is_added(spark, tables, output_di
     for data_dir in (first, first, late):
         result = updates.settlement_incremental_merge(spark, data_dir, output_dir)
     assert_rows(result.select("version_ym", "euros", "n_rows"), [("201801", 30.0, 3), ("201802", 10.0, 1)])
-    with pytest.raises(ValueError, match="only the new ones"):
-        overlapping = tables(market_settlements=[trade("01/01/2018"), trade("01/07/2018")])
-        updates.settlement_incremental_merge(spark, overlapping, output_dir)
+
+
+@pytest.mark.parametrize(
+    "first, second, expected",
+    [
+        ([trade()], [trade(id_upr="U2")], [("U1", 10.0, 1), ("U2", 10.0, 1)]),
+        ([trade("01/01/2018"), trade("02/01/2018")], [trade("02/01/2018")], [("U1", 20.0, 2)]),
+        ([trade()], [trade(), trade(), trade(i_v_tot=5)], [("U1", 25.0, 3)]),
+        ([trade(fc_carga=None)], [trade(fc_carga=None), trade(fc_carga="later")], [("U1", 20.0, 2)]),
+    ],
+    ids=["same load time", "later load resent", "grown load", "unreadable load times"],
+)
+def test_a_second_backlog_adds_exactly_what_is_new(spark, tables, output_dir, first, second, expected):
+    for backlog in (first, second):
+        result = updates.settlement_incremental_merge(spark, tables(market_settlements=backlog), output_dir)
+    assert_rows(result.select("id_upr", "euros", "n_rows"), expected)
+
+
+def test_a_restatement_with_the_same_load_time_rewrites_only_its_own_day(spark, tables, output_dir):
+    restated = trade("02/01/2018", fc_extraccion="01/03/2018 05:00:00", i_v_tot=99)
+    for backlog in ([trade("01/01/2018", fc_carga=restated["fc_carga"]), trade("02/01/2018")], [restated]):
+        result = updates.settlement_restatement_upsert(spark, tables(market_settlements=backlog), output_dir)
+    assert_rows(result.selectExpr("left(fc_periodo, 2)", "euros"), [("01", 10.0), ("02", 99.0)])
+    table = IncrementalTable(OutputFolder(spark, output_dir), "current_trades", by_trading_day())
+    (untouched,), (rewritten,) = (table.read([day]).inputFiles() for day in ("2018-01-01", "2018-01-02"))
+    assert "/v000001-" in untouched and "/v000002-" in rewritten and spark.read.parquet(rewritten).count() == 1
 
 
 def test_a_refresh_leaves_other_months_alone_and_can_be_repeated(spark, tables, output_dir):
@@ -183,3 +247,19 @@ def test_a_refresh_catches_up_with_a_load_that_it_missed(spark, tables, output_d
     for count in (1, 3):
         result = updates.settlement_month_refresh(spark, tables(market_settlements=loads[:count]), output_dir)
     assert_rows(result, [("201801", "U1", 20.0, 30.0, 1)])
+
+
+@pytest.mark.parametrize("file_name", ["first.parquet", "second.parquet"], ids=["history rewritten", "file added"])
+def test_a_refresh_into_a_used_folder_equals_one_into_a_fresh_folder(spark, tmp_path, file_name):
+    history = tmp_path / "market_settlements.parquet"
+    history.mkdir()
+    pq.write_table(arrow_table("market_settlements", [trade("05/01/2018"), trade("05/12/2017")]), history / "first.parquet")
+    updates.settlement_month_refresh(spark, str(tmp_path), str(tmp_path / "used"))
+    later = [trade("09/01/2018"), trade("01/01/2018", i_v_tot=100), trade(fc_carga="soon", i_v_tot=1_000)]
+    pq.write_table(arrow_table("market_settlements", later), history / file_name)
+
+    folders = [str(tmp_path / name) for name in ("used", "fresh")]
+    used, fresh = (updates.settlement_month_refresh(spark, str(tmp_path), folder).collect() for folder in folders)
+    assert used == fresh and used[0].euros_after == (1_110 if file_name == "first.parquet" else 1_120)
+    used, fresh = (IncrementalTable(OutputFolder(spark, folder), "unit_month_totals", by_month()) for folder in folders)
+    assert_rows(used.read(), fresh.read().collect())

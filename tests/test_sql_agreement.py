@@ -88,6 +88,7 @@ SQL_OF_JOB = {
     settlement_reports.settlement_filter_audit: settlement_sql.FILTER_AUDIT,
     settlement_reports.technology_revenue_year: settlement_sql.TECHNOLOGY_REVENUE,
     settlement_streams.stream_monthly_settlements: settlement_sql.MONTHLY_SETTLEMENTS,
+    rivals.rival_cost_backtest: forecasting_sql.BACKTESTED_LINES,
     sharing.pseudonymise_units: settlement_sql.PSEUDONYMISED_TRADES,
     updates.settlement_incremental_merge: settlement_sql.MONTHLY_TOTALS,
     updates.settlement_month_refresh: settlement_sql.REFRESHED_MONTHS,
