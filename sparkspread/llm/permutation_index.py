@@ -113,7 +113,7 @@ def build_permutation_index(
     pivots = _unit_vectors(as_matrix(sample["vector"], width))
 
     n_shards = count // settings.shard_rows + 1
-    sharded = usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards))).repartition(n_shards, "shard")
+    sharded = usable.withColumn("shard", F.pmod(F.hash("id"), F.lit(n_shards))).repartitionById(n_shards, "shard")
     by_shard = sharded.dropDuplicates(["shard", "id"]).groupBy("shard")
     shards = by_shard.applyInArrow(lambda rows: _index_shard(rows, pivots, settings.nearest_pivots), _SHARD)
     return PermutationIndex(pivots, materialize(shards), settings)
