@@ -165,5 +165,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, text_column: str =
         token_ids = encode(texts, vocabulary)
         return pa.StructArray.from_arrays([token_ids, decode(token_ids, vocabulary.strings)], ["token_ids", "decoded"])
 
-    coded = documents.withColumn("token_ids", map_texts(both, text_column, "struct<token_ids: array<int>, decoded: string>"))
+    coded = documents.withColumn(
+        "token_ids", map_texts(both, text_column, "struct<token_ids: array<int>, decoded: string>")
+    )
     return coded.withColumns({"token_ids": F.col("token_ids.token_ids"), "decoded": F.col("token_ids.decoded")})

@@ -1,4 +1,4 @@
-"""Connected components by hooking and pointer jumping, in a number of joins that grows with the logarithm of their size.
+"""Connected components by hooking and pointer jumping, in few joins even for long chains.
 
 A labelling has the columns `id` and `component`, the smallest id that can be reached. It lists only the ids that
 differ from their component. All joins are between stored tables of two numbers, whose hot keys adaptive execution

@@ -92,18 +92,22 @@ def _without_cues(backgrounds: Sequence[str]) -> list[str]:
     """The texts without the words that introduce entities, since a real entity there would teach the opposite."""
     words = {kind: set(re.findall(r"[\w']{2,}", " ".join(own).lower())) for kind, own in INTRODUCTIONS.items()}
     cues = set().union(*words.values()) - words[None]
-    return [" ".join(word for word in text.split() if word.lower().strip(punctuation) not in cues) for text in backgrounds]
+    return [
+        " ".join(word for word in text.split() if word.lower().strip(punctuation) not in cues) for text in backgrounds
+    ]
 
 
 def made_up_examples(backgrounds: Sequence[str], count: int, seed: int = 42) -> list[Example]:
-    """`count` texts with an entity and a decoy each, and some without. Whatever the backgrounds hold counts as no entity."""
+    """`count` texts with an entity and a decoy each, and some without. The backgrounds count as no entity."""
     chance, backgrounds = random.Random(seed), _without_cues(backgrounds)
     phrases = cycle([(kind, phrase) for kind, own in INTRODUCTIONS.items() if kind for phrase in own])
     examples: list[Example] = [(background, []) for background in backgrounds[::WHOLE_TEXT_STEP]]
     for background, (kind, phrase) in islice(zip(cycle(backgrounds or [""]), phrases), count):
         words = background.split()
         start = chance.randrange(max(len(words) - CONTEXT_WORDS, 0) + 1)
-        filler = ["".join(chance.choices(_SYLLABLES, k=3)) + "." * (chance.random() < 0.1) for _ in range(CONTEXT_WORDS)]
+        filler = [
+            "".join(chance.choices(_SYLLABLES, k=3)) + "." * (chance.random() < 0.1) for _ in range(CONTEXT_WORDS)
+        ]
         decoy = chance.choice(NEAR_MISSES if chance.random() < NEAR_MISS_SHARE else INTRODUCTIONS[None])
         mentions = _mentions(kind, phrase, chance) + _mentions(None, decoy, chance)
         examples.append(_example([*words[start : start + CONTEXT_WORDS], *filler][:CONTEXT_WORDS], mentions, chance))

@@ -76,7 +76,9 @@ def _describe(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Dictiona
     return np.select(list(cases.values()), list(cases), _OTHER), _ENDING_OF[data[offsets[1:] - 1]], stems
 
 
-def _features(words: Words, tokens: np.ndarray, cues: np.ndarray, shapes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+def _features(
+    words: Words, tokens: np.ndarray, cues: np.ndarray, shapes: np.ndarray, endings: np.ndarray
+) -> np.ndarray:
     """The features of `tokens`, from the cue number, shape and ending of each vocabulary entry."""
     rows = np.searchsorted(words.offsets, tokens, "right")
     first, end = words.offsets[rows - 1], words.offsets[rows]
@@ -86,7 +88,7 @@ def _features(words: Words, tokens: np.ndarray, cues: np.ndarray, shapes: np.nda
         return values[words.codes.take(seen, mode="clip")] * ((seen >= first) & (seen < end))
 
     def cue_at(step: int) -> np.ndarray:
-        """A cue counts unless a sentence ends on the way to it. The second word of a name sees those before the first."""
+        """Cues count within their sentence. The second word of a name sees those before the first."""
         if step >= 0:
             return at(cues, step) * np.all([at(endings, between) != _FULL_STOP for between in range(step)], axis=0)
         shift = (at(shapes, -1) == _CAPITALISED) & (at(endings, -1) == 0) & (at(cues, -1) == 0)
@@ -146,7 +148,9 @@ def _cue_words(words: Words, labels: np.ndarray) -> pa.Array:
     stems = _describe(words.vocabulary)[2]
     stem_of, n_stems = stems.indices.to_numpy()[words.codes], len(stems.dictionary)
     near = np.convolve(labels > 0, np.ones(len(WORD_OFFSETS)), "same") > 0
-    holding_texts = np.bincount(np.unique((owners(words.offsets) * n_stems + stem_of)[near]) % n_stems, minlength=n_stems)
+    holding_texts = np.bincount(
+        np.unique((owners(words.offsets) * n_stems + stem_of)[near]) % n_stems, minlength=n_stems
+    )
     often_near = np.bincount(stem_of, near, n_stems) >= CUE_SHARE * np.bincount(stem_of, minlength=n_stems)
     return stems.dictionary.filter((holding_texts >= CUE_COUNT) & often_near)
 

@@ -98,7 +98,7 @@ def band_buckets(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
 
 
 def parity_bitmap(shingles: np.ndarray) -> bytes:
-    """Every shingle flips one bit (Sandes et al., 2020). Shingles that two sets share cancel out between their bitmaps."""
+    """Every shingle flips one bit (Sandes et al., 2020). Shared shingles cancel out between two bitmaps."""
     bits = 1 << min(max((2 * len(shingles)).bit_length(), _NARROWEST), _WIDEST)
     return np.packbits(np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits).astype(np.uint8) & 1).tobytes()
 

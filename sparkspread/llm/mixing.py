@@ -135,7 +135,9 @@ def _targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
 def _with_quotas(targets: DataFrame, length: int) -> DataFrame:
     """Add each source's `goal` in whole tokens, its `n_blocks`, and the `quota` of draws that reaches the goal."""
     by_name = Window.orderBy(F.asc_nulls_last("source"))
-    counted = targets.selectExpr("*", "cast(round(target) AS bigint) AS goal", f"ceil(source_size / {length}) AS n_blocks")
+    counted = targets.selectExpr(
+        "*", "cast(round(target) AS bigint) AS goal", f"ceil(source_size / {length}) AS n_blocks"
+    )
     quota = F.expr(f"if(goal = 0, 0, goal div source_size * n_blocks + ceil(goal % source_size / {length}))")
     numbers = {"source_no": F.row_number().over(by_name), "first_ticket": _sum_before("quota", by_name)}
     return counted.withColumn("quota", quota).withColumns(numbers)
@@ -168,7 +170,9 @@ def _shard_counts(sources: DataFrame, settings: MixSettings) -> DataFrame:
     )
     cells = F.expr(f"explode(sequence(first_ticket div {cell}, (first_ticket + quota - 1) div {cell}))")
     owned = F.expr(f"ticket div {cell} = cell AND ticket - first_ticket BETWEEN 0 AND quota - 1")
-    drawn = picks.join(sources.where("quota > 0").withColumn("cell", cells), owned).groupBy("shard", "source_no").count()
+    drawn = picks.join(
+        sources.where("quota > 0").withColumn("cell", cells), owned
+    ).groupBy("shard", "source_no").count()
     closing = sources.select(F.lit(-(-tickets // settings.shard_blocks)), "source_no", "quota")
     first_draw = _sum_before("count", Window.partitionBy("source_no").orderBy("shard"))
     counts = drawn.union(closing).withColumn("first_draw", first_draw).join(sources, "source_no")

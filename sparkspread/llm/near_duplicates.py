@@ -57,13 +57,15 @@ def _best_proposals(tiles: pa.RecordBatch, similarity: Similarity, limit: int) -
     differences = least_differences(members.field("bitmap").to_pylist(), ones, others)
     doubt = np.maximum(differences / np.maximum(allowed, 1), _SAFE_SHARE)
     columns = [component[ones], component[others], ids[ones], ids[others], doubt]
-    possible = pa.table(columns, ["component", "other_component", "id", "other_id", "doubt"]).filter(differences <= allowed)
+    possible = pa.table(
+        columns, ["component", "other_component", "id", "other_id", "doubt"]
+    ).filter(differences <= allowed)
     ranked = possible.to_pandas().sort_values(["doubt", "other_component"]).drop_duplicates(["id", "other_id"])
     return pa.RecordBatch.from_pandas(ranked.groupby("component").head(limit), preserve_index=False)
 
 
 def _propose(placed: DataFrame, originals: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
-    """Each component's `limit` best proposals with their `rank`. `placed` puts a member's `block` beside a `facing` one."""
+    """Each component's `limit` best proposals with their `rank`. A member's `block` meets those it is `facing`."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +77,9 @@ def _propose(placed: DataFrame, originals: DataFrame, similarity: Similarity, li
     described = placed.join(originals.select("id", "size", "bitmap"), "id").withColumn("facing", F.explode("facing"))
     spread = described.withColumns(tile).repartition(shuffle_partitions(placed.sparkSession), "bucket", *tile)
     members = F.sort_array(F.collect_list(F.struct("component", "id", "block", "size", "bitmap")))
-    tiles = spread.groupBy("bucket", *tile).agg(members.alias("members")).selectExpr("members", "low = high AS one_block")
+    tiles = spread.groupBy("bucket", *tile).agg(members.alias("members")).selectExpr(
+        "members", "low = high AS one_block"
+    )
     proposals = tiles.mapInArrow(search, _PROPOSALS).distinct()
     rank = F.row_number().over(Window.partitionBy("component").orderBy("doubt", "other_component", "id", "other_id"))
     return materialize(proposals.withColumn("rank", rank).where(F.col("rank") <= limit))
@@ -92,7 +96,9 @@ def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) ->
                 yield pairs.select(["component", "other_component"]).filter(alike)
 
     texts = _only(texts, proposals.select(F.explode(F.array("id", "other_id"))))
-    partners = proposals.groupBy("other_id").agg(salts_used("id")).join(texts.toDF("other_id", "other_text"), "other_id")
+    partners = proposals.groupBy("other_id").agg(salts_used("id")).join(
+        texts.toDF("other_id", "other_text"), "other_id"
+    )
     pairs = join_salted(proposals.join(texts, "id"), partners, "other_id", "id")
     return pairs.mapInArrow(compare, "component long, other_component long")
 
@@ -139,9 +145,13 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     crowd = _only(texts, crowded.select("id"))
     sets = crowd.select("id", map_texts(listed_shingles, "text", "array<long>").alias("shingles"))
     shingles = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"), F.min("size").alias("size"))
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("id").alias("id"), F.min("size").alias("size")
+    )
     own_counts = holders.where("n = 1").groupBy("id", "size").count()
-    loners = own_counts.where(f"100L * (size - count) < {similarity.percent}L * size").select(F.col("id").alias("loner"))
+    loners = own_counts.where(
+        f"100L * (size - count) < {similarity.percent}L * size"
+    ).select(F.col("id").alias("loner"))
     return _open_buckets(members.join(materialize(loners), is_crowded & (F.col("id") == F.col("loner")), "left_anti"))
 
 

@@ -71,7 +71,9 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.nd
 def inverted_files(orders: np.ndarray, n_pivots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The offsets of the pivots' files, and for each posting its vector's row and the pivot's position for it."""
     rows, positions = np.divmod(np.argsort(orders, axis=None, kind="stable"), orders.shape[1])
-    return offsets_of(np.bincount(orders.ravel(), minlength=n_pivots)), rows.astype(np.int32), positions.astype(np.int16)
+    return offsets_of(
+        np.bincount(orders.ravel(), minlength=n_pivots)
+    ), rows.astype(np.int32), positions.astype(np.int16)
 
 
 def footrule_distances(order: np.ndarray, offsets: np.ndarray, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -94,7 +96,10 @@ def _index_shard(rows: pa.Table, pivots: np.ndarray, count: int) -> pa.Table:
 
 
 def build_permutation_index(
-    vectors: DataFrame, settings: IndexSettings = IndexSettings(), id_column: str = "vec_id", vector_column: str = "embedding"
+    vectors: DataFrame,
+    settings: IndexSettings = IndexSettings(),
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
 ) -> PermutationIndex:
     """Index every usable vector. Shards go by id, so many copies of one vector spread evenly.
 
@@ -162,5 +167,7 @@ def measure_recall(
 ) -> float:
     """The share of the true `k` nearest that the index finds, by comparing the queries with every vector."""
     exact = _search(index, _usable(queries, id_column, vector_column), _scan_shard, k)
-    missed = exact.join(nearest_neighbours(index, queries, k, id_column, vector_column), ["query_id", "id"], "left_anti")
+    missed = exact.join(
+        nearest_neighbours(index, queries, k, id_column, vector_column), ["query_id", "id"], "left_anti"
+    )
     return 1 - missed.count() / max(exact.count(), 1)

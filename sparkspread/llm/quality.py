@@ -114,11 +114,15 @@ def _most_confident(
             for label, margins in enumerate((-log_odds, log_odds)):
                 best = np.argsort(-margins, kind="stable")[: settings.exchanged_per_class]
                 best = best[sigmoid(margins[best]) >= settings.confidence]
-                verdict = {"teacher": np.full(len(best), teacher), "label": np.full(len(best), label), "margin": margins[best]}
+                verdict = {
+                    "teacher": np.full(len(best), teacher), "label": np.full(len(best), label), "margin": margins[best]
+                }
                 yield pa.record_batch({name: fresh[name].take(best) for name in ("key", *VIEWS)} | verdict)
 
 
-def _pseudo_labels(pool: DataFrame, classifiers: list[Logistic], used_keys: np.ndarray, settings: CoTraining) -> pa.Table:
+def _pseudo_labels(
+    pool: DataFrame, classifiers: list[Logistic], used_keys: np.ndarray, settings: CoTraining
+) -> pa.Table:
     """The verdicts of which each view, the `teacher`, is surest, among all documents that have none yet."""
     choose = partial(_most_confident, classifiers=classifiers, used_keys=used_keys, settings=settings)
     columns = "key long, content array<float>, metadata array<float>, teacher long, label long, margin double"
@@ -126,7 +130,9 @@ def _pseudo_labels(pool: DataFrame, classifiers: list[Logistic], used_keys: np.n
     # The tasks' choices are merged in parts first, so that no task receives them all.
     for part in (F.spark_partition_id() % MERGED_PARTS, F.lit(0)):
         rank = F.dense_rank().over(Window.partitionBy("teacher", "label", "part").orderBy(F.desc("margin"), "key"))
-        best = best.withColumn("part", part).withColumn("rank", rank).where(F.col("rank") <= settings.exchanged_per_class)
+        best = best.withColumn("part", part).withColumn("rank", rank).where(
+            F.col("rank") <= settings.exchanged_per_class
+        )
     return best.dropDuplicates(["teacher", "label", "key"]).toArrow().sort_by("key")
 
 
@@ -175,7 +181,7 @@ def _scores(model: QualityModel) -> Column:
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add the chance that a document is good as `quality`, and by each view as `content_quality` and `metadata_quality`.
+    """Add the chance of being good as `quality`, and by each view as `content_quality` and `metadata_quality`.
 
     Columns of these names are replaced, and nothing is shuffled. Texts count in full; a null, empty or blank one
     scores 0. Null metadata is a value like any other. Repeated rows all stay and get the same scores.

@@ -20,7 +20,9 @@ SIZE_STEPS = 16
 # The kinds of characters whose presence in a word is counted. The last kind is every other ASCII sign.
 _KINDS = (ascii_lowercase, ascii_uppercase, digits, ".", ",;:", "!?", "\"'()-")
 _KIND_FLAGS = np.array(
-    [1 << next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS)) for byte in range(128)] + [0] * 128,
+    [
+        1 << next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS)) for byte in range(128)
+    ] + [0] * 128,
     np.uint8,
 )
 

@@ -114,7 +114,7 @@ def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Co-train a quality classifier from four fifths of the labels, then score every document and mark the good ones."""
+    """Co-train a classifier on four fifths of the labels, then score every document and mark the good ones."""
     documents, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
     scored = score_quality(documents, train_quality(documents, labels.where(~_is_held_out())))
     return scored.select(

@@ -97,7 +97,7 @@ def choose_cut_off(counts: np.ndarray, false_discovery_rate: float) -> float:
 
 
 def calibrate(documents: DataFrame, false_discovery_rate: float = 0.05, text_column: str = "text") -> np.ndarray:
-    """The cut-off of every stratum, from all distinct tokens of the corpus. Only a fixed-size histogram is collected."""
+    """The cut-off of every stratum, from all distinct tokens of the corpus. Only a small histogram is collected."""
     graded = map_texts(_graded_tokens, text_column, "array<struct<fingerprint: long, stratum: long, grade: long>>")
     tokens = documents.select(graded.alias("tokens")).select(F.inline("tokens")).distinct()
     histogram = np.zeros((N_STRATA, len(CUT_OFFS) + 1))

@@ -63,7 +63,12 @@ def _search_wave(shards: DataFrame, block: pa.Table, best: DataFrame, searcher:
 
 
 def search_shards(
-    shards: DataFrame, queries: DataFrame, query_bytes: Column, searcher: Searcher, k: int, block_bytes: int = BLOCK_BYTES
+    shards: DataFrame,
+    queries: DataFrame,
+    query_bytes: Column,
+    searcher: Searcher,
+    k: int,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The `k` hits with the highest `score` for each `query_id`, ties to the smaller `id`, with their `rank` from 1.
 
@@ -72,7 +77,9 @@ def search_shards(
     stored = materialize(queries.withColumn("bytes", query_bytes.cast("long")))
     counted = with_running_count(stored, ["query_id"], "bytes", "bytes_so_far")
     blocked = materialize(counted.withColumn("block", F.expr(f"bytes_so_far div {block_bytes}")))
-    last_block, partitions = blocked.agg(F.coalesce(F.max("block"), F.lit(-1))).first()[0], shards.rdd.getNumPartitions()
+    last_block, partitions = blocked.agg(
+        F.coalesce(F.max("block"), F.lit(-1))
+    ).first()[0], shards.rdd.getNumPartitions()
 
     nothing = _ranked(small_table(shards.sparkSession, [], HITS), k)
     results = [nothing]

@@ -53,7 +53,9 @@ def label_tokens(terms: Words, toxic: np.ndarray) -> np.ndarray:
     numbers, text_of = feature_numbers(terms.vocabulary, features), owners(terms.offsets)
     held = np.sort(numbers[:, terms.codes].astype(np.int64) * len(toxic) + text_of, axis=None)
     feature, text = np.divmod(held[np.diff(held, prepend=-1) > 0], len(toxic))
-    in_toxic, in_clean = (np.bincount(feature[side[text]], minlength=len(features) + 1)[:-1] for side in (toxic, ~toxic))
+    in_toxic, in_clean = (
+        np.bincount(feature[side[text]], minlength=len(features) + 1)[:-1] for side in (toxic, ~toxic)
+    )
 
     # Long texts hold more features, so chance is measured by the features held and not by the number of texts.
     chance, holders = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2), np.maximum(in_toxic + in_clean, 1)

@@ -27,7 +27,9 @@ def _host_and_path(url: Column) -> dict[str, Column]:
 
 def _with_digest(expressions: DataFrame, expression: Column, prefix_bytes: int) -> DataFrame:
     digested = expressions.withColumn("digest", F.unhex(F.sha2(expression, 256)))
-    return digested.withColumn("hash_prefix", F.conv(F.hex(F.substring("digest", 1, prefix_bytes)), 16, 10).cast("long"))
+    return digested.withColumn(
+        "hash_prefix", F.conv(F.hex(F.substring("digest", 1, prefix_bytes)), 16, 10).cast("long")
+    )
 
 
 def _distinct_rules(rules: DataFrame) -> DataFrame:

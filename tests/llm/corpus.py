@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from sparkspread.runtime import small_table
 
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}),
+    "documents": pa.schema(
+        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+    ),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
     "pages": pa.schema({"page_id": "int64", "url": "string"}),

@@ -18,7 +18,9 @@ from sparkspread.runtime import small_table
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, with_clutter, write_corpus
 
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "ΟΔΟΣ", "İ", "e\u0301", "\x1c", "\x85", " "]
+FRAGMENTS = [
+    "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "ΟΔΟΣ", "İ", "e\u0301", "\x1c", "\x85", " "
+]
 
 
 @pytest.fixture(scope="module")

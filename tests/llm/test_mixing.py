@@ -30,7 +30,9 @@ def test_every_source_gets_its_target_however_the_rows_are_ordered(spark, tmp_pa
     draw = random.Random(1)
     sources = ["big"] * 8 + ["B", "a", "a", "É", "😀", "\uffee", None, None, ""]
     documents = [(number, "w " * draw.randrange(400), "en", draw.choice(sources)) for number in range(600)]
-    documents += [(700 + number, text, None, "odd") for number, text in enumerate(ODD_TEXTS)] + [(800, None, None, "void")]
+    documents += [
+        (700 + number, text, None, "odd") for number, text in enumerate(ODD_TEXTS)
+    ] + [(800, None, None, "void")]
     first, second = (
         sorted(queries.source_mix(spark, write_corpus(tmp_path_factory.mktemp("mix"), documents=rows)).collect())
         for rows in (documents, documents[::-1])
@@ -51,7 +53,9 @@ def test_blocks_and_documents_hold_the_same_words(spark):
     draw = random.Random(2)
     texts = [" " + "\n ".join(f"{row}:{at}" for at in range(draw.randrange(40))) + "\t" for row in range(300)]
     rows = [(row % 100 or None, text, "xyz"[row % 3]) for row, text in enumerate(texts)]
-    documents = with_clutter(small_table(spark, rows, "doc_id long, text string, source string"), "row", "size", "taken")
+    documents = with_clutter(
+        small_table(spark, rows, "doc_id long, text string, source string"), "row", "size", "taken"
+    )
     weights = small_table(spark, [("x", 3.0), ("y", 1.0), ("absent", 5.0)], WEIGHT_COLUMNS)
     mix = mix_sources(documents, weights, word_count("text"), MixSettings(volume=0.7, block_tokens=16, shard_blocks=40))
 
@@ -84,7 +88,9 @@ def test_repeated_rows_each_count_and_a_volume_beyond_reach_takes_all(spark):
 
 def test_indices_are_permuted_differently_for_each_key(spark):
     cases = spark.range(1, 40).selectExpr("id AS n", "explode(array(1, 2)) AS key")
-    order = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda index: permuted_index(index, F.col("n"), F.col("key")))
+    order = F.transform(
+        F.sequence(F.lit(0), F.col("n") - 1), lambda index: permuted_index(index, F.col("n"), F.col("key"))
+    )
     orders = {(n, key): own for n, key, own in cases.select("n", "key", order).collect()}
     assert all(sorted(own) == list(range(n)) for (n, _), own in orders.items())
     assert orders[39, 1] != orders[39, 2] != list(range(39))

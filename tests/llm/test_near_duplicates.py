@@ -21,7 +21,9 @@ def _all_pairs_groups(texts, width):
     sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in words]
     component = list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
-        if (shared := len(sets[one] & sets[other])) and 100 * shared >= 80 * (len(sets[one]) + len(sets[other]) - shared):
+        if (shared := len(sets[one] & sets[other])) and 100 * shared >= 80 * (
+            len(sets[one]) + len(sets[other]) - shared
+        ):
             low, high = sorted((component[one], component[other]))
             component = [low if label == high else label for label in component]
     return [(number, len(sets[number]), label, label == number) for number, label in enumerate(component)]
@@ -44,7 +46,9 @@ def test_chains_copies_short_and_odd_texts(spark, tmp_path):
     texts = [*chain, *copies, *short, *ODD_TEXTS]
     draw.shuffle(texts)
     result = queries.near_duplicate_groups(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
-    assert result.dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert result.dtypes == [
+        ("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
+    ]
     assert_rows(result, _all_pairs_groups(texts, 4))
 
 
@@ -70,7 +74,9 @@ def test_dropping_keeps_one_of_repeated_rows_and_all_without_id_or_words(spark):
 
 def test_the_threshold_itself_links():
     whole, at_threshold, below = (" ".join(_words("w", 4 + shingles)) for shingles in (100, 80, 79))
-    assert are_alike(pa.array([whole, whole, ""]), pa.array([at_threshold, below, ""]), Similarity()).tolist() == [1, 0, 0]
+    assert are_alike(
+        pa.array([whole, whole, ""]), pa.array([at_threshold, below, ""]), Similarity()
+    ).tolist() == [1, 0, 0]
 
 
 def test_minima_and_maxima_are_unbiased_and_vary_less_than_twice_as_many_minima():

@@ -27,7 +27,9 @@ def test_recall_on_vectors_without_any_clusters(spark, tmp_path, count):
 def test_inverted_files_give_the_footrule_distance():
     draw = np.random.default_rng(1)
     orders = np.array([draw.permutation(12)[:5] for _ in range(30)])
-    positions = np.array([[list(order).index(pivot) if pivot in order else 5 for pivot in range(12)] for order in orders])
+    positions = np.array(
+        [[list(order).index(pivot) if pivot in order else 5 for pivot in range(12)] for order in orders]
+    )
     distances = index.footrule_distances(orders[0], *index.inverted_files(orders, 12))
     assert distances.tolist() == np.abs(positions - positions[0]).sum(axis=1).tolist()
 
@@ -42,7 +44,9 @@ def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
 
 
 def test_of_many_copies_the_smallest_ids_win(spark):
-    vectors = small_table(spark, [(number, [3.0, 4.0]) for number in range(900)], "vec_id long, embedding array<double>")
+    vectors = small_table(
+        spark, [(number, [3.0, 4.0]) for number in range(900)], "vec_id long, embedding array<double>"
+    )
     built = index.build_permutation_index(vectors, index.IndexSettings(shard_rows=100, least_reranked=5))
     found = index.nearest_neighbours(built, vectors.where("vec_id = 1"), 3)
     assert_rows(found, [(1, 1, 0, 1.0), (1, 2, 2, 1.0), (1, 3, 3, 1.0)])

@@ -50,7 +50,9 @@ def _entities(text, tagger):
 
 def test_fixed_forms_equal_their_plain_patterns():
     draw = random.Random(2)
-    parts = ["a", "@b.c", "@", ".", ".1", "256", "007", "1.2.3", "4111 1111-1111 1111", "+1 (555) 010", " ", "-", "😀", "٣"]
+    parts = [
+        "a", "@b.c", "@", ".", ".1", "256", "007", "1.2.3", "4111 1111-1111 1111", "+1 (555) 010", " ", "-", "😀", "٣"
+    ]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5_000)]
     expected = [_plain_spans(text) for text in texts]
     assert len({kind for spans in expected for kind, _, _ in spans}) == 4
@@ -70,7 +72,9 @@ def test_propagated_beliefs_are_close_to_enumerated_marginals(skips, tolerance):
     graph = Graph(np.arange(5)[None], (np.array([[0, 1, 3], [1, 2, 4]]), np.array(skips)))
     exact = np.zeros((3, 5))
     for labels in map(np.array, product(range(3), repeat=5)):
-        pairs = sum(table[labels[edges[0]], labels[edges[1]]].sum() for table, edges in zip(model.potentials, graph.edges))
+        pairs = sum(
+            table[labels[edges[0]], labels[edges[1]]].sum() for table, edges in zip(model.potentials, graph.edges)
+        )
         exact[labels, range(5)] += np.exp(model.weights[labels, range(5)].sum() + pairs)
     assert marginals(model, graph) == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
@@ -89,7 +93,9 @@ def test_evidence_stays_within_its_document(tagger):
 def test_unseen_entities_are_found_and_plain_prose_is_left_alone(tagger):
     draw = random.Random(4)
     examples = made_up_examples([prose(draw, 300) for _ in range(300)], 300, seed=5)
-    found = {(row, *span) for row, spans in tag_entities(pa.array(dict(examples).keys()), tagger).items() for span in spans}
+    found = {
+        (row, *span) for row, spans in tag_entities(pa.array(dict(examples).keys()), tagger).items() for span in spans
+    }
     wanted = {(row, *span) for row, (_, spans) in enumerate(examples) for span in spans}
     assert len(found & wanted) > 0.85 * max(len(found), len(wanted))
     assert all(examples[row][1] for row, *_ in found)
@@ -104,7 +110,9 @@ def test_odd_texts_and_clashing_columns(spark, tagger):
 
 def test_the_summary_keeps_fixed_forms_apart_from_entities(spark, tmp_path):
     documents = [(1, "😀 10.0.0.1 a@b.co Dr. Vance")] * 2 + [(2, None)]
-    first, again, empty = sorted(queries.personal_data_findings(spark, write_corpus(tmp_path, documents=documents)).collect())
+    first, again, empty = sorted(
+        queries.personal_data_findings(spark, write_corpus(tmp_path, documents=documents)).collect()
+    )
     fixed = "email:11:17,ip:2:10"
     assert first == again == (1, 1, 1, 0, 0, hashlib.sha256(fixed.encode()).hexdigest(), f"{fixed},person:22:27")
     assert empty == (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")

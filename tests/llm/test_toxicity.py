@@ -48,7 +48,9 @@ def test_a_very_long_span_does_not_overflow():
 def test_held_out_documents_are_judged_right_whatever_their_labels_say(spark, tmp_path, corpus):
     held_out = [zlib.crc32(str(number).encode()) % 5 == 0 for number in range(len(corpus))]
     labels = [(number, None, toxic ^ held_out[number]) for number, (_, toxic) in enumerate(corpus)]
-    data_dir = write_corpus(tmp_path, documents=[(number, text) for number, (text, _) in enumerate(corpus)], labels=labels)
+    data_dir = write_corpus(
+        tmp_path, documents=[(number, text) for number, (text, _) in enumerate(corpus)], labels=labels
+    )
     rows = queries.toxicity_scores(spark, data_dir).orderBy("doc_id").collect()
     assert [row.held_out for row in rows] == held_out
     assert [row.predicted for row in rows] == [toxic for _, toxic in corpus] == [row.score >= 0.5 for row in rows]
@@ -56,7 +58,9 @@ def test_held_out_documents_are_judged_right_whatever_their_labels_say(spark, tm
 
 def test_spans_odd_texts_and_unseen_forms(spark, corpus):
     labels = [*enumerate(toxic for _, toxic in corpus), (0, 1), (1, None), (None, 1)]
-    model = train_toxicity(texts_frame(spark, [text for text, _ in corpus]), small_table(spark, labels, "doc_id long, toxic int"))
+    model = train_toxicity(
+        texts_frame(spark, [text for text, _ in corpus]), small_table(spark, labels, "doc_id long, toxic int")
+    )
     texts = ["İ 😀 you (QUXX), vjerk! Said the zworfmonger.", f"{ODD_TEXTS[-1]} quxx", "Harmless", *ODD_TEXTS]
     scored = score_toxicity(with_clutter(texts_frame(spark, texts), "toxicity", "toxic_spans"), model)
     rows = scored.orderBy("doc_id").collect()

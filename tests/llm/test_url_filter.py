@@ -53,7 +53,9 @@ def test_colliding_hash_prefixes_change_nothing(spark, configure, broadcast_limi
     pages = small_table(spark, [(f"http://{host}{path}",) for host, path in addresses], "url string")
     unusable = [(None, "/", "block"), ("org", "/", None), ("h0.or", "g/", "block")]
     listed = small_table(spark, rules + unusable, RULE_COLUMNS)
-    judged = judge_urls(with_clutter(pages, "host", "rule", "verdict", "digest"), listed, default="unknown", prefix_bytes=1)
+    judged = judge_urls(
+        with_clutter(pages, "host", "rule", "verdict", "digest"), listed, default="unknown", prefix_bytes=1
+    )
     assert_rows(judged.select("host", "path", "rule", "verdict"), expected)
 
 
