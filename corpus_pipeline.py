@@ -56,7 +56,9 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Give every row the token ids of its whole text and a digest of their decoding. A null text has no tokens."""
     coded = round_trip(declared_columns(docs, "documents"), load_vocabulary())
     n_tokens, digest = F.size("token_ids").cast("long"), F.sha2("decoded", 256)
-    return coded.select("doc_id", "lang", "source", "token_ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256"))
+    return coded.select(
+        "doc_id", "lang", "source", "token_ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256")
+    )
 
 
 STAGES = [
