@@ -184,7 +184,9 @@ class Training:
             state = self._state.persist(StorageLevel.MEMORY_AND_DISK)
             if turn % TURNS_PER_CHECKPOINT == 0:
                 state.checkpoint()
-            propose = partial(_propose, members=members.to_records(index=False), rounds=rounds, turn=turn, n_shards=n_shards)
+            propose = partial(
+                _propose, members=members.to_records(index=False), rounds=rounds, turn=turn, n_shards=n_shards
+            )
             proposals = state.flatMap(propose).collect()
             totals = state.map(partial(_total, proposals=proposals, n_shards=n_shards)).treeReduce(np.add)
 

@@ -68,16 +68,22 @@ class TreeModel:
         columns = "number int, name string, edges array<double>, intercept double"
         small_table(spark, features, columns).write.parquet(f"{folder}/features")
         trees = [(number, values, *shape) for number, (shape, values) in enumerate(self.parts)]
-        columns = "number int, node_values array<double>, " + ", ".join(f"`{name}` array<int>" for name in Trees._fields)
+        columns = "number int, node_values array<double>, " + ", ".join(
+            f"`{name}` array<int>" for name in Trees._fields
+        )
         small_table(spark, trees, columns).write.parquet(f"{folder}/trees")
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "TreeModel":
         """Read what `save` wrote."""
-        features, trees = (spark.read.parquet(f"{folder}/{name}").toArrow().sort_by("number") for name in ("features", "trees"))
+        features, trees = (
+            spark.read.parquet(f"{folder}/{name}").toArrow().sort_by("number") for name in ("features", "trees")
+        )
         arrays = ([cell.values.to_numpy() for cell in row] for row in zip(*trees.drop("number").columns))
         edges = dict(zip(features["name"].to_pylist(), features["edges"].to_pylist()))
-        return TreeModel(edges, features["intercept"][0].as_py(), [(Trees(*shape), values) for values, *shape in arrays])
+        return TreeModel(
+            edges, features["intercept"][0].as_py(), [(Trees(*shape), values) for values, *shape in arrays]
+        )
 
 
 @dataclass(frozen=True)
@@ -170,6 +176,8 @@ def _shards(folded: DataFrame, keys: Sequence[str], edges: dict[str, list[float]
         if not (columns := list(zip(*rows))):
             return []
         hashes, folds, costs, *values = map(np.array, columns)
-        return [Shard(number, hashes.view(np.uint64), folds, _binned(values, list(edges.values())), costs.astype(float))]
+        return [
+            Shard(number, hashes.view(np.uint64), folds, _binned(values, list(edges.values())), costs.astype(float))
+        ]
 
     return materialize(dealt).rdd.mapPartitionsWithIndex(as_shard)

@@ -34,7 +34,9 @@ class Trees(NamedTuple):
         yield nodes
         for count in self.growing:
             moving = nodes[:count]
-            nodes[:count] = left.take(moving) + (flat_bins.take(column.take(moving) + rows) > self.threshold.take(moving))
+            nodes[:count] = left.take(moving) + (
+                flat_bins.take(column.take(moving) + rows) > self.threshold.take(moving)
+            )
             yield nodes
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
@@ -63,18 +65,27 @@ class Trees(NamedTuple):
 
     def _splits(self) -> list[tuple[np.ndarray, slice]]:
         levels = [slice(start, end) for start, end in pairwise(self.level_starts)]
-        return [(own.start + np.flatnonzero(self.threshold[own] != _NO_SPLIT), below) for own, below in pairwise(levels)]
+        return [
+            (own.start + np.flatnonzero(self.threshold[own] != _NO_SPLIT), below) for own, below in pairwise(levels)
+        ]
 
 
 def _best_cuts(
-    bins: np.ndarray, node: np.ndarray, weights: np.ndarray, deviations: np.ndarray, usable: np.ndarray, least: np.ndarray
+    bins: np.ndarray,
+    node: np.ndarray,
+    weights: np.ndarray,
+    deviations: np.ndarray,
+    usable: np.ndarray,
+    least: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node the largest drop in squared error that leaves `least` rows on both sides, its feature and threshold."""
+    """Each node's best cut that leaves `least` rows on both sides: its drop in squared error, feature and threshold."""
     nodes = np.arange(len(least))
     gain, feature, threshold = np.zeros(len(nodes)), np.zeros(len(nodes), np.int16), np.zeros(len(nodes), np.uint8)
     for number in np.flatnonzero(usable.any(axis=0) & bins.any(axis=1)):
         cell, cells = bins[number] * np.intp(len(nodes)) + node, (int(bins[number].max()) + 1) * len(nodes)
-        below, excess = (np.bincount(cell, mass, cells).reshape(-1, len(nodes)).cumsum(0) for mass in (weights, deviations))
+        below, excess = (
+            np.bincount(cell, mass, cells).reshape(-1, len(nodes)).cumsum(0) for mass in (weights, deviations)
+        )
         balance = below * (below[-1] - below)
         gains = np.square(excess) * (balance >= least * (below[-1] - least)) / np.maximum(balance, 1)
         best = gains.argmax(axis=0)
@@ -87,7 +98,12 @@ def _best_cuts(
 
 
 def grow(
-    bins: np.ndarray, weights: np.ndarray, targets: np.ndarray, usable: np.ndarray, depths: np.ndarray, least: np.ndarray
+    bins: np.ndarray,
+    weights: np.ndarray,
+    targets: np.ndarray,
+    usable: np.ndarray,
+    depths: np.ndarray,
+    least: np.ndarray,
 ) -> Trees:
     """Squared-error trees, each with its own row of `weights`, `targets` and `usable` features, its depth and floor."""
     node, row = np.nonzero(weights)
@@ -96,7 +112,9 @@ def grow(
     while len(tree):
         sizes = np.bincount(node, weight, len(tree))
         means = np.bincount(node, weight * target, len(tree)) / np.maximum(sizes, 1)
-        splits = (depths[tree] > len(levels)) & (sizes >= 2 * least[tree]) & (np.bincount(node, minlength=len(tree)) > 1)
+        splits = (depths[tree] > len(levels)) & (sizes >= 2 * least[tree]) & (
+            np.bincount(node, minlength=len(tree)) > 1
+        )
         feature, threshold = np.zeros(len(tree), np.int16), np.zeros(len(tree), np.uint8)
         if splits.any():
             tried, inside = np.flatnonzero(splits), np.flatnonzero(splits[node])

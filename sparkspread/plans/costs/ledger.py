@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkspread.catalogue import job
-from sparkspread.functions.numbers import as_double, is_point_number, is_too_large, point_amount, strict_sum, sum_or_zero
+from sparkspread.functions.numbers import (
+    as_double,
+    is_point_number,
+    is_too_large,
+    point_amount,
+    strict_sum,
+    sum_or_zero,
+)
 from sparkspread.functions.text import is_not_among
 from sparkspread.operators.ordering import largest_group, with_previous_value
 from sparkspread.plans.costs.workbooks import load_sheet

@@ -49,7 +49,7 @@ def occurring_months(rows: DataFrame) -> list[int]:
 
 
 def with_calendar_and_flags(rows: DataFrame, months: list[int] | None = None) -> DataFrame:
-    """Add year, month, technology flags and `month_no`: one more than the earlier `months`, by default the rows' own."""
+    """Add year, month, technology flags and `month_no`: 1 plus the earlier `months`, by default the rows' own."""
     numbered = F.lit(occurring_months(rows) if months is None else months).cast("array<int>")
     month_no = F.size(F.filter(numbered, lambda month: month < F.col("version_ym").cast("int"))) + 1
     return rows.withColumns({**year_and_month(), "month_no": month_no, **technology_flags()})
@@ -66,12 +66,16 @@ def with_previous_cost(rows: DataFrame, window_rows: int = WINDOW_ROWS) -> DataF
     latest_and_lowest = F.max(F.struct("version_ym", (-F.col("cost")).alias("outlay")))
 
     def with_earlier_month(months: DataFrame) -> DataFrame:
-        paired = months.withColumn("earlier", latest_and_lowest.over(history.rangeBetween(Window.unboundedPreceding, -1)))
+        paired = months.withColumn(
+            "earlier", latest_and_lowest.over(history.rangeBetween(Window.unboundedPreceding, -1))
+        )
         added = {"t1": -F.col("earlier.outlay"), "previous_ym": F.col("earlier.version_ym")}
         return paired.where("earlier IS NOT NULL").withColumns(added).drop("earlier")
 
     if largest_group(rows, plant) <= window_rows:
-        return with_earlier_month(rows.select(*PLANT_MONTH, *(name for name in rows.columns if name not in PLANT_MONTH)))
+        return with_earlier_month(
+            rows.select(*PLANT_MONTH, *(name for name in rows.columns if name not in PLANT_MONTH))
+        )
     earlier = with_earlier_month(rows.groupBy(*PLANT_MONTH).agg(F.min("cost").alias("cost"))).drop("cost")
     return rows.join(earlier.hint("merge"), list(PLANT_MONTH))
 

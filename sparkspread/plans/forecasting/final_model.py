@@ -197,7 +197,7 @@ def refit_without_worst_job(
 
 
 def histograms_of_refit(predictions: DataFrame) -> DataFrame:
-    """From stored `refit_predictions`: the `original` residuals, and the refit's `trimmed` of their lowest, in 50 bins."""
+    """Bins of stored `refit_predictions`: the `original` residuals, and the refit's `trimmed` of their lowest."""
     first, second = (predictions.where(F.col(MODEL) == name) for name in ("first_prediction", "second_prediction"))
     lowest = [row.row_id for row in second.orderBy(residual(), "row_id").limit(1).collect()]
     series = side_by_side({"original": first, "trimmed": second.where(~F.col("row_id").isin(lowest))})

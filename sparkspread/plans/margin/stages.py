@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkspread.catalogue import job
-from sparkspread.functions.numbers import AMOUNT, comma_amount, is_point_number, sum_or_zero, whole_euros, with_decimal_point
+from sparkspread.functions.numbers import (
+    AMOUNT,
+    comma_amount,
+    is_point_number,
+    sum_or_zero,
+    whole_euros,
+    with_decimal_point,
+)
 from sparkspread.functions.text import MISSING_MARKER, clean_text, repair_encoding
 from sparkspread.runtime import small_table
 from sparkspread.sources.concept_rules import MARKET_SIDE, ConceptRules

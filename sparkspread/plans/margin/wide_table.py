@@ -130,6 +130,8 @@ def open_concept_pivot(spark: SparkSession, data_dir: str, output_dir: str | Non
     stored = outputs.write("margin_by_concept", concept_lists(read_stages(spark, data_dir)))
     numbered, n_concepts = number_rows(stored.select(F.explode("concepts").alias("concept")).distinct(), ["concept"])
     for part, first in enumerate(range(0, max(n_concepts, 1), width), start=1):
-        concepts = sorted(row.concept for row in numbered.where(F.col("row_no").between(first + 1, first + width)).collect())
+        concepts = sorted(
+            row.concept for row in numbered.where(F.col("row_no").between(first + 1, first + width)).collect()
+        )
         _export_with_concept_columns(outputs, "margin_by_concept", concepts, f"_{part}" if part > 1 else "")
     return stored

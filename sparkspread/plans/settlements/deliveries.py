@@ -50,7 +50,9 @@ def _spans_of_load_time(trades: DataFrame, count: int) -> list[tuple[Loads, Data
     def span_of(second: Column) -> Column:
         return F.coalesce(F.floor((second - earliest) * count / (latest - earliest + 1)), F.lit(0))
 
-    spans = seconds.groupBy(span_of(F.col("second"))).agg(F.min("second"), F.max("second"), F.bool_or(F.isnull("second")))
+    spans = seconds.groupBy(span_of(F.col("second"))).agg(
+        F.min("second"), F.max("second"), F.bool_or(F.isnull("second"))
+    )
     found = sorted(spans.collect()) or [(0, None, None, False)]
     return [(Loads(*loads), trades.where(span_of(_load_second()) == number)) for number, *loads in found]
 
@@ -64,7 +66,9 @@ def _not_yet_applied(trades: DataFrame, receipts: list[str]) -> DataFrame:
 
 
 def apply_backlog(
-    table: IncrementalTable, backlog: DataFrame, count: int, apply: Callable[[IncrementalTable, Delivery, DataFrame], None]
+    table: IncrementalTable, backlog: DataFrame, count: int, apply: Callable[
+        [IncrementalTable, Delivery, DataFrame], None
+    ]
 ) -> None:
     """Hand the trades that `table` lacks to `apply`, in up to `count` deliveries that are cut by load time.
 

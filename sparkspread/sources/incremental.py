@@ -145,7 +145,9 @@ class IncrementalTable:
 
     def _write(self, rows: DataFrame) -> str:
         version = self._commits.next_version()
-        placed = {"shelf": self._period.substr(1, _SHELF_NAME_LENGTH), "piece": F.concat(F.lit(f"{version}/"), self._period)}
+        placed = {
+            "shelf": self._period.substr(1, _SHELF_NAME_LENGTH), "piece": F.concat(F.lit(f"{version}/"), self._period)
+        }
         # Rebalancing lets small periods share a file and splits a large one over many tasks.
         balanced = rows.withColumns(placed).hint("rebalance", "piece").sortWithinPartitions(*placed)
         balanced.write.partitionBy("shelf").parquet(f"{self.path}/{version}")

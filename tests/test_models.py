@@ -114,7 +114,9 @@ def _recursive_tree(points, targets, weights, depth, min_leaf, choosers=None):
 def test_trees_grown_together_equal_trees_grown_one_node_at_a_time(stepped):
     points, targets = stepped[0].round(), stepped[1] + np.random.default_rng(1).random(400)
     bins, weights = points.T.astype(np.uint8), np.random.default_rng(6).poisson(1, (3, 400)).astype(float)
-    usable, depths, floors = np.array([[1, 1, 1], [1, 0, 1], [0, 1, 0]], bool), np.array([5, 4, 1]), np.array([1, 25, 3])
+    usable, depths, floors = np.array(
+        [[1, 1, 1], [1, 0, 1], [0, 1, 0]], bool
+    ), np.array([5, 4, 1]), np.array([1, 25, 3])
     trees = grow(bins, weights, np.tile(targets, (3, 1)), usable, depths, floors)
     leaves = trees.leaves(bins)
     found = trees.values(trees.totals(leaves, weights, targets), floors, np.ones(3))[leaves]
@@ -158,7 +160,9 @@ def test_a_search_equals_boosting_on_single_rows_whose_shards_take_turns(study):
 
 
 def test_a_search_is_close_to_textbook_boosting_and_equals_it_on_one_shard(study, monkeypatch):
-    grid = [Boosting(rounds=12, learning_rate=rate, max_depth=depth, min_leaf=1) for rate, depth in ((0.05, 2), (0.1, 3))]
+    grid = [
+        Boosting(rounds=12, learning_rate=rate, max_depth=depth, min_leaf=1) for rate, depth in ((0.05, 2), (0.1, 3))
+    ]
     textbook = [_boosted_error(study, setting, lambda _: True) for setting in grid]
     sharded = search_trees(study[0], study[0], FEATURES, [], grid, "mae")
     assert list(sharded.scores.values()) == pytest.approx(textbook, rel=0.05)
@@ -169,7 +173,9 @@ def test_a_search_is_close_to_textbook_boosting_and_equals_it_on_one_shard(study
 
 def test_a_small_forest_read_off_a_large_one_equals_one_grown_alone(study):
     small, large = Forest(n_trees=12, max_depth=2), Forest(n_trees=32, max_depth=6)
-    together, alone = (search_trees(study[0], study[0], FEATURES, [], grid, "mae") for grid in ([small, large], [small]))
+    together, alone = (
+        search_trees(study[0], study[0], FEATURES, [], grid, "mae") for grid in ([small, large], [small])
+    )
     assert together.scores[small] == pytest.approx(alone.scores[small])
 
 

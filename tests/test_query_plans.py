@@ -75,5 +75,7 @@ def test_the_previous_cost_takes_one_scan_one_shuffle_and_no_join(spark, sample_
 
 
 def test_the_ledger_is_not_read_again_once_its_balances_are_stored(spark, sample_dir):
-    costs = ledger.monthly_costs(ledger.ledger_entries(read_table(spark, sample_dir, "ledger_balances"), STANDARD_RULES))
+    costs = ledger.monthly_costs(
+        ledger.ledger_entries(read_table(spark, sample_dir, "ledger_balances"), STANDARD_RULES)
+    )
     assert "FileScan" not in _plan(costs) and _shuffles(costs) == 1

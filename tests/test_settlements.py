@@ -149,7 +149,9 @@ RENAMED_FILE = USUAL_FILE.replace(b"I_C_TOT", b"IMPORTE")
 def test_text_files_are_read_by_their_own_headers(spark, tmp_path):
     for name, content in {"usual.csv": USUAL_FILE, "swapped.csv.gz": gzip.compress(SWAPPED_FILE), "none": b""}.items():
         (tmp_path / name).write_bytes(content)
-    assert_rows(read_trade_text(spark, str(tmp_path)).selectExpr("int(q_v_tot)", "int(i_v_tot)"), [(1, 10), (10, 1)] * 2)
+    assert_rows(
+        read_trade_text(spark, str(tmp_path)).selectExpr("int(q_v_tot)", "int(i_v_tot)"), [(1, 10), (10, 1)] * 2
+    )
     (tmp_path / "renamed.csv").write_bytes(RENAMED_FILE)
     with pytest.raises(SchemaError, match="renamed.csv.*I_C_TOT"):
         read_trade_text(spark, str(tmp_path))
@@ -171,8 +173,12 @@ def test_moved_and_missing_columns_are_reported(spark, tables):
 
 def test_a_huge_amount_is_loaded_and_one_that_does_not_fit_is_quarantined(spark, tables):
     huge, overflowing = trade_line(i_v_tot="2e15"), trade_line(i_v_tot="2e30")
-    assert files.settlement_csv_scan(spark, tables(settlement_files=delivered(settlement_text(huge)))).first().i_v_tot == 2e15
-    result = files.settlement_csv_quarantine(spark, tables(settlement_files=delivered(settlement_text(huge, overflowing))))
+    assert files.settlement_csv_scan(
+        spark, tables(settlement_files=delivered(settlement_text(huge)))
+    ).first().i_v_tot == 2e15
+    result = files.settlement_csv_quarantine(
+        spark, tables(settlement_files=delivered(settlement_text(huge, overflowing)))
+    )
     assert_rows(result.select("line_no", "reason"), [(3, "amount")])
 
 
@@ -253,7 +259,9 @@ def test_a_refresh_catches_up_with_a_load_that_it_missed(spark, tables, output_d
 def test_a_refresh_into_a_used_folder_equals_one_into_a_fresh_folder(spark, tmp_path, file_name):
     history = tmp_path / "market_settlements.parquet"
     history.mkdir()
-    pq.write_table(arrow_table("market_settlements", [trade("05/01/2018"), trade("05/12/2017")]), history / "first.parquet")
+    pq.write_table(
+        arrow_table("market_settlements", [trade("05/01/2018"), trade("05/12/2017")]), history / "first.parquet"
+    )
     updates.settlement_month_refresh(spark, str(tmp_path), str(tmp_path / "used"))
     later = [trade("09/01/2018"), trade("01/01/2018", i_v_tot=100), trade(fc_carga="soon", i_v_tot=1_000)]
     pq.write_table(arrow_table("market_settlements", later), history / file_name)

@@ -87,7 +87,11 @@ def test_control_totals_show_where_the_euros_go(spark, tables):
     costs = [cost_row("-2,25", cost_source="waste", id_concepto_ctrl="Unlisted")]
     assert_rows(
         reports.margin_control_totals(spark, tables(stage_market=market, stage_costs=costs)),
-        [("market", 3, 1, 14.0, 13, 3, 0, 10), ("waste", 1, 0, -2.25, -2, 0, -2, 0), ("all", 4, 1, 11.75, 11, 3, -2, 10)],
+        [
+            ("market", 3, 1, 14.0, 13, 3, 0, 10),
+            ("waste", 1, 0, -2.25, -2, 0, -2, 0),
+            ("all", 4, 1, 11.75, 11, 3, -2, 10),
+        ],
     )
 
 
@@ -118,7 +122,9 @@ def test_error_measures_of_one_test_row(spark, tables):
 
 
 def test_captured_prices_stand_beside_the_market_price(spark, tables):
-    market = [market_row("120"), energy_row("3"), market_row("80", id_tecnologia="GN"), energy_row("1", id_tecnologia="GN")]
+    market = [
+        market_row("120"), energy_row("3"), market_row("80", id_tecnologia="GN"), energy_row("1", id_tecnologia="GN")
+    ]
     result = reports.technology_captured_price(spark, tables(stage_market=market))
     assert_rows(result, [("201801", "NC", 120.0, 3.0, 40.0, 50.0), ("201801", "GN", 80.0, 1.0, 80.0, 50.0)])
 
@@ -126,7 +132,9 @@ def test_captured_prices_stand_beside_the_market_price(spark, tables):
 def test_concepts_are_weighed_by_the_money_that_they_move(spark, tables):
     data_dir = tables(plant_months=[plant_month(1, -10, 1, m_diario=30), plant_month(2, -20, 1, m_diario=60)])
     result = margins.concept_margin_weights(spark, data_dir).where("concept IN ('atr', 'm_diario', 'vcf')")
-    expected = [("atr", "cost", -30, 0.25, -1.0), ("m_diario", "market", 90, 0.75, 1.0), ("vcf", "market", 0, 0.0, None)]
+    expected = [
+        ("atr", "cost", -30, 0.25, -1.0), ("m_diario", "market", 90, 0.75, 1.0), ("vcf", "market", 0, 0.0, None)
+    ]
     assert_rows(result, expected)
 
 
@@ -161,7 +169,9 @@ def test_workbooks_without_a_column_or_broken_halfway_are_listed(spark, tables,
     sheets = ([header, row], [[*header[:-1], "VALOR "], row], [header, row, [["no number"]]])
     data_dir = tables(source_workbooks=delivered(*(workbook({ledger.LEDGER_SHEET: sheet}) for sheet in sheets)))
     assert_rows(ledger.ledger_workbooks_job(spark, data_dir, output_dir).select("valor"), [(5.0,)])
-    errors = dict(OutputFolder(spark, output_dir).read("ledger_unreadable_workbooks").select("file_id", "error").collect())
+    errors = dict(
+        OutputFolder(spark, output_dir).read("ledger_unreadable_workbooks").select("file_id", "error").collect()
+    )
     assert errors.keys() == {2, 3} and "lacks the columns VALOR" in errors[2]
 
 
