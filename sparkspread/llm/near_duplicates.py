@@ -29,6 +29,7 @@ from sparkspread.runtime import materialize, shuffle_partitions
 
 # The members of a bucket in one block. A tile is one block, or two that are compared with each other.
 BLOCK_MEMBERS = 128
+SIZING_STEP = 16
 PAIRS_AT_ONCE = 1 << 19
 PROPOSAL_GROWTH = 32
 
@@ -64,7 +65,7 @@ def _best_proposals(tiles: pa.RecordBatch, similarity: Similarity, limit: int) -
     return pa.RecordBatch.from_pandas(ranked.groupby("component").head(limit), preserve_index=False)
 
 
-def _propose(placed: DataFrame, originals: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
+def _propose(placed: DataFrame, bitmaps: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
     """Each component's `limit` best proposals with their `rank`. A member's `block` meets those it is `facing`."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +75,7 @@ def _propose(placed: DataFrame, originals: DataFrame, similarity: Similarity, li
                 yield _best_proposals(tiles, similarity, limit)
 
     tile = {"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
-    described = placed.join(originals.select("id", "size", "bitmap"), "id").withColumn("facing", F.explode("facing"))
+    described = placed.join(bitmaps, "id").withColumn("facing", F.explode("facing"))
     spread = described.withColumns(tile).repartition(shuffle_partitions(placed.sparkSession), "bucket", *tile)
     members = F.sort_array(F.collect_list(F.struct("component", "id", "block", "size", "bitmap")))
     tiles = spread.groupBy("bucket", *tile).agg(members.alias("members")).selectExpr(
@@ -95,7 +96,7 @@ def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) ->
                 alike = are_alike(pairs["text"], pairs["other_text"], similarity)
                 yield pairs.select(["component", "other_component"]).filter(alike)
 
-    texts = _only(texts, proposals.select(F.explode(F.array("id", "other_id"))))
+    texts = _only(texts, proposals.select(F.explode(F.array("id", "other_id")))).dropDuplicates(["id"])
     partners = proposals.groupBy("other_id").agg(salts_used("id")).join(
         texts.toDF("other_id", "other_text"), "other_id"
     )
@@ -108,11 +109,18 @@ def _block(count: Column) -> Column:
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """The members of the buckets that have more than one, each in a `block`."""
+    """The members of the buckets that have more than one, each in a `block`.
+
+    A sample shows which buckets are large and how many blocks they need, so that the bands of all documents are
+    shuffled just once, and evenly. It affects only the sizes of the blocks.
+    """
     members = originals.select("id", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"), salts_used("id")).where("n_members > 1")
-    shared = join_salted(members, sizes, "bucket", "id")
-    return shared.select("bucket", "id", _block(F.ceil(F.col("n_members") / BLOCK_MEMBERS)).alias("block"))
+    sampled = members.where(F.xxhash64("id") % SIZING_STEP == 0).groupBy("bucket").count()
+    large = sampled.selectExpr("bucket", f"ceil(count * {SIZING_STEP} / {BLOCK_MEMBERS}) AS n_blocks").where("n_blocks > 1")
+    sized = members.join(broadcast_if_small(large), "bucket", "left").fillna({"n_blocks": 1})
+    placed = sized.withColumn("block", _block(F.col("n_blocks")))
+    counted = placed.withColumn("n_members", F.count("*").over(Window.partitionBy("bucket", "block")))
+    return counted.where("n_members > 1 OR n_blocks > 1").select("bucket", "id", "block")
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
@@ -169,16 +177,18 @@ def _in_all_tiles(members: DataFrame) -> DataFrame:
 def _link_originals(originals: DataFrame, all_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The labelling of the distinct sets by component."""
     members = materialize(_shared_buckets(originals))
-    texts = materialize(_only(all_texts, members.select("id")).distinct())
+    member_ids = broadcast_if_small(members.select("id").distinct())
+    bitmaps = originals.select("id", "size", "bitmap")
+    texts, bitmaps = (materialize(table.join(member_ids, "id", "left_semi")) for table in (all_texts, bitmaps))
     labels = members.select("id", F.col("id").alias("component")).limit(0)
 
     in_own_tile = members.withColumns({"component": F.col("id"), "facing": F.array("block")})
-    labels = merge_components(labels, _confirm(_propose(in_own_tile, originals, similarity, 1), texts, similarity))
+    labels = merge_components(labels, _confirm(_propose(in_own_tile, bitmaps, similarity, 1), texts, similarity))
 
     members = _without_loners(_open_buckets(with_component(members, labels, "id", "component")), texts, similarity)
     limit = PROPOSAL_GROWTH
     while True:
-        proposals = _propose(_in_all_tiles(members), originals, similarity, limit)
+        proposals = _propose(_in_all_tiles(members), bitmaps, similarity, limit)
         most = proposals.agg(F.max("rank")).first()[0]
         if most:
             labels = merge_components(labels, _confirm(proposals, texts, similarity))
