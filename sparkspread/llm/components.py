@@ -1,15 +1,30 @@
 """Connected components by hooking and pointer jumping, in few joins even for long chains.
 
 A labelling has the columns `id` and `component`, the smallest id that can be reached. It lists only the ids that
-differ from their component. All joins are between stored tables of two numbers, whose hot keys adaptive execution
-can split.
+differ from their component. All joins are between stored tables of two numbers. Small ones are
+broadcast; between large ones, adaptive execution splits the hot keys.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkspread.operators.joins import WORD_BYTES, hint_by_size
 from sparkspread.runtime import materialize
 
+ROWS_PER_TASK = 100_000
+
+
+def compacted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A table of numbers, stored and read by no more tasks than its size calls for; and its number of rows."""
+    stored = materialize(rows)
+    count = stored.count()
+    return stored.coalesce(count // ROWS_PER_TASK + 1), count
+
+
+def _stored_labels(labels: DataFrame) -> DataFrame:
+    stored, count = compacted(labels)
+    return hint_by_size(stored, count * WORD_BYTES * (len(labels.columns) + 1))
+
 
 def with_component(rows: DataFrame, labels: DataFrame, of: str, name: str) -> DataFrame:
     """Add or replace the column `name` with the component of the id in the column `of`."""
@@ -19,10 +34,10 @@ def with_component(rows: DataFrame, labels: DataFrame, of: str, name: str) -> Da
 
 def _roots(parents: DataFrame) -> DataFrame:
     """Follow the pointers of a forest to its roots, doubling the distance with every join."""
-    parents = materialize(parents)
+    parents = _stored_labels(parents)
     while True:
-        jumped = materialize(with_component(parents, parents, "component", "ancestor"))
-        if jumped.where("ancestor != component").count() == 0:
+        jumped = _stored_labels(with_component(parents, parents, "component", "ancestor"))
+        if jumped.where("ancestor != component").isEmpty():
             return parents
         parents = jumped.select("id", F.col("ancestor").alias("component"))
 
@@ -32,9 +47,9 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     links = links.toDF("one", "other")
     while True:
         ordered = links.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
-        ordered = materialize(ordered.where("high != low"))
-        if ordered.count() == 0:
+        ordered, n_links = compacted(ordered.where("high != low"))
+        if n_links == 0:
             return labels
         roots = _roots(ordered.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("component")))
-        labels = materialize(with_component(labels, roots, "component", "component").unionByName(roots))
+        labels = _stored_labels(with_component(labels, roots, "component", "component").unionByName(roots))
         links = with_component(with_component(ordered, roots, "high", "one"), roots, "low", "other")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkspread.llm import minmax_hash
 from sparkspread.llm.arrays import list_array, offsets_of, owners, portions, ranges
-from sparkspread.llm.components import merge_components, with_component
+from sparkspread.llm.components import compacted, merge_components, with_component
 from sparkspread.llm.minmax_hash import Similarity, are_alike, least_differences, shingle_sets
 from sparkspread.llm.salting import join_salted, salts_used
 from sparkspread.llm.words import PORTION_BYTES, map_texts, readable_text
@@ -83,7 +83,7 @@ def _propose(placed: DataFrame, bitmaps: DataFrame, similarity: Similarity, limi
     )
     proposals = tiles.mapInArrow(search, _PROPOSALS).distinct()
     rank = F.row_number().over(Window.partitionBy("component").orderBy("doubt", "other_component", "id", "other_id"))
-    return materialize(proposals.withColumn("rank", rank).where(F.col("rank") <= limit))
+    return compacted(proposals.withColumn("rank", rank).where(F.col("rank") <= limit))[0]
 
 
 def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,7 +133,7 @@ def _open_buckets(members: DataFrame) -> DataFrame:
         (F.sum("n") - F.max("n")).alias("n_rest"),
         F.bit_or("salts").alias("salts"),
     )
-    return materialize(join_salted(members, buckets.where("n_rest > 0"), "bucket", "id"))
+    return compacted(join_salted(members, buckets.where("n_rest > 0"), "bucket", "id"))[0]
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -176,7 +176,7 @@ def _in_all_tiles(members: DataFrame) -> DataFrame:
 
 def _link_originals(originals: DataFrame, all_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The labelling of the distinct sets by component."""
-    members = materialize(_shared_buckets(originals))
+    members, _ = compacted(_shared_buckets(originals))
     member_ids = broadcast_if_small(members.select("id").distinct())
     bitmaps = originals.select("id", "size", "bitmap")
     texts, bitmaps = (materialize(table.join(member_ids, "id", "left_semi")) for table in (all_texts, bitmaps))
