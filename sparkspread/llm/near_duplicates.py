@@ -31,7 +31,9 @@ from sparkspread.runtime import materialize, shuffle_partitions
 BLOCK_MEMBERS = 128
 SIZING_STEP = 16
 PAIRS_AT_ONCE = 1 << 19
-PROPOSAL_GROWTH = 32
+
+# A component has one lane of proposals in the second round, and this many times more in each further one.
+PROPOSALS_PER_LANE = 32
 
 # Pairs whose bitmaps use up less of the allowed difference than this are all equally safe to propose.
 _SAFE_SHARE = 0.75
@@ -66,7 +68,7 @@ def _best_proposals(tiles: pa.RecordBatch, similarity: Similarity, limit: int) -
 
 
 def _propose(placed: DataFrame, bitmaps: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
-    """Each component's `limit` best proposals with their `rank`. A member's `block` meets those it is `facing`."""
+    """Up to `limit` proposals of each component, by `rank`. A member's `block` meets those it is `facing`."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,8 +84,12 @@ def _propose(placed: DataFrame, bitmaps: DataFrame, similarity: Similarity, limi
         "members", "low = high AS one_block"
     )
     proposals = tiles.mapInArrow(search, _PROPOSALS).distinct()
-    rank = F.row_number().over(Window.partitionBy("component").orderBy("doubt", "other_component", "id", "other_id"))
-    return compacted(proposals.withColumn("rank", rank).where(F.col("rank") <= limit))[0]
+    # A component that holds any back fills at least one of its lanes, and a huge one spreads over many tasks.
+    lane = F.pmod(F.hash("id", "other_id"), F.lit(max(limit // PROPOSALS_PER_LANE, 1)))
+    rank = F.row_number().over(
+        Window.partitionBy("component", lane).orderBy("doubt", "other_component", "id", "other_id")
+    )
+    return compacted(proposals.withColumn("rank", rank).where(F.col("rank") <= min(limit, PROPOSALS_PER_LANE)))[0]
 
 
 def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,7 +122,9 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """
     members = originals.select("id", F.explode("buckets").alias("bucket"))
     sampled = members.where(F.xxhash64("id") % SIZING_STEP == 0).groupBy("bucket").count()
-    large = sampled.selectExpr("bucket", f"ceil(count * {SIZING_STEP} / {BLOCK_MEMBERS}) AS n_blocks").where("n_blocks > 1")
+    large = sampled.selectExpr(
+        "bucket", f"ceil(count * {SIZING_STEP} / {BLOCK_MEMBERS}) AS n_blocks"
+    ).where("n_blocks > 1")
     sized = members.join(broadcast_if_small(large), "bucket", "left").fillna({"n_blocks": 1})
     placed = sized.withColumn("block", _block(F.col("n_blocks")))
     counted = placed.withColumn("n_members", F.count("*").over(Window.partitionBy("bucket", "block")))
@@ -186,15 +194,15 @@ def _link_originals(originals: DataFrame, all_texts: DataFrame, similarity: Simi
     labels = merge_components(labels, _confirm(_propose(in_own_tile, bitmaps, similarity, 1), texts, similarity))
 
     members = _without_loners(_open_buckets(with_component(members, labels, "id", "component")), texts, similarity)
-    limit = PROPOSAL_GROWTH
+    limit = PROPOSALS_PER_LANE
     while True:
         proposals = _propose(_in_all_tiles(members), bitmaps, similarity, limit)
         most = proposals.agg(F.max("rank")).first()[0]
         if most:
             labels = merge_components(labels, _confirm(proposals, texts, similarity))
-        if most != limit:
+        if most != PROPOSALS_PER_LANE:
             return labels
-        members, limit = _open_buckets(with_component(members, labels, "id", "component")), limit * PROPOSAL_GROWTH
+        members, limit = _open_buckets(with_component(members, labels, "id", "component")), limit * PROPOSALS_PER_LANE
 
 
 def find_near_duplicates(

@@ -54,7 +54,7 @@ def test_chains_copies_short_and_odd_texts(spark, tmp_path):
 
 def test_no_link_is_lost_in_buckets_of_many_tiles_around_the_threshold(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 8)
-    monkeypatch.setattr(near_duplicates, "PROPOSAL_GROWTH", 6)
+    monkeypatch.setattr(near_duplicates, "PROPOSALS_PER_LANE", 6)
     draw = random.Random(2)
     borderline = [_edited(draw, _words("b", 130), 3) for _ in range(120)]
     tails = [_words(f"own{number // 2}-", draw.randrange(8, 30)) for number in range(160)]
