@@ -37,6 +37,8 @@ LENGTH_CLASSES = np.array([16, 20, 24, 32, 48, 64, 128])
 CUT_OFFS = np.array([0.001, 0.003, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5])
 N_STRATA = len(ALPHABETS) * len(LENGTH_CLASSES)
 
+TESTED_AT_ONCE = 10_000
+
 _SMALL, _CAPITAL, _DIGIT, _SIGN = 1, 2, 4, 8
 _CLASS_MEMBERS = {_SMALL: ascii_lowercase, _CAPITAL: ascii_uppercase, _DIGIT: digits, _SIGN: "+/-_"}
 _CLASS_OF = bytes(sum(flag for flag, members in _CLASS_MEMBERS.items() if chr(byte) in members) for byte in range(256))
@@ -69,9 +71,12 @@ def _tested_tokens(data: np.ndarray, offsets: np.ndarray) -> _Tokens:
     seen = np.bitwise_or.reduceat(classes[ranges(starts + 1, lengths - 1)], offsets_of(lengths - 1)[:-1])
     mixed = np.bitwise_count(seen & (_SMALL | _CAPITAL | _DIGIT)) >= 2
     starts, lengths = starts[mixed], lengths[mixed]
-    encodings, p_values = run_battery(data[ranges(starts, lengths)], lengths)
+    encodings, p_values = np.zeros(len(starts), np.int64), np.zeros(len(starts))
+    for some in (slice(first, first + TESTED_AT_ONCE) for first in range(0, len(starts), TESTED_AT_ONCE)):
+        encodings[some], by_test = run_battery(data[ranges(starts[some], lengths[some])], lengths[some])
+        p_values[some] = combine(by_test)
     strata = encodings * len(LENGTH_CLASSES) + np.searchsorted(LENGTH_CLASSES, lengths, "right") - 1
-    return _Tokens(starts, starts + lengths, strata, combine(p_values))
+    return _Tokens(starts, starts + lengths, strata, p_values)
 
 
 def _graded_tokens(texts: pa.Array) -> pa.Array:
