@@ -100,7 +100,7 @@ def _rounds_on(
     shard: Shard, members: np.ndarray, shapes: Sequence[Trees | None], n_shards: int
 ) -> Iterator[tuple[Trees, np.ndarray]]:
     """The trees of each round with this shard's totals. Where no shapes are given, the shard grows them."""
-    known = shard.predictions[members["model"]] if _is_boosted(members) else np.zeros((len(members), 1))
+    known = shard.predictions[members["model"]] if _is_boosted(members) else members["intercept"][:, None]
     targets = shard.costs - known
     for step, trees in enumerate(shapes):
         weights = _weights(shard, members, step)
@@ -152,7 +152,7 @@ def _turns(models: pd.DataFrame, shard_rows: int, rounds_per_turn: int) -> Itera
         for start, end in zip([0, *ends], ends):
             yield deepest_first[deepest_first["rounds"] > start].assign(tree_no=start), end - start
     else:
-        largest = models.groupby(["min_leaf", "fold"], as_index=False)[["max_depth", "n_trees"]].max()
+        largest = models.groupby(["min_leaf", "fold"], as_index=False)[["max_depth", "n_trees", "intercept"]].max()
         trees = largest.loc[largest.index.repeat(largest["n_trees"])]
         trees, step = trees.assign(tree_no=trees.groupby(level=0).cumcount()), FOREST_NODES_PER_TURN // shard_rows
         for start in range(0, len(trees), step):
@@ -162,7 +162,7 @@ def _turns(models: pd.DataFrame, shard_rows: int, rounds_per_turn: int) -> Itera
 class Training:
     """One model for each setting and fold, in that order, each learning from the rows of all other folds.
 
-    `shards` has one `Shard` of about `shard_rows` rows in each partition.
+    `shards` has one `Shard` of about `shard_rows` rows in each partition. A model starts from its mean cost.
     """
 
     def __init__(self, shards: RDD, shard_rows: int, settings: Sequence[Ensemble], folds: Sequence[int]):
@@ -174,7 +174,7 @@ class Training:
             return (shard.folds != own_fold) @ np.column_stack((np.ones(len(shard.costs)), shard.costs))
 
         n_rows, total = shards.map(count_and_sum).treeReduce(np.add).T
-        self.intercepts = start = total / np.maximum(n_rows, 1) * isinstance(settings[0], Boosting)
+        self.intercepts = self._models["intercept"] = start = total / np.maximum(n_rows, 1)
         self._state = shards.map(lambda shard: shard._replace(predictions=np.tile(start[:, None], len(shard.costs))))
 
     def run(self, rounds_per_turn: int = ROUNDS_PER_TURN) -> Iterator[tuple[Trees, np.ndarray]]:

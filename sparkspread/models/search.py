@@ -173,9 +173,7 @@ def _shards(folded: DataFrame, keys: Sequence[str], edges: dict[str, list[float]
     dealt = keyed.repartitionById(n_shards, F.pmod("key", F.lit(n_shards)).cast("int")).sortWithinPartitions("key")
 
     def as_shard(number: int, rows: Iterable[Row]) -> list[Shard]:
-        if not (columns := list(zip(*rows))):
-            return []
-        hashes, folds, costs, *values = map(np.array, columns)
+        hashes, folds, costs, *values = map(np.array, list(zip(*rows)) or [()] * (3 + len(edges)))
         return [
             Shard(number, hashes.view(np.uint64), folds, _binned(values, list(edges.values())), costs.astype(float))
         ]

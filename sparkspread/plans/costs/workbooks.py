@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkspread.catalogue import job
-from sparkspread.operators.joins import without_values
 from sparkspread.runtime import materialize
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.sources.tables import read_table
@@ -19,7 +18,7 @@ def load_sheet(
     """The sheet's rows from every readable workbook. The other workbooks are written to `error_list`."""
     rows = materialize(read_sheet(workbooks, sheet_name, columns))
     failed = outputs.write(error_list, rows.where("error IS NOT NULL").select("file_id", "file_name", "error"))
-    return without_values(rows, "file_id", failed.select("file_id"))
+    return rows.join(failed, "file_id", "left_anti")
 
 
 @job

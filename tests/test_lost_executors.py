@@ -5,14 +5,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import RDD
 
+from sparkspread.models import ensembles
 from sparkspread.plans.exploration import cost_lines
 from sparkspread.plans.forecasting import comparison, features
 from sparkspread.plans.margin import reports, runs
 from sparkspread.plans.settlements import monthly
 from sparkspread.sources.outputs import OutputFolder
 from sparkspread.streaming import settlements
-from tests.compare import assert_matches_sql, exported_lines
+from tests.compare import assert_matches_sql, assert_rows, exported_lines
 from tests.test_sql_agreement import SQL_OF_JOB
 
 
@@ -58,6 +60,15 @@ def test_results_survive(spark, sample_dir, job):
         assert_matches_sql(job(spark, sample_dir), SQL_OF_JOB[job], sample_dir)
 
 
+def test_a_grid_search_gives_the_same_scores_when_its_cached_shards_get_lost(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(comparison, "BOOSTING_GRID", comparison.BOOSTING_GRID[-1:])
+    monkeypatch.setattr(ensembles, "TURNS_PER_CHECKPOINT", 3)
+    undisturbed = comparison.boosted_grid_search(spark, sample_dir).collect()
+    monkeypatch.setattr(RDD, "persist", lambda shards, level: shards)
+    with losing_shuffle_output(spark):
+        assert_rows(comparison.boosted_grid_search(spark, sample_dir), undisturbed)
+
+
 def test_a_sorted_export_neither_loses_nor_repeats_lines(spark, sample_dir, output_dir):
     with losing_shuffle_output(spark):
         monthly.market_settlement_job(spark, sample_dir, output_dir)

@@ -179,6 +179,13 @@ def test_a_small_forest_read_off_a_large_one_equals_one_grown_alone(study):
     assert together.scores[small] == pytest.approx(alone.scores[small])
 
 
+@pytest.mark.parametrize("setting", [Forest(n_trees=20, max_depth=2), Boosting(rounds=3)], ids=["forest", "boosting"])
+def test_with_fewer_rows_than_shards_predictions_stay_within_the_costs(spark, setting):
+    table = _table(spark, [(1, 0, 0), (2, 0, 0)], [-100, -110])
+    search = search_trees(shuffled_folds(table), table, FEATURES, ["a"], [setting], "mae")
+    assert all(-110 <= value <= -100 for value in _predictions(search.predictions))
+
+
 def test_no_shard_holds_much_of_the_table():
     for n_rows in (10, 2_500, 10**6, 10**10):
         assert n_rows / searching.shard_count(n_rows) <= min(n_rows / 4, searching.SHARD_ROWS)
