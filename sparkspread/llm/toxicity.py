@@ -51,10 +51,11 @@ def label_tokens(terms: Words, toxic: np.ndarray) -> np.ndarray:
     """Which tokens are toxic, given which texts are."""
     features = token_features(terms.vocabulary).drop_null().unique()
     numbers, text_of = feature_numbers(terms.vocabulary, features), owners(terms.offsets)
-    held = np.sort(numbers[:, terms.codes].astype(np.int64) * len(toxic) + text_of, axis=None)
-    feature, text = np.divmod(held[np.diff(held, prepend=-1) > 0], len(toxic))
+    # A text counts once for each of its different tokens, so a prefix that it has in many forms weighs more.
+    held = np.sort(text_of << 32 | terms.codes)
+    text, token = np.divmod(held[np.diff(held, prepend=-1) > 0], 1 << 32)
     in_toxic, in_clean = (
-        np.bincount(feature[side[text]], minlength=len(features) + 1)[:-1] for side in (toxic, ~toxic)
+        np.bincount(numbers[:, token[side[text]]].ravel(), minlength=len(features) + 1)[:-1] for side in (toxic, ~toxic)
     )
 
     # Long texts hold more features, so chance is measured by the features held and not by the number of texts.
