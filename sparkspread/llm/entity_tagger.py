@@ -100,39 +100,47 @@ def _features(
     return np.array(columns) * _N_TEMPLATES + np.arange(_N_TEMPLATES)[:, None]
 
 
+def _edges(tokens: np.ndarray, mentions: np.ndarray, is_linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chain edges and the skip edges. `mentions` has each token's text above the number of its stem.
+
+    A skip edge leads from a token to the next similar one of its text, so a word that occurs often costs no more.
+    Two later mentions side by side get no chain edge. A repeated line would else be a mesh of loops without
+    evidence, in which messages amplify each other's noise.
+    """
+    by_mention = np.flatnonzero(is_linked)[np.argsort(mentions[is_linked], kind="stable")]
+    repeats = np.flatnonzero(np.diff(mentions[by_mention]) == 0)
+    is_later = np.isin(np.arange(len(tokens)), by_mention[repeats + 1])
+    side_by_side = (np.diff(tokens) == 1) & (np.diff(mentions >> 32) == 0) & (np.diff(mentions) != 0)
+    neighbours = np.flatnonzero(side_by_side & ~(is_later[:-1] & is_later[1:]))
+    return np.array([neighbours, neighbours + 1]), np.array([by_mention[repeats], by_mention[repeats + 1]])
+
+
 def _graph(words: Words, cues: pa.Array) -> tuple[Graph, np.ndarray]:
     """The graph of the tokens that could be part of an entity, and their positions among all tokens.
 
     These are capitalised words and numbers, and the capitals and mailboxes that are similar to one of them, unless
-    they merely repeat the word before. A skip edge leads from each to the next similar token of its text, so a word
-    that occurs often costs no more. Ordinary words, which the text also has in small letters, get no skip edges.
+    they merely repeat the word before. Ordinary words, which the text also has in small letters, get no skip edges.
     """
     shapes, endings, stems = _describe(words.vocabulary)
     stem_in_text = owners(words.offsets) << 32 | stems.indices.to_numpy()[words.codes]
     stutters = (np.diff(stem_in_text, prepend=-1) == 0) & (np.diff(words.codes, prepend=-1) == 0)
-    tokens = np.flatnonzero(np.isin(shapes, (*_ENTITY_SHAPES, _CAPITALS, _MAILBOX))[words.codes] & ~stutters)
 
-    def also_occurs_as(wanted_shapes: tuple[int, ...]) -> np.ndarray:
+    def also_occurs_as(wanted_shapes: tuple[int, ...], tokens: np.ndarray) -> np.ndarray:
         present = np.sort(np.append(stem_in_text[np.isin(shapes, wanted_shapes)[words.codes]], -1))
         return present.take(np.searchsorted(present, stem_in_text[tokens]), mode="clip") == stem_in_text[tokens]
 
-    tokens = tokens[also_occurs_as(_ENTITY_SHAPES)]
-    mentions, linked = stem_in_text[tokens], np.flatnonzero(~also_occurs_as((_SMALL,)))
-    neighbours = np.flatnonzero((np.diff(tokens) == 1) & (np.diff(mentions >> 32) == 0) & (np.diff(mentions) != 0))
-    by_mention = linked[np.argsort(mentions[linked], kind="stable")]
-    repeats = np.flatnonzero(np.diff(mentions[by_mention]) == 0)
-    # Two later mentions side by side are left unjoined. A repeated line would else be a mesh of loops without
-    # evidence, in which messages amplify each other's noise.
-    is_later = np.isin(np.arange(len(tokens)), by_mention[repeats + 1])
-    neighbours = neighbours[~(is_later[neighbours] & is_later[neighbours + 1])]
-    edges = (np.array([neighbours, neighbours + 1]), np.array([by_mention[repeats], by_mention[repeats + 1]]))
-    cue_numbers = pc.index_in(stems.dictionary, cues).fill_null(-1).to_numpy()[stems.indices] + 1
+    tokens = np.flatnonzero(np.isin(shapes, (*_ENTITY_SHAPES, _CAPITALS, _MAILBOX))[words.codes] & ~stutters)
+    tokens = tokens[also_occurs_as(_ENTITY_SHAPES, tokens)]
+    chain, skips = _edges(tokens, stem_in_text[tokens], ~also_occurs_as((_SMALL,), tokens))
+
     # With a full stop a word is another cue: "Dr." introduces a name, and "name." does not.
-    cue_numbers = np.maximum(2 * cue_numbers - (endings == _FULL_STOP), 0)
-    features = _features(words, tokens, cue_numbers, shapes, endings)
+    cue_numbers = pc.index_in(stems.dictionary, cues).fill_null(-1).to_numpy()[stems.indices] + 1
+    features = _features(words, tokens, np.maximum(2 * cue_numbers - (endings == _FULL_STOP), 0), shapes, endings)
     # A later mention keeps only its cues. Whatever else speaks for or against a word must not count at every repeat.
-    is_cue = (features % _N_TEMPLATES >= _N_TEMPLATES - len(WORD_OFFSETS)) & (features >= _N_TEMPLATES)
-    return Graph(np.where(is_cue | ~is_later, features, NO_FEATURE), edges), tokens
+    later = features[:, skips[1]]
+    is_cue = (later % _N_TEMPLATES >= _N_TEMPLATES - len(WORD_OFFSETS)) & (later >= _N_TEMPLATES)
+    features[:, skips[1]] = np.where(is_cue, later, NO_FEATURE)
+    return Graph(features, (chain, skips)), tokens
 
 
 def _token_labels(text: str, spans: list[Span]) -> np.ndarray:
