@@ -64,13 +64,15 @@ class Mix:
         A text that is taken whole is unchanged. Of one that a block's border cuts, the taken words remain.
         """
         stretches = F.sort_array(F.collect_list(F.struct("start", "length")))
-        turns = self.pieces.groupBy("row", "epoch").agg(stretches.alias("stretches"), F.sum("length").alias("taken"))
+        turns = self.pieces.groupBy("row", "epoch").agg(
+            stretches["start"].alias("starts"), stretches["length"].alias("lengths"), F.sum("length").alias("taken")
+        )
         text, whole = F.col("document")[text_column], F.col("taken") == F.col("size")
         joined = self.rows.join(broadcast_if_small(turns), "row")
         # The generator keeps the split from being repeated for every stretch.
         spaced_words = F.when(~whole, F.split(F.ltrim(text, F.lit(_WHITE_SPACE)), _BEFORE_WORD))
         split = joined.withColumn("words", F.explode(F.array(spaced_words)))
-        kept = F.flatten(F.transform("stretches", lambda part: F.slice("words", part.start + 1, part.length)))
+        kept = F.flatten(F.zip_with("starts", "lengths", lambda start, length: F.slice("words", start + 1, length)))
         taken_text = F.when(whole, text).otherwise(F.rtrim(F.array_join(kept, ""), F.lit(_WHITE_SPACE)))
         return split.select(F.col("document").withField(text_column, taken_text).alias("mixed")).select("mixed.*")
 
@@ -170,9 +172,8 @@ def _shard_counts(sources: DataFrame, settings: MixSettings) -> DataFrame:
     )
     cells = F.expr(f"explode(sequence(first_ticket div {cell}, (first_ticket + quota - 1) div {cell}))")
     owned = F.expr(f"ticket div {cell} = cell AND ticket - first_ticket BETWEEN 0 AND quota - 1")
-    drawn = picks.join(
-        sources.where("quota > 0").withColumn("cell", cells), owned
-    ).groupBy("shard", "source_no").count()
+    owners = sources.where("quota > 0").withColumn("cell", cells)
+    drawn = picks.join(owners, owned).groupBy("shard", "source_no").count()
     closing = sources.select(F.lit(-(-tickets // settings.shard_blocks)), "source_no", "quota")
     first_draw = _sum_before("count", Window.partitionBy("source_no").orderBy("shard"))
     counts = drawn.union(closing).withColumn("first_draw", first_draw).join(sources, "source_no")

@@ -29,9 +29,11 @@ from sparkspread.runtime import materialize, shuffle_partitions
 
 # The members of a bucket in one block. A tile is one block, or two that are compared with each other.
 BLOCK_MEMBERS = 128
-SIZING_STEP = 16
 PAIRS_AT_ONCE = 1 << 19
 
+# One in so many documents is counted to estimate the sizes of the buckets.
+SIZING_STEP = 16
+
 # A component has one lane of proposals in the second round, and this many times more in each further one.
 PROPOSALS_PER_LANE = 32
 
@@ -60,9 +62,8 @@ def _best_proposals(tiles: pa.RecordBatch, similarity: Similarity, limit: int) -
     differences = least_differences(members.field("bitmap").to_pylist(), ones, others)
     doubt = np.maximum(differences / np.maximum(allowed, 1), _SAFE_SHARE)
     columns = [component[ones], component[others], ids[ones], ids[others], doubt]
-    possible = pa.table(
-        columns, ["component", "other_component", "id", "other_id", "doubt"]
-    ).filter(differences <= allowed)
+    names = ["component", "other_component", "id", "other_id", "doubt"]
+    possible = pa.table(columns, names).filter(differences <= allowed)
     ranked = possible.to_pandas().sort_values(["doubt", "other_component"]).drop_duplicates(["id", "other_id"])
     return pa.RecordBatch.from_pandas(ranked.groupby("component").head(limit), preserve_index=False)
 
@@ -80,16 +81,13 @@ def _propose(placed: DataFrame, bitmaps: DataFrame, similarity: Similarity, limi
     described = placed.join(bitmaps, "id").withColumn("facing", F.explode("facing"))
     spread = described.withColumns(tile).repartition(shuffle_partitions(placed.sparkSession), "bucket", *tile)
     members = F.sort_array(F.collect_list(F.struct("component", "id", "block", "size", "bitmap")))
-    tiles = spread.groupBy("bucket", *tile).agg(members.alias("members")).selectExpr(
-        "members", "low = high AS one_block"
-    )
-    proposals = tiles.mapInArrow(search, _PROPOSALS).distinct()
+    tiles = spread.groupBy("bucket", *tile).agg(members.alias("members"))
+    proposals = tiles.selectExpr("members", "low = high AS one_block").mapInArrow(search, _PROPOSALS).distinct()
     # A component that holds any back fills at least one of its lanes, and a huge one spreads over many tasks.
     lane = F.pmod(F.hash("id", "other_id"), F.lit(max(limit // PROPOSALS_PER_LANE, 1)))
-    rank = F.row_number().over(
-        Window.partitionBy("component", lane).orderBy("doubt", "other_component", "id", "other_id")
-    )
-    return compacted(proposals.withColumn("rank", rank).where(F.col("rank") <= min(limit, PROPOSALS_PER_LANE)))[0]
+    safest_first = Window.partitionBy("component", lane).orderBy("doubt", "other_component", "id", "other_id")
+    ranked = proposals.withColumn("rank", F.row_number().over(safest_first))
+    return compacted(ranked.where(F.col("rank") <= min(limit, PROPOSALS_PER_LANE)))[0]
 
 
 def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -103,9 +101,8 @@ def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) ->
                 yield pairs.select(["component", "other_component"]).filter(alike)
 
     texts = _only(texts, proposals.select(F.explode(F.array("id", "other_id")))).dropDuplicates(["id"])
-    partners = proposals.groupBy("other_id").agg(salts_used("id")).join(
-        texts.toDF("other_id", "other_text"), "other_id"
-    )
+    other_texts = texts.toDF("other_id", "other_text")
+    partners = proposals.groupBy("other_id").agg(salts_used("id")).join(other_texts, "other_id")
     pairs = join_salted(proposals.join(texts, "id"), partners, "other_id", "id")
     return pairs.mapInArrow(compare, "component long, other_component long")
 
@@ -122,9 +119,8 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """
     members = originals.select("id", F.explode("buckets").alias("bucket"))
     sampled = members.where(F.xxhash64("id") % SIZING_STEP == 0).groupBy("bucket").count()
-    large = sampled.selectExpr(
-        "bucket", f"ceil(count * {SIZING_STEP} / {BLOCK_MEMBERS}) AS n_blocks"
-    ).where("n_blocks > 1")
+    n_blocks = F.ceil(F.col("count") * SIZING_STEP / BLOCK_MEMBERS)
+    large = sampled.select("bucket", n_blocks.alias("n_blocks")).where("n_blocks > 1")
     sized = members.join(broadcast_if_small(large), "bucket", "left").fillna({"n_blocks": 1})
     placed = sized.withColumn("block", _block(F.col("n_blocks")))
     counted = placed.withColumn("n_members", F.count("*").over(Window.partitionBy("bucket", "block")))
@@ -165,10 +161,9 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
         F.count("*").alias("n"), F.min("id").alias("id"), F.min("size").alias("size")
     )
     own_counts = holders.where("n = 1").groupBy("id", "size").count()
-    loners = own_counts.where(
-        f"100L * (size - count) < {similarity.percent}L * size"
-    ).select(F.col("id").alias("loner"))
-    return _open_buckets(members.join(materialize(loners), is_crowded & (F.col("id") == F.col("loner")), "left_anti"))
+    shares_too_little = 100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size").cast("long")
+    loners = materialize(own_counts.where(shares_too_little).select(F.col("id").alias("loner")))
+    return _open_buckets(members.join(loners, is_crowded & (F.col("id") == F.col("loner")), "left_anti"))
 
 
 def _in_all_tiles(members: DataFrame) -> DataFrame:

@@ -19,12 +19,8 @@ SIZE_STEPS = 16
 
 # The kinds of characters whose presence in a word is counted. The last kind is every other ASCII sign.
 _KINDS = (ascii_lowercase, ascii_uppercase, digits, ".", ",;:", "!?", "\"'()-")
-_KIND_FLAGS = np.array(
-    [
-        1 << next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS)) for byte in range(128)
-    ] + [0] * 128,
-    np.uint8,
-)
+_KIND_OF = [next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS)) for byte in range(128)]
+_KIND_FLAGS = np.array([1 << kind for kind in _KIND_OF] + [0] * 128, np.uint8)
 
 # Shares are taken as if each text had this many more words, so that the few of a very short text do not decide.
 _PRIOR_WORDS = 5

@@ -77,9 +77,8 @@ def search_shards(
     stored = materialize(queries.withColumn("bytes", query_bytes.cast("long")))
     counted = with_running_count(stored, ["query_id"], "bytes", "bytes_so_far")
     blocked = materialize(counted.withColumn("block", F.expr(f"bytes_so_far div {block_bytes}")))
-    last_block, partitions = blocked.agg(
-        F.coalesce(F.max("block"), F.lit(-1))
-    ).first()[0], shards.rdd.getNumPartitions()
+    last_block = blocked.agg(F.coalesce(F.max("block"), F.lit(-1))).first()[0]
+    partitions = shards.rdd.getNumPartitions()
 
     nothing = _ranked(small_table(shards.sparkSession, [], HITS), k)
     results = [nothing]

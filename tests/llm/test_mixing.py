@@ -30,9 +30,8 @@ def test_every_source_gets_its_target_however_the_rows_are_ordered(spark, tmp_pa
     draw = random.Random(1)
     sources = ["big"] * 8 + ["B", "a", "a", "É", "😀", "\uffee", None, None, ""]
     documents = [(number, "w " * draw.randrange(400), "en", draw.choice(sources)) for number in range(600)]
-    documents += [
-        (700 + number, text, None, "odd") for number, text in enumerate(ODD_TEXTS)
-    ] + [(800, None, None, "void")]
+    documents += [(700 + number, text, None, "odd") for number, text in enumerate(ODD_TEXTS)]
+    documents += [(800, None, None, "void")]
     first, second = (
         sorted(queries.source_mix(spark, write_corpus(tmp_path_factory.mktemp("mix"), documents=rows)).collect())
         for rows in (documents, documents[::-1])

@@ -74,9 +74,8 @@ def test_dropping_keeps_one_of_repeated_rows_and_all_without_id_or_words(spark):
 
 def test_the_threshold_itself_links():
     whole, at_threshold, below = (" ".join(_words("w", 4 + shingles)) for shingles in (100, 80, 79))
-    assert are_alike(
-        pa.array([whole, whole, ""]), pa.array([at_threshold, below, ""]), Similarity()
-    ).tolist() == [1, 0, 0]
+    alike = are_alike(pa.array([whole, whole, ""]), pa.array([at_threshold, below, ""]), Similarity())
+    assert alike.tolist() == [True, False, False]
 
 
 def test_minima_and_maxima_are_unbiased_and_vary_less_than_twice_as_many_minima():

@@ -21,9 +21,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, ou
     texts |= {301: texts[1], 302: f"{texts[2]} More.", 3: f"{texts[3]} password=hunter2000", 303: None, 304: ""}
     documents = [(number, text, "en", draw.choice(["a", "b", None]), len(text or "")) for number, text in texts.items()]
     labels = [(number, int(number % 5 > 0), 0) for number in range(150)]
-    result = corpus_pipeline.run(
-        spark, write_corpus(tmp_path, documents=documents, labels=labels), output_dir
-    ).collect()
+    data_dir = write_corpus(tmp_path, documents=documents, labels=labels)
+    result = corpus_pipeline.run(spark, data_dir, output_dir).collect()
 
     stored = [OutputFolder(spark, output_dir).read(name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.columns == SCHEMAS["documents"].names for table in stored)
