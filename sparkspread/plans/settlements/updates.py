@@ -69,9 +69,8 @@ def _unit_month_totals(trades: DataFrame) -> DataFrame:
 
 def split_off_newest_load(trades: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The earlier trades, and those with the latest readable load time, chosen by a filter that reaches the scan."""
-    latest = trades.select("fc_carga").distinct().agg(
-        F.max_by("fc_carga", parse_timestamp(F.col("fc_carga")))
-    ).first()[0]
+    loads = trades.select("fc_carga").distinct()
+    latest = loads.agg(F.max_by("fc_carga", parse_timestamp(F.col("fc_carga")))).first()[0]
     is_newest = F.col("fc_carga") == F.lit(latest)
     return trades.where(~is_newest.eqNullSafe(True)), trades.where(is_newest)
 

@@ -173,9 +173,8 @@ def test_moved_and_missing_columns_are_reported(spark, tables):
 
 def test_a_huge_amount_is_loaded_and_one_that_does_not_fit_is_quarantined(spark, tables):
     huge, overflowing = trade_line(i_v_tot="2e15"), trade_line(i_v_tot="2e30")
-    assert files.settlement_csv_scan(
-        spark, tables(settlement_files=delivered(settlement_text(huge)))
-    ).first().i_v_tot == 2e15
+    scanned = files.settlement_csv_scan(spark, tables(settlement_files=delivered(settlement_text(huge))))
+    assert scanned.first().i_v_tot == 2e15
     result = files.settlement_csv_quarantine(
         spark, tables(settlement_files=delivered(settlement_text(huge, overflowing)))
     )
