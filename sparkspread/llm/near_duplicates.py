@@ -128,8 +128,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components: `n_main` in the largest, `main`, and `n_rest` in the others."""
-    members = members.select("bucket", "id", "component")
+    """The buckets with several components: `n_main` members in the largest, `main`, and `n_rest` in the others."""
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), salts_used("id"))
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("n", "component"))["component"].alias("main"),
@@ -137,24 +136,16 @@ def _open_buckets(members: DataFrame) -> DataFrame:
         (F.sum("n") - F.max("n")).alias("n_rest"),
         F.bit_or("salts").alias("salts"),
     )
-    return compacted(join_salted(members, buckets.where("n_rest > 0"), "bucket", "id"))[0]
+    return compacted(buckets.where("n_rest > 0"))[0]
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Thin out the crowded buckets that a passage common to many different documents makes.
-
-    A document is alike to none in these buckets if too many of its shingles occur in none of the others.
-    """
+def _loners(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of the texts that are alike to none of the others, since too many of their shingles are theirs alone."""
 
     def listed_shingles(portion: pa.Array) -> pa.Array:
         sets = shingle_sets(portion, similarity.shingle_words)
         return list_array(offsets_of([len(shingles) for shingles in sets]), np.concatenate(sets).view(np.int64))
 
-    is_crowded = F.col("n_rest") > BLOCK_MEMBERS
-    crowded = members.where(is_crowded)
-    if crowded.count() == 0:
-        return members
-    crowd = _only(texts, crowded.select("id"))
     sets = crowd.select("id", map_texts(listed_shingles, "text", "array<long>").alias("shingles"))
     shingles = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(
@@ -162,8 +153,23 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     )
     own_counts = holders.where("n = 1").groupBy("id", "size").count()
     shares_too_little = 100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size").cast("long")
-    loners = materialize(own_counts.where(shares_too_little).select(F.col("id").alias("loner")))
-    return _open_buckets(members.join(loners, is_crowded & (F.col("id") == F.col("loner")), "left_anti"))
+    return own_counts.where(shares_too_little).select(F.col("id").alias("loner"))
+
+
+def _unsettled_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of open buckets, with the figures of these.
+
+    A passage that is common to many different documents crowds some buckets. They are first rid of their loners.
+    """
+    members, _ = compacted(members.select("bucket", "id", "component"))
+    buckets = _open_buckets(members)
+    crowded = buckets.where(F.col("n_rest") > BLOCK_MEMBERS).select("bucket", F.lit(True).alias("is_crowded"))
+    if not crowded.isEmpty():
+        marked = members.join(broadcast_if_small(crowded), "bucket", "left")
+        loners = broadcast_if_small(_loners(_only(texts, marked.where("is_crowded").select("id")), similarity))
+        members, _ = compacted(marked.join(loners, F.expr("is_crowded AND id = loner"), "left_anti"))
+        buckets = _open_buckets(members)
+    return join_salted(members, buckets, "bucket", "id")
 
 
 def _in_all_tiles(members: DataFrame) -> DataFrame:
@@ -188,16 +194,19 @@ def _link_originals(originals: DataFrame, all_texts: DataFrame, similarity: Simi
     in_own_tile = members.withColumns({"component": F.col("id"), "facing": F.array("block")})
     labels = merge_components(labels, _confirm(_propose(in_own_tile, bitmaps, similarity, 1), texts, similarity))
 
-    members = _without_loners(_open_buckets(with_component(members, labels, "id", "component")), texts, similarity)
+    placed = _in_all_tiles(_unsettled_members(with_component(members, labels, "id", "component"), texts, similarity))
     limit = PROPOSALS_PER_LANE
     while True:
-        proposals = _propose(_in_all_tiles(members), bitmaps, similarity, limit)
-        most = proposals.agg(F.max("rank")).first()[0]
-        if most:
+        placed, _ = compacted(placed)
+        proposals = _propose(placed, bitmaps, similarity, limit)
+        if not proposals.isEmpty():
             labels = merge_components(labels, _confirm(proposals, texts, similarity))
-        if most != PROPOSALS_PER_LANE:
+        held_back = proposals.where(F.col("rank") == PROPOSALS_PER_LANE).select("component")
+        if held_back.isEmpty():
             return labels
-        members, limit = _open_buckets(with_component(members, labels, "id", "component")), limit * PROPOSALS_PER_LANE
+        unfinished = placed.join(broadcast_if_small(held_back), "component", "left_semi").select("bucket").distinct()
+        placed = placed.join(broadcast_if_small(unfinished), "bucket", "left_semi")
+        placed, limit = with_component(placed, labels, "id", "component"), limit * PROPOSALS_PER_LANE
 
 
 def find_near_duplicates(
