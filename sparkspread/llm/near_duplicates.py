@@ -140,7 +140,10 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 
 
 def _loners(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of the texts that are alike to none of the others, since too many of their shingles are theirs alone."""
+    """The texts with so many shingles that no other has, that they can be alike only to smaller ones, if to any.
+
+    Gives each `loner` with the size of its `largest_partner`.
+    """
 
     def listed_shingles(portion: pa.Array) -> pa.Array:
         sets = shingle_sets(portion, similarity.shingle_words)
@@ -152,22 +155,26 @@ def _loners(crowd: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("n"), F.min("id").alias("id"), F.min("size").alias("size")
     )
     own_counts = holders.where("n = 1").groupBy("id", "size").count()
-    shares_too_little = 100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size").cast("long")
-    return own_counts.where(shares_too_little).select(F.col("id").alias("loner"))
+    size, percent = F.col("size").cast("long"), similarity.percent
+    shareable = size - F.col("count")
+    largest = F.when(100 * shareable >= percent * size, shareable * (100 + percent) / percent - size).otherwise(0)
+    return own_counts.where(largest < size).select(F.col("id").alias("loner"), largest.alias("largest_partner"))
 
 
-def _unsettled_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _unsettled_members(members: DataFrame, texts: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of open buckets, with the figures of these.
 
     A passage that is common to many different documents crowds some buckets. They are first rid of their loners.
     """
     members, _ = compacted(members.select("bucket", "id", "component"))
     buckets = _open_buckets(members)
-    crowded = buckets.where(F.col("n_rest") > BLOCK_MEMBERS).select("bucket", F.lit(True).alias("is_crowded"))
+    crowded = buckets.where(F.col("n_rest") > BLOCK_MEMBERS).select("bucket")
     if not crowded.isEmpty():
-        marked = members.join(broadcast_if_small(crowded), "bucket", "left")
-        loners = broadcast_if_small(_loners(_only(texts, marked.where("is_crowded").select("id")), similarity))
-        members, _ = compacted(marked.join(loners, F.expr("is_crowded AND id = loner"), "left_anti"))
+        crowd = members.join(broadcast_if_small(crowded), "bucket", "left_semi")
+        loners = broadcast_if_small(_loners(_only(texts, crowd.select("id")), similarity))
+        smallest = crowd.join(bitmaps, "id").groupBy("bucket").agg(F.min("size").alias("smallest"))
+        marked = members.join(broadcast_if_small(smallest), "bucket", "left")
+        members, _ = compacted(marked.join(loners, F.expr("id = loner AND largest_partner < smallest"), "left_anti"))
         buckets = _open_buckets(members)
     return join_salted(members, buckets, "bucket", "id")
 
@@ -194,8 +201,8 @@ def _link_originals(originals: DataFrame, all_texts: DataFrame, similarity: Simi
     in_own_tile = members.withColumns({"component": F.col("id"), "facing": F.array("block")})
     labels = merge_components(labels, _confirm(_propose(in_own_tile, bitmaps, similarity, 1), texts, similarity))
 
-    placed = _in_all_tiles(_unsettled_members(with_component(members, labels, "id", "component"), texts, similarity))
-    limit = PROPOSALS_PER_LANE
+    unsettled = _unsettled_members(with_component(members, labels, "id", "component"), texts, bitmaps, similarity)
+    placed, limit = _in_all_tiles(unsettled), PROPOSALS_PER_LANE
     while True:
         placed, _ = compacted(placed)
         proposals = _propose(placed, bitmaps, similarity, limit)
