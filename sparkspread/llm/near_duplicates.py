@@ -179,12 +179,20 @@ def _unsettled_members(members: DataFrame, texts: DataFrame, bitmaps: DataFrame,
     return join_salted(members, buckets, "bucket", "id")
 
 
-def _in_all_tiles(members: DataFrame) -> DataFrame:
-    """Place the members of open buckets so that any two meet, unless both belong to the main component."""
+def _around(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets in which `components` occur. Those that are not `is_named` are the main ones."""
+    named = broadcast_if_small(components.distinct().withColumn("is_named", F.lit(True)))
+    marked = members.join(named, "component", "left").fillna({"is_named": False})
+    sizes = F.count_if("is_named").alias("n_rest"), F.count_if(~F.col("is_named")).alias("n_main")
+    return marked.join(broadcast_if_small(marked.groupBy("bucket").agg(*sizes).where("n_rest > 0")), "bucket")
+
+
+def _in_all_tiles(members: DataFrame, is_main: Column) -> DataFrame:
+    """Place a bucket's `n_main` main members and `n_rest` others so that any two meet, unless both are main."""
     rest_blocks = F.ceil(F.col("n_rest") / BLOCK_MEMBERS)
     is_small = F.col("n_main") + F.col("n_rest") <= BLOCK_MEMBERS
     main_blocks = F.when(is_small, 0).otherwise(F.ceil(F.col("n_main") / BLOCK_MEMBERS))
-    set_apart = (F.col("component") == F.col("main")) & ~is_small
+    set_apart = is_main & ~is_small
     block = F.when(set_apart, rest_blocks + _block(main_blocks)).otherwise(_block(rest_blocks))
     facing = F.sequence(F.lit(0), F.when(set_apart, rest_blocks).otherwise(rest_blocks + main_blocks) - 1)
     return members.select("bucket", "id", "component", block.alias("block"), facing.alias("facing"))
@@ -202,7 +210,7 @@ def _link_originals(originals: DataFrame, all_texts: DataFrame, similarity: Simi
     labels = merge_components(labels, _confirm(_propose(in_own_tile, bitmaps, similarity, 1), texts, similarity))
 
     unsettled = _unsettled_members(with_component(members, labels, "id", "component"), texts, bitmaps, similarity)
-    placed, limit = _in_all_tiles(unsettled), PROPOSALS_PER_LANE
+    placed, limit = _in_all_tiles(unsettled, F.col("component") == F.col("main")), PROPOSALS_PER_LANE
     while True:
         placed, _ = compacted(placed)
         proposals = _propose(placed, bitmaps, similarity, limit)
@@ -211,8 +219,7 @@ def _link_originals(originals: DataFrame, all_texts: DataFrame, similarity: Simi
         held_back = proposals.where(F.col("rank") == PROPOSALS_PER_LANE).select("component")
         if held_back.isEmpty():
             return labels
-        unfinished = placed.join(broadcast_if_small(held_back), "component", "left_semi").select("bucket").distinct()
-        placed = placed.join(broadcast_if_small(unfinished), "bucket", "left_semi")
+        placed = _in_all_tiles(_around(placed, held_back), ~F.col("is_named"))
         placed, limit = with_component(placed, labels, "id", "component"), limit * PROPOSALS_PER_LANE
 
 
