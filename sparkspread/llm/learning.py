@@ -61,9 +61,8 @@ class Logistic:
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float = 1.0) -> Logistic:
     """Minimise the weighted log-loss plus `penalty` times half the squared coefficients, by Newton's method."""
-    design, weights = np.column_stack((features, np.ones(len(labels)))), weights * len(weights) / max(
-        weights.sum(), 1e-9
-    )
+    design = np.column_stack((features, np.ones(len(labels))))
+    weights = weights * len(weights) / max(weights.sum(), 1e-9)
     ridge, fitted = np.append(np.full(features.shape[1], penalty), 1e-2), np.zeros(design.shape[1])
 
     def loss(coefficients: np.ndarray) -> float:

@@ -71,9 +71,8 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.nd
 def inverted_files(orders: np.ndarray, n_pivots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The offsets of the pivots' files, and for each posting its vector's row and the pivot's position for it."""
     rows, positions = np.divmod(np.argsort(orders, axis=None, kind="stable"), orders.shape[1])
-    return offsets_of(
-        np.bincount(orders.ravel(), minlength=n_pivots)
-    ), rows.astype(np.int32), positions.astype(np.int16)
+    offsets = offsets_of(np.bincount(orders.ravel(), minlength=n_pivots))
+    return offsets, rows.astype(np.int32), positions.astype(np.int16)
 
 
 def footrule_distances(order: np.ndarray, offsets: np.ndarray, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:

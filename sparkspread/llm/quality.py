@@ -130,9 +130,8 @@ def _pseudo_labels(
     # The tasks' choices are merged in parts first, so that no task receives them all.
     for part in (F.spark_partition_id() % MERGED_PARTS, F.lit(0)):
         rank = F.dense_rank().over(Window.partitionBy("teacher", "label", "part").orderBy(F.desc("margin"), "key"))
-        best = best.withColumn("part", part).withColumn("rank", rank).where(
-            F.col("rank") <= settings.exchanged_per_class
-        )
+        ranked = best.withColumn("part", part).withColumn("rank", rank)
+        best = ranked.where(F.col("rank") <= settings.exchanged_per_class)
     return best.dropDuplicates(["teacher", "label", "key"]).toArrow().sort_by("key")
 
 
