@@ -14,6 +14,7 @@ turn starts from the true values. With one shard, this is the textbook algorithm
 Whether a row is drawn for a tree follows from a hash of its key, the seed and the tree's number.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 from functools import partial
@@ -34,6 +35,9 @@ FOREST_NODES_PER_TURN = 2_000_000
 
 TURNS_PER_CHECKPOINT = 8
 
+# About so many shards' totals are added in one place, however many shards there are.
+FAN_IN = 16
+
 # How often a bootstrap sample holds a row: the Poisson distribution of mean 1, cumulated.
 _BOOTSTRAP = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
 
@@ -69,6 +73,11 @@ def row_draws(keys: np.ndarray, tree_numbers: np.ndarray) -> np.ndarray:
     return (state >> np.uint64(11)) / 2.0**53
 
 
+def sum_shards(totals: RDD) -> np.ndarray:
+    """The sum of the shards' arrays, in as many levels as `FAN_IN` calls for."""
+    return totals.treeReduce(np.add, max(1, math.ceil(math.log(totals.getNumPartitions(), FAN_IN))))
+
+
 def _is_boosted(members: np.ndarray) -> bool:
     return "learning_rate" in members.dtype.names
 
@@ -173,7 +182,7 @@ class Training:
         def count_and_sum(shard: Shard) -> np.ndarray:
             return (shard.folds != own_fold) @ np.column_stack((np.ones(len(shard.costs)), shard.costs))
 
-        n_rows, total = shards.map(count_and_sum).treeReduce(np.add).T
+        n_rows, total = sum_shards(shards.map(count_and_sum)).T
         self.intercepts = self._models["intercept"] = start = total / np.maximum(n_rows, 1)
         self._state = shards.map(lambda shard: shard._replace(predictions=np.tile(start[:, None], len(shard.costs))))
 
@@ -188,7 +197,7 @@ class Training:
                 _propose, members=members.to_records(index=False), rounds=rounds, turn=turn, n_shards=n_shards
             )
             proposals = state.flatMap(propose).collect()
-            totals = state.map(partial(_total, proposals=proposals, n_shards=n_shards)).treeReduce(np.add)
+            totals = sum_shards(state.map(partial(_total, proposals=proposals, n_shards=n_shards)))
 
             shapes = [(proposal.members, trees) for proposal in proposals for trees in proposal.rounds]
             by_shape = np.split(totals, np.cumsum([len(trees.left) for _, trees in shapes]), axis=1)
@@ -206,5 +215,5 @@ class Training:
             is_held_out, errors = shard.folds == own_fold, np.abs(shard.costs - shard.predictions) ** power
             return np.array([is_held_out.sum(axis=1), (errors * is_held_out).sum(axis=1)])
 
-        n_rows, total = self._state.map(count_and_sum).treeReduce(np.add)
+        n_rows, total = sum_shards(self._state.map(count_and_sum))
         return total / np.where(n_rows > 0, n_rows, np.nan)

@@ -40,7 +40,12 @@ class Trees(NamedTuple):
             yield nodes
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of every row in every tree."""
+        """The leaf of every row in every tree. Trees that all split on one feature are descended once per bin."""
+        used = self.feature[self.threshold != _NO_SPLIT]
+        if len(used) and (used == used[0]).all():
+            own = bins[used[0]]
+            *_, by_bin = self.descend(np.tile(np.arange(int(own.max(initial=0)) + 1), (len(bins), 1)))
+            return by_bin.take(own, axis=1)
         *_, nodes = self.descend(bins)
         return nodes
 
@@ -112,9 +117,8 @@ def grow(
     while len(tree):
         sizes = np.bincount(node, weight, len(tree))
         means = np.bincount(node, weight * target, len(tree)) / np.maximum(sizes, 1)
-        splits = (depths[tree] > len(levels)) & (sizes >= 2 * least[tree]) & (
-            np.bincount(node, minlength=len(tree)) > 1
-        )
+        has_several_rows = np.bincount(node, minlength=len(tree)) > 1
+        splits = (depths[tree] > len(levels)) & (sizes >= 2 * least[tree]) & has_several_rows
         feature, threshold = np.zeros(len(tree), np.int16), np.zeros(len(tree), np.uint8)
         if splits.any():
             tried, inside = np.flatnonzero(splits), np.flatnonzero(splits[node])

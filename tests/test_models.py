@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkspread.models import ensembles
 from sparkspread.models import search as searching
 from sparkspread.models.ensembles import row_draws
 from sparkspread.models.linear import predict_linear
@@ -148,6 +149,23 @@ def _boosted_error(study, setting, chooses):
     return np.mean(errors)
 
 
+@pytest.mark.parametrize("usable", [[False, True, False], [True, True, False], [False, False, False]])
+def test_rows_end_in_the_same_leaves_whether_they_descend_alone_or_by_bin(usable):
+    draw = np.random.default_rng(0)
+    bins, targets = draw.integers(0, 64, (3, 500), np.uint8), draw.normal(size=(2, 500))
+    trees = grow(bins, np.ones((2, 500)), targets, np.array([usable] * 2), np.array([5, 2]), np.ones(2))
+    for rows in (bins, draw.integers(0, 256, (3, 2_000), np.uint8), bins[:, :0]):
+        *_, one_by_one = trees.descend(rows)
+        assert np.array_equal(trees.leaves(rows), one_by_one)
+
+
+@pytest.mark.parametrize("n_shards", [1, 9])
+def test_every_shard_is_added_once_at_any_number_of_levels(spark, monkeypatch, n_shards):
+    monkeypatch.setattr(ensembles, "FAN_IN", 2)
+    totals = spark.sparkContext.parallelize(list(np.eye(n_shards)), n_shards)
+    assert ensembles.sum_shards(totals).tolist() == [1] * n_shards
+
+
 def test_rows_are_drawn_one_by_one_and_anew_for_each_tree():
     drawn = row_draws(np.arange(20_000, dtype=np.uint64), np.arange(2)) < 0.7
     assert [*drawn.mean(axis=1), drawn.all(axis=0).mean()] == pytest.approx([0.7, 0.7, 0.49], abs=0.015)
