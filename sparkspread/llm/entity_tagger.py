@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sparkspread.llm.arrays import owners
+from sparkspread.llm.arrays import owners, ranges
 from sparkspread.llm.skip_chain import NO_FEATURE, Graph, SkipChainCrf, fit_skip_chain, marginals
 from sparkspread.llm.spans import Span
 from sparkspread.llm.words import Words, split_words, utf8_bytes, word_positions
@@ -178,13 +178,24 @@ def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     return start, start + len(re.sub(_POSSESSIVE, "", text[start:end].rstrip(_PUNCTUATION)))
 
 
+def _times_in_a_row(words: Words, tokens: np.ndarray) -> np.ndarray:
+    """How often the word at each of `tokens` stands there in a row, within its text."""
+    changes = np.diff(words.codes, prepend=-1, append=-1) != 0
+    changes[words.offsets] = True
+    bounds = np.flatnonzero(changes)
+    return bounds[np.searchsorted(bounds, tokens, "right")] - tokens
+
+
 def tag_entities(texts: pa.Array, tagger: Tagger) -> dict[int, list[Span]]:
     """The entities of each text that has any, in order. Neighbouring tokens with the same likeliest label form one."""
     words = split_words(texts)
     graph, tokens = _graph(words, tagger.cues)
     chances = marginals(tagger.field, graph)
     tagged = np.flatnonzero(chances[1:].max(axis=0) > chances[0])
-    tokens, labels, certainty = tokens[tagged], chances[:, tagged].argmax(axis=0), chances[:, tagged].max(axis=0)
+    # A word that merely repeats the one before is not in the graph, and shares that word's label.
+    copies = _times_in_a_row(words, tokens[tagged])
+    tokens, chances = ranges(tokens[tagged], copies), chances[:, tagged.repeat(copies)]
+    labels, certainty = chances.argmax(axis=0), chances.max(axis=0)
     rows = np.searchsorted(words.offsets, tokens, "right") - 1
     closes = np.asarray(pc.match_substring_regex(words.vocabulary.take(words.codes[tokens]), r"[!?,;:]$|..\.$"))
     opens = np.roll(closes, 1) | (np.diff(tokens + rows, prepend=-2) > 1) | (np.diff(labels, prepend=0) != 0)

@@ -3,6 +3,9 @@
 Chain edges join neighbouring tokens. Skip edges join distant mentions of the same word, and all share one table of
 potentials, so evidence at one mention reaches the others. Label 0 means "no entity". Tokens that can have no other
 label are left out of the graph; the chain is cut there, which is exact, and makes the graph a small part of the text.
+
+A word's labels could change at any of its skip edges, so these share one chance of disagreement among them. Evidence
+then carries as far over many thousands of mentions as over two.
 """
 
 from dataclasses import dataclass
@@ -32,7 +35,8 @@ class Graph:
     """Tokens and their edges.
 
     `features` has a row for each template and a column for each token. `edges` holds the chain edges and then the
-    skip edges, each as a row of earlier and a row of later tokens. In no row does a token occur twice.
+    skip edges, each as a row of earlier and a row of later tokens. In no row does a token occur twice, so the edges
+    of one kind form paths. The edges of a path stand together, from its first token to its last.
     """
 
     features: np.ndarray
@@ -52,20 +56,71 @@ def _normalised(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
+def _paths(graph: Graph) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For both kinds of edges, the number of each edge's path and the factor on its odds of disagreement."""
+    chain, skips = (np.cumsum(earlier != np.roll(later, 1)) for earlier, later in graph.edges)
+    return [(chain, np.ones(len(chain))), (skips, 1 / np.bincount(skips)[skips])]
+
+
+def _across(table: np.ndarray, leeway: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """`table` times each column of `chances`, with all but its diagonal scaled by that column's `leeway`."""
+    return leeway * (table @ chances) + (1 - leeway) * table.diagonal()[:, None] * chances
+
+
+def _scan(steps: np.ndarray) -> np.ndarray:
+    """What a vector of ones has become, up to a factor, after each of the matrices in `steps`.
+
+    Neighbouring matrices are multiplied in pairs, level by level, so the work is linear and the depth logarithmic.
+    """
+    reached = np.ones((len(steps) + 1, steps.shape[1]))
+    if len(steps) > 1:
+        pairs = steps[1::2] @ steps[:-1:2]
+        pairs /= np.einsum("nij->n", pairs)[:, None, None]
+        reached[2::2] = _scan(pairs)
+    reached[1::2] = np.einsum("nij,nj->ni", steps[::2], reached[:-1:2])
+    return reached[1:] / reached[1:, :1]
+
+
+def _along_paths(
+    table: np.ndarray, leeway: np.ndarray, evidence: np.ndarray, old: np.ndarray, follows: np.ndarray
+) -> np.ndarray:
+    """The logarithms of the new messages on whole paths, whose edges are given in the order of travel.
+
+    `evidence` is each sender's belief without its receiver's message. Where an edge `follows` the one before, that
+    edge's `old` message in it gives way to the new one.
+    """
+    own = _normalised(evidence - np.roll(old, 1, axis=1) * follows)
+    sent = _across(table, leeway, own)
+    linked = np.flatnonzero(follows | np.roll(follows, -1))
+    steps, opens = table * own.T[linked, None, :], ~follows[linked]
+    steps *= np.maximum(np.eye(len(table)), leeway[linked, None, None])
+    # Equal columns make the first step of a path forget the path before it.
+    steps[opens] = sent.T[linked[opens], :, None]
+    sent[:, linked] = _scan(steps).T
+    return np.log(sent / sent[0])
+
+
 def _propagate(model: SkipChainCrf, graph: Graph, sweeps: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The logarithms of all beliefs and messages. After the first sweep, only tokens whose belief moved send again."""
+    """The logarithms of all beliefs and messages.
+
+    A sweep goes forward and backward along every whole path of chain edges and then of skip edges, however long it
+    is. After the first sweep, only the paths on which a belief moved send again.
+    """
     beliefs = sum(model.weights.take(template, axis=1) for template in graph.features)
     messages = [np.zeros((2, len(beliefs), edges.shape[1])) for edges in graph.edges]
+    kinds = list(zip(graph.edges, _paths(graph), np.exp(model.potentials), messages))
     sending = np.ones(beliefs.shape[1], bool)
     for _ in range(sweeps):
         moved = np.zeros_like(sending)
-        for edges, potential, both_ways in zip(graph.edges, np.exp(model.potentials), messages):
-            for side, table in enumerate((potential.T, potential)):
-                due = np.flatnonzero(sending[edges[side]])
-                senders, receivers = edges[side, due], edges[1 - side, due]
-                sent = table @ _normalised(beliefs.take(senders, axis=1) - both_ways[1 - side].take(due, axis=1))
-                sent = np.log(sent / sent[0])
-                change = sent - both_ways[side].take(due, axis=1)
+        for edges, (path, leeway), potential, both_ways in kinds:
+            stirred = np.zeros(len(path) + 1, bool)
+            stirred[path[(sending | moved)[edges].any(axis=0)]] = True
+            onward = np.flatnonzero(stirred[path])
+            for side, (table, due) in enumerate(((potential.T, onward), (potential, onward[::-1]))):
+                senders, receivers, old = edges[side, due], edges[1 - side, due], both_ways[side].take(due, axis=1)
+                evidence = beliefs.take(senders, axis=1) - both_ways[1 - side].take(due, axis=1)
+                sent = _along_paths(table, leeway[due], evidence, old, np.diff(path[due], prepend=-1) == 0)
+                change = sent - old
                 for label in range(1, len(beliefs)):
                     both_ways[side, label][due] = sent[label]
                     beliefs[label][receivers] += change[label]
@@ -97,9 +152,10 @@ def fit_skip_chain(graph: Graph, labels: np.ndarray, n_labels: int, n_features:
         beliefs, messages = _propagate(model, graph, TRAINING_SWEEPS)
         excess = np.tile(_normalised(beliefs) - truth, len(graph.features)) * (graph.features.ravel() != NO_FEATURE)
         slopes = [np.bincount(graph.features.ravel(), of_label, n_features) for of_label in excess]
-        for (earlier, later), potential, (onward, back) in zip(graph.edges, np.exp(model.potentials), messages):
+        kinds = zip(graph.edges, _paths(graph), np.exp(model.potentials), messages)
+        for (earlier, later), (_, leeway), potential, (onward, back) in kinds:
             left, right = _normalised(beliefs[:, earlier] - back), _normalised(beliefs[:, later] - onward)
-            expected = potential * ((left / (left * (potential @ right)).sum(axis=0)) @ right.T)
+            expected = potential * ((leeway * left / (left * _across(potential, leeway, right)).sum(axis=0)) @ right.T)
             slopes.append((expected - truth[:, earlier] @ truth[:, later].T).ravel() * disagree)
         return np.concatenate(slopes) + PENALTY * (parameters - prior)
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sparkspread.llm import queries
+from sparkspread.llm import queries, skip_chain
 from sparkspread.llm.entity_examples import made_up_examples
 from sparkspread.llm.entity_tagger import fit_tagger, tag_entities
 from sparkspread.llm.personal_data import FIXED_FORMS, find_personal_data
@@ -86,6 +86,33 @@ def test_only_skip_edges_carry_a_name_to_its_bare_mentions(tagger):
     assert _entities(LETTER, replace(tagger, field=chain_only)) == [("person", "Alice Vance")]
 
 
+@pytest.mark.parametrize("repeats", [1_000, 50_000])
+def test_one_cue_reaches_every_mention_before_and_after_it(tagger, repeats):
+    bare = "and then Vance said that it was so. " * repeats
+    found = _entities(f"{bare}We met Dr. Vance in the hall, {bare}", tagger)
+    assert len(found) == 2 * repeats + 1 and set(found) == {("person", "Vance")}
+
+
+def test_a_name_is_also_found_where_it_follows_itself(tagger):
+    found = _entities("We met Dr. Vance and called: Vance, Vance, Vance, come here.", tagger)
+    assert found == [("person", "Vance")] * 4
+
+
+@pytest.mark.parametrize("kind", [0, 1], ids=["chain", "skip"])
+def test_one_sweep_gives_the_exact_marginals_of_separate_paths(monkeypatch, kind):
+    monkeypatch.setattr(skip_chain, "MAX_SWEEPS", 1)
+    draw, edges = np.random.default_rng(6), [np.zeros((2, 0), int)] * 2
+    model = SkipChainCrf(draw.normal(size=(3, 9)), 2 * draw.normal(size=(2, 3, 3)))
+    earlier, later = edges[kind] = np.array([[0, 2, 4, 1, 3, 5, 7], [2, 4, 6, 3, 5, 7, 8]])
+    labels = np.array(list(product(range(3), repeat=9)))
+    pairs = model.potentials[kind][labels[:, earlier], labels[:, later]].sum(axis=1)
+    odds = np.exp(model.weights[labels, range(9)].sum(axis=1) + pairs)
+    if kind:
+        odds /= np.where(labels[:, earlier] == labels[:, later], 1, [3, 3, 3, 4, 4, 4, 4]).prod(axis=1)
+    exact = np.array([odds @ (labels == label) for label in range(3)]) / odds.sum()
+    assert marginals(model, Graph(np.arange(9)[None], tuple(edges))) == pytest.approx(exact)
+
+
 def test_evidence_stays_within_its_document(tagger):
     assert list(tag_entities(pa.array(["Ask Mrs Okafor or Mrs", "Okafor is far from Okafor."]), tagger)) == [0]
 
