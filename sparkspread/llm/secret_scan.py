@@ -5,8 +5,11 @@ separately for each encoding and class of length, since the tests tell little ab
 long ones. In each such stratum the p-values of random tokens are uniform and those of other tokens lie near 0. The
 upper half therefore shows how many are random (Storey, 2002), and with that how many of the tokens above any
 cut-off are not. The cut-off is the lowest that keeps this share within the wanted false-discovery rate.
+
+A key often stands in a path or behind a prefix, so the long parts of a run are tokens too, in the same strata.
 """
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -43,6 +46,10 @@ _SMALL, _CAPITAL, _DIGIT, _SIGN = 1, 2, 4, 8
 _CLASS_MEMBERS = {_SMALL: ascii_lowercase, _CAPITAL: ascii_uppercase, _DIGIT: digits, _SIGN: "+/-_"}
 _CLASS_OF = bytes(sum(flag for flag, members in _CLASS_MEMBERS.items() if chr(byte) in members) for byte in range(256))
 
+# The long parts of a run: between all signs, or between those that a key in base64 or base64url does not hold itself.
+_PARTS = [re.compile(b"[^%b]{%d,}" % (signs, LENGTH_CLASSES[0])) for signs in (b"+/_-", b"/_-", b"_-", b"+/")]
+_PLAIN_WORDS = re.compile(rb"(?:[a-z]{2,}[+/_-])*")
+
 
 @dataclass(frozen=True)
 class _Tokens:
@@ -64,13 +71,31 @@ def _long_runs(classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return starts[long_enough], (lasts - starts + 1)[long_enough]
 
 
-def _tested_tokens(data: np.ndarray, offsets: np.ndarray) -> _Tokens:
-    """Test every long run that, after its first symbol, mixes at least two of small letters, capitals and digits."""
-    classes = np.frombuffer(data.tobytes().translate(_CLASS_OF), np.uint8)
-    starts, lengths = _long_runs(classes, offsets)
+def _mixed(classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches that, after their first symbol, mix at least two of small letters, capitals and digits."""
     seen = np.bitwise_or.reduceat(classes[ranges(starts + 1, lengths - 1)], offsets_of(lengths - 1)[:-1])
     mixed = np.bitwise_count(seen & (_SMALL | _CAPITAL | _DIGIT)) >= 2
-    starts, lengths = starts[mixed], lengths[mixed]
+    return starts[mixed], lengths[mixed]
+
+
+def _with_parts(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The starts and lengths of the runs and their long parts, by start. Plain words at a part's ends are left off."""
+    found = set(zip(starts.tolist(), lengths.tolist()))
+    for start, length in list(found):
+        for first, end in {part.span() for form in _PARTS for part in form.finditer(text, start, start + length)}:
+            first = _PLAIN_WORDS.match(text, first, end).end()
+            end -= _PLAIN_WORDS.match(text[first:end][::-1]).end()
+            if end - first >= LENGTH_CLASSES[0]:
+                found.add((first, end - first))
+    return np.array(sorted(found), np.int64).reshape(-1, 2).T
+
+
+def _tested_tokens(data: np.ndarray, offsets: np.ndarray) -> _Tokens:
+    """Test every long run, and every long part of one, that mixes kinds of symbols."""
+    text = data.tobytes()
+    classes = np.frombuffer(text.translate(_CLASS_OF), np.uint8)
+    runs = _mixed(classes, *_long_runs(classes, offsets))
+    starts, lengths = _mixed(classes, *_with_parts(text, *runs))
     encodings, p_values = np.zeros(len(starts), np.int64), np.zeros(len(starts))
     for some in (slice(first, first + TESTED_AT_ONCE) for first in range(0, len(starts), TESTED_AT_ONCE)):
         encodings[some], by_test = run_battery(data[ranges(starts[some], lengths[some])], lengths[some])
@@ -115,7 +140,10 @@ def _random_spans(texts: pa.Array, cut_offs: np.ndarray) -> dict[int, list[Span]
     data, offsets = utf8_bytes(texts)
     tokens = _tested_tokens(data, offsets)
     passed = tokens.p_values >= cut_offs[tokens.strata]
-    starts, lengths = tokens.starts[passed], (tokens.ends - tokens.starts)[passed]
+    starts, reach = tokens.starts[passed], np.maximum.accumulate(tokens.ends[passed])
+    # Overlapping tokens form one span, so the parts of a run show only where it fails as a whole.
+    opens = starts >= np.append(0, reach)[:-1]
+    starts, lengths = starts[opens], reach[np.roll(opens, -1)] - starts[opens]
     rows = np.searchsorted(offsets, starts, "right") - 1
     continuations = np.flatnonzero(data >> 6 == 2)
     surplus = np.searchsorted(continuations, starts) - np.searchsorted(continuations, offsets[rows])

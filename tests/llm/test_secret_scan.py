@@ -8,7 +8,7 @@ import pytest
 
 from sparkspread.llm import queries
 from sparkspread.llm.randomness import ALPHABETS, combine, run_battery
-from sparkspread.llm.secret_scan import CUT_OFFS, choose_cut_off, scan_secrets
+from sparkspread.llm.secret_scan import CUT_OFFS, calibrate, choose_cut_off, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, VOCABULARY, texts_frame, with_clutter, write_corpus
 
 
@@ -59,6 +59,33 @@ def test_secrets_are_found_among_many_identifiers(spark):
     assert {row.redacted for row in flagged} == {"é 😀 [RANDOM], ok", "é 😀 [HEX], ok"}
 
 
+def test_keys_are_found_in_paths_and_behind_prefixes(spark):
+    # These keys are made up for the test.
+    keys = {
+        "é https://x.com/api-keys/{} ok": "q8Zr2LmX0vTn5Wb7KcY3hJd9RfA1sGe6",
+        "sk_live_{}": "k3x9a0qz7m2vd8r1t5ybe6wn4hc0uj7f",
+        "x.com/api-keys/{}/read_only": "q8Zr2LmX0v-n5Wb7KcY3h_d9RfA1sGe6",
+        "sk_test_{}": "q8Zr2LmX0v+n5Wb7KcY3h/d9RfA1sGe6",
+        "{}": "q8Zr2LmX0vTn5Wb7Kc-Y3hJd9RfA1sGe6uP4o",
+    }
+    scanned = scan_secrets(texts_frame(spark, [form.format(key) for form, key in keys.items()])).orderBy("doc_id")
+    assert [(row.redacted, len(row.spans)) for row in scanned.collect()] == [
+        (form.format("[RANDOM]"), 1) for form in keys
+    ]
+
+
+def test_parts_count_in_the_same_strata_as_whole_tokens(spark):
+    draw = random.Random(3)
+    tokens = np.array([_random_token(draw, "base62", 32) for _ in range(5_000)])
+    doubtful = tokens[combine(_battery(*tokens)[1]) < 0.05].tolist()
+    alone, in_paths = (
+        calibrate(texts_frame(spark, [prefix + token for token in doubtful])).reshape(len(ALPHABETS), -1)
+        for prefix in ("", "x.com/user-guide/")
+    )
+    base62 = list(ALPHABETS).index("base62")
+    assert alone[base62].max() > CUT_OFFS[0] and in_paths[base62].tolist() == alone[base62].tolist()
+
+
 def test_odd_texts_stay_as_they_are_and_tokens_end_with_their_text(spark):
     texts = [*ODD_TEXTS, "q8Zr2LmX0v", "Tn5Wb7KcY3", "internationalization"]
     scanned = scan_secrets(with_clutter(texts_frame(spark, texts).coalesce(1), "spans", "redacted", "tokens"))
