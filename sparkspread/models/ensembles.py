@@ -1,15 +1,14 @@
 """Training many forests or boosted models at once, in passes over rows that stay partitioned.
 
 Spark ML makes a pass for every level of every tree of every model; a grid of 84 settings, five folds and 500 rounds
-would need over a million. Here each pass serves all settings and folds, and two passes add several trees to each:
+would need over a million. But rows that have the same bin in every feature, a cell, stay together in every tree, and
+their number and cost are all that a tree needs to know of them. So one pass serves several trees of all models:
 
-1. The shards share out the models, and each chooses the splits of its models' next trees from its own rows. The
-   shares rotate, so a model's trees come from many shards.
-2. Every shard sends its rows through all these trees and totals them per node. Spark adds up the totals, so the
-   value of a leaf is the mean over all drawn rows of the table.
+1. Every shard counts its drawn rows and their costs per cell, and Spark adds up these histograms.
+2. The tasks share out the models, and grow their next trees from the sums.
 
-Within a turn, a boosted tree fits what is left by the shard's own estimate of the turn's earlier trees. The next
-turn starts from the true values. With one shard, this is the textbook algorithm.
+Splits, leaf floors and leaf values thus come from all drawn rows: this is the textbook algorithm for any number of
+shards. The memory of a task follows the number of occupied cells, which the features' bins bound.
 
 Whether a row is drawn for a tree follows from a hash of its key, the seed and the tree's number.
 """
@@ -18,20 +17,23 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 from functools import partial
-from itertools import count, product
+from itertools import count, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 
 from sparkspread.models.tree_shapes import Trees, grow
 from sparkspread.models.trees import Boosting, Forest
 
 ROUNDS_PER_TURN = 20
 
-# A turn adds as many trees to the forests as keep trees times a shard's rows, and so the nodes, near this number.
-FOREST_NODES_PER_TURN = 2_000_000
+# A turn has fewer rounds where its histograms together would else have more cells than this.
+CELLS_PER_TURN = 1_000_000
+
+# A task takes so many models that models times cells stay near this number.
+CELLS_PER_TASK = 500_000
 
 TURNS_PER_CHECKPOINT = 8
 
@@ -48,21 +50,21 @@ Ensemble = Forest | Boosting
 
 
 class Shard(NamedTuple):
-    """Some of the training rows, and what each model predicts for them so far."""
+    """Some of the training rows, and the number of each one's cell."""
 
-    number: int
     keys: np.ndarray
     folds: np.ndarray
     bins: np.ndarray
     costs: np.ndarray
-    predictions: np.ndarray | None = None
+    cells: np.ndarray | None = None
 
 
-class Proposal(NamedTuple):
-    """For some members of a turn, one tree each in every one of the `rounds`."""
+class Team(NamedTuple):
+    """The models of one task, what each predicts for every cell so far, and the last turn's trees if they are kept."""
 
-    members: np.ndarray
-    rounds: list[Trees]
+    models: np.ndarray
+    predictions: np.ndarray
+    added: list[tuple[Trees, np.ndarray]]
 
 
 def row_draws(keys: np.ndarray, tree_numbers: np.ndarray) -> np.ndarray:
@@ -73,147 +75,145 @@ def row_draws(keys: np.ndarray, tree_numbers: np.ndarray) -> np.ndarray:
     return (state >> np.uint64(11)) / 2.0**53
 
 
+def _levels(shards: RDD) -> int:
+    return max(1, math.ceil(math.log(shards.getNumPartitions(), FAN_IN)))
+
+
 def sum_shards(totals: RDD) -> np.ndarray:
     """The sum of the shards' arrays, in as many levels as `FAN_IN` calls for."""
-    return totals.treeReduce(np.add, max(1, math.ceil(math.log(totals.getNumPartitions(), FAN_IN))))
+    return totals.treeReduce(np.add, _levels(totals))
 
 
 def _is_boosted(members: np.ndarray) -> bool:
     return "learning_rate" in members.dtype.names
 
 
-def _weights(shard: Shard, members: np.ndarray, step: int) -> np.ndarray:
-    """How often each member's tree draws each row. Rows of the member's own fold are never drawn."""
-    numbers, position = np.unique(members["tree_no"] + step, return_inverse=True)
-    draws = row_draws(shard.keys, numbers)
-    if _is_boosted(members):
-        drawn = draws[position] < members["row_fraction"][:, None]
-    else:
-        drawn = np.searchsorted(_BOOTSTRAP, draws)[position]
-    return (drawn * (shard.folds != members["fold"][:, None])).astype(float)
+def _cell_codes(bins: np.ndarray) -> np.ndarray:
+    """Each row's bins as one value that can be sorted."""
+    return np.ascontiguousarray(bins.T).view(f"V{len(bins)}").ravel()
+
 
+def _histograms(shard: Shard, samples: np.ndarray, tree_numbers: range, n_cells: int) -> np.ndarray:
+    """For each tree and sample, the drawn rows and their cost per cell. A sample never draws from its own fold."""
+    totals = np.zeros((len(tree_numbers), len(samples), 2, n_cells))
+    for of_tree, draws in zip(totals, row_draws(shard.keys, np.array(tree_numbers))):
+        if "row_fraction" in samples.dtype.names:
+            drawn = draws < samples["row_fraction"][:, None]
+        else:
+            drawn = np.searchsorted(_BOOTSTRAP, draws)
+        for own, weights in zip(of_tree, drawn * (shard.folds != samples["fold"][:, None])):
+            own[:] = [np.bincount(shard.cells, mass, n_cells) for mass in (weights, weights * shard.costs)]
+    return np.rint(totals / _GRAIN) * _GRAIN
 
-def _usable_features(members: np.ndarray, step: int, n_features: int) -> np.ndarray:
+
+def _usable_features(members: np.ndarray, tree_no: int, n_features: int) -> np.ndarray:
     if not _is_boosted(members):
         return np.ones((len(members), n_features), bool)
-    order = np.random.default_rng(members["tree_no"][0] + step).permutation(n_features)
+    order = np.random.default_rng(tree_no).permutation(n_features)
     return order < np.maximum(1, (members["column_fraction"] * n_features).astype(int))[:, None]
 
 
-def _node_values(members: np.ndarray, trees: Trees, totals: np.ndarray, n_shards: int = 1) -> np.ndarray:
-    scale = members["learning_rate"] if _is_boosted(members) else np.ones(len(members))
-    return trees.values(totals, np.ceil(members["min_leaf"] / n_shards), scale)
-
-
-def _rounds_on(
-    shard: Shard, members: np.ndarray, shapes: Sequence[Trees | None], n_shards: int
-) -> Iterator[tuple[Trees, np.ndarray]]:
-    """The trees of each round with this shard's totals. Where no shapes are given, the shard grows them."""
-    known = shard.predictions[members["model"]] if _is_boosted(members) else members["intercept"][:, None]
-    targets = shard.costs - known
-    for step, trees in enumerate(shapes):
-        weights = _weights(shard, members, step)
-        if trees is None:
-            usable, least = _usable_features(members, step, len(shard.bins)), np.ceil(members["min_leaf"] / n_shards)
-            trees = grow(shard.bins, weights, targets, usable, members["max_depth"], least)
-        leaves = trees.leaves(shard.bins)
-        totals = trees.totals(leaves, weights, targets)
-        yield trees, totals
-        targets -= _node_values(members, trees, totals, n_shards).take(leaves)
-
+def _fit(
+    cells: np.ndarray, members: np.ndarray, tree_no: int, histograms: np.ndarray, known: np.ndarray
+) -> tuple[Trees, np.ndarray, np.ndarray]:
+    """Each member's tree for what `known` leaves of the costs, the values of the nodes, and the leaf of every cell."""
+    weights, costs = histograms[members["sample"]].swapaxes(0, 1)
+    targets, usable = costs / np.maximum(weights, 1) - known, _usable_features(members, tree_no, len(cells))
+    trees = grow(cells, weights, targets, usable, members["max_depth"], members["min_leaf"])
+    leaves, scale = trees.leaves(cells), members["learning_rate"] if _is_boosted(members) else np.ones(len(members))
+    return trees, trees.values(trees.totals(leaves, weights, targets), members["min_leaf"], scale), leaves
 
-def _propose(shard: Shard, members: np.ndarray, rounds: int, turn: int, n_shards: int) -> list[Proposal]:
-    own = members[(np.arange(len(members)) + turn) % n_shards == shard.number]
-    if not len(own):
-        return []
-    return [Proposal(own, [trees for trees, _ in _rounds_on(shard, own, [None] * rounds, n_shards)])]
 
+def _advance(team: Team, cells: Broadcast, totals: Broadcast, tree_numbers: range, keep_trees: bool) -> Team:
+    """Grow a turn's trees and add them to the predictions.
 
-def _total(shard: Shard, proposals: list[Proposal], n_shards: int) -> np.ndarray:
-    totals = [totals for proposal in proposals for _, totals in _rounds_on(shard, *proposal, n_shards)]
-    return np.rint(np.hstack(totals) / _GRAIN) * _GRAIN
-
-
-def _advance(shard: Shard, models: np.ndarray, added: list[tuple[np.ndarray, Trees, np.ndarray]]) -> Shard:
-    """Add the trees to the predictions. A forest takes only its own number of trees, each down to its own depth."""
-    predictions = shard.predictions.copy()
-    for members, trees, values in added:
-        if _is_boosted(members):
-            predictions[members["model"]] += values.take(trees.leaves(shard.bins))
-            continue
-        forests = models[:, None]
-        belongs = (forests["min_leaf"] == members["min_leaf"]) & (forests["fold"] == members["fold"])
-        shares = (belongs & (members["tree_no"] < forests["n_trees"])) / forests["n_trees"]
-        for depth, nodes in enumerate(trees.descend(shard.bins)):
-            if (ends_here := np.minimum(models["max_depth"], len(trees.growing)) == depth).any():
-                predictions[ends_here] += shares[ends_here] @ values.take(nodes)
-    return shard._replace(predictions=predictions)
-
-
-def _turns(models: pd.DataFrame, shard_rows: int, rounds_per_turn: int) -> Iterator[tuple[pd.DataFrame, int]]:
-    """The members of each turn, the deepest first, and its number of rounds.
-
-    A member is a boosted model, or one tree of all forests that have the same leaf size and fold.
+    The forests of a team share their trees. Each takes only its own number of them, each down to its own depth.
     """
-    if "rounds" in models:
-        ends = sorted({*models["rounds"], *range(rounds_per_turn, models["rounds"].max(), rounds_per_turn)})
-        deepest_first = models.sort_values("max_depth", ascending=False, kind="stable")
-        for start, end in zip([0, *ends], ends):
-            yield deepest_first[deepest_first["rounds"] > start].assign(tree_no=start), end - start
-    else:
-        largest = models.groupby(["min_leaf", "fold"], as_index=False)[["max_depth", "n_trees", "intercept"]].max()
-        trees = largest.loc[largest.index.repeat(largest["n_trees"])]
-        trees, step = trees.assign(tree_no=trees.groupby(level=0).cumcount()), FOREST_NODES_PER_TURN // shard_rows
-        for start in range(0, len(trees), step):
-            yield trees[start : start + step], 1
+    models, predictions, added = team.models, team.predictions.copy(), []
+    for tree_no, histograms in zip(tree_numbers, totals.value):
+        unfinished = np.flatnonzero(models["n_trees"] > tree_no)
+        if not len(members := models[unfinished]):
+            break
+        if _is_boosted(members):
+            trees, values, leaves = _fit(cells.value, members, tree_no, histograms, predictions[unfinished])
+            predictions[unfinished] += values.take(leaves)
+        else:
+            trees, values, _ = _fit(cells.value, members[:1], tree_no, histograms, members["intercept"][0])
+            for depth, nodes in enumerate(trees.descend(cells.value)):
+                ending = unfinished[np.minimum(members["max_depth"], len(trees.growing)) == depth]
+                predictions[ending] += values.take(nodes) / models["n_trees"][ending, None]
+        if keep_trees:
+            added.append((trees, values))
+    return Team(models, predictions, added)
+
+
+def _line_ups(models: pd.DataFrame, n_cells: int, n_cores: int) -> list[np.ndarray]:
+    """The models of each team, the deepest first. Forests go together if they have the same leaf size and fold."""
+    ordered = models.sort_values("max_depth", ascending=False, kind="stable")
+    n_teams = max(n_cores, math.ceil(len(models) * n_cells / CELLS_PER_TASK))
+    teams = ordered.groupby(np.arange(len(models)) % n_teams if "rounds" in models else ["min_leaf", "fold"])
+    return [own.to_records(index=False) for _, own in teams]
 
 
 class Training:
     """One model for each setting and fold, in that order, each learning from the rows of all other folds.
 
-    `shards` has one `Shard` of about `shard_rows` rows in each partition. A model starts from its mean cost.
+    `shards` has one `Shard` in each partition. A model starts from its mean cost.
     """
 
-    def __init__(self, shards: RDD, shard_rows: int, settings: Sequence[Ensemble], folds: Sequence[int]):
+    def __init__(self, shards: RDD, settings: Sequence[Ensemble], folds: Sequence[int]):
         rows = ({"model": no, "fold": fold, **asdict(one)} for no, (one, fold) in enumerate(product(settings, folds)))
-        self._models, self._shard_rows = pd.DataFrame(rows), shard_rows
-        self._folds = own_fold = self._models["fold"].to_numpy()[:, None]
+        self._models = models = pd.DataFrame(rows)
+        own_fold, context = models["fold"].to_numpy()[:, None], shards.context
 
         def count_and_sum(shard: Shard) -> np.ndarray:
             return (shard.folds != own_fold) @ np.column_stack((np.ones(len(shard.costs)), shard.costs))
 
         n_rows, total = sum_shards(shards.map(count_and_sum)).T
-        self.intercepts = self._models["intercept"] = start = total / np.maximum(n_rows, 1)
-        self._state = shards.map(lambda shard: shard._replace(predictions=np.tile(start[:, None], len(shard.costs))))
-
-    def run(self, rounds_per_turn: int = ROUNDS_PER_TURN) -> Iterator[tuple[Trees, np.ndarray]]:
-        """Train all models, yielding their trees and the values of the nodes as they are finished."""
-        n_shards, models, previous = self._state.getNumPartitions(), self._models.to_records(index=False), None
-        for turn, (members, rounds) in zip(count(1), _turns(self._models, self._shard_rows, rounds_per_turn)):
-            state = self._state.persist(StorageLevel.MEMORY_AND_DISK)
+        self.intercepts = models["intercept"] = total / np.maximum(n_rows, 1)
+        models["n_trees"] = models["rounds" if "rounds" in models else "n_trees"]
+        drawn_by = [name for name in ("fold", "row_fraction") if name in models]
+        models["sample"] = models.groupby(drawn_by, sort=False).ngroup()
+        self._samples = models[drawn_by].drop_duplicates().to_records(index=False)
+
+        codes = shards.map(lambda shard: np.unique(_cell_codes(shard.bins))).treeReduce(np.union1d, _levels(shards))
+        self._n_cells = n_cells = len(codes)
+        self._cells = cells = context.broadcast(codes.view(np.uint8).reshape(n_cells, -1).T.copy())
+        # Histograms are quick to make and large to send, so a task adds up those of several shards.
+        self._shards = shards.coalesce(math.ceil(shards.getNumPartitions() / FAN_IN)).map(
+            lambda shard: shard._replace(cells=np.searchsorted(_cell_codes(cells.value), _cell_codes(shard.bins)))
+        )
+        line_ups = _line_ups(models, n_cells, context.defaultParallelism)
+        self._teams = context.parallelize(line_ups, len(line_ups)).map(
+            lambda own: Team(own, np.tile(own["intercept"][:, None], n_cells), [])
+        )
+
+    def run(self, rounds_per_turn: int = ROUNDS_PER_TURN, keep_trees: bool = True) -> list[tuple[Trees, np.ndarray]]:
+        """Train all models. With `keep_trees`, return their trees and the values of the nodes."""
+        rounds = max(1, min(rounds_per_turn, CELLS_PER_TURN // (len(self._samples) * self._n_cells)))
+        n_trees, kept = int(self._models["n_trees"].max()), []
+        for turn, ends in zip(count(1), pairwise([*range(0, n_trees, rounds), n_trees])):
+            numbers, previous = range(*ends), self._teams
+            histograms = partial(_histograms, samples=self._samples, tree_numbers=numbers, n_cells=self._n_cells)
+            totals = previous.context.broadcast(sum_shards(self._shards.map(histograms)))
+            advance = partial(_advance, cells=self._cells, totals=totals, tree_numbers=numbers, keep_trees=keep_trees)
+            self._teams = previous.map(advance).persist(StorageLevel.MEMORY_AND_DISK)
             if turn % TURNS_PER_CHECKPOINT == 0:
-                state.checkpoint()
-            propose = partial(
-                _propose, members=members.to_records(index=False), rounds=rounds, turn=turn, n_shards=n_shards
-            )
-            proposals = state.flatMap(propose).collect()
-            totals = sum_shards(state.map(partial(_total, proposals=proposals, n_shards=n_shards)))
-
-            shapes = [(proposal.members, trees) for proposal in proposals for trees in proposal.rounds]
-            by_shape = np.split(totals, np.cumsum([len(trees.left) for _, trees in shapes]), axis=1)
-            added = [(own, trees, _node_values(own, trees, sums)) for (own, trees), sums in zip(shapes, by_shape)]
-            if previous is not None:
-                previous.unpersist()
-            previous, self._state = state, state.map(partial(_advance, models=models, added=added))
-            yield from ((trees, values) for _, trees, values in added)
+                self._teams.checkpoint()
+            kept += self._teams.flatMap(lambda team: team.added).collect()
+            previous.unpersist()
+            totals.unpersist()
+        return kept
 
     def held_out_errors(self, power: int) -> np.ndarray:
         """Each model's mean absolute error, raised to `power`, on the rows of its own fold; NaN if there are none."""
-        own_fold = self._folds
+        n_models = len(self._models)
 
-        def count_and_sum(shard: Shard) -> np.ndarray:
-            is_held_out, errors = shard.folds == own_fold, np.abs(shard.costs - shard.predictions) ** power
-            return np.array([is_held_out.sum(axis=1), (errors * is_held_out).sum(axis=1)])
+        def count_and_sum(team: Team, shard: Shard) -> np.ndarray:
+            is_held_out, sums = shard.folds == team.models["fold"][:, None], np.zeros((2, n_models))
+            errors = np.abs(shard.costs - team.predictions[:, shard.cells]) ** power
+            sums[:, team.models["model"]] = is_held_out.sum(axis=1), (errors * is_held_out).sum(axis=1)
+            return sums
 
-        n_rows, total = sum_shards(self._state.map(count_and_sum))
+        n_rows, total = sum_shards(self._teams.cartesian(self._shards).map(lambda pair: count_and_sum(*pair)))
         return total / np.where(n_rows > 0, n_rows, np.nan)

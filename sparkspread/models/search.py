@@ -1,12 +1,11 @@
 """Cross-validated grid search over forests or boosted trees, and the model that it leaves.
 
 The rows are binned and dealt into shards once. All settings and folds are then trained together, in the shared
-passes of `ensembles`, and the best setting is refitted in the same way. No task ever holds more than one shard.
+passes of `ensembles`, and the best setting is refitted in the same way. A task reads one shard at a time.
 """
 
 import math
 import sys
-from collections import deque
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -116,15 +115,15 @@ def search_trees(
         nothing = TreeModel(dict.fromkeys(features, []), None, [])
         return Search(dict.fromkeys(settings), settings[0], nothing, nothing.predict(rows))
     edges, n_shards = bin_edges(folded, features, continuous), shard_count(n_rows)
-    shards, shard_rows = _shards(folded, keys, edges, n_shards).cache(), math.ceil(n_rows / n_shards)
+    shards = _shards(folded, keys, edges, n_shards).cache()
 
-    trials = Training(shards, shard_rows, settings, range(1, FOLDS + 1))
-    deque(trials.run(rounds_per_turn), maxlen=0)
+    trials = Training(shards, settings, range(1, FOLDS + 1))
+    trials.run(rounds_per_turn, keep_trees=False)
     errors = np.nanmean(trials.held_out_errors(_ERROR_POWERS[metric]).reshape(-1, FOLDS), axis=1)
     scores = dict(zip(settings, errors.tolist()))
     best = min(settings, key=scores.get)
 
-    refit, share = Training(shards, shard_rows, [best], [_NO_FOLD]), 1 / best.n_trees if isinstance(best, Forest) else 1
+    refit, share = Training(shards, [best], [_NO_FOLD]), 1 / best.n_trees if isinstance(best, Forest) else 1
     parts = [(trees, values * share) for trees, values in refit.run(rounds_per_turn)]
     shards.unpersist()
     model = TreeModel(edges, float(refit.intercepts[0]), parts)
@@ -132,7 +131,7 @@ def search_trees(
 
 
 def shard_count(n_rows: int) -> int:
-    """More shards work faster and larger ones choose better splits: 4 for 2,500 rows, 8 for 25,000."""
+    """More shards work faster and fewer have less to add up: 4 for 2,500 rows, 8 for 25,000."""
     return max(MIN_SHARDS, math.ceil(math.sqrt(n_rows) / 20), math.ceil(n_rows / SHARD_ROWS))
 
 
@@ -172,10 +171,8 @@ def _shards(folded: DataFrame, keys: Sequence[str], edges: dict[str, list[float]
     keyed = folded.select(F.xxhash64(F.lit(SEED), *keys).alias("key"), "fold_no", LABEL, *features)
     dealt = keyed.repartitionById(n_shards, F.pmod("key", F.lit(n_shards)).cast("int")).sortWithinPartitions("key")
 
-    def as_shard(number: int, rows: Iterable[Row]) -> list[Shard]:
+    def as_shard(rows: Iterable[Row]) -> list[Shard]:
         hashes, folds, costs, *values = map(np.array, list(zip(*rows)) or [()] * (3 + len(edges)))
-        return [
-            Shard(number, hashes.view(np.uint64), folds, _binned(values, list(edges.values())), costs.astype(float))
-        ]
+        return [Shard(hashes.view(np.uint64), folds, _binned(values, list(edges.values())), costs.astype(float))]
 
-    return materialize(dealt).rdd.mapPartitionsWithIndex(as_shard)
+    return materialize(dealt).rdd.mapPartitions(as_shard)

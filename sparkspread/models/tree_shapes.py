@@ -1,6 +1,6 @@
-"""What a task does with the rows of one shard: choose the splits of trees, and total the rows in their nodes.
+"""What a task does with weighted rows: choose the splits of trees, and total the rows in their nodes.
 
-`bins` always has one row per feature and one column per table row. Many trees are handled at once.
+`bins` always has one row per feature and one column per weighted row. Many trees are handled at once.
 """
 
 from collections.abc import Iterator
@@ -95,7 +95,7 @@ def _best_cuts(
         gains = np.square(excess) * (balance >= least * (below[-1] - least)) / np.maximum(balance, 1)
         best = gains.argmax(axis=0)
         better = np.flatnonzero(usable[:, number] & (gains[best, nodes] * below[-1] > gain))
-        # Where empty bins follow the cut, it goes in their middle, since other shards may have rows there.
+        # Where empty bins follow the cut, it goes in their middle, since unseen rows may lie there.
         gap = (below[:, better] == below[best[better], better]).sum(axis=0) - 1
         gain[better] = gains[best[better], better] * below[-1, better]
         feature[better], threshold[better] = number, best[better] + gap // 2

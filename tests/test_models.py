@@ -135,15 +135,15 @@ def study(spark, stepped):
     return folded, points, costs, folds, keys.copy()
 
 
-def _boosted_error(study, setting, chooses):
-    """Cross-validated boosting on single rows. `chooses(round + fold)` says which rows may choose the splits."""
+def _boosted_error(study, setting):
+    """Cross-validated boosting on single rows."""
     _, points, costs, folds, keys = study
     errors = []
     for fold in range(1, 6):
         fitted = np.full(len(costs), costs[folds != fold].mean())
-        for number, draws in enumerate(row_draws(keys.view(np.uint64), np.arange(setting.rounds))):
+        for draws in row_draws(keys.view(np.uint64), np.arange(setting.rounds)):
             drawn = 1.0 * ((draws < setting.row_fraction) & (folds != fold))
-            tree = _recursive_tree(points, costs - fitted, drawn, setting.max_depth, 1, drawn * chooses(number + fold))
+            tree = _recursive_tree(points, costs - fitted, drawn, setting.max_depth, setting.min_leaf)
             fitted += setting.learning_rate * tree
         errors.append(np.abs(costs - fitted)[folds == fold].mean())
     return np.mean(errors)
@@ -171,19 +171,36 @@ def test_rows_are_drawn_one_by_one_and_anew_for_each_tree():
     assert [*drawn.mean(axis=1), drawn.all(axis=0).mean()] == pytest.approx([0.7, 0.7, 0.49], abs=0.015)
 
 
-def test_a_search_equals_boosting_on_single_rows_whose_shards_take_turns(study):
-    setting, (folded, *_, keys) = Boosting(rounds=4, learning_rate=0.5, max_depth=2, min_leaf=1), study
-    search = search_trees(folded, folded, FEATURES, [], [setting], "mae", rounds_per_turn=1)
-    assert search.scores[setting] == pytest.approx(_boosted_error(study, setting, lambda no: keys % 4 == no % 4))
+@pytest.mark.parametrize("min_leaf", [1, 30])
+def test_a_search_equals_boosting_on_all_single_rows(study, min_leaf):
+    setting = Boosting(rounds=4, learning_rate=0.5, max_depth=2, min_leaf=min_leaf)
+    search = search_trees(study[0], study[0], FEATURES, [], [setting], "mae", rounds_per_turn=1)
+    assert search.scores[setting] == pytest.approx(_boosted_error(study, setting))
 
 
-def test_a_search_is_close_to_textbook_boosting_and_equals_it_on_one_shard(study, monkeypatch):
+def test_forests_are_split_on_all_rows_with_their_own_leaf_floor(study):
+    folded, points, costs, folds, keys = study
+    drawn = np.searchsorted(ensembles._BOOTSTRAP, row_draws(keys.view(np.uint64), np.arange(3)))
+
+    def fitted(setting, fold):
+        trees = [_recursive_tree(points, costs, own * (folds != fold), 3, setting.min_leaf) for own in drawn]
+        return np.mean(trees, axis=0)
+
+    grid = [Forest(n_trees=3, max_depth=3, min_leaf=floor) for floor in (1, 3, 40)]
+    search = search_trees(folded, folded, FEATURES, [], grid, "mae")
+    for setting in grid:
+        errors = [np.abs(costs - fitted(setting, fold))[folds == fold].mean() for fold in range(1, 6)]
+        assert search.scores[setting] == pytest.approx(np.mean(errors))
+    assert _predictions(search.predictions) == pytest.approx(fitted(search.best, 0))
+
+
+def test_a_search_equals_textbook_boosting_on_one_shard_and_on_several(study, monkeypatch):
     grid = [
         Boosting(rounds=12, learning_rate=rate, max_depth=depth, min_leaf=1) for rate, depth in ((0.05, 2), (0.1, 3))
     ]
-    textbook = [_boosted_error(study, setting, lambda _: True) for setting in grid]
+    textbook = [_boosted_error(study, setting) for setting in grid]
     sharded = search_trees(study[0], study[0], FEATURES, [], grid, "mae")
-    assert list(sharded.scores.values()) == pytest.approx(textbook, rel=0.05)
+    assert list(sharded.scores.values()) == pytest.approx(textbook)
     monkeypatch.setattr(searching, "shard_count", lambda _: 1)
     whole = search_trees(study[0], study[0], FEATURES, [], grid, "mae", rounds_per_turn=5)
     assert list(whole.scores.values()) == pytest.approx(textbook)
