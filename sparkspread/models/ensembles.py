@@ -4,8 +4,8 @@ Spark ML makes a pass for every level of every tree of every model; a grid of 84
 would need over a million. But rows that have the same bin in every feature, a cell, stay together in every tree, and
 their number and cost are all that a tree needs to know of them. So one pass serves several trees of all models:
 
-1. Every shard counts its drawn rows and their costs per cell, and Spark adds up these histograms.
-2. The tasks share out the models, and grow their next trees from the sums.
+1. Every shard holds a run of cells, and counts its drawn rows and their costs in each.
+2. A shuffle takes these histograms to the tasks that share out the models, which grow their next trees from the sums.
 
 Splits, leaf floors and leaf values thus come from all drawn rows: this is the textbook algorithm for any number of
 shards. The memory of a task follows the number of occupied cells, which the features' bins bound.
@@ -14,7 +14,7 @@ Whether a row is drawn for a tree follows from a hash of its key, the seed and t
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict
 from functools import partial
 from itertools import count, pairwise, product
@@ -22,19 +22,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 
+from sparkspread.models.shallow_trees import Batch, Cuts
 from sparkspread.models.tree_shapes import Trees, grow
 from sparkspread.models.trees import Boosting, Forest
 
 ROUNDS_PER_TURN = 20
 
-# A turn has fewer rounds where its histograms together would else have more cells than this.
-CELLS_PER_TURN = 1_000_000
+# A turn has fewer rounds where the histograms that one task receives would else have more cells than this.
+CELLS_PER_TURN = 4_000_000
 
-# A task takes so many models that models times cells stay near this number.
+# A task takes so many models that models times cells stay near this number, until each sample keeps all cores busy.
 CELLS_PER_TASK = 500_000
 
+# Boosted trees are grown together in batches of about so many trees times cells, which fit the processor's cache.
+CELLS_PER_BATCH = 250_000
+
 TURNS_PER_CHECKPOINT = 8
 
 # About so many shards' totals are added in one place, however many shards there are.
@@ -43,20 +47,21 @@ FAN_IN = 16
 # How often a bootstrap sample holds a row: the Poisson distribution of mean 1, cumulated.
 _BOOTSTRAP = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
 
-# Totals are rounded to this before they are added, which makes their sum the same in any order.
+# Costs are rounded to this before they are added, which makes their sum the same in any order.
 _GRAIN = 2.0**-10
 
 Ensemble = Forest | Boosting
 
 
 class Shard(NamedTuple):
-    """Some of the training rows, and the number of each one's cell."""
+    """Some of the training rows. `codes` are the bins of their different cells, in order, and `cells` index these."""
 
+    number: int
     keys: np.ndarray
     folds: np.ndarray
-    bins: np.ndarray
     costs: np.ndarray
-    cells: np.ndarray | None = None
+    codes: np.ndarray
+    cells: np.ndarray
 
 
 class Team(NamedTuple):
@@ -88,101 +93,128 @@ def _is_boosted(members: np.ndarray) -> bool:
     return "learning_rate" in members.dtype.names
 
 
-def _cell_codes(bins: np.ndarray) -> np.ndarray:
+def cell_codes(bins: np.ndarray) -> np.ndarray:
     """Each row's bins as one value that can be sorted."""
     return np.ascontiguousarray(bins.T).view(f"V{len(bins)}").ravel()
 
 
-def _histograms(shard: Shard, samples: np.ndarray, tree_numbers: range, n_cells: int) -> np.ndarray:
-    """For each tree and sample, the drawn rows and their cost per cell. A sample never draws from its own fold."""
-    totals = np.zeros((len(tree_numbers), len(samples), 2, n_cells))
-    for of_tree, draws in zip(totals, row_draws(shard.keys, np.array(tree_numbers))):
-        if "row_fraction" in samples.dtype.names:
-            drawn = draws < samples["row_fraction"][:, None]
-        else:
-            drawn = np.searchsorted(_BOOTSTRAP, draws)
-        for own, weights in zip(of_tree, drawn * (shard.folds != samples["fold"][:, None])):
-            own[:] = [np.bincount(shard.cells, mass, n_cells) for mass in (weights, weights * shard.costs)]
-    return np.rint(totals / _GRAIN) * _GRAIN
+def _histograms(shard: Shard, samples: np.ndarray, tree_numbers: range) -> Iterator[tuple[int, tuple]]:
+    """For each sample, every tree's drawn rows and their cost per cell. A sample never draws from its own fold."""
+    shape = (max(shard.folds.max(), samples["fold"].max()) + 1, len(shard.codes))
+    places, costs = np.ravel_multi_index((shard.folds, shard.cells), shape), np.rint(shard.costs / _GRAIN) * _GRAIN
+    fractions = samples["row_fraction"].tolist() if "row_fraction" in samples.dtype.names else [None] * len(samples)
+    for fraction in set(fractions):
+        by_fold = np.empty((2, len(tree_numbers), *shape))
+        for step, tree_no in enumerate(tree_numbers):
+            (draws,) = row_draws(shard.keys, np.array([tree_no]))
+            drawn = 1.0 * (np.searchsorted(_BOOTSTRAP, draws) if fraction is None else draws < fraction)
+            for own, mass in zip(by_fold[:, step], (drawn, drawn * costs)):
+                own[:] = np.bincount(places, mass, own.size).reshape(shape)
+        whole = by_fold.sum(axis=2)
+        for sample, fold in enumerate(samples["fold"]):
+            if fractions[sample] == fraction:
+                weights, sums = whole - by_fold[:, :, fold]
+                yield sample, (shard.number, weights.astype(np.min_scalar_type(int(weights.max()))), sums)
+
+
+def _add_histograms(pieces: Iterable[tuple], spans: dict[int, slice], n_trees: int, n_cells: int) -> np.ndarray:
+    """One sample's drawn rows and their cost, for each tree and cell."""
+    totals = np.zeros((n_trees, 2, n_cells))
+    for number, weights, costs in pieces:
+        totals[:, 0, spans[number]] += weights
+        totals[:, 1, spans[number]] += costs
+    return totals
 
 
 def _usable_features(members: np.ndarray, tree_no: int, n_features: int) -> np.ndarray:
-    if not _is_boosted(members):
-        return np.ones((len(members), n_features), bool)
     order = np.random.default_rng(tree_no).permutation(n_features)
     return order < np.maximum(1, (members["column_fraction"] * n_features).astype(int))[:, None]
 
 
-def _fit(
-    cells: np.ndarray, members: np.ndarray, tree_no: int, histograms: np.ndarray, known: np.ndarray
-) -> tuple[Trees, np.ndarray, np.ndarray]:
-    """Each member's tree for what `known` leaves of the costs, the values of the nodes, and the leaf of every cell."""
-    weights, costs = histograms[members["sample"]].swapaxes(0, 1)
-    targets, usable = costs / np.maximum(weights, 1) - known, _usable_features(members, tree_no, len(cells))
-    trees = grow(cells, weights, targets, usable, members["max_depth"], members["min_leaf"])
-    leaves, scale = trees.leaves(cells), members["learning_rate"] if _is_boosted(members) else np.ones(len(members))
-    return trees, trees.values(trees.totals(leaves, weights, targets), members["min_leaf"], scale), leaves
-
-
-def _advance(team: Team, cells: Broadcast, totals: Broadcast, tree_numbers: range, keep_trees: bool) -> Team:
-    """Grow a turn's trees and add them to the predictions.
-
-    The forests of a team share their trees. Each takes only its own number of them, each down to its own depth.
-    """
-    models, predictions, added = team.models, team.predictions.copy(), []
-    for tree_no, histograms in zip(tree_numbers, totals.value):
-        unfinished = np.flatnonzero(models["n_trees"] > tree_no)
-        if not len(members := models[unfinished]):
-            break
-        if _is_boosted(members):
-            trees, values, leaves = _fit(cells.value, members, tree_no, histograms, predictions[unfinished])
-            predictions[unfinished] += values.take(leaves)
-        else:
-            trees, values, _ = _fit(cells.value, members[:1], tree_no, histograms, members["intercept"][0])
-            for depth, nodes in enumerate(trees.descend(cells.value)):
-                ending = unfinished[np.minimum(members["max_depth"], len(trees.growing)) == depth]
-                predictions[ending] += values.take(nodes) / models["n_trees"][ending, None]
+def _boost(team: Team, cuts: Cuts, tree_no: int, weights: np.ndarray, means: np.ndarray, keep_trees: bool) -> None:
+    """Add a tree to each unfinished model, for what its predictions leave of the cells' mean costs."""
+    unfinished, size = np.flatnonzero(team.models["n_trees"] > tree_no), math.ceil(CELLS_PER_BATCH / len(weights))
+    for batch in np.split(unfinished, range(size, len(unfinished), size)):
+        members, known = team.models[batch], team.predictions[batch]
+        limits = (_usable_features(members, tree_no, len(cuts.bins)), members["max_depth"], members["min_leaf"])
+        trees, leaves, totals = cuts.grow(Batch(weights, means - known, *limits, for_new_rows=keep_trees))
+        values = trees.values(totals, members["min_leaf"], members["learning_rate"])
+        team.predictions[batch] = known + values.take(leaves)
         if keep_trees:
-            added.append((trees, values))
-    return Team(models, predictions, added)
+            team.added.append((trees, values))
+
+
+def _plant(team: Team, cuts: Cuts, tree_no: int, weights: np.ndarray, means: np.ndarray, keep_trees: bool) -> None:
+    """Add one tree to all unfinished forests. Each takes it down to its own depth."""
+    unfinished = np.flatnonzero(team.models["n_trees"] > tree_no)
+    members, usable = team.models[unfinished], np.ones((1, len(cuts.bins)), bool)
+    drawn, floor = (weights[None], means[None] - members["intercept"][0]), members["min_leaf"][:1]
+    trees = grow(cuts.bins, *drawn, usable, members["max_depth"][:1], floor)
+    values = trees.values(trees.totals(trees.leaves(cuts.bins), *drawn), floor, np.ones(1))
+    for depth, nodes in enumerate(trees.descend(cuts.bins)):
+        ending = unfinished[np.minimum(members["max_depth"], len(trees.growing)) == depth]
+        team.predictions[ending] += values.take(nodes) / team.models["n_trees"][ending, None]
+    if keep_trees:
+        team.added.append((trees, values))
+
+
+def _advance(
+    pair: tuple[Team, list[tuple]], cuts: Broadcast, spans: dict[int, slice], tree_numbers: range, keep_trees: bool
+) -> Team:
+    """Grow a team's trees of one turn from the histograms of its sample, and add them to the predictions."""
+    team, pieces = pair
+    team = Team(team.models, team.predictions.copy(), [])
+    totals = _add_histograms(pieces, spans, len(tree_numbers), team.predictions.shape[1])
+    add_trees = partial(_boost if _is_boosted(team.models) else _plant, team, cloudpickle.loads(cuts.value))
+    for tree_no, (weights, costs) in zip(range(tree_numbers.start, team.models["n_trees"].max(initial=0)), totals):
+        add_trees(tree_no, weights, costs / np.maximum(weights, 1), keep_trees)
+    return team
 
 
 def _line_ups(models: pd.DataFrame, n_cells: int, n_cores: int) -> list[np.ndarray]:
-    """The models of each team, the deepest first. Forests go together if they have the same leaf size and fold."""
+    """The models of each team, the deepest first. The teams take the samples in turn, and some may be empty.
+
+    Forests go together if they have the same leaf size and fold.
+    """
     ordered = models.sort_values("max_depth", ascending=False, kind="stable")
-    n_teams = max(n_cores, math.ceil(len(models) * n_cells / CELLS_PER_TASK))
-    teams = ordered.groupby(np.arange(len(models)) % n_teams if "rounds" in models else ["min_leaf", "fold"])
-    return [own.to_records(index=False) for _, own in teams]
+    by_sample = ordered.groupby("sample")
+    if "rounds" in models:
+        wanted = min(n_cores, by_sample.size().max() * n_cells / CELLS_PER_TASK)
+        places = by_sample.cumcount() % math.ceil(max(wanted, n_cores / by_sample.ngroups))
+    else:
+        places = ordered.groupby("min_leaf").ngroup()
+    teams, records = (places * by_sample.ngroups + ordered["sample"]).to_numpy(), ordered.to_records(index=False)
+    return [np.asarray(records[teams == team]) for team in range((places.max() + 1) * by_sample.ngroups)]
 
 
 class Training:
     """One model for each setting and fold, in that order, each learning from the rows of all other folds.
 
-    `shards` has one `Shard` in each partition. A model starts from its mean cost.
+    `shards` are consecutive stretches of the rows in the order of their cells. A model starts from its mean cost.
     """
 
     def __init__(self, shards: RDD, settings: Sequence[Ensemble], folds: Sequence[int]):
         rows = ({"model": no, "fold": fold, **asdict(one)} for no, (one, fold) in enumerate(product(settings, folds)))
         self._models = models = pd.DataFrame(rows)
-        own_fold, context = models["fold"].to_numpy()[:, None], shards.context
+        self._shards, own_fold, context = shards, np.array(folds)[:, None], shards.context
 
         def count_and_sum(shard: Shard) -> np.ndarray:
             return (shard.folds != own_fold) @ np.column_stack((np.ones(len(shard.costs)), shard.costs))
 
         n_rows, total = sum_shards(shards.map(count_and_sum)).T
-        self.intercepts = models["intercept"] = total / np.maximum(n_rows, 1)
+        self.intercepts = models["intercept"] = np.tile(total / np.maximum(n_rows, 1), len(settings))
         models["n_trees"] = models["rounds" if "rounds" in models else "n_trees"]
         drawn_by = [name for name in ("fold", "row_fraction") if name in models]
         models["sample"] = models.groupby(drawn_by, sort=False).ngroup()
         self._samples = models[drawn_by].drop_duplicates().to_records(index=False)
 
-        codes = shards.map(lambda shard: np.unique(_cell_codes(shard.bins))).treeReduce(np.union1d, _levels(shards))
+        occupied = shards.map(lambda shard: (shard.number, shard.codes)).collectAsMap()
+        codes = np.unique(np.concatenate(list(occupied.values())))
+        firsts = {number: int(np.searchsorted(codes, own[0])) for number, own in occupied.items()}
+        self._spans = {number: slice(first, first + len(occupied[number])) for number, first in firsts.items()}
         self._n_cells = n_cells = len(codes)
-        self._cells = cells = context.broadcast(codes.view(np.uint8).reshape(n_cells, -1).T.copy())
-        # Histograms are quick to make and large to send, so a task adds up those of several shards.
-        self._shards = shards.coalesce(math.ceil(shards.getNumPartitions() / FAN_IN)).map(
-            lambda shard: shard._replace(cells=np.searchsorted(_cell_codes(cells.value), _cell_codes(shard.bins)))
-        )
+        # A plain broadcast would name the class instead of carrying it, and executors need not have this package.
+        self._cuts = context.broadcast(cloudpickle.dumps(Cuts(codes.view(np.uint8).reshape(n_cells, -1).T.copy())))
         line_ups = _line_ups(models, n_cells, context.defaultParallelism)
         self._teams = context.parallelize(line_ups, len(line_ups)).map(
             lambda own: Team(own, np.tile(own["intercept"][:, None], n_cells), [])
@@ -190,30 +222,45 @@ class Training:
 
     def run(self, rounds_per_turn: int = ROUNDS_PER_TURN, keep_trees: bool = True) -> list[tuple[Trees, np.ndarray]]:
         """Train all models. With `keep_trees`, return their trees and the values of the nodes."""
-        rounds = max(1, min(rounds_per_turn, CELLS_PER_TURN // (len(self._samples) * self._n_cells)))
+        rounds, n_samples = max(1, min(rounds_per_turn, CELLS_PER_TURN // self._n_cells)), len(self._samples)
         n_trees, kept = int(self._models["n_trees"].max()), []
+        advance = partial(_advance, cuts=self._cuts, spans=self._spans, keep_trees=keep_trees)
         for turn, ends in zip(count(1), pairwise([*range(0, n_trees, rounds), n_trees])):
             numbers, previous = range(*ends), self._teams
-            histograms = partial(_histograms, samples=self._samples, tree_numbers=numbers, n_cells=self._n_cells)
-            totals = previous.context.broadcast(sum_shards(self._shards.map(histograms)))
-            advance = partial(_advance, cells=self._cells, totals=totals, tree_numbers=numbers, keep_trees=keep_trees)
-            self._teams = previous.map(advance).persist(StorageLevel.MEMORY_AND_DISK)
+            pieces = self._shards.flatMap(partial(_histograms, samples=self._samples, tree_numbers=numbers))
+            by_sample = pieces.partitionBy(n_samples, int).values().glom()
+            # A sample's histograms are written once, and each of its teams reads them.
+            by_team = previous.context.union([by_sample] * (previous.getNumPartitions() // n_samples))
+            advanced = previous.zip(by_team).map(partial(advance, tree_numbers=numbers))
+            self._teams = advanced.persist(StorageLevel.MEMORY_AND_DISK)
             if turn % TURNS_PER_CHECKPOINT == 0:
                 self._teams.checkpoint()
             kept += self._teams.flatMap(lambda team: team.added).collect()
             previous.unpersist()
-            totals.unpersist()
+            by_sample.cleanShuffleDependencies(blocking=True)
         return kept
 
     def held_out_errors(self, power: int) -> np.ndarray:
         """Each model's mean absolute error, raised to `power`, on the rows of its own fold; NaN if there are none."""
-        n_models = len(self._models)
-
-        def count_and_sum(team: Team, shard: Shard) -> np.ndarray:
-            is_held_out, sums = shard.folds == team.models["fold"][:, None], np.zeros((2, n_models))
-            errors = np.abs(shard.costs - team.predictions[:, shard.cells]) ** power
-            sums[:, team.models["model"]] = is_held_out.sum(axis=1), (errors * is_held_out).sum(axis=1)
+        n_models, spans = len(self._models), self._spans
+
+        def count_and_sum(shards: Iterable[Shard], teams: Iterable[Team]) -> np.ndarray:
+            (shard,), sums = shards, np.zeros((2, n_models))
+            for models, predictions, _ in teams:
+                held_out = np.isin(shard.folds, models["fold"][:1])
+                costs, cells = shard.costs[held_out], shard.cells[held_out]
+                for model, own in zip(models["model"], predictions):
+                    sums[:, model] = len(costs), (np.abs(costs - own.take(cells)) ** power).sum()
             return sums
 
-        n_rows, total = sum_shards(self._teams.cartesian(self._shards).map(lambda pair: count_and_sum(*pair)))
+        def for_shards(team: Team) -> Iterator[tuple[int, Team]]:
+            return ((number, Team(team.models, team.predictions[:, span], [])) for number, span in spans.items())
+
+        numbered = self._shards.keyBy(lambda shard: shard.number)
+        met = numbered.cogroup(self._teams.flatMap(for_shards), numbered.getNumPartitions()).values()
+        n_rows, total = sum_shards(met.map(lambda both: count_and_sum(*both)))
         return total / np.where(n_rows > 0, n_rows, np.nan)
+
+    def release(self) -> None:
+        """Free the executors' memory of the models' predictions."""
+        self._teams.unpersist()

@@ -6,7 +6,7 @@ passes of `ensembles`, and the best setting is refitted in the same way. A task
 
 import math
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +15,8 @@ from pyspark import RDD, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sparkspread.models import LABEL, PREDICTION, ensembles, tree_shapes
-from sparkspread.models.ensembles import ROUNDS_PER_TURN, Ensemble, Shard, Training
+from sparkspread.models import LABEL, PREDICTION, ensembles, shallow_trees, tree_shapes
+from sparkspread.models.ensembles import FAN_IN, ROUNDS_PER_TURN, Ensemble, Shard, Training, cell_codes
 from sparkspread.models.metrics import without_predictions
 from sparkspread.models.tree_shapes import Trees
 from sparkspread.models.trees import MAX_BINS, Forest
@@ -25,7 +25,7 @@ from sparkspread.runtime import collect_bounded, materialize, small_table
 from sparkspread.study import SEED
 
 # Tasks receive the tree code with their closure, so executors need not have this package installed.
-for _module in (ensembles, tree_shapes, sys.modules[__name__]):
+for _module in (ensembles, shallow_trees, tree_shapes, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
 MIN_SHARDS = 4
@@ -120,11 +120,13 @@ def search_trees(
     trials = Training(shards, settings, range(1, FOLDS + 1))
     trials.run(rounds_per_turn, keep_trees=False)
     errors = np.nanmean(trials.held_out_errors(_ERROR_POWERS[metric]).reshape(-1, FOLDS), axis=1)
+    trials.release()
     scores = dict(zip(settings, errors.tolist()))
     best = min(settings, key=scores.get)
 
     refit, share = Training(shards, [best], [_NO_FOLD]), 1 / best.n_trees if isinstance(best, Forest) else 1
     parts = [(trees, values * share) for trees, values in refit.run(rounds_per_turn)]
+    refit.release()
     shards.unpersist()
     model = TreeModel(edges, float(refit.intercepts[0]), parts)
     return Search(scores, best, model, model.predict(rows))
@@ -166,13 +168,25 @@ def _binned(features: Iterable[Sequence[float]], edges: list[list[float]]) -> np
 
 
 def _shards(folded: DataFrame, keys: Sequence[str], edges: dict[str, list[float]], n_shards: int) -> RDD:
-    """The rows dealt out and ordered by the hash of their keys. An RDD can keep their arrays from pass to pass."""
-    features = (F.col(name).cast("double") for name in edges)
-    keyed = folded.select(F.xxhash64(F.lit(SEED), *keys).alias("key"), "fold_no", LABEL, *features)
-    dealt = keyed.repartitionById(n_shards, F.pmod("key", F.lit(n_shards)).cast("int")).sortWithinPartitions("key")
+    """The rows in the order of their cells, cut into even shards. An RDD can keep their arrays from pass to pass.
 
-    def as_shard(rows: Iterable[Row]) -> list[Shard]:
-        hashes, folds, costs, *values = map(np.array, list(zip(*rows)) or [()] * (3 + len(edges)))
-        return [Shard(hashes.view(np.uint64), folds, _binned(values, list(edges.values())), costs.astype(float))]
-
-    return materialize(dealt).rdd.mapPartitions(as_shard)
+    Few cells are then in more than one shard, so all shards' histograms together are hardly larger than their sum.
+    """
+    limits = list(edges.values())
+
+    @F.arrow_udf("binary")
+    def cell_of(*features: pa.Array) -> pa.Array:
+        return pa.array(cell_codes(_binned(features, limits)).tolist(), pa.binary())
+
+    def as_shard(number: int, rows: Iterable[Row]) -> Iterator[Shard]:
+        if columns := list(zip(*rows)):
+            codes, hashes, folds, costs = columns
+            codes, cells = np.unique(np.frombuffer(b"".join(codes), f"V{len(limits)}"), return_inverse=True)
+            hashes, folds = np.array(hashes).view(np.uint64), np.array(folds, np.uint8)
+            yield Shard(number, hashes, folds, np.array(costs, float), codes, cells.astype(np.int32))
+
+    cell = cell_of(*(F.col(name).cast("double") for name in edges)).alias("cell")
+    keyed = folded.select(cell, F.xxhash64(F.lit(SEED), *keys).alias("key"), "fold_no", LABEL)
+    dealt = materialize(keyed.repartitionByRange(n_shards, "cell", "key").sortWithinPartitions("cell", "key")).rdd
+    n_tasks = max(dealt.context.defaultParallelism, math.ceil(n_shards / FAN_IN))
+    return dealt.mapPartitionsWithIndex(as_shard).coalesce(n_tasks)

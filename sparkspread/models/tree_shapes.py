@@ -9,8 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_NO_SPLIT = 255
-_SMALLEST_GAIN = 1e-12
+NO_SPLIT = 255
+SMALLEST_GAIN = 1e-12
 
 
 class Trees(NamedTuple):
@@ -41,7 +41,7 @@ class Trees(NamedTuple):
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of every row in every tree. Trees that all split on one feature are descended once per bin."""
-        used = self.feature[self.threshold != _NO_SPLIT]
+        used = self.feature[self.threshold != NO_SPLIT]
         if len(used) and (used == used[0]).all():
             own = bins[used[0]]
             *_, by_bin = self.descend(np.tile(np.arange(int(own.max(initial=0)) + 1), (len(bins), 1)))
@@ -52,7 +52,11 @@ class Trees(NamedTuple):
     def totals(self, leaves: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The weight and the weighted target of the rows in each node. Those of several shards add up."""
         masses = (weights, weights * targets)
-        totals = np.array([np.bincount(leaves.ravel(), mass.ravel(), len(self.left)) for mass in masses])
+        in_leaves = [np.bincount(leaves.ravel(), mass.ravel(), len(self.left)) for mass in masses]
+        return self.added_upward(np.array(in_leaves))
+
+    def added_upward(self, totals: np.ndarray) -> np.ndarray:
+        """Complete the totals of the leaves, in place, with those of all other nodes."""
         for parents, children in reversed(self._splits()):
             totals[:, parents] = totals[:, children][:, ::2] + totals[:, children][:, 1::2]
         return totals
@@ -71,11 +75,11 @@ class Trees(NamedTuple):
     def _splits(self) -> list[tuple[np.ndarray, slice]]:
         levels = [slice(start, end) for start, end in pairwise(self.level_starts)]
         return [
-            (own.start + np.flatnonzero(self.threshold[own] != _NO_SPLIT), below) for own, below in pairwise(levels)
+            (own.start + np.flatnonzero(self.threshold[own] != NO_SPLIT), below) for own, below in pairwise(levels)
         ]
 
 
-def _best_cuts(
+def best_cuts(
     bins: np.ndarray,
     node: np.ndarray,
     weights: np.ndarray,
@@ -124,12 +128,12 @@ def grow(
             tried, inside = np.flatnonzero(splits), np.flatnonzero(splits[node])
             node, row, weight, target = node[inside], row[inside], weight[inside], target[inside]
             in_nodes = (bins.take(row, axis=1), (np.cumsum(splits) - 1)[node], weight, weight * (target - means[node]))
-            gain, feature[tried], threshold[tried] = _best_cuts(*in_nodes, usable[tree[tried]], least[tree[tried]])
-            splits[tried] = gain > _SMALLEST_GAIN * (1 + np.square(means[tried]))
+            gain, feature[tried], threshold[tried] = best_cuts(*in_nodes, usable[tree[tried]], least[tree[tried]])
+            splits[tried] = gain > SMALLEST_GAIN * (1 + np.square(means[tried]))
 
         first_child = 2 * (np.cumsum(splits) - 1)
         left = starts[-1] + np.where(splits, len(tree) + first_child, np.arange(len(tree)))
-        levels.append((feature, np.where(splits, threshold, np.uint8(_NO_SPLIT)), left.astype(np.int32)))
+        levels.append((feature, np.where(splits, threshold, np.uint8(NO_SPLIT)), left.astype(np.int32)))
         starts.append(starts[-1] + len(tree))
         going = np.flatnonzero(splits[node])
         node, row, weight, target = node[going], row[going], weight[going], target[going]
