@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
+from sparkspread.models import ensembles
+from sparkspread.models.search import TreeModel, search_trees
 from sparkspread.models.shallow_trees import Batch, Cuts
 from sparkspread.models.tree_shapes import grow
+from sparkspread.models.trees import Boosting
 
 
 def _plant_months(draw, n_rows):
@@ -43,3 +46,12 @@ def test_a_level_counts_at_most_half_of_the_rows_in_one_histogram_per_bundle(mon
     cuts, limits = Cuts(bins), (np.ones((1, len(bins)), bool), np.array([6]), np.array([20]))
     cuts.grow(Batch(np.ones(4_000), draw.normal(bins[:1]), *limits))
     assert len(cuts._bundles) == 3 and 0 < max(counted) <= 2_000
+
+
+def test_a_model_tuned_by_subtraction_alone_scores_unseen_rows_after_reloading(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(ensembles, "grow", None)
+    columns = ("id AS row_id", "id % 4 AS a", "if(id % 4 < 2, -10, -50) AS cost", "int(id % 5 + 1) AS fold_no")
+    folded, unseen = spark.range(200).selectExpr(*columns), spark.range(-5, 10, 14).toDF("a")
+    search = search_trees(folded, folded, ["a"], [], [Boosting(rounds=2, learning_rate=1.0)], "mse")
+    search.model.save(spark, output_dir)
+    assert dict(TreeModel.load(spark, output_dir).predict(unseen).collect()) == pytest.approx({-5: -10, 9: -50})
