@@ -1,6 +1,18 @@
 """A grid search keeps its histograms among the executors."""
 
 from sparkspread.models import search as searching
+from sparkspread.models.search import search_trees
+from sparkspread.models.trees import Boosting
+from tests.traffic import recording_stages
+
+
+def _bytes_collected(spark, setting):
+    """By a search over 4,096 cells, whose histograms have 390 KB for each tree."""
+    columns = ("id AS row_id", "id % 64 AS a", "id div 64 AS b", "-(id % 997) AS cost", "int(id % 5 + 1) AS fold_no")
+    folded = spark.range(4_096).selectExpr(*columns)
+    with recording_stages(spark) as stages:
+        search_trees(folded, folded, ["a", "b"], [], [setting], "mae")
+    return sum(stage.result_bytes for stage in stages)
 
 
 def test_all_shards_together_have_hardly_more_cells_than_the_table(spark):
@@ -8,3 +20,8 @@ def test_all_shards_together_have_hardly_more_cells_than_the_table(spark):
     shards = searching._shards(folded, ["row_id"], {"a": list(range(49))}, 12).collect()
     assert sum(len(shard.costs) for shard in shards) == 5_000
     assert sum(len(shard.codes) for shard in shards) < 50 + 12
+
+
+def test_more_rounds_add_only_their_trees_to_what_is_collected(spark):
+    few, many = (_bytes_collected(spark, Boosting(rounds=rounds, max_depth=2)) for rounds in (2, 12))
+    assert many - few < 100_000
