@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkspread.models import LABEL, PREDICTION
 from sparkspread.models.metrics import cross_validated_errors
 from sparkspread.operators.joins import broadcast_if_small
-from sparkspread.operators.neighbours import nearest_neighbours
+from sparkspread.operators.neighbours import nearest_neighbours, neighbour_lists
 
 # Features are compared to this many decimals. As whole steps, equal distances are equal in floating point too.
 DECIMALS = 2
@@ -33,6 +35,22 @@ def predict_nearest(
     return queries.join(broadcast_if_small(estimates), position, "left").drop(*position)
 
 
+def _running_means(values: Column) -> Column:
+    """For each place in an array of numbers, the mean up to there."""
+
+    @F.arrow_udf("array<double>")
+    def running_means(lists: pa.Array) -> pa.Array:
+        lengths = lists.value_lengths().to_numpy()
+        is_filled = np.arange(lengths.max(initial=0)) < lengths[:, None]
+        numbers = np.zeros(is_filled.shape)
+        numbers[is_filled] = lists.flatten().to_numpy(zero_copy_only=False)
+        sums, counts = np.nancumsum(numbers, axis=1)[is_filled], (~np.isnan(numbers)).cumsum(axis=1)[is_filled]
+        means = pa.array(sums / np.maximum(counts, 1), mask=counts == 0)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, lengths.cumsum()), pa.int32()), means)
+
+    return running_means(values)
+
+
 def cross_validate_nearest(
     folded: DataFrame, features: Sequence[str], ks: Sequence[int], decimals: int = DECIMALS
 ) -> dict[int, float | None]:
@@ -41,17 +59,10 @@ def cross_validate_nearest(
     One search for the largest k serves them all: the prediction for k is a running mean over the ranks.
     """
     rows, coordinates = _on_whole_steps(folded, features, decimals)
-    position = [*coordinates, "fold_no"]
-    rows = rows.select("row_id", LABEL, *position)
-    so_far = Window.partitionBy("probe").orderBy("rank_no").rowsBetween(Window.unboundedPreceding, 0)
-    running_means = (
-        nearest_neighbours(rows, rows, coordinates, max(ks), apart_by="fold_no")
-        .withColumn("mean", F.avg(f"neighbour.{LABEL}").over(so_far))
-        .groupBy("probe", *position)
-        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "mean")))["mean"].alias("means"))
-    )
+    rows = rows.select("row_id", LABEL, *coordinates, "fold_no")
     held_out = (
-        rows.join(broadcast_if_small(running_means), position)
+        neighbour_lists(rows, rows, coordinates, max(ks), apart_by="fold_no")
+        .select("fold_no", LABEL, _running_means(F.col(f"neighbours.{LABEL}")).alias("means"))
         .withColumn("k", F.explode(F.lit(list(ks))))
         .withColumn(PREDICTION, F.element_at("means", F.least("k", F.size("means"))))
     )

@@ -1,22 +1,42 @@
 """An exact nearest-neighbour join for a few numeric coordinates.
 
-The points are sorted along a Z-order curve and cut into small boxes, which are grouped into ever larger
-ones. A query starts at the largest boxes and works its way down by equi-joins, at each level dropping
-the boxes that lie farther away than `k` points are sure to be. So a query meets a few hundred boxes and
-points whether the table has thousands of rows or billions, and no neighbour is ever missed.
+Points and queries are sorted along a Z-order curve. The points are cut into boxes and the queries into blocks. A block
+drops the boxes that lie farther from each of its queries than `k` points are sure to be, and is joined to the points
+of the others. So no neighbour is ever missed, and a point is shuffled once for each block near it, not once for each
+query.
 """
 
+import math
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from sparkspread.operators.joins import WORD_BYTES, hint_by_size
+from sparkspread.operators import boxes
+from sparkspread.operators.boxes import Boxes, nearest_points
+from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.operators.ordering import number_rows
-from sparkspread.runtime import materialize, shuffle_partitions
+from sparkspread.runtime import shuffle_partitions
 
-POINTS_PER_BOX = 16
-BOXES_PER_BOX = 16
+# Tasks receive the search with their closure, so executors need not have this package installed.
+for _module in (boxes, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(_module)
+
+# Every task knows the extents of all boxes, so boxes grow once there would be more than `MAX_BOXES`.
+POINTS_PER_BOX = 256
+MAX_BOXES = 65_536
+
+# A task cuts the points that it receives into boxes of this size.
+POINTS_PER_SMALL_BOX = 16
+
+ROWS_PER_BLOCK = 4_096
+BLOCKS_PER_TASK = 32
 
 _CURVE_BITS = 62
 
@@ -32,39 +52,57 @@ def nearest_neighbours(
     meets points with its own value.
     """
     position = [*coordinates, apart_by] if apart_by else list(coordinates)
-    indexed, n_points = _index_points(points, coordinates, position, k, F.col(apart_by) if apart_by else F.lit(0))
-    spans = [POINTS_PER_BOX]
-    while spans[0] * BOXES_PER_BOX < n_points:
-        spans.insert(0, spans[0] * BOXES_PER_BOX)
-
-    top_boxes = F.sequence(F.lit(0).cast("bigint"), F.lit(n_points // spans[0]))
-    frontier = _distinct_probes(queries, position).withColumn("reach", F.lit(float("inf")))
-    carried = frontier.columns
-    frontier, link = frontier.withColumn("box", F.explode(top_boxes)), ["box"]
-    for span in spans:
-        boxes = _boxes(indexed, len(coordinates), span)
-        visited = frontier.join(hint_by_size(boxes, WORD_BYTES * len(boxes.columns) * (n_points // span + 1)), link)
-        if apart_by:
-            visited = visited.where(F.col("side") != F.col(apart_by))
-        frontier = _within_reach(visited, coordinates, k).select(*carried, "side", F.col("box").alias("parent"))
-        link = ["side", "parent"]
-
-    members = indexed.withColumn("parent", F.expr(f"slot div {POINTS_PER_BOX}"))
-    member_bytes = WORD_BYTES * (len(members.columns) + len(points.columns)) * n_points
-    squared = _sum_of_squares([f"double({name}) - x{axis}" for axis, name in enumerate(coordinates)])
-    nearest_first = Window.partitionBy("probe").orderBy("squared", "neighbour.row_id")
-    return (
-        frontier.join(hint_by_size(members, member_bytes), link)
-        .withColumn("squared", squared)
-        .where("squared <= reach")
-        .withColumn("rank_no", F.row_number().over(nearest_first))
-        .where(F.col("rank_no") <= k)
-        .select("probe", *position, "rank_no", F.sqrt("squared").alias("distance"), "neighbour")
-    )
+    lists = neighbour_lists(queries.select(*position).distinct(), points, coordinates, k, apart_by)
+    ranked = lists.select("probe", *position, F.posexplode(F.arrays_zip("distances", "neighbours")).alias("_no", "_at"))
+    found = (F.col("_at.distances").alias("distance"), F.col("_at.neighbours").alias("neighbour"))
+    return ranked.select("probe", *position, (F.col("_no") + 1).alias("rank_no"), *found)
+
+
+def neighbour_lists(
+    queries: DataFrame, points: DataFrame, coordinates: Sequence[str], k: int, apart_by: str | None = None
+) -> DataFrame:
+    """The join of `nearest_neighbours` with one row for each query that has any neighbour.
+
+    Returns the query's columns and its number `probe`, then the arrays `distances` and `neighbours`, nearest first.
+    """
+    position = [*coordinates, apart_by] if apart_by else list(coordinates)
+    queries, points = queries.dropna(subset=position), points.dropna(subset=position)
+    axes = [f"x{axis}" for axis in range(len(coordinates))]
+    place = [F.col(name).cast("double").alias(axis) for name, axis in zip(coordinates, axes)]
+    own_side, other_side = ((F.col(apart_by) if apart_by else F.lit(side)).alias("side") for side in (0, 1))
+    curve = _curve_position(points, coordinates)
+
+    # Of any number of points in one place only the k lowest ids can be chosen; tasks drop the rest early.
+    lowest_ids = F.row_number().over(Window.partitionBy(*position).orderBy("row_id"))
+    eligible = points.withColumn("copy_no", lowest_ids).where(F.col("copy_no") <= k)
+    neighbour = F.struct(*(name for name in points.columns if name not in position)).alias("neighbour")
+    placed = eligible.select(other_side, *place, neighbour).withColumn("curve", curve)
+    indexed, n_points = number_rows(placed, ["side", "curve", *axes, "neighbour.row_id"], "slot")
+    span = max(POINTS_PER_BOX, math.ceil(n_points / MAX_BOXES))
+    indexed = indexed.drop("curve").withColumn("box", F.expr(f"slot div {span}"))
 
+    asked = queries.select(own_side, *place, F.struct(*queries.columns).alias("query")).withColumn("curve", curve)
+    probes, n_queries = number_rows(asked, ["curve", *axes, "side", F.xxhash64("query")], "probe")
+    # Where queries are sparse, each needs points of its own, so fewer of them make a block.
+    block_size = max(1, ROWS_PER_BLOCK * n_queries // max(n_queries, n_points, 1))
+    probes = probes.drop("curve").withColumn("block", F.expr(f"probe div {block_size}"))
+    n_blocks = n_queries // block_size + 1
+    n_tasks = min(n_blocks, max(shuffle_partitions(queries.sparkSession), n_blocks // BLOCKS_PER_TASK))
 
-def _sum_of_squares(differences: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"({difference}) * ({difference})" for difference in differences))
+    extents = queries.sparkSession.sparkContext.broadcast(_extents(indexed, axes))
+    link = indexed.select(F.col("box").alias("block"), "side", "box").schema.toNullable()
+    visits = _by_block(probes.drop("query"), n_tasks).applyInArrow(lambda own: _visits(own, extents, axes, k), link)
+    candidates = indexed.join(broadcast_if_small(visits), ["side", "box"]).drop("box")
+
+    lists = placed.select(F.array(F.lit(0.0)).alias("distances"), F.array("neighbour").alias("neighbours"))
+    schema = probes.select("query", "probe").crossJoin(lists).schema.toNullable()
+    met, arrow_schema = _by_block(probes, n_tasks).cogroup(_by_block(candidates, n_tasks)), to_arrow_schema(schema)
+    ranked = met.applyInArrow(lambda own, near: _rank_block(own, near, axes, k).cast(arrow_schema), schema)
+    return ranked.select("query.*", "probe", *lists.columns)
+
+
+def _by_block(rows: DataFrame, n_tasks: int) -> GroupedData:
+    return rows.repartition(n_tasks, "block").groupBy("block")
 
 
 def _curve_position(points: DataFrame, coordinates: Sequence[str]) -> Column:
@@ -73,7 +111,10 @@ def _curve_position(points: DataFrame, coordinates: Sequence[str]) -> Column:
     ranges = [(low or 0.0, high or 0.0) for low, high in ranges]
     bits = min(_CURVE_BITS // len(coordinates), 31)
     step = (max(high - low for low, high in ranges) or 1.0) / (2**bits - 1)
-    cells = [f"bigint((x{axis} - {low!r}D) / {step!r}D)" for axis, (low, _) in enumerate(ranges)]
+    cells = [
+        f"bigint((least(greatest(x{axis}, {low!r}D), {high!r}D) - {low!r}D) / {step!r}D)"
+        for axis, (low, high) in enumerate(ranges)
+    ]
     return F.expr(
         " | ".join(
             f"shiftleft(bigint(getbit({cell}, {bit})), {bit * len(cells) + axis})"
@@ -83,56 +124,46 @@ def _curve_position(points: DataFrame, coordinates: Sequence[str]) -> Column:
     )
 
 
-def _index_points(
-    points: DataFrame, coordinates: Sequence[str], position: Sequence[str], k: int, side: Column
-) -> tuple[DataFrame, int]:
-    """Give the points consecutive `slot`s along the curve, one side after the other."""
-    # Of any number of points in one place only the k lowest ids can be chosen; tasks drop the rest early.
-    lowest_ids = F.row_number().over(Window.partitionBy(*position).orderBy("row_id"))
-    eligible = points.withColumn("copy_no", lowest_ids).where(F.col("copy_no") <= k)
-    placed = eligible.select(
-        side.alias("side"),
-        *(F.col(name).cast("double").alias(f"x{axis}") for axis, name in enumerate(coordinates)),
-        F.struct(*(name for name in points.columns if name not in position)).alias("neighbour"),
-    ).withColumn("curve", _curve_position(points, coordinates))
-    axes = [f"x{axis}" for axis in range(len(coordinates))]
-    numbered, n_points = number_rows(placed, ["side", "curve", *axes, "neighbour.row_id"], "slot")
-    return numbered.drop("curve").withColumn("slot", F.col("slot") - 1), n_points
-
-
-def _distinct_probes(queries: DataFrame, position: Sequence[str]) -> DataFrame:
-    """Each queried position once, under a `probe` number by which all later steps are partitioned."""
-    probes = materialize(queries.select(*position).distinct().withColumn("probe", F.monotonically_increasing_id()))
-    return probes.repartition(shuffle_partitions(queries.sparkSession), "probe")
-
-
-def _boxes(indexed: DataFrame, dimensions: int, span: int) -> DataFrame:
-    """Extent and point count of every stretch of `span` slots, and the larger box that holds it."""
-    return (
-        indexed.groupBy("side", F.expr(f"slot div {span}").alias("box"))
-        .agg(
-            F.count("*").alias("n_points"),
-            *(F.min(f"x{axis}").alias(f"low{axis}") for axis in range(dimensions)),
-            *(F.max(f"x{axis}").alias(f"high{axis}") for axis in range(dimensions)),
-        )
-        .withColumn("parent", F.expr(f"box div {BOXES_PER_BOX}"))
-    )
-
-
-def _within_reach(visited: DataFrame, coordinates: Sequence[str], k: int) -> DataFrame:
-    """Tighten each probe's `reach`, a squared distance that holds `k` points, and drop boxes beyond it."""
-    axes = [(f"double({name})", f"low{axis}", f"high{axis}") for axis, name in enumerate(coordinates)]
-    measured = visited.withColumns(
-        {
-            "nearest": _sum_of_squares([f"greatest({low} - {at}, {at} - {high}, 0D)" for at, low, high in axes]),
-            "farthest": _sum_of_squares([f"greatest({at} - {low}, {high} - {at})" for at, low, high in axes]),
-        }
-    ).where("nearest <= reach")
-    probe = Window.partitionBy("probe")
-    enclosed = F.sum("n_points").over(probe.orderBy("farthest").rowsBetween(Window.unboundedPreceding, 0))
-    enough = F.min(F.when(F.col("enclosed") >= k, F.col("farthest"))).over(probe)
-    return (
-        measured.withColumn("enclosed", enclosed)
-        .withColumn("reach", F.least("reach", enough))
-        .where("nearest <= reach")
-    )
+def _extents(indexed: DataFrame, axes: Sequence[str]) -> pa.Table:
+    """Extent and point count of every box."""
+    lows = (F.min(axis).alias(f"low_{axis}") for axis in axes)
+    highs = (F.max(axis).alias(f"high_{axis}") for axis in axes)
+    return indexed.groupBy("side", "box").agg(F.count("*").alias("n_points"), *lows, *highs).toArrow().combine_chunks()
+
+
+def _matrix(table: pa.Table, axes: Sequence[str], prefix: str = "") -> np.ndarray:
+    return np.array([table[prefix + axis].to_numpy() for axis in axes])
+
+
+def _visits(block: pa.Table, extents: Broadcast, axes: Sequence[str], k: int) -> pa.Table:
+    """The boxes that some query of a block has to visit."""
+    block, listed = block.sort_by("probe"), extents.value
+    bounds = (_matrix(listed, axes, "low_"), _matrix(listed, axes, "high_"))
+    all_boxes = Boxes(*bounds, listed["n_points"].to_numpy(), listed["side"].to_numpy())
+    is_visited = np.zeros(len(listed), bool)
+    for _, among in all_boxes.runs(_matrix(block, axes), block["side"].to_numpy(), k):
+        is_visited[among] = True
+    visited = listed.select(["side", "box"]).filter(is_visited)
+    return visited.add_column(0, "block", pa.repeat(block["block"][0], len(visited)))
+
+
+def _rank_block(block: pa.Table, candidates: pa.Table, axes: Sequence[str], k: int) -> pa.Table:
+    """The queries of a block with their nearest candidates."""
+    block, candidates = block.sort_by("probe"), candidates.sort_by("slot")
+    points, sides = _matrix(candidates, axes), candidates["side"].to_numpy()
+    begins_box = np.diff(candidates["slot"].to_numpy() // POINTS_PER_SMALL_BOX, prepend=-1) != 0
+    begins_box[1:] |= sides[1:] != sides[:-1]
+    starts = np.flatnonzero(begins_box)
+    bounds = (bound.reduceat(points, starts, axis=1) for bound in (np.minimum, np.maximum))
+    small_boxes = Boxes(*bounds, np.diff(starts, append=len(sides)), sides[starts])
+
+    neighbours = candidates["neighbour"].combine_chunks()
+    precedence = pc.array_sort_indices(neighbours.field("row_id"), null_placement="at_start").to_numpy().argsort()
+    found, squared = nearest_points(_matrix(block, axes), block["side"].to_numpy(), points, precedence, small_boxes, k)
+    is_found = found >= 0
+    offsets = pa.array(np.append(0, is_found.sum(axis=1).cumsum()), pa.int32())
+    lists = {
+        "distances": pa.ListArray.from_arrays(offsets, np.sqrt(squared[is_found])),
+        "neighbours": pa.ListArray.from_arrays(offsets, neighbours.take(found[is_found])),
+    }
+    return pa.table({"query": block["query"], "probe": block["probe"], **lists}).filter(is_found.any(axis=1))
