@@ -25,3 +25,7 @@ def test_all_shards_together_have_hardly_more_cells_than_the_table(spark):
 def test_more_rounds_add_only_their_trees_to_what_is_collected(spark):
     few, many = (_bytes_collected(spark, Boosting(rounds=rounds, max_depth=2)) for rounds in (2, 12))
     assert many - few < 100_000
+
+
+def test_the_histograms_of_boosted_trees_are_not_collected(spark):
+    assert _bytes_collected(spark, Boosting(rounds=20, max_depth=2)) < 2_000_000
