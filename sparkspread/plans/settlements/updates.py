@@ -1,5 +1,6 @@
 """Keeping stored settlement tables current as deliveries come in, without reading history again."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,9 @@ from sparkspread.sources.tables import read_table, table_path
 UNIT_MONTH = ("version_ym", "id_upr")
 _EXTRACTION = (*TRADE_COLUMNS, "extracted_at")
 
+# Nearly every trade is a group of its own, so a task's memory follows its rows, of which it gets about this many.
+TRADES_PER_TASK = 200_000
+
 # The note of this feed is a snapshot of the files whose rows the table includes.
 _HISTORY_FEED = "history"
 
@@ -40,17 +44,27 @@ def settlement_incremental_merge(spark: SparkSession, data_dir: str, output_dir:
     return table.read().select(*PLANT_MARKET_MONTH, "euros", "mwh", "n_rows").withColumns(as_double("euros", "mwh"))
 
 
+def _in_bounded_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by `keys` to as many tasks as their number calls for, whatever the session's shuffle width."""
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / TRADES_PER_TASK))
+    return rows.repartition(n_tasks, *keys)
+
+
 def _latest_extractions(extractions: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(*TRADE_COLUMNS).orderBy(F.desc_nulls_last("extracted_at"))
-    # Each task discards its superseded rows before the shuffle, and the sum reuses that shuffle.
-    latest = extractions.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
+    # The ranking and the sum share this one shuffle.
+    dealt = _in_bounded_tasks(extractions, *TRADE_COLUMNS)
+    latest = dealt.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
     return add_up(latest, _EXTRACTION)
 
 
 def upsert_restatements(table: IncrementalTable, delivery: Delivery, trades: DataFrame) -> None:
     """Keep the latest extraction of each trade, in whichever order extractions are delivered."""
     dated = with_nets(trades).withColumn("extracted_at", parse_timestamp(F.col("fc_extraccion")))
-    table.merge(delivery, sum_nets(dated, _EXTRACTION), _latest_extractions)
+    # The rows of an often repeated trade are first summed per source partition, so that no one task gets them all.
+    nets = dated.select(*_EXTRACTION, "euros", "mwh", F.spark_partition_id().alias("lane"))
+    keys = (*_EXTRACTION, "lane")
+    table.merge(delivery, sum_nets(_in_bounded_tasks(nets, *keys), keys).drop("lane"), _latest_extractions)
 
 
 @job

@@ -17,6 +17,7 @@ from sparkspread.sources.tables import SchemaError
 from sparkspread.study import Scope
 from tests.builders import arrow_table, delivered, frame, settlement_text, trade, trade_line
 from tests.compare import assert_rows, duckdb_over, exported_lines
+from tests.traffic import recording_stages
 
 TRADES = [
     trade("01/01/2018", i_v_tot=100, i_c_tot=-20, q_v_tot=5),
@@ -202,6 +203,17 @@ def test_an_older_extraction_never_replaces_a_newer_one(spark, output_dir):
     assert_rows(table.read().selectExpr("date(extracted_at)", "n_rows", "int(euros)"), [(date(2018, 3, 1), 2, 7)])
 
 
+def test_restatements_are_summed_and_ranked_in_tasks_of_bounded_size(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(updates, "TRADES_PER_TASK", 10, raising=False)
+    table = IncrementalTable(OutputFolder(spark, output_dir), "current_trades", by_trading_day())
+    trades = [trade(id_upr=f"P{number}") for number in range(200)] + [trade(id_upr="P0")] * 50
+    with recording_stages(spark) as stages:
+        updates.upsert_restatements(table, Delivery("all"), frame(spark, "market_settlements", trades))
+    assert sum(stage.n_tasks >= 20 and stage.rows_received >= 200 for stage in stages) >= 2
+    expected = [("P0", 51, 510), *((f"P{number}", 1, 10) for number in range(1, 200))]
+    assert_rows(table.read().selectExpr("id_upr", "n_rows", "int(euros)"), expected)
+
+
 def test_a_backlog_counts_once_and_a_later_one_is_added(spark, tables, output_dir):
     first = tables(market_settlements=[trade("01/01/2018"), trade("20/01/2018"), trade("10/02/2018")])
     late = tables(market_settlements=[trade("05/01/2018", fc_carga="01/06/2018 07:00:00")])
