@@ -2,7 +2,7 @@
 
 from sparkspread.models import search as searching
 from sparkspread.models.search import search_trees
-from sparkspread.models.trees import Boosting
+from sparkspread.models.trees import Boosting, Forest
 from tests.traffic import recording_stages
 
 
@@ -29,3 +29,7 @@ def test_more_rounds_add_only_their_trees_to_what_is_collected(spark):
 
 def test_the_histograms_of_boosted_trees_are_not_collected(spark):
     assert _bytes_collected(spark, Boosting(rounds=20, max_depth=2)) < 2_000_000
+
+
+def test_the_histograms_of_forests_are_not_collected(spark):
+    assert _bytes_collected(spark, Forest(n_trees=20, max_depth=2)) < 2_000_000
