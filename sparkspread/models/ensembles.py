@@ -36,8 +36,8 @@ CELLS_PER_TURN = 4_000_000
 # A task takes so many models that models times cells stay near this number, until each sample keeps all cores busy.
 CELLS_PER_TASK = 500_000
 
-# Boosted trees are grown together in batches of about so many trees times cells, which fit the processor's cache.
-CELLS_PER_BATCH = 250_000
+# Boosted trees are grown together in batches of about so many trees times cells.
+CELLS_PER_BATCH = 1_000_000
 
 TURNS_PER_CHECKPOINT = 8
 
@@ -131,15 +131,25 @@ def _usable_features(members: np.ndarray, tree_no: int, n_features: int) -> np.n
     return order < np.maximum(1, (members["column_fraction"] * n_features).astype(int))[:, None]
 
 
+def _batches(models: np.ndarray, tree_no: int, n_cells: int) -> Iterator[np.ndarray]:
+    """The unfinished models, in batches whose trees may use the same features."""
+    unfinished = models["n_trees"] > tree_no
+    for fraction in np.unique(models["column_fraction"][unfinished]):
+        alike = np.flatnonzero(unfinished & (models["column_fraction"] == fraction))
+        yield from np.array_split(alike, min(len(alike), math.ceil(len(alike) * n_cells / CELLS_PER_BATCH)))
+
+
 def _boost(team: Team, cuts: Cuts, tree_no: int, weights: np.ndarray, means: np.ndarray, keep_trees: bool) -> None:
     """Add a tree to each unfinished model, for what its predictions leave of the cells' mean costs."""
-    unfinished, size = np.flatnonzero(team.models["n_trees"] > tree_no), math.ceil(CELLS_PER_BATCH / len(weights))
-    for batch in np.split(unfinished, range(size, len(unfinished), size)):
-        members, known = team.models[batch], team.predictions[batch]
+    for batch in _batches(team.models, tree_no, len(weights)):
+        members, targets = team.models[batch], np.empty((len(batch), len(weights)))
+        for model, own in zip(batch, targets):
+            np.subtract(means, team.predictions[model], out=own)
         limits = (_usable_features(members, tree_no, len(cuts.bins)), members["max_depth"], members["min_leaf"])
-        trees, leaves, totals = cuts.grow(Batch(weights, means - known, *limits, for_new_rows=keep_trees))
+        trees, leaves, totals = cuts.grow(Batch(weights, targets, *limits, for_new_rows=keep_trees))
         values = trees.values(totals, members["min_leaf"], members["learning_rate"])
-        team.predictions[batch] = known + values.take(leaves)
+        for model, own in zip(batch, leaves):
+            team.predictions[model] += values.take(own)
         if keep_trees:
             team.added.append((trees, values))
 
@@ -172,15 +182,17 @@ def _advance(
 
 
 def _line_ups(models: pd.DataFrame, n_cells: int, n_cores: int) -> list[np.ndarray]:
-    """The models of each team, the deepest first. The teams take the samples in turn, and some may be empty.
+    """The models of each team, the slowest first. The teams take the samples in turn, and some may be empty.
 
-    Forests go together if they have the same leaf size and fold.
+    Forests go together if they have the same leaf size and fold, and boosted models if they use as many features.
     """
-    ordered = models.sort_values("max_depth", ascending=False, kind="stable")
+    effort = [name for name in ("column_fraction", "max_depth") if name in models]
+    ordered = models.sort_values(effort, ascending=False, kind="stable")
     by_sample = ordered.groupby("sample")
     if "rounds" in models:
-        wanted = min(n_cores, by_sample.size().max() * n_cells / CELLS_PER_TASK)
-        places = by_sample.cumcount() % math.ceil(max(wanted, n_cores / by_sample.ngroups))
+        most = by_sample.size().max()
+        wanted = max(min(n_cores, most * n_cells / CELLS_PER_TASK), n_cores / by_sample.ngroups)
+        places = by_sample.cumcount() * min(most, math.ceil(wanted)) // most
     else:
         places = ordered.groupby("min_leaf").ngroup()
     teams, records = (places * by_sample.ngroups + ordered["sample"]).to_numpy(), ordered.to_records(index=False)

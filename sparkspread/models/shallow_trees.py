@@ -1,9 +1,12 @@
 """The trees of `tree_shapes.grow`, found with far less work where nodes are few and rows are many.
 
 Features that determine or exclude each other share one histogram. A node's rows are a bit set, so a split does not
-visit them. Only the smaller child is counted, and the other one has what is left of its parent.
+visit them. Only the smaller child is counted, and the other one has what is left of its parent. Rows that differ only
+in features which the trees may not use are merged beforehand.
 """
 
+import math
+from copy import copy
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,8 +18,9 @@ from sparkspread.models.tree_shapes import NO_SPLIT, SMALLEST_GAIN, Trees, best_
 _CLOSE_CALL = 1e-7
 
 
-def _pack(flags: np.ndarray) -> np.ndarray:
-    return np.packbits(np.pad(flags, (0, -len(flags) % 64))).view(np.uint64)
+def _pack(sets: list[np.ndarray]) -> np.ndarray:
+    """Bit sets in whole words, from bit sets in bytes."""
+    return np.pad(sets, ((0, 0), (0, -len(sets[0]) % 8))).view(np.uint64)
 
 
 def _unpack(sets: np.ndarray, n_rows: int) -> np.ndarray:
@@ -30,6 +34,13 @@ def _union_by_tree(sets: np.ndarray, tree: np.ndarray, n_trees: int) -> np.ndarr
     return np.array([np.bitwise_or.reduce(sets[start:end]) for start, end in pairwise(ends)])
 
 
+def _added(groups: np.ndarray, masses: np.ndarray, n_groups: int) -> np.ndarray:
+    """What `np.bincount` returns, without its pass in search of the last group."""
+    sums = np.zeros(n_groups, masses.dtype)
+    np.add.at(sums, groups, masses)
+    return sums
+
+
 class Batch(NamedTuple):
     """Trees to grow. They share whole-numbered `weights`; each has its `targets`, `usable` features, depth and floor.
 
@@ -82,20 +93,57 @@ class Cuts:
             self._bundles.append(Bundle(features, codes, at_or_below, slice(len(cuts), len(cuts) + len(own))))
             cuts += own
         self._feature, self._threshold = np.array(cuts).T
-        self._rows_below = np.array([_pack(bins[number] <= limit) for number, limit in cuts])
+        self._rows_below, self._merged_into, self._mergers = self._sets_below(bins), None, {}
+
+    def _sets_below(self, bins: np.ndarray) -> np.ndarray:
+        cuts = zip(self._feature.tolist(), self._threshold.tolist())
+        return _pack([np.packbits(bins[number] <= limit) for number, limit in cuts])
 
     def grow(self, batch: Batch) -> tuple[Trees, np.ndarray, np.ndarray]:
         """The trees, the leaf of every row in each, and the totals of the nodes."""
-        weights, targets, usable, depths, least, _ = batch
-        (n_trees, n_rows), masses = targets.shape, weights * targets
+        masses, used = batch.weights * batch.targets, batch.usable.any(axis=0)
+        merged = self._merged([bundle for bundle in self._bundles if used[bundle.features].any()] or self._bundles)
+        trees, leaves, sizes = merged._split(*merged._gather(batch.weights, masses), batch)
+        if merged is not self:
+            leaves = leaves.take(merged._merged_into, axis=1)
+        in_leaves = np.array([sizes, _added(leaves.ravel(), masses.ravel(), len(sizes))])
+        return trees, leaves, trees.added_upward(in_leaves)
+
+    def _merged(self, bundles: list[Bundle]) -> "Cuts":
+        """The same cuts over one row for each combination of `bundles`, if that is sure to halve the given rows."""
+        name, shape = tuple(own.cuts.start for own in bundles), [len(own.at_or_below) for own in bundles]
+        if self._merged_into is not None or 2 * math.prod(shape) > self.bins.shape[1]:
+            return self
+        if name not in self._mergers:
+            joint, examples = np.ravel_multi_index([own.codes for own in bundles], shape), np.full(math.prod(shape), -1)
+            examples[joint] = np.arange(len(joint))
+            merged = self._mergers[name] = copy(self)
+            merged._merged_into, examples = (np.cumsum(examples >= 0) - 1).take(joint), examples[examples >= 0]
+            merged._bundles = [own._replace(codes=own.codes.take(examples)) for own in bundles]
+            merged._rows_below, merged._mergers = self._sets_below(self.bins.take(examples, axis=1)), {}
+        return self._mergers[name]
+
+    def _gather(self, weights: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights and each tree's masses in these rows, from those in the given rows."""
+        if self._merged_into is None:
+            return weights, masses
+        sums = np.array([_added(self._merged_into, mass, len(self._bundles[0].codes)) for mass in (weights, *masses)])
+        return sums[0], sums[1:]
+
+    def _split(self, weights: np.ndarray, masses: np.ndarray, batch: Batch) -> tuple[Trees, np.ndarray, np.ndarray]:
+        """The trees, the leaf of each of these rows in each, and the weights of the nodes."""
+        (n_trees, n_rows), usable, depths, least = masses.shape, batch.usable, batch.depths, batch.least
         # As the parts of one complex number, a row's weight and mass are fetched and added in one step.
-        both = np.stack(np.broadcast_arrays(weights, masses), axis=-1).view(complex).ravel()
+        both = np.empty(masses.shape, complex)
+        for own, mass in zip(both, masses):
+            own.real, own.imag = weights, mass
         codes = [np.tile(bundle.codes, n_trees) for bundle in self._bundles]
         tree, members = np.arange(n_trees), self._rows_below[[-1] * n_trees]
-        totals = self._root_totals(weights, masses, usable)
+        totals = self._root_totals(weights, masses, usable.any(axis=0))
         sizes, all_sizes = totals[0, :, -1], []
         # The larger child inherits its parent's label, so only the rows of the smaller one need a new one.
-        label, node_of_label, row_labels = tree, tree.copy(), tree.repeat(n_rows)
+        label_type = np.min_scalar_type(n_trees * min(n_rows, 2 ** int(depths.max())))
+        label, node_of_label, row_labels = tree, tree.copy(), tree.astype(label_type).repeat(n_rows)
         levels, starts, growing = [], [0], []
         tried = np.flatnonzero((depths > 0) & (sizes >= 2 * least))
         totals, members = totals[:, tried], members[tried]
@@ -117,7 +165,7 @@ class Cuts:
             pair_of_label, n_labels = np.zeros_like(node_of_label), len(node_of_label)
             pair_of_label[label[parents]] = pairs
             pair = pair_of_label.take(row_labels.take(places))
-            row_labels[places] = n_labels + pair
+            row_labels[places] = pair.astype(label_type) + n_labels
             tree, label, sizes = tree[parents].repeat(2), label[parents].repeat(2), sizes.ravel()
             label[2 * pairs + right_is_smaller] = n_labels + pairs
             node_of_label = np.append(node_of_label, pairs)
@@ -136,9 +184,7 @@ class Cuts:
             members[larger] ^= in_parents
 
         trees = Trees(*map(np.concatenate, zip(*levels)), np.array(starts), np.array(growing, int))
-        leaves = node_of_label.take(row_labels)
-        in_leaves = np.array([np.concatenate(all_sizes), np.bincount(leaves, masses.ravel(), starts[-1])])
-        return trees, leaves.reshape(targets.shape), trees.added_upward(in_leaves)
+        return trees, node_of_label.take(row_labels).reshape(masses.shape), np.concatenate(all_sizes)
 
     def _level(self, start: int, n_nodes: int, parents: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, ...]:
         """Feature, threshold and left child of the nodes of one level."""
@@ -148,14 +194,19 @@ class Cuts:
         left[parents] = start + n_nodes + 2 * np.arange(len(parents))
         return feature, threshold, left
 
-    def _root_totals(self, weights: np.ndarray, masses: np.ndarray, usable: np.ndarray) -> np.ndarray:
+    def _root_totals(self, weights: np.ndarray, masses: np.ndarray, used: np.ndarray) -> np.ndarray:
+        """Each tree's weight and mass at or below every cut of the `used` features. A pass serves two bundles."""
         totals = np.zeros((2, len(masses), len(self._feature)))
-        for features, codes, at_or_below, cuts in self._bundles:
-            if len(users := np.flatnonzero(usable[:, features].any(axis=1))):
-                below = np.array([np.bincount(codes, mass) for mass in (weights, *(masses[no] for no in users))])
-                below = below @ at_or_below
-                totals[0, :, cuts], totals[1, users, cuts] = below[0], below[1:]
-        totals[0, :, -1], totals[1, :, -1] = weights.sum(), masses.sum(axis=1)
+        bundles = [bundle for bundle in self._bundles if used[bundle.features].any()] or self._bundles
+        n_passes = math.ceil(len(bundles) / 2)
+        for pair in (bundles[first::n_passes] for first in range(n_passes)):
+            merged, own_weights, own_masses = self._merged(pair), weights, masses
+            if merged is not self:
+                pair, (own_weights, own_masses) = merged._bundles, merged._gather(weights, masses)
+            for _, codes, at_or_below, cuts in pair:
+                below = np.array([np.bincount(codes, mass) for mass in (own_weights, *own_masses)]) @ at_or_below
+                totals[0, :, cuts], totals[1, :, cuts] = below[0], below[1:]
+                totals[:, :, -1] = totals[:, :, cuts.stop - 1]
         return totals
 
     def _totals(
@@ -166,8 +217,7 @@ class Cuts:
         offsets = node * width
         for (features, _, at_or_below, cuts), own in zip(self._bundles, codes):
             if used[features].any():
-                sums = np.zeros(n_nodes * width, complex)
-                np.add.at(sums, offsets + own.take(places), both)
+                sums = _added(offsets + own.take(places), both, n_nodes * width)
                 sums = sums.reshape(n_nodes, width)[:, : len(at_or_below)]
                 totals[:, :, cuts] = np.array([sums.real, sums.imag]) @ at_or_below
                 totals[:, :, -1] = totals[:, :, cuts.stop - 1]
@@ -198,7 +248,8 @@ class Cuts:
 
     def _recount(self, members: np.ndarray, rivals: np.ndarray, tree: int, batch: Batch) -> tuple[float, int]:
         """The gain and number of one node's best cut among the features `rivals`, from the node's own rows."""
-        rows = _unpack(members, len(batch.weights))
+        is_member = np.unpackbits(members.view(np.uint8)).view(bool)
+        rows = np.flatnonzero(is_member if self._merged_into is None else is_member.take(self._merged_into))
         rows = rows[batch.weights.take(rows) > 0]
         node, weight, target = np.zeros_like(rows), batch.weights.take(rows), batch.targets[tree].take(rows)
         deviations = weight * (target - np.bincount(node, weight * target) / weight.sum())

@@ -48,6 +48,26 @@ def test_a_level_counts_at_most_half_of_the_rows_in_one_histogram_per_bundle(mon
     assert len(cuts._bundles) == 3 and 0 < max(counted) <= 2_000
 
 
+@pytest.mark.parametrize("features, n_combinations", [([1, 3], 24), ([2, 4, 5], 24 * 4), ([0, 6], 64 * 4)])
+@pytest.mark.parametrize("noise", [0, 500])
+def test_rows_that_usable_features_cannot_tell_apart_are_counted_as_one(monkeypatch, features, n_combinations, noise):
+    draw, counted, totals = np.random.default_rng(3), [], Cuts._totals
+    bins, weights = _plant_months(draw, 20_000), draw.poisson(1, (1, 20_000)).astype(float)
+    targets = draw.normal(100.1 * (bins[:1] // 8) * bins[4] + 900.7 * bins[1], noise)
+    limits = (np.isin(np.arange(len(bins)), features)[None], np.array([9]), np.array([20]))
+
+    def counting(cuts, node, *rest):
+        counted.append(len(node))
+        return totals(cuts, node, *rest)
+
+    monkeypatch.setattr(Cuts, "_totals", counting)
+    trees, leaves, in_nodes = Cuts(bins).grow(Batch(weights[0], targets, *limits))
+    expected = grow(bins, weights, targets, *limits)
+    assert 0 < max(counted) < n_combinations
+    assert np.array_equal(trees.threshold, expected.threshold) and np.array_equal(leaves, expected.leaves(bins))
+    assert np.array_equal(in_nodes, expected.totals(leaves, weights, targets))
+
+
 def test_a_model_tuned_by_subtraction_alone_scores_unseen_rows_after_reloading(spark, output_dir, monkeypatch):
     monkeypatch.setattr(ensembles, "grow", None)
     columns = ("id AS row_id", "id % 4 AS a", "if(id % 4 < 2, -10, -50) AS cost", "int(id % 5 + 1) AS fold_no")
