@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 
 from sparkspread.models.shallow_trees import Batch, Cuts
-from sparkspread.models.tree_shapes import Trees, grow
+from sparkspread.models.tree_shapes import Trees, grow, summed
 from sparkspread.models.trees import Boosting, Forest
 
 ROUNDS_PER_TURN = 20
@@ -65,7 +65,7 @@ class Shard(NamedTuple):
 
 
 class Team(NamedTuple):
-    """The models of one task, what each predicts for every cell so far, and the last turn's trees if they are kept."""
+    """The models of one task, what each predicts for every cell so far, and the sum of their trees if it is kept."""
 
     models: np.ndarray
     predictions: np.ndarray
@@ -173,12 +173,12 @@ def _advance(
 ) -> Team:
     """Grow a team's trees of one turn from the histograms of its sample, and add them to the predictions."""
     team, pieces = pair
-    team = Team(team.models, team.predictions.copy(), [])
+    team, own_cuts = Team(team.models, team.predictions.copy(), list(team.added)), cloudpickle.loads(cuts.value)
     totals = _add_histograms(pieces, spans, len(tree_numbers), team.predictions.shape[1])
-    add_trees = partial(_boost if _is_boosted(team.models) else _plant, team, cloudpickle.loads(cuts.value))
+    add_trees = partial(_boost if _is_boosted(team.models) else _plant, team, own_cuts)
     for tree_no, (weights, costs) in zip(range(tree_numbers.start, team.models["n_trees"].max(initial=0)), totals):
         add_trees(tree_no, weights, costs / np.maximum(weights, 1), keep_trees)
-    return team
+    return team._replace(added=summed(team.added, own_cuts.bins.max(axis=1)))
 
 
 def _line_ups(models: pd.DataFrame, n_cells: int, n_cores: int) -> list[np.ndarray]:
@@ -233,9 +233,12 @@ class Training:
         )
 
     def run(self, rounds_per_turn: int = ROUNDS_PER_TURN, keep_trees: bool = True) -> list[tuple[Trees, np.ndarray]]:
-        """Train all models. With `keep_trees`, return their trees and the values of the nodes."""
+        """Train all models. With `keep_trees`, return trees and values of their nodes that add up to those grown.
+
+        They never have more nodes than one tree over all combinations of bins, however many and deep those were.
+        """
         rounds, n_samples = max(1, min(rounds_per_turn, CELLS_PER_TURN // self._n_cells)), len(self._samples)
-        n_trees, kept = int(self._models["n_trees"].max()), []
+        n_trees = int(self._models["n_trees"].max())
         advance = partial(_advance, cuts=self._cuts, spans=self._spans, keep_trees=keep_trees)
         for turn, ends in zip(count(1), pairwise([*range(0, n_trees, rounds), n_trees])):
             numbers, previous = range(*ends), self._teams
@@ -247,10 +250,10 @@ class Training:
             self._teams = advanced.persist(StorageLevel.MEMORY_AND_DISK)
             if turn % TURNS_PER_CHECKPOINT == 0:
                 self._teams.checkpoint()
-            kept += self._teams.flatMap(lambda team: team.added).collect()
+            self._teams.count()
             previous.unpersist()
             by_sample.cleanShuffleDependencies(blocking=True)
-        return kept
+        return self._teams.flatMap(lambda team: team.added).collect()
 
     def held_out_errors(self, power: int) -> np.ndarray:
         """Each model's mean absolute error, raised to `power`, on the rows of its own fold; NaN if there are none."""

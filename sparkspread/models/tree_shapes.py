@@ -3,6 +3,7 @@
 `bins` always has one row per feature and one column per weighted row. Many trees are handled at once.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -140,3 +141,24 @@ def grow(
         node, tree = first_child[node] + (bins[feature[node], row] > threshold[node]), tree[splits].repeat(2)
         growing += list(tree[-1:] + 1)
     return Trees(*map(np.concatenate, zip(*levels)), np.array(starts), np.array(growing, int))
+
+
+def summed(parts: list[tuple[Trees, np.ndarray]], last_bins: np.ndarray) -> list[tuple[Trees, np.ndarray]]:
+    """Trees and their nodes' values as one tree with a leaf for every combination of bins, if that is smaller."""
+    widths = [2 ** int(last).bit_length() for last in last_bins]
+    n_leaves = math.prod(widths)
+    if sum(len(values) for _, values in parts) < 2 * n_leaves:
+        return parts
+    nodes = np.arange(2 * n_leaves - 1, dtype=np.int32)
+    feature, threshold = np.zeros(len(nodes), np.int16), np.full(len(nodes), NO_SPLIT, np.uint8)
+    # Each level halves the ranges of one feature, so the leaves are in the order of their bins.
+    spans = [(number, width >> done) for number, width in enumerate(widths) for done in range(width.bit_length() - 1)]
+    starts = 2 ** np.arange(len(spans) + 2) - 1
+    for (number, span), (start, end) in zip(spans, pairwise(starts)):
+        feature[start:end] = number
+        threshold[start:end] = np.arange(end - start) * span % widths[number] + span // 2 - 1
+    left = np.where(threshold == NO_SPLIT, nodes, 2 * nodes + 1)
+    grid, sums = np.indices(widths, np.uint8).reshape(len(widths), -1), np.zeros(len(nodes))
+    for trees, values in parts:
+        sums[-n_leaves:] += values.take(trees.leaves(grid)).sum(axis=0)
+    return [(Trees(feature, threshold, left, starts, np.ones(len(spans), int)), sums)]

@@ -1,7 +1,11 @@
 """A grid search keeps its histograms among the executors."""
 
+import numpy as np
+import pytest
+
 from sparkspread.models import search as searching
 from sparkspread.models.search import search_trees
+from sparkspread.models.tree_shapes import grow, summed
 from sparkspread.models.trees import Boosting, Forest
 from tests.traffic import recording_stages
 
@@ -33,3 +37,16 @@ def test_the_histograms_of_boosted_trees_are_not_collected(spark):
 
 def test_the_histograms_of_forests_are_not_collected(spark):
     assert _bytes_collected(spark, Forest(n_trees=20, max_depth=2)) < 2_000_000
+
+
+@pytest.mark.parametrize("n_bins", [(24, 6, 13), (1, 256, 2), (1, 1, 1)])
+def test_many_deep_trees_become_one_that_predicts_the_same_even_in_unseen_bins(n_bins):
+    draw, n_trees = np.random.default_rng(7), 40
+    bins = draw.integers(0, np.array(n_bins)[:, None], (3, 900)).astype(np.uint8)
+    drawn, floors = (1.0 * draw.poisson(1, (n_trees, 900)), draw.normal(size=(n_trees, 900))), np.ones(n_trees)
+    trees = grow(bins, *drawn, np.ones((n_trees, 3), bool), np.full(n_trees, 19), floors)
+    values = trees.values(trees.totals(trees.leaves(bins), *drawn), floors, floors)
+    ((tree, sums),) = summed([(trees, values)], bins.max(axis=1))
+    assert len(sums) < len(values) / 4
+    for rows in (bins, draw.integers(0, 40, (3, 5_000), np.uint8)):
+        assert sums.take(tree.leaves(rows))[0] == pytest.approx(values.take(trees.leaves(rows)).sum(axis=0))
