@@ -5,6 +5,7 @@ import pytest
 from sparkspread.models import ensembles
 from sparkspread.models.search import TreeModel, search_trees
 from sparkspread.models.trees import Forest
+from tests.traffic import recording_stages
 
 
 def _folded(spark):
@@ -20,3 +21,12 @@ def test_a_forest_summed_over_several_turns_and_reloaded_predicts_as_its_trees_d
     assert [len(model.parts) for model in models] == [1, 6]
     found, expected = (dict(model.predict(folded).select("row_id", "prediction").collect()) for model in models)
     assert found == pytest.approx(expected, rel=1e-12)
+
+
+def test_more_deep_trees_add_nothing_to_what_is_collected(spark):
+    folded, collected = _folded(spark), []
+    for n_trees in (4, 20):
+        with recording_stages(spark) as stages:
+            search_trees(folded, folded, ["a", "b"], [], [Forest(n_trees=n_trees, max_depth=19)], "mae")
+        collected.append(sum(stage.result_bytes for stage in stages))
+    assert collected[1] - collected[0] < 50_000
