@@ -5,14 +5,15 @@ passes of `ensembles`, and the best setting is refitted in the same way. A task
 """
 
 import math
+import pickle
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkspread.models import LABEL, PREDICTION, ensembles, shallow_trees, tree_shapes
@@ -167,6 +168,25 @@ def _binned(features: Iterable[Sequence[float]], edges: list[list[float]]) -> np
     return np.array([np.searchsorted(own, values) for own, values in zip(edges, features)], np.uint8)
 
 
+def _unpacked(cells: pa.Array | pa.ChunkedArray, n_features: int) -> np.ndarray:
+    """The bins that a column of cells stands for."""
+    return np.frombuffer(b"".join(cells.to_numpy(zero_copy_only=False)), np.uint8).reshape(-1, n_features).T
+
+
+def _places(bins: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Values that sort rows by their cell and then by their hashed key."""
+    return cell_codes(np.vstack((bins, keys.astype(">u8").view(np.uint8).reshape(-1, 8).T)))
+
+
+def _borders(keyed: DataFrame, n_features: int, n_shards: int) -> np.ndarray:
+    """The places where shards end. Hashed keys are uniform within a cell, so the cells' counts settle them."""
+    counted = keyed.groupBy("cell").count().toArrow().sort_by("cell")
+    counts = counted["count"].to_numpy()
+    starts, ranks = counts.cumsum() - counts, counts.sum() * np.arange(1, n_shards) // n_shards
+    cells = np.searchsorted(starts, ranks, "right") - 1
+    return _places(_unpacked(counted["cell"], n_features)[:, cells], (ranks - starts[cells]) / counts[cells] * 2.0**64)
+
+
 def _shards(folded: DataFrame, keys: Sequence[str], edges: dict[str, list[float]], n_shards: int) -> RDD:
     """The rows in the order of their cells, cut into even shards. An RDD can keep their arrays from pass to pass.
 
@@ -178,15 +198,22 @@ def _shards(folded: DataFrame, keys: Sequence[str], edges: dict[str, list[float]
     def cell_of(*features: pa.Array) -> pa.Array:
         return pa.array(cell_codes(_binned(features, limits)).tolist(), pa.binary())
 
-    def as_shard(number: int, rows: Iterable[Row]) -> Iterator[Shard]:
-        if columns := list(zip(*rows)):
-            codes, hashes, folds, costs = columns
-            codes, cells = np.unique(np.frombuffer(b"".join(codes), f"V{len(limits)}"), return_inverse=True)
-            hashes, folds = np.array(hashes).view(np.uint64), np.array(folds, np.uint8)
-            yield Shard(number, hashes, folds, np.array(costs, float), codes, cells.astype(np.int32))
-
     cell = cell_of(*(F.col(name).cast("double") for name in edges)).alias("cell")
-    keyed = folded.select(cell, F.xxhash64(F.lit(SEED), *keys).alias("key"), "fold_no", LABEL)
-    dealt = materialize(keyed.repartitionByRange(n_shards, "cell", "key").sortWithinPartitions("cell", "key")).rdd
-    n_tasks = max(dealt.context.defaultParallelism, math.ceil(n_shards / FAN_IN))
-    return dealt.mapPartitionsWithIndex(as_shard).coalesce(n_tasks)
+    keyed = materialize(folded.select(cell, F.xxhash64(F.lit(SEED), *keys).alias("key"), "fold_no", LABEL))
+    borders = _borders(keyed, len(limits), n_shards)
+
+    @F.arrow_udf("int")
+    def shard_of(cells: pa.Array, hashes: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(borders, _places(_unpacked(cells, len(limits)), hashes.to_numpy())), pa.int32())
+
+    def packed(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("key")
+        codes, cells = np.unique(cell_codes(_unpacked(rows["cell"], len(limits))), return_inverse=True)
+        hashes, folds, costs = (rows[name].to_numpy() for name in ("key", "fold_no", LABEL))
+        arrays = (hashes.astype(np.uint64), folds.astype(np.uint8), costs.astype(float), codes, cells.astype(np.int32))
+        return pa.table({"arrays": [pickle.dumps((rows["shard"][0].as_py(), *arrays))]})
+
+    n_cores = folded.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_shards, n_cores * math.ceil(n_shards / FAN_IN / n_cores))
+    dealt = keyed.withColumn("shard", shard_of("cell", "key")).repartitionById(n_tasks, "shard").groupBy("shard")
+    return materialize(dealt.applyInArrow(packed, "arrays binary")).rdd.map(lambda row: Shard(*pickle.loads(row[0])))

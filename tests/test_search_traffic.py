@@ -50,3 +50,15 @@ def test_many_deep_trees_become_one_that_predicts_the_same_even_in_unseen_bins(n
     assert len(sums) < len(values) / 4
     for rows in (bins, draw.integers(0, 40, (3, 5_000), np.uint8)):
         assert sums.take(tree.leaves(rows))[0] == pytest.approx(values.take(trees.leaves(rows)).sum(axis=0))
+
+
+def test_rows_are_dealt_evenly_without_collecting_any_even_if_most_share_a_cell(spark):
+    columns = ("id AS row_id", "greatest(id % 100 - 90, 0) AS a", "-id AS cost", "int(id % 5 + 1) AS fold_no")
+    folded, collected = spark.range(100_000).selectExpr(*columns), []
+    for n_shards in (10, 100):
+        with recording_stages(spark) as stages:
+            shards = searching._shards(folded, ["row_id"], {"a": list(range(9))}, n_shards)
+        collected.append(sum(stage.result_bytes for stage in stages))
+        sizes = shards.map(lambda shard: len(shard.costs)).collect()
+        assert sum(sizes) == 100_000 and max(sizes) < 1.2 * 100_000 / n_shards
+    assert collected[1] - collected[0] < 500_000
