@@ -10,7 +10,7 @@ their number and cost are all that a tree needs to know of them. So one pass ser
 Splits, leaf floors and leaf values thus come from all drawn rows: this is the textbook algorithm for any number of
 shards. The memory of a task follows the number of occupied cells, which the features' bins bound.
 
-Whether a row is drawn for a tree follows from a hash of its key, the seed and the tree's number.
+Unless it is given, whether a row is drawn for a tree follows from a hash of its key, the seed and the tree's number.
 """
 
 import math
@@ -24,9 +24,9 @@ import numpy as np
 import pandas as pd
 from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 
+from sparkspread.models.settings import Boosting, Forest
 from sparkspread.models.shallow_trees import Batch, Cuts
 from sparkspread.models.tree_shapes import Trees, grow, summed
-from sparkspread.models.trees import Boosting, Forest
 
 ROUNDS_PER_TURN = 20
 
@@ -54,7 +54,10 @@ Ensemble = Forest | Boosting
 
 
 class Shard(NamedTuple):
-    """Some of the training rows. `codes` are the bins of their different cells, in order, and `cells` index these."""
+    """Some of the training rows. `codes` are the bins of their different cells, in order, and `cells` index these.
+
+    Where they are given, `draws` have a bit for each row and tree that says whether the tree learns from the row.
+    """
 
     number: int
     keys: np.ndarray
@@ -62,6 +65,7 @@ class Shard(NamedTuple):
     costs: np.ndarray
     codes: np.ndarray
     cells: np.ndarray
+    draws: np.ndarray
 
 
 class Team(NamedTuple):
@@ -98,6 +102,13 @@ def cell_codes(bins: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(bins.T).view(f"V{len(bins)}").ravel()
 
 
+def _times_drawn(shard: Shard, tree_no: int, fraction: float | None) -> np.ndarray:
+    if shard.draws.size:
+        return shard.draws[:, tree_no // 8] >> tree_no % 8 & 1
+    (draws,) = row_draws(shard.keys, np.array([tree_no]))
+    return np.searchsorted(_BOOTSTRAP, draws) if fraction is None else draws < fraction
+
+
 def _histograms(shard: Shard, samples: np.ndarray, tree_numbers: range) -> Iterator[tuple[int, tuple]]:
     """For each sample, every tree's drawn rows and their cost per cell. A sample never draws from its own fold."""
     shape = (max(shard.folds.max(), samples["fold"].max()) + 1, len(shard.codes))
@@ -106,8 +117,7 @@ def _histograms(shard: Shard, samples: np.ndarray, tree_numbers: range) -> Itera
     for fraction in set(fractions):
         by_fold = np.empty((2, len(tree_numbers), *shape))
         for step, tree_no in enumerate(tree_numbers):
-            (draws,) = row_draws(shard.keys, np.array([tree_no]))
-            drawn = 1.0 * (np.searchsorted(_BOOTSTRAP, draws) if fraction is None else draws < fraction)
+            drawn = 1.0 * _times_drawn(shard, tree_no, fraction)
             for own, mass in zip(by_fold[:, step], (drawn, drawn * costs)):
                 own[:] = np.bincount(places, mass, own.size).reshape(shape)
         whole = by_fold.sum(axis=2)
@@ -141,13 +151,15 @@ def _batches(models: np.ndarray, tree_no: int, n_cells: int) -> Iterator[np.ndar
 
 def _boost(team: Team, cuts: Cuts, tree_no: int, weights: np.ndarray, means: np.ndarray, keep_trees: bool) -> None:
     """Add a tree to each unfinished model, for what its predictions leave of the cells' mean costs."""
+    like_spark_ml = team.models["like_spark_ml"].any()
     for batch in _batches(team.models, tree_no, len(weights)):
         members, targets = team.models[batch], np.empty((len(batch), len(weights)))
         for model, own in zip(batch, targets):
             np.subtract(means, team.predictions[model], out=own)
         limits = (_usable_features(members, tree_no, len(cuts.bins)), members["max_depth"], members["min_leaf"])
-        trees, leaves, totals = cuts.grow(Batch(weights, targets, *limits, for_new_rows=keep_trees))
-        values = trees.values(totals, members["min_leaf"], members["learning_rate"])
+        trees, leaves, totals = cuts.grow(Batch(weights, targets, *limits, keep_trees, centred=not like_spark_ml))
+        rates = np.where(like_spark_ml and tree_no == 0, 1, members["learning_rate"])
+        values = trees.values(totals, members["min_leaf"], rates)
         for model, own in zip(batch, leaves):
             team.predictions[model] += values.take(own)
         if keep_trees:
@@ -203,11 +215,12 @@ class Training:
     """One model for each setting and fold, in that order, each learning from the rows of all other folds.
 
     `shards` are consecutive stretches of the rows in the order of their cells. A model starts from its mean cost.
+    Boosting `like_spark_ml` does not shrink its first tree, and cuts before empty bins rather than in their middle.
     """
 
-    def __init__(self, shards: RDD, settings: Sequence[Ensemble], folds: Sequence[int]):
+    def __init__(self, shards: RDD, settings: Sequence[Ensemble], folds: Sequence[int], like_spark_ml: bool = False):
         rows = ({"model": no, "fold": fold, **asdict(one)} for no, (one, fold) in enumerate(product(settings, folds)))
-        self._models = models = pd.DataFrame(rows)
+        self._models = models = pd.DataFrame(rows).assign(like_spark_ml=like_spark_ml)
         self._shards, own_fold, context = shards, np.array(folds)[:, None], shards.context
 
         def count_and_sum(shard: Shard) -> np.ndarray:

@@ -9,18 +9,20 @@ import pickle
 import sys
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkspread.models import LABEL, PREDICTION, ensembles, shallow_trees, tree_shapes
 from sparkspread.models.ensembles import FAN_IN, ROUNDS_PER_TURN, Ensemble, Shard, Training, cell_codes
 from sparkspread.models.metrics import without_predictions
+from sparkspread.models.settings import MAX_BINS, Boosting, Forest
 from sparkspread.models.tree_shapes import Trees
-from sparkspread.models.trees import MAX_BINS, Forest
 from sparkspread.operators.sampling import FOLDS, ROW_ID
 from sparkspread.runtime import collect_bounded, materialize, small_table
 from sparkspread.study import SEED
@@ -39,6 +41,7 @@ _NO_FOLD = 0
 _ERROR_POWERS = {"mae": 1, "mse": 2}
 _STEPS_PER_DOUBLING = 64
 _FIRST_STEP = 1e-6
+_FLAGS_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -133,6 +136,19 @@ def search_trees(
     return Search(scores, best, model, model.predict(rows))
 
 
+def boost_drawn_rows(
+    rows: DataFrame, n_rows: int, edges: dict[str, list[float]], draws: Sequence[Column], setting: Boosting
+) -> TreeModel:
+    """Boost as Spark ML does, on materialized `rows`. Each tree learns from those that its one of `draws` selects."""
+    numbered = rows.withColumns({"position": F.monotonically_increasing_id(), "fold_no": F.lit(1)})
+    shards = _shards(numbered, ["position"], edges, shard_count(n_rows), draws).cache()
+    training = Training(shards, [setting], [_NO_FOLD], like_spark_ml=True)
+    parts = training.run()
+    training.release()
+    shards.unpersist()
+    return TreeModel(edges, float(training.intercepts[0]), parts)
+
+
 def shard_count(n_rows: int) -> int:
     """More shards work faster and fewer have less to add up: 4 for 2,500 rows, 8 for 25,000."""
     return max(MIN_SHARDS, math.ceil(math.sqrt(n_rows) / 20), math.ceil(n_rows / SHARD_ROWS))
@@ -187,7 +203,13 @@ def _borders(keyed: DataFrame, n_features: int, n_shards: int) -> np.ndarray:
     return _places(_unpacked(counted["cell"], n_features)[:, cells], (ranks - starts[cells]) / counts[cells] * 2.0**64)
 
 
-def _shards(folded: DataFrame, keys: Sequence[str], edges: dict[str, list[float]], n_shards: int) -> RDD:
+def _as_word(flags: Sequence[Column]) -> Column:
+    return reduce(Column.bitwiseOR, (F.shiftleft(flag.cast("int"), bit) for bit, flag in enumerate(flags)))
+
+
+def _shards(
+    folded: DataFrame, keys: Sequence[str], edges: dict[str, list[float]], n_shards: int, draws: Sequence[Column] = ()
+) -> RDD:
     """The rows in the order of their cells, cut into even shards. An RDD can keep their arrays from pass to pass.
 
     Few cells are then in more than one shard, so all shards' histograms together are hardly larger than their sum.
@@ -199,7 +221,8 @@ def _shards(folded: DataFrame, keys: Sequence[str], edges: dict[str, list[float]
         return pa.array(cell_codes(_binned(features, limits)).tolist(), pa.binary())
 
     cell = cell_of(*(F.col(name).cast("double") for name in edges)).alias("cell")
-    keyed = materialize(folded.select(cell, F.xxhash64(F.lit(SEED), *keys).alias("key"), "fold_no", LABEL))
+    words = F.array(*map(_as_word, batched(draws, _FLAGS_PER_WORD))).cast("array<int>").alias("draws")
+    keyed = materialize(folded.select(cell, F.xxhash64(F.lit(SEED), *keys).alias("key"), "fold_no", LABEL, words))
     borders = _borders(keyed, len(limits), n_shards)
 
     @F.arrow_udf("int")
@@ -211,7 +234,8 @@ def _shards(folded: DataFrame, keys: Sequence[str], edges: dict[str, list[float]
         codes, cells = np.unique(cell_codes(_unpacked(rows["cell"], len(limits))), return_inverse=True)
         hashes, folds, costs = (rows[name].to_numpy() for name in ("key", "fold_no", LABEL))
         arrays = (hashes.astype(np.uint64), folds.astype(np.uint8), costs.astype(float), codes, cells.astype(np.int32))
-        return pa.table({"arrays": [pickle.dumps((rows["shard"][0].as_py(), *arrays))]})
+        bits = rows["draws"].combine_chunks().flatten().to_numpy().astype("<i4").view(np.uint8).reshape(len(rows), -1)
+        return pa.table({"arrays": [pickle.dumps((rows["shard"][0].as_py(), *arrays, bits))]})
 
     n_cores = folded.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_shards, n_cores * math.ceil(n_shards / FAN_IN / n_cores))

@@ -45,6 +45,7 @@ class Batch(NamedTuple):
     """Trees to grow. They share whole-numbered `weights`; each has its `targets`, `usable` features, depth and floor.
 
     Unless they are `for_new_rows`, it does not matter which of two cuts is taken if both split the given rows alike.
+    Unless they are `centred`, a cut goes before the empty bins that follow it.
     """
 
     weights: np.ndarray
@@ -53,6 +54,7 @@ class Batch(NamedTuple):
     depths: np.ndarray
     least: np.ndarray
     for_new_rows: bool = True
+    centred: bool = True
 
 
 class Bundle(NamedTuple):
@@ -234,7 +236,7 @@ class Cuts:
         gains = np.square(mass - below * means) * allowed / np.maximum(balance, 1)
         best = gains.argmax(axis=1)
         # Where empty bins follow the cut, it goes in their middle, since unseen rows may lie there.
-        alike = (below == below[nodes, best, None]) & (self._feature == self._feature[best, None])
+        alike = self._alike(below, best)
         cut = alike.argmax(axis=1) + (np.count_nonzero(alike, axis=1) - 1) // 2
         gain, smallest = gains[nodes, best] * sizes[:, 0], SMALLEST_GAIN * (1 + np.square(means[:, 0]))
         is_faint = gain * _CLOSE_CALL < SMALLEST_GAIN
@@ -244,7 +246,11 @@ class Cuts:
             if batch.for_new_rows or is_faint[node] or (sides != sides[0]).any():
                 rivals = np.unique(self._feature[close[node]])
                 gain[node], cut[node] = self._recount(members[node], rivals, tree[node], batch)
-        return np.where(gain > smallest, cut, -1)
+        return np.where(gain > smallest, cut if batch.centred else self._alike(below, cut).argmax(axis=1), -1)
+
+    def _alike(self, below: np.ndarray, cut: np.ndarray) -> np.ndarray:
+        """For each node, which cuts lie only empty bins away from its `cut`."""
+        return (below == below[np.arange(len(cut)), cut, None]) & (self._feature == self._feature[cut, None])
 
     def _recount(self, members: np.ndarray, rivals: np.ndarray, tree: int, batch: Batch) -> tuple[float, int]:
         """The gain and number of one node's best cut among the features `rivals`, from the node's own rows."""

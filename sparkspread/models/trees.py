@@ -1,87 +1,54 @@
-"""Regression trees, random forests and boosted trees, fitted by Spark ML."""
+"""Regression trees, random forests and boosted trees, as Spark ML fits them.
+
+Spark ML passes over all rows for every level of every boosted tree. On a large table the same trees are grown by
+`ensembles` instead, with Spark ML's thresholds and from the rows that it would draw. The two can part only where
+different cuts gain exactly as much, which Spark ML leaves to the rounding of its sums.
+"""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, ClassVar
+from itertools import pairwise
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor, Regressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import Regressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkspread.models import LABEL
 from sparkspread.models.metrics import without_predictions
+from sparkspread.models.search import TreeModel, boost_drawn_rows
+from sparkspread.models.settings import MAX_BINS, Boosting, Forest, Tree
 from sparkspread.runtime import materialize
+from sparkspread.sources.tables import has_path
 from sparkspread.study import SEED
 
-# How many ranges a continuous feature is cut into when splits are sought.
-MAX_BINS = 64
-
-# Costs have rare shocks. A floor on the rows of a leaf keeps boosted trees from learning them one by one.
-BOOSTED_MIN_LEAF = 20
-
-
-@dataclass(frozen=True)
-class Tree:
-    """One squared-error regression tree."""
-
-    max_depth: int = 10
+# From so many rows on, a boosted model is grown from the histograms of cells rather than in a pass per tree level.
+HISTOGRAM_ROWS = 100_000
 
-    algorithm: ClassVar = DecisionTreeRegressor
+# Spark ML takes its thresholds from about 10,000 rows, which miss a value of this share once in 1e13 times.
+_COMMON_SHARE = 0.003
+_GLANCED_ROWS = 1_000
+_DEEPEST_TREE = Tree(max_depth=30)
 
-    def parameters(self) -> dict[str, Any]:
-        """The setting in Spark ML's terms."""
-        return {"maxDepth": self.max_depth}
+Setting = Tree | Forest | Boosting
 
 
 @dataclass(frozen=True)
-class Forest:
-    """The mean of trees that each see a bootstrap sample of the rows and all features."""
-
-    n_trees: int = 500
-    max_depth: int = 10
-    min_leaf: int = 1
-
-    algorithm: ClassVar = RandomForestRegressor
+class PipelineTrees:
+    """A model of Spark ML that is used like a `TreeModel`."""
 
-    def parameters(self) -> dict[str, Any]:
-        """The setting in Spark ML's terms."""
-        return {
-            "numTrees": self.n_trees,
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": self.min_leaf,
-            "featureSubsetStrategy": "all",
-        }
+    pipeline: PipelineModel
 
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction` to rows that have the features."""
+        return self.pipeline.transform(rows).drop("features")
 
-@dataclass(frozen=True)
-class Boosting:
-    """Squared-error gradient boosting, each tree seeing a fraction of the rows and of the columns."""
-
-    rounds: int = 100
-    learning_rate: float = 0.1
-    max_depth: int = 6
-    row_fraction: float = 0.7
-    column_fraction: float = 1.0
-    min_leaf: int = BOOSTED_MIN_LEAF
-
-    algorithm: ClassVar = GBTRegressor
-
-    def parameters(self) -> dict[str, Any]:
-        """The setting in Spark ML's terms."""
-        return {
-            "maxIter": self.rounds,
-            # Spark ML fits each tree to twice the residual, so half the step gives the stated rate.
-            "stepSize": self.learning_rate / 2,
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": self.min_leaf,
-            "subsamplingRate": self.row_fraction,
-            "featureSubsetStrategy": str(float(self.column_fraction)),
-        }
-
-
-Setting = Tree | Forest | Boosting
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        self.pipeline.save(folder)
 
 
 def regressor(setting: Setting) -> Regressor:
@@ -94,23 +61,67 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def in_repeatable_layout(training: DataFrame) -> DataFrame:
+def in_repeatable_layout(training: DataFrame, features: Sequence[str], n_rows: int) -> DataFrame:
     """Partition and order rows by their keys and other exact columns, since Spark ML samples by position.
 
     A fit is hundreds of short jobs, so small tables get few tasks: 5 for 25,000 rows, 1,000 for 1e9.
     """
-    tasks = max(2, math.ceil(math.sqrt(training.count() / 1_000)))
+    tasks = max(2, math.ceil(math.sqrt(n_rows / 1_000)))
     exact = [name for name, kind in training.dtypes if kind != "double"]
-    return materialize(training.repartition(tasks, *exact).sortWithinPartitions(*exact))
+    return materialize(training.repartition(tasks, *exact).sortWithinPartitions(*exact).select(*features, LABEL))
+
+
+def _fit_pipeline(laid_out: DataFrame, features: Sequence[str], setting: Setting) -> PipelineModel:
+    return Pipeline(stages=[assembler(features), regressor(setting)]).fit(laid_out)
+
+
+def _few_common_values(laid_out: DataFrame, features: Sequence[str], n_rows: int) -> dict[str, list[float]]:
+    """The sorted values of those features that have fewer values than bins, and no rare one."""
+    first_rows = laid_out.select(*features).head(_GLANCED_ROWS)
+    candidates = [name for name, values in zip(features, zip(*first_rows)) if len(set(values)) < MAX_BINS]
+    if not candidates:
+        return {}
+    values = laid_out.unpivot([], [F.col(name).cast("double").alias(name) for name in candidates], "feature", "value")
+    common = values.groupBy("feature", "value").count().where(F.col("count") >= _COMMON_SHARE * n_rows)
+    listed = common.groupBy("feature").agg(F.sort_array(F.collect_list("value")), F.sum("count")).collect()
+    return {name: own for name, own, covered in listed if covered == n_rows and len(own) < MAX_BINS}
+
 
+def _thresholds(laid_out: DataFrame, features: Sequence[str], n_rows: int) -> dict[str, list[float]]:
+    """The values at which Spark ML would consider cutting each feature."""
+    few = _few_common_values(laid_out, features, n_rows)
 
-def fit_trees(training: DataFrame, features: Sequence[str], setting: Setting) -> PipelineModel:
+    def of_feature(name: str) -> list[float]:
+        if name in few:
+            return [(low + high) / 2 for low, high in pairwise(few[name])]
+        # A tree that is fitted to noise goes on until it has used every threshold.
+        tree = _fit_pipeline(laid_out.select(name, F.rand(SEED).alias(LABEL)), [name], _DEEPEST_TREE).stages[-1]
+        return sorted(map(float, re.findall(r"<= (\S+)\)", tree.toDebugString)))
+
+    return {name: of_feature(name) for name in features}
+
+
+def fit_trees(training: DataFrame, features: Sequence[str], setting: Setting) -> PipelineTrees | TreeModel:
     """A model that can be saved, and that scores any frame with the feature columns."""
-    return Pipeline(stages=[assembler(features), regressor(setting)]).fit(in_repeatable_layout(training))
+    n_rows = training.count()
+    laid_out = in_repeatable_layout(training, features, n_rows)
+    # Spark ML draws a fraction of the columns for each node and `ensembles` for each tree, which are other models.
+    if n_rows < HISTOGRAM_ROWS or not isinstance(setting, Boosting) or setting.column_fraction < 1:
+        return PipelineTrees(_fit_pipeline(laid_out, features, setting))
+    # For tree n, from 1, Spark ML draws the numbers that `rand` gives with n added to the seed.
+    draws = [F.rand(SEED + tree_no) < setting.row_fraction for tree_no in range(1, setting.rounds + 1)]
+    return boost_drawn_rows(laid_out, n_rows, _thresholds(laid_out, features, n_rows), draws, setting)
+
+
+def load_trees(spark: SparkSession, folder: str) -> PipelineTrees | TreeModel:
+    """Read a saved model of `fit_trees`."""
+    if has_path(spark, f"{folder}/trees"):
+        return TreeModel.load(spark, folder)
+    return PipelineTrees(PipelineModel.load(folder))
 
 
 def predict_trees(training: DataFrame, rows: DataFrame, features: Sequence[str], setting: Setting) -> DataFrame:
     """Predict with the trees that `setting` describes."""
     if training.isEmpty():
         return without_predictions(rows)
-    return fit_trees(training, features, setting).transform(rows).drop("features")
+    return fit_trees(training, features, setting).predict(rows)

@@ -16,8 +16,9 @@ from sparkspread.models.linear import predict_linear
 from sparkspread.models.metrics import MODEL, baseline_mae, mean_error
 from sparkspread.models.nearest import cross_validate_nearest, predict_nearest
 from sparkspread.models.search import Search, search_trees
+from sparkspread.models.settings import BOOSTED_MIN_LEAF, Boosting, Forest, Tree
 from sparkspread.models.svr import LANDMARKS, MAX_PASSES, Svr, fit_svr, predict_svr
-from sparkspread.models.trees import BOOSTED_MIN_LEAF, Boosting, Forest, Tree, predict_trees
+from sparkspread.models.trees import predict_trees
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.operators.neighbours import nearest_neighbours
 from sparkspread.operators.sampling import ROW_ID, consecutive_folds, mark_test_rows, shuffled_folds, training_and_test

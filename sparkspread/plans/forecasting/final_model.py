@@ -14,7 +14,8 @@ from sparkspread.functions.dates import is_six_digits
 from sparkspread.models import LABEL, PREDICTION
 from sparkspread.models.metrics import MODEL, mean_error, residual, residual_histograms, side_by_side, worst_predictions
 from sparkspread.models.search import TreeModel, search_trees
-from sparkspread.models.trees import BOOSTED_MIN_LEAF, Boosting, predict_trees
+from sparkspread.models.settings import BOOSTED_MIN_LEAF, Boosting
+from sparkspread.models.trees import predict_trees
 from sparkspread.operators.sampling import FOLDS, mark_test_rows, shuffled_folds, training_and_test
 from sparkspread.operators.scaling import Scale, measure_scales, standardise
 from sparkspread.plans.exploration.frames import read_plant_totals

@@ -1,6 +1,7 @@
 """Carrying the known company's costs over to its rivals, who run the same technologies at similar prices."""
 
-from pyspark.ml import PipelineModel
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from sparkspread.functions.dates import is_six_digits
 from sparkspread.functions.numbers import as_double, sum_or_zero
 from sparkspread.models import LABEL, PREDICTION
 from sparkspread.models.metrics import mean_error, without_predictions
-from sparkspread.models.trees import BOOSTED_MIN_LEAF, Boosting, fit_trees
+from sparkspread.models.settings import BOOSTED_MIN_LEAF, Boosting
+from sparkspread.models.trees import fit_trees, load_trees
 from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.plans.exploration.cost_lines import cost_on_line, technology_cost_lines
 from sparkspread.plans.exploration.frames import read_plant_totals
@@ -117,8 +119,8 @@ def rival_cost_forecast(
     if known.isEmpty():
         scored = without_predictions(rivals)
     else:
-        outputs.save("cost_model", fit_trees(known, PUBLIC_FEATURES, setting).save)
+        outputs.save("cost_model", partial(fit_trees(known, PUBLIC_FEATURES, setting).save, spark))
         report_setting(outputs, "cost_model", setting)
-        scored = PipelineModel.load(outputs.location("cost_model")).transform(rivals)
+        scored = load_trees(spark, outputs.location("cost_model")).predict(rivals)
     forecasts = scored.select(*RIVAL_PLANT_MONTH, "power_mwh", F.col(PREDICTION).alias("predicted_cost"))
     return outputs.write("rival_cost_forecasts", forecasts)
