@@ -5,6 +5,9 @@ import pytest
 from sparkspread.models import trees
 from sparkspread.models.search import TreeModel
 from sparkspread.models.settings import Boosting
+from sparkspread.plans.forecasting import final_model
+from tests.builders import plant_month
+from tests.traffic import recording_stages
 
 
 def _plants(spark, first, last):
@@ -24,3 +27,23 @@ def test_histograms_give_the_model_of_spark_ml_and_both_can_be_reloaded(spark, m
         assert isinstance(model, kind)
         predictions[kind] = dict(model.predict(_plants(spark, -500, 1)).select("row_id", "prediction").collect())
     assert predictions[TreeModel] == pytest.approx(predictions[trees.PipelineTrees], rel=1e-9)
+
+
+@pytest.fixture
+def run_as_if_large(spark, tables, monkeypatch):
+    """Runs a job on 200 feature rows, in fewer stages than Spark ML needs for the roots of its 200 trees."""
+    monkeypatch.setattr(trees, "HISTOGRAM_ROWS", 0)
+    rows = [plant_month(n, -1 - n % 7, n % 7, version_ym=201_801 + n % 11, id_upr=f"U{n // 11}") for n in range(220)]
+
+    def run(job):
+        with recording_stages(spark) as stages:
+            result = job(spark, tables(plant_months=rows)).toPandas()
+        assert len(stages) < 400
+        return result
+
+    return run
+
+
+def test_the_histograms_of_a_large_refit_hold_all_residuals_but_the_lowest(run_as_if_large):
+    bins = run_as_if_large(final_model.refit_residual_histograms)
+    assert len(bins) == 100 and bins.groupby("series_name").n_rows.sum().to_dict() == {"original": 20, "trimmed": 19}
