@@ -47,3 +47,10 @@ def run_as_if_large(spark, tables, monkeypatch):
 def test_the_histograms_of_a_large_refit_hold_all_residuals_but_the_lowest(run_as_if_large):
     bins = run_as_if_large(final_model.refit_residual_histograms)
     assert len(bins) == 100 and bins.groupby("series_name").n_rows.sum().to_dict() == {"original": 20, "trimmed": 19}
+
+
+def test_a_large_refit_drops_five_test_rows_and_both_fits_are_accurate(run_as_if_large):
+    result = run_as_if_large(final_model.refit_without_worst_job)
+    assert len(result) == 200 and result.first_prediction[result.dropped].count() == result.dropped.sum() == 5
+    for column in ("first_prediction", "second_prediction"):
+        assert result[column].count() == 20 and (result.cost - result[column]).abs().mean() < 0.5
