@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from sparkspread.models import LABEL, PREDICTION
 from sparkspread.models.metrics import cross_validated_errors
-from sparkspread.operators.joins import broadcast_if_small
 from sparkspread.operators.neighbours import nearest_neighbours, neighbour_lists
+from sparkspread.runtime import materialize
 
 # Features are compared to this many decimals. As whole steps, equal distances are equal in floating point too.
 DECIMALS = 2
@@ -32,7 +32,8 @@ def predict_nearest(
         .groupBy(*position)
         .agg(F.avg(f"neighbour.{LABEL}").alias(PREDICTION), (F.max("distance") / 10**decimals).alias("reach"))
     )
-    return queries.join(broadcast_if_small(estimates), position, "left").drop(*position)
+    # There is an estimate for nearly every row, so a broadcast would collect the whole result.
+    return queries.join(materialize(estimates).hint("merge"), position, "left").drop(*position)
 
 
 def _running_means(values: Column) -> Column:

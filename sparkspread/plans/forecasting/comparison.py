@@ -207,10 +207,13 @@ def model_error_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Each of the eight models' test error as a share of the mean cost of all rows, overall and per technology."""
     rows = _modelling_rows(spark, data_dir)
     predictions = _compare_models(rows, *_split(rows), OutputFolder(spark, output_dir)).predictions
-    scoped = rows.select("row_id", LABEL, F.explode(F.array(F.lit("all"), "id_tecnologia")).alias("scope"))
+    scopes = F.explode(F.array(F.lit("all"), "id_tecnologia"))
+    scoped = rows.withColumn("scope", scopes)
     costs = scoped.groupBy("scope").agg(F.count("*").alias("n_rows"), F.avg(LABEL).alias("mean_cost_all"))
+    # Both sides grow with the table, so neither may be collected for a broadcast, however small its files are.
     errors = (
-        predictions.join(scoped.drop(LABEL), "row_id")
+        predictions.join(rows.select("row_id", "id_tecnologia").hint("merge"), "row_id")
+        .withColumn("scope", scopes)
         .groupBy(MODEL, "scope")
         .agg(F.count("*").alias("n_test"), mean_error("mae").alias("mae"))
     )
