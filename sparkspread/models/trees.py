@@ -9,8 +9,10 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import Regressor
@@ -21,7 +23,7 @@ from sparkspread.models import LABEL
 from sparkspread.models.metrics import without_predictions
 from sparkspread.models.search import TreeModel, boost_drawn_rows
 from sparkspread.models.settings import MAX_BINS, Boosting, Forest, Tree
-from sparkspread.runtime import materialize
+from sparkspread.runtime import concurrently, materialize
 from sparkspread.sources.tables import has_path
 from sparkspread.study import SEED
 
@@ -75,30 +77,41 @@ def _fit_pipeline(laid_out: DataFrame, features: Sequence[str], setting: Setting
     return Pipeline(stages=[assembler(features), regressor(setting)]).fit(laid_out)
 
 
-def _few_common_values(laid_out: DataFrame, features: Sequence[str], n_rows: int) -> dict[str, list[float]]:
+def _few_common_values(laid_out: DataFrame, candidates: Sequence[str], n_rows: int) -> dict[str, list[float]]:
     """The sorted values of those features that have fewer values than bins, and no rare one."""
-    first_rows = laid_out.select(*features).head(_GLANCED_ROWS)
-    candidates = [name for name, values in zip(features, zip(*first_rows)) if len(set(values)) < MAX_BINS]
     if not candidates:
         return {}
-    values = laid_out.unpivot([], [F.col(name).cast("double").alias(name) for name in candidates], "feature", "value")
-    common = values.groupBy("feature", "value").count().where(F.col("count") >= _COMMON_SHARE * n_rows)
+    combinations = laid_out.groupBy(*(F.col(name).cast("double").alias(name) for name in candidates))
+    values = combinations.agg(F.count("*").alias("_rows")).unpivot("_rows", list(candidates), "feature", "value")
+    counted = values.groupBy("feature", "value").agg(F.sum("_rows").alias("count"))
+    common = counted.where(F.col("count") >= _COMMON_SHARE * n_rows)
     listed = common.groupBy("feature").agg(F.sort_array(F.collect_list("value")), F.sum("count")).collect()
     return {name: own for name, own, covered in listed if covered == n_rows and len(own) < MAX_BINS}
 
 
+def _all_cuts(laid_out: DataFrame, name: str, glanced: Sequence[float]) -> list[float]:
+    """One feature's thresholds, read off a tree that is fitted to noise and so goes on until it has used them all.
+
+    Each level is a pass over all rows. Adding the rank among the `glanced` values to the noise makes the tree halve
+    the range at each level rather than chip at its ends. It changes only the order in which thresholds are used.
+    """
+    steps = np.quantile(np.array(glanced, float), np.arange(1, MAX_BINS) / MAX_BINS)
+    label = sum(((F.col(name) > step).cast("int") for step in steps.tolist()), F.rand(SEED))
+    tree = _fit_pipeline(laid_out.select(name, label.alias(LABEL)), [name], _DEEPEST_TREE).stages[-1]
+    return sorted(map(float, re.findall(r"<= (\S+)\)", tree.toDebugString)))
+
+
 def _thresholds(laid_out: DataFrame, features: Sequence[str], n_rows: int) -> dict[str, list[float]]:
     """The values at which Spark ML would consider cutting each feature."""
-    few = _few_common_values(laid_out, features, n_rows)
+    glanced = dict(zip(features, zip(*laid_out.select(*features).head(_GLANCED_ROWS))))
+    few = _few_common_values(laid_out, [name for name in features if len(set(glanced[name])) < MAX_BINS], n_rows)
 
     def of_feature(name: str) -> list[float]:
         if name in few:
             return [(low + high) / 2 for low, high in pairwise(few[name])]
-        # A tree that is fitted to noise goes on until it has used every threshold.
-        tree = _fit_pipeline(laid_out.select(name, F.rand(SEED).alias(LABEL)), [name], _DEEPEST_TREE).stages[-1]
-        return sorted(map(float, re.findall(r"<= (\S+)\)", tree.toDebugString)))
+        return _all_cuts(laid_out, name, glanced[name])
 
-    return {name: of_feature(name) for name in features}
+    return dict(zip(features, concurrently(laid_out.sparkSession, [partial(of_feature, name) for name in features])))
 
 
 def fit_trees(training: DataFrame, features: Sequence[str], setting: Setting) -> PipelineTrees | TreeModel:
