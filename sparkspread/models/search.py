@@ -9,8 +9,6 @@ import pickle
 import sys
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +39,6 @@ _NO_FOLD = 0
 _ERROR_POWERS = {"mae": 1, "mse": 2}
 _STEPS_PER_DOUBLING = 64
 _FIRST_STEP = 1e-6
-_FLAGS_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -203,8 +200,15 @@ def _borders(keyed: DataFrame, n_features: int, n_shards: int) -> np.ndarray:
     return _places(_unpacked(counted["cell"], n_features)[:, cells], (ranks - starts[cells]) / counts[cells] * 2.0**64)
 
 
-def _as_word(flags: Sequence[Column]) -> Column:
-    return reduce(Column.bitwiseOR, (F.shiftleft(flag.cast("int"), bit) for bit, flag in enumerate(flags)))
+def _as_bits(flags: Sequence[Column]) -> Column:
+    """Eight flags to a byte, lowest bit first. One expression over a hundred draws is too long for Java to compile."""
+
+    @F.arrow_udf("binary")
+    def bits_of(*columns: pa.Array) -> pa.Array:
+        bits = np.packbits([own.to_numpy(zero_copy_only=False) for own in columns], axis=0, bitorder="little")
+        return pa.array(cell_codes(bits).tolist(), pa.binary())
+
+    return bits_of(*flags) if flags else F.lit(b"")
 
 
 def _shards(
@@ -221,8 +225,8 @@ def _shards(
         return pa.array(cell_codes(_binned(features, limits)).tolist(), pa.binary())
 
     cell = cell_of(*(F.col(name).cast("double") for name in edges)).alias("cell")
-    words = F.array(*map(_as_word, batched(draws, _FLAGS_PER_WORD))).cast("array<int>").alias("draws")
-    keyed = materialize(folded.select(cell, F.xxhash64(F.lit(SEED), *keys).alias("key"), "fold_no", LABEL, words))
+    drawn = _as_bits(draws).alias("draws")
+    keyed = materialize(folded.select(cell, F.xxhash64(F.lit(SEED), *keys).alias("key"), "fold_no", LABEL, drawn))
     borders = _borders(keyed, len(limits), n_shards)
 
     @F.arrow_udf("int")
@@ -234,7 +238,7 @@ def _shards(
         codes, cells = np.unique(cell_codes(_unpacked(rows["cell"], len(limits))), return_inverse=True)
         hashes, folds, costs = (rows[name].to_numpy() for name in ("key", "fold_no", LABEL))
         arrays = (hashes.astype(np.uint64), folds.astype(np.uint8), costs.astype(float), codes, cells.astype(np.int32))
-        bits = rows["draws"].combine_chunks().flatten().to_numpy().astype("<i4").view(np.uint8).reshape(len(rows), -1)
+        bits = np.frombuffer(b"".join(rows["draws"].to_numpy()), np.uint8).reshape(len(rows), -1)
         return pa.table({"arrays": [pickle.dumps((rows["shard"][0].as_py(), *arrays, bits))]})
 
     n_cores = folded.sparkSession.sparkContext.defaultParallelism
