@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+
 
 class Stage(NamedTuple):
     n_tasks: int
@@ -24,7 +26,18 @@ def recording_stages(spark) -> Iterator[list[Stage]]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        ran = store.lastStageAttempt(number)
+    jobs = {job: set(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)}
+    forgotten = set()
+    for number in set().union(*jobs.values()):
+        try:
+            ran = store.lastStageAttempt(number)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
+            forgotten.add(number)
+            continue
         if n_tasks := ran.numCompleteTasks():
             stages.append(Stage(n_tasks, ran.resultSize(), ran.shuffleWriteRecords(), ran.shuffleReadRecords()))
+    # A long session forgets its skipped stages first, however new they are. Those moved nothing.
+    for job, numbers in jobs.items():
+        assert len(numbers & forgotten) <= store.job(job).numSkippedStages(), "A stage that ran has no record."
